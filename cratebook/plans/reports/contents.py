@@ -68,7 +68,8 @@ def heavy_links(
     partial = rows.groupBy(F.spark_partition_id() % _MERGE_GROUPS).agg(
         sketch.alias("sketch"), F.count("*").alias("total")
     )
-    merged = partial.agg(
+    # Grouped by a constant, because Spark fails to combine no sketches at all.
+    merged = partial.groupBy(F.lit("all")).agg(
         F.call_function("approx_top_k_combine", F.col("sketch"), counters).alias("sketch"),
         F.sum("total").alias("total"),
     )

@@ -7,6 +7,7 @@ class Folder:
     """A folder reached through Hadoop's file system API, so local, HDFS or an object store."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self.path = path
         self._jvm = spark._jvm
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._path = self._hadoop_path(path)

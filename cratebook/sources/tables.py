@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cratebook.operators.joins import lookup
+from cratebook.operators.joins import having_key, lookup
 from cratebook.sources.folders import Folder
 
 # After this many partial writes, the next upsert writes the table whole, to keep reads cheap.
@@ -98,7 +98,13 @@ class Table:
             newest = self._scan(upserts, schema).groupBy(*self.key)
             rows = lookup(rows, newest.agg(F.max("commit").alias("_newest")), self.key)
             rows = rows.where(F.isnull("_newest") | (F.col("commit") >= F.col("_newest")))
-        return rows.drop("commit")
+        return rows.select(*schema.names)
+
+    def together_with(self, arrived: DataFrame) -> DataFrame:
+        """The arrived rows and the stored rows that share a key with them, ready to be merged."""
+        if self.initial is None and not self.commits():
+            return arrived
+        return arrived.unionByName(having_key(self.read(), arrived, self.key))
 
     def replace(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Make these rows the whole table."""

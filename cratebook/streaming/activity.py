@@ -9,7 +9,7 @@ from cratebook.operators.joins import having_key
 from cratebook.operators.ordering import OrderedGroups, top_per_group
 from cratebook.operators.validation import linked_rows
 from cratebook.sources.workspace import Workspace
-from cratebook.streaming.batches import process_available, with_stored
+from cratebook.streaming.batches import process_available
 from cratebook.streaming.commands import distinct_requests
 
 
@@ -50,7 +50,7 @@ def stream_rating_sessions(
             F.lit(1).alias("requests"),
             F.col("score").alias("score_sum"),
         )
-        slots.upsert(_merge_spans(with_stored(slots, arrived, slot_key), slot_key), label)
+        slots.upsert(_merge_spans(slots.together_with(arrived), slot_key), label)
         touched = having_key(slots.read(), arrived, ["sheet_id"])
         sessions.upsert(_sessions(touched, gap_minutes), label)
 

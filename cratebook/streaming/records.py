@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cratebook.operators import responses, store
 from cratebook.sources.workspace import Workspace
-from cratebook.streaming.batches import process_available, with_stored
+from cratebook.streaming.batches import process_available
 
 
 def stream_record_store(
@@ -27,7 +27,7 @@ def stream_record_store(
 
     def take(checked: DataFrame, label: str) -> None:
         quarantine.append(responses.refused_responses(checked), label)
-        versions = with_stored(records, responses.accepted_versions(checked), ["link"])
+        versions = records.together_with(responses.accepted_versions(checked))
         records.upsert(store.newest_versions(versions), label)
 
         accepted = responses.is_accepted().cast("long")
@@ -35,7 +35,7 @@ def stream_record_store(
             "link", accepted.alias("accepted"), (1 - accepted).alias("refused")
         )
         totals = [F.sum(name).alias(name) for name in ("accepted", "refused")]
-        counts.upsert(with_stored(counts, arrived, ["link"]).groupBy("link").agg(*totals), label)
+        counts.upsert(counts.together_with(arrived).groupBy("link").agg(*totals), label)
 
     stream = responses.check_responses(workspace.arriving("catalog_responses", files_per_batch))
     process_available(workspace, "record_store", stream.dropDuplicates(["response_id"]), take)
