@@ -15,7 +15,8 @@ DROP_NOTES = ("cant find", "nope")
 MIN_SCORE, MAX_SCORE = 0.0, 10.0
 LIST_SEPARATOR = "; "
 
-_TEXT_FORMULA = r'\A=T\("([^\n]*)"\)\z'
+_TEXT_OPENING, _TEXT_CLOSING = '=T("', '")'
+_TRIMMED_ITEM = r"(?U)[^;\s](?:[^;]*[^;\s])?"
 _INTEGER = r"\A[+-]?[0-9]+\z"
 _DECIMAL = r"\A[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\z"
 
@@ -43,8 +44,10 @@ def is_blank(cell: ColumnOrName) -> Column:
 def shown(cell: ColumnOrName) -> Column:
     """The cell as the spreadsheet shows it: a one-line `=T("x")` is x. Nothing is trimmed."""
     cell = as_column(cell)
-    unescaped = F.regexp_replace(cell, _TEXT_FORMULA, "$1")
-    return F.when(cell.startswith('=T("'), unescaped).otherwise(stored(cell))
+    is_escaped = cell.like(f"{_TEXT_OPENING}%{_TEXT_CLOSING}") & ~cell.contains("\n")
+    inner_length = F.length(cell) - len(_TEXT_OPENING + _TEXT_CLOSING)
+    inner = F.substring(cell, len(_TEXT_OPENING) + 1, inner_length)
+    return F.when(is_escaped, inner).otherwise(stored(cell))
 
 
 def value(cell: ColumnOrName) -> Column:
@@ -56,18 +59,15 @@ def escaped_title(title: ColumnOrName) -> Column:
     """The title, wrapped as `=T("title")` where a spreadsheet would mangle it when typed in."""
     title = as_column(title)
     at_risk = title.contains("'") | title.rlike(r"\A[0-9:]*\z")
-    return F.when(at_risk, F.concat(F.lit('=T("'), title, F.lit('")'))).otherwise(title)
+    escaped = F.concat(F.lit(_TEXT_OPENING), title, F.lit(_TEXT_CLOSING))
+    return F.when(at_risk, escaped).otherwise(title)
 
 
 def parts(cell: ColumnOrName) -> Column:
     """The trimmed, non-empty items of a list cell, split at ';' if it has one and else at '|'."""
-    text = shown(cell)
-
-    def between(separator: str) -> Column:
-        item = rf"(?U)[^{separator}\s](?:[^{separator}]*[^{separator}\s])?"
-        return F.regexp_extract_all(text, F.lit(item), 0)
-
-    return F.when(as_column(cell).contains(";"), between(";")).otherwise(between("|"))
+    separator = F.when(as_column(cell).contains(";"), ";").otherwise("|")
+    text = F.replace(shown(cell), separator, F.lit(";"))
+    return F.regexp_extract_all(text, F.lit(_TRIMMED_ITEM), 0)
 
 
 def list_cell(items: ColumnOrName) -> Column:

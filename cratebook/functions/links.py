@@ -1,5 +1,7 @@
 """Catalogue links: the one canonical form of the many URLs that point at a master or a release."""
 
+from string import digits
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -25,8 +27,11 @@ def url_path(url: ColumnOrName) -> Column:
 
 def link_of(url: ColumnOrName) -> Column:
     """The link of the first master in the URL's path, else of the first release, else null."""
-    kind_and_number = F.regexp_replace(url, _ANY_URL, "$1$2$3$4")
-    return F.concat(F.lit(CATALOG_SITE), F.nullif(kind_and_number, F.lit("")))
+    url = as_column(url)
+    # An updated sheet holds hardly anything but links, and those needn't be searched.
+    is_link = F.rtrim(url, F.lit(digits)).isin(MASTER_PREFIX, RELEASE_PREFIX) & ~url.endswith("/")
+    searched = F.regexp_replace(url, _ANY_URL, f"{CATALOG_SITE}$1$2$3$4")
+    return F.nullif(F.when(is_link, url).otherwise(searched), F.lit(CATALOG_SITE))
 
 
 def is_strict(url: ColumnOrName) -> Column:

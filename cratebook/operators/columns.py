@@ -16,7 +16,9 @@ def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
 
     Spark pushes a filter below a projection by copying the projected expression into it, once for
     each mention, so regular expressions and JSON parsing would run several times per row. It does
-    not push through a generator, here one that yields exactly one row.
+    not push through a generator, here one that yields exactly one row. The generator also starts a
+    new method in the generated code, which keeps a long chain of rules within the size that the JVM
+    compiles.
     """
     kept = [name for name in rows.columns if name not in columns]
     return rows.select(*kept, F.inline(F.array(F.struct(*named(columns)))))

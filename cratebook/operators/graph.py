@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cratebook.operators.joins import lookup
+from cratebook.operators.network import Network
 from cratebook.sources.scratch import materialize
 
 # PageRank's steps form a plain chain, so its lineage need only be cut now and then.
@@ -51,41 +52,32 @@ def _small_star(links: DataFrame) -> DataFrame:
     return rehung.groupBy("high", "low").agg(F.bool_or("moved").alias("moved"))
 
 
-def degrees(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """Each node's `degree`, for edges that are listed in both directions."""
-    counted = edges.groupBy(F.col("source").alias("node")).agg(F.count("*").alias("degree"))
-    return nodes.join(counted, "node", "left").fillna(0, "degree")
-
-
-def page_rank(nodes: DataFrame, edges: DataFrame, steps: int, damping: float) -> DataFrame:
-    """Each node's `rank` after exactly `steps` steps, for edges listed in both directions."""
-    sized = materialize(degrees(nodes, edges))
-    total, isolated = sized.agg(F.count("*"), F.count_if(F.col("degree") == 0)).first()
-    sources = sized.withColumnRenamed("node", "source")
-    spread = materialize(lookup(edges.select("source", "target"), sources, ["source"]))
+def page_rank(network: Network, steps: int, damping: float) -> DataFrame:
+    """Each node's `rank` after exactly `steps` steps."""
+    degrees = materialize(network.degrees())
+    total, isolated = degrees.agg(F.count("*"), F.count_if(F.col("degree") == 0)).first()
+    connected = degrees.where(F.col("degree") > 0)
+    share = (F.col("rank") / F.col("degree")).alias("value")
 
     # What every node gets besides its neighbours' shares. Isolated nodes get nothing else, so the
     # total that they give away is known without asking the cluster.
     base = 1 / max(total, 1)
-    ranks = sources.select("source", F.lit(base).alias("rank"))
+    ranks = connected.withColumn("rank", F.lit(base))
     for step in range(1, steps + 1):
         base = (1 - damping + damping * isolated * base) / max(total, 1)
-        ranks = (
-            lookup(spread, ranks, ["source"], "inner")
-            .groupBy(F.col("target").alias("source"))
-            .agg((base + damping * F.sum(F.col("rank") / F.col("degree"))).alias("rank"))
-        )
+        received = network.neighbour_sums(ranks.select("node", share))
+        ranks = received.join(connected, "node").withColumn("rank", base + damping * F.col("value"))
         if step % _RANK_STEPS_PER_WRITE == 0:
             ranks = materialize(ranks)
-    ranked = sources.join(ranks, "source", "left")
-    return ranked.select("source", F.coalesce("rank", F.lit(base))).toDF("node", "rank")
+    ranked = degrees.join(ranks, "node", "left")
+    return ranked.select("node", F.coalesce("rank", F.lit(base)).alias("rank"))
 
 
-def shortest_paths(start: DataFrame, edges: DataFrame) -> DataFrame:
+def shortest_paths(network: Network, start: DataFrame) -> DataFrame:
     """Each node that the `start` nodes reach, with `hops` and `via`, its smallest nearer neighbour.
 
-    Edges are listed in both directions. Neighbours then lie at most one level apart, so a level is
-    checked against the two before it instead of against everything seen.
+    Neighbours lie at most one level apart, so a level is checked against the two before it instead
+    of against everything seen.
     """
     level = materialize(
         start.select("node", F.lit(0).alias("hops"), F.lit(None).cast("long").alias("via"))
@@ -93,11 +85,7 @@ def shortest_paths(start: DataFrame, edges: DataFrame) -> DataFrame:
     levels = [level]
     while not level.isEmpty():
         seen = reduce(DataFrame.union, levels[-2:])
-        level = materialize(
-            lookup(edges, level.select(F.col("node").alias("source")), ["source"], "left_semi")
-            .groupBy(F.col("target").alias("node"))
-            .agg(F.lit(len(levels)).alias("hops"), F.min("source").alias("via"))
-            .join(seen, "node", "left_anti")
-        )
+        new = network.reached_from(level).join(seen, "node", "left_anti")
+        level = materialize(new.select("node", F.lit(len(levels)).alias("hops"), "via"))
         levels.append(level)
     return reduce(DataFrame.union, levels)

@@ -59,7 +59,7 @@ def similar_sets(
         raise ValueError(f"min_jaccard must be above 0 and at most 1, got {min_jaccard}")
     threshold = Fraction(str(min_jaccard))
     members = materialize(rows.select(set_id, member).toDF("set_id", "member"))
-    sets = materialize(_with_twin(members, max(min_size, min_shared)))
+    sets = materialize(equal_sets(members, max(min_size, min_shared)))
     distinct_sets = sets.where(F.col("set_id") == F.col("twin_id")).select("set_id", "size")
     sized = lookup(members, distinct_sets, ["set_id"], "inner")
 
@@ -79,8 +79,8 @@ def similar_sets(
     return _for_all_twins(verified.select(*PAIR, "shared", "jaccard").union(with_itself), sets)
 
 
-def _with_twin(members: DataFrame, min_size: int) -> DataFrame:
-    """Each large enough set with its size and `twin_id`, the first set with the same members."""
+def equal_sets(members: DataFrame, min_size: int = 1) -> DataFrame:
+    """Each large enough `set_id` with its size and `twin_id`, the first set with equal members."""
     digest = F.sha2(F.col("member").cast("string"), 256)
     # 120 bits of each member's digest, combined without regard to order.
     halves = [F.conv(F.substring(digest, start, 15), 16, 10).cast("long") for start in (1, 16)]

@@ -32,7 +32,7 @@ def linked_rows(rows: DataFrame) -> DataFrame:
 def check_rows(rows: DataFrame) -> DataFrame:
     """Add `code`, the first cause for rejecting each raw row, or null for a good row.
 
-    What the checks parse is kept as typed_score, typed_year, typed_date and typed_artists.
+    What gets parsed is kept as typed_score, typed_note, typed_year, typed_date and typed_artists.
     """
     texts = {
         "_score": cells.value("score"),
@@ -42,6 +42,7 @@ def check_rows(rows: DataFrame) -> DataFrame:
     }
     typed = {
         "typed_score": cells.number("_score"),
+        "typed_note": F.when(F.col("_score").isin(*cells.DROP_NOTES), F.col("_score")),
         "typed_year": F.when(F.col("_year") == "", 1).otherwise(cells.integer("_year")),
         "typed_date": dates.serial_to_date("_serial"),
         "typed_artists": cells.integers("_artists"),
@@ -59,16 +60,16 @@ def check_rows(rows: DataFrame) -> DataFrame:
     return checked.drop("_serial", *texts)
 
 
-def _note() -> Column:
-    text = cells.value("score")
-    return F.when(F.isnull("typed_score") & text.isin(*cells.DROP_NOTES), text)
+def good_rows(rows: DataFrame) -> DataFrame:
+    """The raw rows that pass the checks, with what `check_rows` adds."""
+    return check_rows(rows).where(F.isnull("code"))
 
 
 def catalog_entries(rows: DataFrame) -> DataFrame:
     """The good rows, typed, with their listening status and link."""
     fields = {
         "score": F.col("typed_score"),
-        "note": _note(),
+        "note": F.col("typed_note"),
         "listened_on": F.col("typed_date"),
         "album_name": cells.value("album_name"),
         "cover_artists": cells.value("cover_artists"),
@@ -87,8 +88,7 @@ def catalog_entries(rows: DataFrame) -> DataFrame:
         "listened": F.isnotnull("score"),
         "listened_at": F.col("listened_on").cast("timestamp_ntz"),
     }
-    good = check_rows(rows).where(F.isnull("code"))
-    return good.select(*ROW_KEYS, *named(fields)).withColumns(derived)
+    return good_rows(rows).select(*ROW_KEYS, *named(fields)).withColumns(derived)
 
 
 def rejected_rows(rows: DataFrame) -> DataFrame:
@@ -107,7 +107,7 @@ def warnings() -> dict[str, Column]:
     """What is suspect about a good row without making it invalid, over `check_rows` and `link`."""
     unscored = F.isnull("typed_score")
     return {
-        "unexpected_score": unscored & ~cells.value("score").isin("", *cells.DROP_NOTES),
+        "unexpected_score": unscored & F.isnull("typed_note") & ~is_unrated(),
         "score_out_of_range": ~unscored & F.isnull(cells.on_scale("typed_score")),
         "default_year": cells.value("release_year") == "",
         "no_artwork": ~artwork.is_image_formula(cells.value("album_artwork")),

@@ -4,36 +4,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cratebook.functions import records
-from cratebook.operators import graph
+from cratebook.operators import graph, network
 from cratebook.operators.communities import find_communities
 from cratebook.operators.joins import lookup
+from cratebook.operators.network import Network
 from cratebook.plans.catalog.records import read_store
 from cratebook.sources.scratch import materialize
 from cratebook.sources.workspace import Workspace
 
 
-def artist_graph(workspace: Workspace) -> tuple[DataFrame, DataFrame]:
-    """The credited artists, and their partnerships in both directions.
-
-    A record of n artists adds 1 / (n - 1) to the weight of each of its partnerships, so a duet
-    binds more than a compilation. Records with the same line-up are expanded once, and the artists
-    of a long line-up in different tasks.
-    """
-    line_up = F.sort_array(records.distinct_artists("artists.id")).alias("line_up")
-    line_ups = materialize(read_store(workspace, ["artists"]).groupBy(line_up).count())
-    nodes = line_ups.select(F.explode("line_up").alias("node")).distinct()
-    partners = F.array_size("line_up") - 1
-    edges = (
-        line_ups.where(partners > 0)
-        .select("line_up", (F.col("count") / partners).alias("weight"))
-        .withColumn("source", F.explode("line_up"))
-        .hint("rebalance", "source")
-        .withColumn("target", F.explode("line_up"))
-        .where(F.col("source") != F.col("target"))
-        .groupBy("source", "target")
-        .agg(F.sum("weight").alias("weight"))
-    )
-    return nodes, materialize(edges)
+def _line_ups(workspace: Workspace) -> DataFrame:
+    """The distinct sets of artists that records credit, as groups with a `count` of records."""
+    members = F.sort_array(records.distinct_artists("artists.id")).alias("members")
+    counted = read_store(workspace, ["artists"]).groupBy(members).count()
+    return materialize(counted.withColumn("group", F.monotonically_increasing_id()))
 
 
 def _with_group_size(members: DataFrame, group: str, name: str) -> DataFrame:
@@ -43,14 +27,15 @@ def _with_group_size(members: DataFrame, group: str, name: str) -> DataFrame:
 
 def artist_components(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Split the artists into circles connected through shared credits, however indirectly."""
-    nodes, edges = artist_graph(Workspace(spark, data_dir, out_dir))
-    placed = graph.degrees(nodes, edges).join(graph.component_roots(edges), "node", "left")
+    line_ups = _line_ups(Workspace(spark, data_dir, out_dir))
+    roots = graph.component_roots(network.spanning_edges(line_ups))
+    placed = Network.of(line_ups).degrees().join(roots, "node", "left")
     members = placed.select(
         F.col("node").alias("artist_id"),
         F.col("degree").alias("partners"),
         F.coalesce("root", "node").alias("component_id"),
     )
-    return _with_group_size(members, "component_id", "component_size")
+    return _with_group_size(materialize(members), "component_id", "component_size")
 
 
 def artist_rank(
@@ -62,15 +47,15 @@ def artist_rank(
     damping: float = 0.85,
 ) -> DataFrame:
     """Rank artists by their PageRank in the network of shared credits. The ranks add up to 1."""
-    nodes, edges = artist_graph(Workspace(spark, data_dir, out_dir))
-    return graph.page_rank(nodes, edges, steps, damping).toDF("artist_id", "centrality")
+    artists = Network.of(_line_ups(Workspace(spark, data_dir, out_dir)))
+    return graph.page_rank(artists, steps, damping).toDF("artist_id", "centrality")
 
 
 def artist_distance(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Give each artist's distance from the one with the most partners, and the next step there."""
-    nodes, edges = artist_graph(Workspace(spark, data_dir, out_dir))
-    hub = graph.degrees(nodes, edges).orderBy(F.desc("degree"), "node").limit(1)
-    reached = nodes.join(graph.shortest_paths(hub, edges), "node", "left")
+    artists = Network.of(_line_ups(Workspace(spark, data_dir, out_dir)))
+    hub = artists.degrees().orderBy(F.desc("degree"), "node").limit(1)
+    reached = artists.nodes.join(graph.shortest_paths(artists, hub), "node", "left")
     return reached.toDF("artist_id", "hops", "via_artist_id")
 
 
@@ -85,15 +70,18 @@ def artist_scenes(
 ) -> DataFrame:
     """Divide the artists into scenes that share many more credits inside than chance would give.
 
-    A scene is named after its smallest artist id. An artist without partners is a scene alone.
+    A record gives each of its artists one unit to share among the others, so a duet binds more than
+    a compilation. A scene is named after its smallest artist id. An artist without partners is a
+    scene alone.
     """
-    nodes, edges = artist_graph(Workspace(spark, data_dir, out_dir))
+    line_ups = _line_ups(Workspace(spark, data_dir, out_dir))
+    edges = materialize(network.weighted_edges(line_ups, "count"))
     found = find_communities(edges, levels, passes, resolution)
-    scenes = found.groupBy("community").agg(
+    placed = network.nodes_of(line_ups).join(found, "node", "left")
+    members = materialize(placed.withColumn("community", F.coalesce("community", "node")))
+    scenes = members.groupBy("community").agg(
         F.min("node").alias("scene_id"), F.count("*").alias("scene_size")
     )
-    return nodes.join(lookup(found, scenes, ["community"]), "node", "left").select(
-        F.col("node").alias("artist_id"),
-        F.coalesce("scene_id", "node").alias("scene_id"),
-        F.coalesce("scene_size", F.lit(1)).alias("scene_size"),
+    return lookup(members, scenes, ["community"]).select(
+        F.col("node").alias("artist_id"), "scene_id", "scene_size"
     )

@@ -9,21 +9,23 @@ from cratebook.operators.joins import lookup
 from cratebook.sources.schemas import LIST_CELLS, ddl
 from cratebook.sources.tables import QUOTED_CSV, Table
 
+_SAFE_CHARACTERS = "A-Za-z0-9_.()-"
 _MAX_READABLE_LENGTH = 100
 
 
 def folder_name(slice_name: str) -> Column:
     """A name that any file system takes. A digest keeps names apart that had to be simplified."""
-    flat = F.regexp_replace(slice_name, "/", ".")
-    safe = F.substring(F.regexp_replace(flat, r"[^A-Za-z0-9_.()-]", "-"), 1, _MAX_READABLE_LENGTH)
+    flat = F.replace(slice_name, F.lit("/"), F.lit("."))
+    is_safe = flat.rlike(rf"\A[{_SAFE_CHARACTERS}]{{1,{_MAX_READABLE_LENGTH}}}\z")
+    readable = F.regexp_replace(flat, f"[^{_SAFE_CHARACTERS}]", "-").substr(1, _MAX_READABLE_LENGTH)
     digest = F.substring(F.sha2(slice_name, 256), 1, 32)
-    return F.when(safe == flat, safe).otherwise(F.concat_ws("~", safe, digest))
+    return F.when(is_safe, flat).otherwise(F.concat_ws("~", readable, digest))
 
 
 class SliceFolders:
     """Slices that can be replaced or extended one by one.
 
-    A publication writes its files to `files/slice=S/edition=E/` and then enters them into the
+    A publication writes its files to `files/edition=E/slice=S/` and then enters them into the
     manifest in one commit, so a stopped run shows nothing and no file is ever changed. The `slice=`
     prefix also keeps Spark from skipping a slice whose name starts with an underscore.
 
@@ -76,16 +78,14 @@ class SliceFolders:
         Records are spread over tasks by range, so a huge slice becomes many files, in sheet order,
         and a small one a single file.
         """
-        folders = {"slice": folder_name("slice_name"), "edition": F.lit(uuid.uuid4().hex)}
-        order = [*folders, "sheet_id", "row_id"]
+        edition = uuid.uuid4().hex
         (
-            records.withColumns(folders)
-            .repartitionByRange(*order)
-            .sortWithinPartitions(*order)
-            .select(*folders, *LIST_CELLS)
-            .write.partitionBy(*folders)
+            records.withColumn("slice", folder_name("slice_name"))
+            .orderBy("slice", "sheet_id", "row_id")
+            .select("slice", *LIST_CELLS)
+            .write.partitionBy("slice")
             .options(**QUOTED_CSV.options)
-            .csv(self._files, mode="append")
+            .csv(f"{self._files}/edition={edition}")
         )
         listed = records.select("slice_name", "row_id")
         if also_listed is not None:
@@ -93,5 +93,5 @@ class SliceFolders:
         return (
             listed.groupBy("slice_name")
             .agg(F.count("row_id").alias("records"), F.max("row_id").alias("last_row_id"))
-            .withColumns(folders)
+            .withColumns({"slice": folder_name("slice_name"), "edition": F.lit(edition)})
         )

@@ -5,6 +5,7 @@ from random import Random
 
 import pytest
 
+from cratebook.operators.network import Network
 from cratebook.plans.discovery.artists import (
     artist_components,
     artist_distance,
@@ -23,12 +24,12 @@ def records_of(line_ups: list) -> list[dict]:
     ]
 
 
-@pytest.fixture(scope="module")
-def network(spark, tmp_path_factory):
-    """A hub, overlapping compilations, chains with ids out of order, a loner and odd credits."""
+@pytest.fixture(scope="module", params=[(), (50, 50, 70)], ids=["small_line_ups", "compilations"])
+def network(spark, tmp_path_factory, request):
+    """A hub, overlapping line-ups, chains with ids out of order, a loner and odd credits."""
     draw = Random(5)
     line_ups = [[50, partner] for partner in range(100, 220)]
-    line_ups += [draw.sample(range(200, 320), size) for size in (2, 2, 3, 3, 4, 30, 50, 50, 70)]
+    line_ups += [draw.sample(range(200, 320), size) for size in (2, 2, 3, 3, 4, 30, *request.param)]
     line_ups += pairwise([100, *draw.sample(range(400, 409), 9)])
     line_ups += pairwise(draw.sample(range(1000, 1200), 200))
     line_ups += [[7], [8, 8, 0, None, -3], [2**40, 8], [8, 2**40], []]
@@ -66,14 +67,30 @@ def test_distance(network):
     assert tuples(delivery.run(artist_distance)) == expected
 
 
+def test_huge_line_ups_are_counted_without_their_pairs(spark):
+    line_ups = [range(20_000), range(10_000, 40_000), [0, 1], [0, 39_999]]
+    groups = list(enumerate(map(list, line_ups)))
+    artists = Network.of(spark.createDataFrame(groups, "group long, members array<long>"))
+    assert (artists.edges.count(), artists.crowds.edges.count()) == (2, 7)
+    assert mapping(artists.degrees().groupBy("degree").count(), "degree", "count") == {
+        19_999: 9_999,
+        20_000: 1,
+        29_999: 19_999,
+        30_000: 1,
+        39_999: 10_000,
+    }
+
+
 def test_planted_scenes_are_found_despite_bridges(delivery):
     draw = Random(7)
     artists = draw.sample(range(1, 1000), 48)
     scenes = [artists[start : start + 8] for start in range(0, 48, 8)]
     line_ups = [draw.sample(scene, 3) for scene in scenes for _ in range(20)]
     bridges = [[left[0], right[1]] for left, right in pairwise(scenes)]
-    delivery.add(catalog_records=records_of([*line_ups, *bridges, [5000]]))
-    planted = [(artist, min(scene), len(scene)) for scene in [*scenes, [5000]] for artist in scene]
+    loner, compilation = [5000], range(6000, 6100)
+    delivery.add(catalog_records=records_of([*line_ups, *bridges, loner, compilation]))
+    scenes += [loner, compilation]
+    planted = [(artist, min(scene), len(scene)) for scene in scenes for artist in scene]
     assert tuples(delivery.run(artist_scenes)) == sorted(planted)
 
 

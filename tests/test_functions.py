@@ -58,6 +58,7 @@ EXAMPLES = {
         f" {release(1)}/master/2{WIDE_SPACE}": master(2),
         f"{release(1)}?ref=/master/2": release(1),
         master(5): master(5),
+        master(""): None,
         **dict.fromkeys([None, "", "master/5", "http://master/5", "/Master/5", "/x#/master/5"]),
     },
     links.is_strict: {f"{master(5)}/": True, "master/5": True, "/master/view/5": False, None: False},
@@ -80,6 +81,7 @@ EXAMPLES = {
         **dict.fromkeys([None, " Manual", "Manual,", "Manual; Relation", "Manual, Prize"], False),
     },
     reasons.slug: {f"/x/ R&B{HARD_SPACE}Top": "_x__R_B_Top"},
+    reasons.slugs: {"R&B; R/B ;; Top 5": ["R_B", "Top_5"], "a|b": ["a", "b"], " ": [], None: []},
     json_values.is_object: {
         **dict.fromkeys(["{}", '\n{"a": [1], "a": 2} '], True),
         **dict.fromkeys([None, "", "[{}]", "{", "{} x", "{},{}", "{}]", "{'a': 1}"], False),
