@@ -1,4 +1,4 @@
-"""Dumps: earlier exports of a sheet, each one JSON array of entries."""
+"""Dumps: exports of a sheet, each one JSON array of entries."""
 
 from functools import reduce
 from operator import and_
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from cratebook.functions import dates, json_values
 from cratebook.operators.columns import computed_once, named
+from cratebook.operators.ordering import joined_in_order, number_rows, page_of
 from cratebook.sources.schemas import ENTRY_FIELDS, ddl
 
 _NULLABLE_FIELDS = ("score", "note", "listened_on", "catalog_url")
@@ -61,3 +62,14 @@ def dump_entries(checked: DataFrame) -> DataFrame:
     exploded = checked.select("*", F.posexplode("entries").alias("position", "entry"))
     entry_no = (F.col("position") + 1).alias("entry_no")
     return exploded.select("dump_id", entry_no, "sheet_id", "exported_at", "entry.*")
+
+
+def pack_entries(entries: DataFrame, entries_per_dump: int) -> DataFrame:
+    """Typed entries as dumps: sheet_id, part_no from 1, entries and json_text, in sheet order."""
+    entry = F.struct(*sorted(ENTRY_FIELDS)).alias("entry")
+    numbered = number_rows(entries.select("sheet_id", "row_id", entry), ["sheet_id"], ["row_id"])
+    objects = joined_in_order(F.to_json("entry", {"ignoreNullFields": "false"}), "place", ",")
+    part_no = page_of("place", entries_per_dump).alias("part_no")
+    return numbered.groupBy("sheet_id", part_no).agg(
+        F.count("*").alias("entries"), F.concat(F.lit("["), objects, F.lit("]")).alias("json_text")
+    )

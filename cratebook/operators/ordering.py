@@ -11,7 +11,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from cratebook.functions.cells import ColumnOrName
+from cratebook.functions.cells import ColumnOrName, as_column
 from cratebook.sources.scratch import materialize
 
 _BLOCK = "_block"
@@ -116,3 +116,16 @@ def top_per_group(
     else:
         numbered = number_rows(rows, keys, order)
     return numbered.where(F.col("place") <= count).withColumn("place", F.col("place").cast("int"))
+
+
+def page_of(place: str, page_size: int) -> Column:
+    """The number, from 1, of the page that holds a place. Pages give any group a bounded size."""
+    if page_size < 1:
+        raise ValueError(f"a page must hold at least one row, got {page_size}")
+    return F.call_function("div", F.col(place) - 1, F.lit(page_size)) + 1
+
+
+def joined_in_order(text: ColumnOrName, place: str, separator: str) -> Column:
+    """An aggregate that joins texts by their place. It gathers its group, so use it on pages."""
+    gathered = F.collect_list(F.struct(place, as_column(text).alias("text")))
+    return F.concat_ws(separator, F.sort_array(gathered)["text"])

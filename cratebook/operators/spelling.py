@@ -66,6 +66,14 @@ def trigrams(text: str) -> Column:
     return F.array_distinct(F.regexp_extract_all(text, F.lit(r"(?s)(?=(\P{Cs}..))"), 1))
 
 
+def with_similarity(pairs: DataFrame, left: str, right: str) -> DataFrame:
+    """Add `similarity`, the Jaccard index of two texts' trigrams. It is null if both have none."""
+    spelled = pairs.withColumns({"_left": trigrams(left), "_right": trigrams(right)})
+    shared = F.array_size(F.array_intersect("_left", "_right"))
+    similarity = F.try_divide(shared, F.array_size("_left") + F.array_size("_right") - shared)
+    return computed_once(spelled, similarity=similarity).drop("_left", "_right")
+
+
 def alike_by_trigrams(left: DataFrame, right: DataFrame, min_similarity: float) -> DataFrame:
     """Pairs of distinct values of `text` with similar trigrams: left_text, right_text, similarity.
 
@@ -79,15 +87,8 @@ def alike_by_trigrams(left: DataFrame, right: DataFrame, min_similarity: float)
     pairs = pairs.drop("bucket").distinct()
     pairs = lookup(pairs, left.toDF("left_id", "left_text"), ["left_id"])
     pairs = lookup(pairs, right.toDF("right_id", "right_text"), ["right_id"])
-
-    shared = F.array_size(F.array_intersect("left", "right"))
-    similarity = F.try_divide(shared, F.array_size("left") + F.array_size("right") - shared)
-    spelled = pairs.withColumns({side: trigrams(f"{side}_text") for side in ("left", "right")})
-    return (
-        computed_once(spelled, similarity=similarity)
-        .where(F.col("similarity") >= min_similarity)
-        .select("left_text", "right_text", "similarity")
-    )
+    measured = with_similarity(pairs, "left_text", "right_text")
+    return measured.where(F.col("similarity") >= min_similarity).drop("left_id", "right_id")
 
 
 def _bands(texts: DataFrame, id_name: str) -> DataFrame:

@@ -1,0 +1,26 @@
+WITH versions AS (
+    SELECT *, true AS is_new FROM ${update_sheets}
+    UNION ALL BY NAME SELECT *, false AS is_new FROM sheet_rows
+), blocks AS (
+    SELECT sheet_id, is_new,
+        row_number() OVER (PARTITION BY is_new, sheet_id ORDER BY row_id) AS place,
+        unnest(['B', 'F']) AS first_column, unnest(['D', 'K']) AS last_column,
+        unnest([[album_name, cover_artists, release_year],
+            [reasons, album_artwork, catalog_url, main_artists, genres, styles]]) AS cells
+    FROM versions
+), lines AS (
+    SELECT * EXCLUDE (cells), array_to_string(list_transform(cells,
+        lambda cell: '"' || replace(coalesce(cell, ''), '"', '""') || '"'), ',') AS line
+    FROM blocks
+), runs AS (
+    SELECT *, place - row_number() OVER (PARTITION BY sheet_id, first_column ORDER BY place) AS run
+    FROM (
+        SELECT * EXCLUDE (is_new) FROM lines WHERE is_new
+        EXCEPT SELECT * EXCLUDE (is_new) FROM lines WHERE NOT is_new
+    )
+)
+SELECT sheet_id, (place - 1) // 500 + 1 AS batch_no,
+    concat(first_column, min(place) + 1, ':', last_column, max(place) + 1) AS cell_range,
+    count(*) AS row_count, string_agg(line, chr(10) ORDER BY place) AS csv_text
+FROM runs
+GROUP BY sheet_id, batch_no, first_column, last_column, run

@@ -10,7 +10,7 @@ from cratebook.operators.joins import first_per_key, lookup
 from cratebook.operators.store import resolve_links
 from cratebook.operators.validation import linked_rows, with_link
 from cratebook.plans.catalog.records import read_store
-from cratebook.sources.schemas import NAME_CELLS
+from cratebook.sources.schemas import NAME_CELLS, ROW_KEYS
 from cratebook.sources.scratch import materialize
 from cratebook.sources.workspace import Workspace
 
@@ -105,6 +105,33 @@ def _search_text() -> Column:
     return F.lower(names).alias("text")
 
 
+def _record_texts(workspace: Workspace) -> DataFrame:
+    usable = read_store(workspace).where(records.defect().isNull())
+    return usable.select("link", *named(records.sheet_cells())).select("link", _search_text())
+
+
+def mismatched_links(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, max_similarity: float = 0.2
+) -> DataFrame:
+    """Find rows whose link points at another work than the one their title and artists name.
+
+    The update trusts the link and would overwrite what the listener typed, so these are worth a
+    look beforehand. Likeness is measured on trigrams, which forgives typos and word order.
+    """
+    workspace = Workspace(spark, data_dir, out_dir)
+    typed = linked_rows(workspace.sheet_rows()).where(cells.value("album_name") != "")
+    differing = lookup(
+        computed_once(typed, typed_text=_search_text()).select(*ROW_KEYS, "link", "typed_text"),
+        materialize(_record_texts(workspace).toDF("link", "record_text")),
+        ["link"],
+        "inner",
+    ).where(F.col("typed_text") != F.col("record_text"))
+    measured = spelling.with_similarity(differing, "typed_text", "record_text")
+    return measured.where(F.col("similarity") <= max_similarity).select(
+        *ROW_KEYS, "link", "typed_text", "record_text", "similarity"
+    )
+
+
 def suggest_links(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, min_similarity: float = 0.6
 ) -> DataFrame:
@@ -119,13 +146,7 @@ def suggest_links(
         .where(F.isnull("link") & (cells.value("album_name") != ""))
         .select("row_id", _search_text())
     )
-    offers = materialize(
-        read_store(workspace)
-        .where(records.defect().isNull())
-        .select("link", *named(records.sheet_cells()))
-        .groupBy(_search_text())
-        .agg(F.min("link").alias("link"))
-    )
+    offers = materialize(_record_texts(workspace).groupBy("text").agg(F.min("link").alias("link")))
     sought = seekers.select("text").where(F.length("text") >= 3).distinct()
     exact = sought.join(offers, "text").withColumn("similarity", F.lit(1.0))
     alike = spelling.alike_by_trigrams(sought.join(offers, "text", "anti"), offers, min_similarity)

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cratebook.functions import reasons
+from cratebook.functions import cells, reasons
 from cratebook.operators import sets
-from cratebook.operators.joins import lookup
-from cratebook.operators.lists import list_links
+from cratebook.operators.joins import having_key, lookup
+from cratebook.operators.lists import judge_lines, list_links
 from cratebook.operators.ordering import number_rows
-from cratebook.operators.validation import catalog_entries
+from cratebook.operators.validation import catalog_entries, with_link
 from cratebook.sources.scratch import materialize
 from cratebook.sources.workspace import Workspace
 
@@ -31,7 +31,7 @@ def list_coverage(spark: SparkSession, data_dir: str, out_dir: str | None = None
         .agg(F.bool_or("listened").alias("listened"))
     )
 
-    file_name = F.concat(reasons.slug("reason"), F.lit(".csv")).alias("file_name")
+    file_name = reasons.file_name("reason").alias("file_name")
     named = entries.withColumn("reason", F.explode("reasons")).select("sheet_id", file_name)
     list_sizes = listed.where(F.col("place") == 1).select("file_name", "list_links")
     sheet_sizes = owned.groupBy("sheet_id").agg(F.count("*").alias("sheet_links"))
@@ -83,3 +83,48 @@ def list_overlap(
     links = list_links(Workspace(spark, data_dir, out_dir).delivered("list_lines"))
     pairs = sets.similar_sets(links, "file_name", "link", min_jaccard, min_shared)
     return pairs.toDF("file_a", "file_b", "shared_links", "jaccard")
+
+
+def list_file_audit(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Sum up how sound each published file is, alone and against the other files.
+
+    A link is missing from a file if some line gives that list as its reason, and stray in a file if
+    none does. Both point to files that were cut short or written at different times. They are
+    written to `list_findings`, with the first line that shows each.
+    """
+    workspace = Workspace(spark, data_dir, out_dir)
+    lines = with_link(judge_lines(workspace.delivered("list_lines")))
+    lines = materialize(lines.select("line_id", "file_name", "outcome", "link", "reasons"))
+    findings = workspace.save("list_findings", _misfiled_links(lines))
+
+    outcome, finding = F.col("outcome"), F.col("finding")
+    return (
+        lines.unionByName(findings, allowMissingColumns=True)
+        .groupBy("file_name")
+        .agg(
+            F.count_if(outcome == "loaded").alias("loaded_lines"),
+            F.count_if((outcome == "loaded") & F.isnull("link")).alias("unlinked_lines"),
+            F.count_if(outcome == "repeat").alias("repeated_lines"),
+            F.count_if(outcome == "malformed").alias("malformed_lines"),
+            F.count_if(finding == "missing").alias("missing_links"),
+            F.count_if(finding == "stray").alias("stray_links"),
+        )
+    )
+
+
+def _misfiled_links(lines: DataFrame) -> DataFrame:
+    entry = ["file_name", "link"]
+    linked = lines.where(F.isnotnull("link"))
+    held = linked.groupBy(*entry).agg(F.min("line_id").alias("held_at"))
+    claimed = (
+        linked.withColumn("reason", F.explode(cells.parts("reasons")))
+        .groupBy(reasons.file_name("reason").alias("file_name"), "link")
+        .agg(F.min("line_id").alias("claimed_at"))
+    )
+    finding = F.when(F.isnull("held_at"), "missing").when(F.isnull("claimed_at"), "stray")
+    line_id = F.coalesce("held_at", "claimed_at")
+    return (
+        held.join(having_key(claimed, lines, ["file_name"]), entry, "full")
+        .select(*entry, finding.alias("finding"), line_id.alias("line_id"))
+        .where(F.isnotnull("finding"))
+    )

@@ -87,6 +87,19 @@ def export_strict(spark: SparkSession, data_dir: str, out_dir: str | None = None
     )
 
 
+def export_dumps(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, entries_per_dump: int = 1000
+) -> DataFrame:
+    """Export each sheet's valid entries as one JSON array, for its listener to download or keep.
+
+    It is the form that `load_dumps` reads. A longer sheet than `entries_per_dump` goes on in further
+    numbered parts, so no text grows with the sheet. The dumps are written to `sheet_dumps`.
+    """
+    workspace = Workspace(spark, data_dir, out_dir)
+    entries = catalog_entries(workspace.sheet_rows())
+    return workspace.save("sheet_dumps", dumps.pack_entries(entries, entries_per_dump))
+
+
 def load_dumps(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Read earlier JSON exports back into typed entries.
 

@@ -1,5 +1,10 @@
 """The update, the record store and the artwork map, over more than one run."""
 
+import csv
+import io
+import re
+from collections import defaultdict
+
 import pytest
 
 from cratebook.plans.catalog.artwork import (
@@ -15,7 +20,10 @@ from cratebook.plans.catalog.enrich import (
     release_dates,
 )
 from cratebook.plans.catalog.records import current_records, read_store, refresh_record_store
-from cratebook.plans.catalog.update import update_sheets
+from cratebook.plans.catalog.retries import download_retries, fetch_retries
+from cratebook.plans.catalog.update import update_sheets, write_back_ranges
+from cratebook.sources.schemas import SHEET_CELLS
+from cratebook.sources.workspace import Workspace
 from tests.builders import at, download, master, record, release, response, row
 from tests.comparing import mapping, tuples
 
@@ -61,6 +69,54 @@ def test_a_stopped_update_leaves_the_sheets_intact(delivery, stop_before_commit)
     assert tuples(delivery.workspace.sheet_rows(), "album_name") == [("Tide",)]
 
 
+def grids_of(rows) -> dict[int, list[list[str]]]:
+    grids = defaultdict(lambda: [list(SHEET_CELLS)])
+    for sheet_id, *cells in rows.orderBy("row_id").select("sheet_id", *SHEET_CELLS).collect():
+        grids[sheet_id].append([cell or "" for cell in cells])
+    return grids
+
+
+@pytest.mark.usefixtures("spread_out")
+def test_pasting_the_ranges_gives_the_updated_sheets(spark, odd_dir):
+    grids = grids_of(Workspace(spark, odd_dir).sheet_rows())
+    for change in write_back_ranges(spark, odd_dir, resolve=True, rows_per_batch=5).collect():
+        left, top, right, bottom = re.fullmatch(r"(.)(\d+):(.)(\d+)", change.cell_range).groups()
+        assert left + right in ("BD", "FK") and change.row_count <= 5
+        covered = grids[change.sheet_id][int(top) - 1 : int(bottom)]
+        pasted = csv.reader(io.StringIO(change.csv_text, newline=""))
+        for cells, new_cells in zip(covered, pasted, strict=True):
+            cells[ord(left) - ord("A") : ord(right) - ord("A") + 1] = new_cells
+    assert grids == grids_of(update_sheets(spark, odd_dir, resolve=True))
+
+
+def test_only_failures_since_the_last_record_count_as_tries(delivery):
+    statuses = {1: [500] * 5 + [200, None], 2: [500] * 5, 3: [500, 200]}
+    answers = [
+        response(work * 10 + minute, master(work), at(minutes=minute), status)
+        for work, in_order in statuses.items()
+        for minute, status in enumerate(in_order)
+    ]
+    stub = response(40, master(4)) | {"payload": "{}"}
+    assert tuples(delivery.add(catalog_responses=[*answers * 2, stub]).run(fetch_retries)) == [
+        (master(1), 1, "http_error", "retry", at(minutes=6, seconds=10)),
+        (master(2), 5, "http_error", "give_up", None),
+        (master(4), 1, "too_few_keys", "review", None),
+    ]
+
+
+def test_downloads_wait_longer_after_each_failure(delivery):
+    statuses = {"a": [None], "b": [None, 429], "c": [429] * 3, "d": [404], "e": [200, 500]}
+    attempts = [(url, status) for url, in_order in statuses.items() for status in in_order]
+    log = [download(number, url, status=status) for number, (url, status) in enumerate(attempts)]
+    planned = delivery.add(image_downloads=log * 2).run(download_retries)
+    assert tuples(planned, "image_url", "action", "retry_at") == [
+        ("a", "retry", at(seconds=1)),
+        ("b", "retry", at(seconds=62)),
+        ("c", "give_up", None),
+        ("d", "replace", None),
+    ]
+
+
 def test_records_expire_after_32_weeks(delivery):
     delivery.add(catalog_records=[record(1, master(1), at())])
     for as_of, stale in ((at(weeks=32), False), (at(weeks=32, microseconds=1), True)):

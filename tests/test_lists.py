@@ -1,5 +1,6 @@
 """What the list jobs write."""
 
+from cratebook.plans.lists.comparing import list_file_audit
 from cratebook.plans.lists.loading import load_list_files, merge_lists
 from tests.builders import master, quoted_line, row
 from tests.comparing import tuples
@@ -32,3 +33,17 @@ def test_merged_lists_form_an_unrated_sheet(delivery):
         row(1, 8, reasons="/x/ Chart", **dune),
         row(2, 8, reasons="Medal; Prize", catalog_url=master(1), main_artists="5", **tide),
     ]
+
+
+def test_files_that_disagree_with_their_lines_are_found(delivery):
+    misfiled = quoted_line(["Reef", "Bo", "2004", "Prize; Unpublished", master(2), "", "", ""])
+    extra = {"line_id": 9, "file_name": "Medal.csv", "line_text": misfiled}
+    assert tuples(delivery.add(list_lines=[*LINES, extra]).run(list_file_audit)) == [
+        ("Medal.csv", 2, 0, 0, 0, 0, 1),
+        ("Prize.csv", 1, 0, 1, 1, 1, 0),
+        ("_x__Chart.csv", 1, 1, 0, 0, 0, 0),
+    ]
+    assert tuples(delivery.output("list_findings")) == [
+        ("Medal.csv", master(2), "stray", 9),
+        ("Prize.csv", master(2), "missing", 9),
+    ]

@@ -1,6 +1,7 @@
 """What the sheet jobs write, beyond the results that they return."""
 
 import json
+from operator import itemgetter
 from pathlib import Path
 
 import pytest
@@ -10,13 +11,20 @@ from cratebook.plans.catalog.update import update_sheets
 from cratebook.plans.sheets.export import (
     catalog_table,
     export_catalog,
+    export_dumps,
     export_strict,
     load_dumps,
 )
-from cratebook.plans.sheets.ingest import align_pulls, ingest_sheet_pulls, mirror_table
+from cratebook.plans.sheets.ingest import (
+    align_pulls,
+    ingest_sheet_pulls,
+    mirror_table,
+    sync_pulled_sheets,
+)
 from cratebook.plans.sheets.quality import canonical_links, merge_duplicate_entries
+from cratebook.sources.schemas import ENTRY_FIELDS
 from tests.builders import JULY, at, master, pull, quoted_line, row
-from tests.comparing import mapping, tuples
+from tests.comparing import mapping, run_sql, tuples
 
 HEARD = row(1, score="7.5", listened_on="43515", album_name="Tide", main_artists="5; 5000000000")
 BAD_ROWS = [row(9, score="7"), row(3, release_year="19x9", listened_on="soon")]
@@ -65,6 +73,23 @@ def test_a_failed_sheet_keeps_its_earlier_export(delivery):
     assert tuples(delivery.output("failed_exports")) == [(1, 1, 4, "score_without_date")]
 
 
+@pytest.mark.usefixtures("spread_out")
+def test_exported_dumps_load_back_as_the_catalogue(spark, odd_dir, delivery):
+    parts = sorted(export_dumps(spark, odd_dir, entries_per_dump=7).collect())
+    for part in parts:
+        entries = json.loads(part.json_text)
+        assert len(entries) == part.entries <= 7
+        assert all(list(entry) == sorted(ENTRY_FIELDS) for entry in entries)
+
+    dumps = [{"dump_id": n, "exported_at": JULY, **part.asDict()} for n, part in enumerate(parts)]
+    loaded = delivery.add(dump_files=dumps).run(load_dumps).orderBy("dump_id", "entry_no")
+    columns = ["sheet_id", *ENTRY_FIELDS]
+    stated = sorted(run_sql(odd_dir, "export_catalog"), key=itemgetter("sheet_id", "row_id"))
+    assert list(map(tuple, loaded.select(*columns).collect())) == [
+        itemgetter(*columns)(entry) for entry in stated
+    ]
+
+
 def test_invalid_dumps_are_quarantined_whole(delivery):
     causes = {None: "no_text", "[{": "no_complete_array", '[{"score": 7}]': "bad_entry"}
     dumps = [
@@ -88,6 +113,39 @@ def test_a_newer_pull_replaces_its_sheet_and_a_rerun_changes_nothing(delivery):
     assert tuples(delivery.output("empty_sheets"), "sheet_id") == [(3,)]
 
 
+def test_only_sound_pulls_replace_their_stored_sheets(delivery, stop_before_commit):
+    header, _, after_gap = pull(3, JULY, ["", "lost"], ["", "arrived"])
+    delivery.add(
+        sheet_rows=[row(sheet * 10, sheet, album_name="stored") for sheet in (1, 2, 3, 4, 5)],
+        sheet_pulls=[
+            *pull(1, JULY, ["", '=T("4:30")'], None, ["", "C", *[" "] * 12]) * 2,
+            *pull(2, JULY, [""] * 11 + ["stray"]),
+            *[header, after_gap],
+            *pull(4, JULY),
+        ],
+    )
+    stop_before_commit("synced_pulls")
+    with pytest.raises(InterruptedError):
+        delivery.run(sync_pulled_sheets)
+    outcomes = mapping(delivery.run(sync_pulled_sheets), "sheet_id", "outcome")
+    assert outcomes == {1: "synced", 2: "too_wide", 3: "incomplete", 4: "synced"}
+    rows = delivery.workspace.sheet_rows().orderBy("row_id").collect()
+    assert [(r.sheet_id, r.album_name) for r in rows] == [
+        *[(2, "stored"), (3, "stored"), (5, "stored")],
+        *[(1, '=T("4:30")'), (1, ""), (1, "C")],
+    ]
+
+
+def test_a_pull_is_synced_again_only_when_more_of_it_arrives(delivery):
+    *early, late = pull(1, JULY, ["", "A", "", "", "", "x|y"], ["", "B"])
+    delivery.add(sheet_pulls=early).run(sync_pulled_sheets)
+    delivery.run(update_sheets)
+    assert delivery.run(sync_pulled_sheets).first().outcome == "up_to_date"
+    assert tuples(delivery.workspace.sheet_rows(), "reasons") == [("x; y",)]
+    delivery.add(sheet_pulls=[late]).run(sync_pulled_sheets)
+    assert tuples(delivery.workspace.sheet_rows(), "album_name") == [("A",), ("B",)]
+
+
 def test_sheets_of_unequal_length_are_unsafe(delivery):
     pulls = pull(1, JULY, []) + pull(2, JULY, [], [])
     delivery.add(sheet_rows=[row(1, 1), row(2, 2)], sheet_pulls=pulls).run(align_pulls)
