@@ -9,9 +9,11 @@ from datetime import datetime
 from types import NoneType
 from typing import Literal, get_args, get_origin
 
+from cratebook import maintenance
 from cratebook.errors import InputError
 from cratebook.jobs import Job, all_jobs
 from cratebook.session import build_session
+from cratebook.sources.scratch import temporary_steps
 from cratebook.sources.workspace import Workspace
 
 DEFAULT_JOB = "next_unlistened"
@@ -27,18 +29,28 @@ def _flag_settings(parameter: inspect.Parameter) -> dict:
     return {"type": datetime.fromisoformat if kind is datetime else kind}
 
 
+def _commands() -> dict[str, Job]:
+    return all_jobs() | maintenance.COMMANDS
+
+
 def _describe_job(command: argparse.ArgumentParser, job: Job) -> None:
+    parameters = inspect.signature(job).parameters
+    required = {name for name, given in parameters.items() if given.default is given.empty}
     command.add_argument("data_dir", help="folder of the delivered tables")
-    command.add_argument("--out", dest="out_dir", help="folder for outputs, shared between jobs")
+    command.add_argument(
+        "--out",
+        dest="out_dir",
+        required="out_dir" in required,
+        help="folder for outputs, shared between jobs",
+    )
     command.add_argument("--show", type=int, default=20, help="result rows to print (default: 20)")
-    for parameter in inspect.signature(job).parameters.values():
+    command.add_argument("--where", default="true", help="SQL condition on the rows to print")
+    for name, parameter in parameters.items():
         if parameter.kind is parameter.KEYWORD_ONLY:
-            command.add_argument(
-                f"--{parameter.name.replace('_', '-')}",
-                default=parameter.default,
-                help="default: %(default)s",
-                **_flag_settings(parameter),
-            )
+            optional = {"default": parameter.default, "help": "default: %(default)s"}
+            presence = {"required": True} if name in required else optional
+            flag = f"--{name.replace('_', '-')}"
+            command.add_argument(flag, **presence, **_flag_settings(parameter))
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -47,7 +59,7 @@ def build_parser() -> argparse.ArgumentParser:
         prog="cratebook", description=f"Run a job. Given only a folder, run {DEFAULT_JOB} on it."
     )
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in all_jobs().items():
+    for name, job in _commands().items():
         about = inspect.getdoc(job)
         _describe_job(commands.add_parser(name, help=about.splitlines()[0], description=about), job)
     return parser
@@ -59,19 +71,20 @@ def main(arguments: Sequence[str] | None = None) -> int:
     if arguments and "/" in arguments[0]:
         arguments.insert(0, DEFAULT_JOB)
     options = vars(build_parser().parse_args(arguments))
-    name, rows_to_show = options.pop("job"), options.pop("show")
+    name, rows_to_show, condition = (options.pop(key) for key in ("job", "show", "where"))
 
     logging.basicConfig(format="%(message)s")
     logging.getLogger("cratebook").setLevel(logging.INFO)
     spark = build_session()
-    try:
-        result = all_jobs()[name](spark, **options)
-    except InputError as error:
-        print(f"{name}: {error}", file=sys.stderr)
-        return 1
-    if options["out_dir"]:
-        workspace = Workspace(spark, options["data_dir"], options["out_dir"])
-        result = workspace.save(f"results/{name}", result)
-    if rows_to_show:
-        result.show(rows_to_show, truncate=60)
+    with temporary_steps(spark):
+        try:
+            result = _commands()[name](spark, **options)
+        except InputError as error:
+            print(f"{name}: {error}", file=sys.stderr)
+            return 1
+        if options["out_dir"] and name in all_jobs():
+            workspace = Workspace(spark, options["data_dir"], options["out_dir"])
+            result = workspace.save(f"results/{name}", result)
+        if rows_to_show:
+            result.where(condition).show(rows_to_show, truncate=60)
     return 0

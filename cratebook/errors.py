@@ -9,6 +9,13 @@ class EmptyInputError(InputError):
     """A table has no rows, which points to a broken delivery rather than to an empty result."""
 
 
+class MissingTableError(InputError, FileNotFoundError):
+    """An output table is to be read before any job has written it."""
+
+    def __init__(self, path: str):
+        super().__init__(f"nothing has been written to {path}")
+
+
 class RejectedRowError(InputError):
     """A sheet row is invalid, and the caller asked to stop at the first such row."""
 

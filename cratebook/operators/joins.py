@@ -33,6 +33,15 @@ def lacking_key(rows: DataFrame, others: DataFrame, on: Sequence[str]) -> DataFr
     return lookup(rows, others.select(*on).distinct(), on, "left_anti").select(*rows.columns)
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """Distinct rows over all shuffle partitions, ahead of a step that multiplies them.
+
+    Spark sizes tasks by the bytes they read, and would leave such a step to a few of them.
+    """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(partitions, *rows.columns)
+
+
 def first_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], /, **totals: Column
 ) -> DataFrame:

@@ -63,7 +63,7 @@ def similar_sets(
     distinct_sets = sets.where(F.col("set_id") == F.col("twin_id")).select("set_id", "size")
     sized = lookup(members, distinct_sets, ["set_id"], "inner")
 
-    candidates = materialize(_candidate_pairs(sized, threshold, min_shared))
+    candidates = materialize(candidate_pairs(sized, threshold, min_shared))
     left = Side(members.toDF("left_id", "member"), "left_id", "left_size")
     right = Side(members.toDF("right_id", "member"), "right_id", "right_size")
     shared = F.col("shared")
@@ -103,33 +103,41 @@ def _needed_overlap(threshold: Fraction, min_shared: int) -> Column:
     return F.greatest(_share_of(both, threshold / (1 + threshold)), F.lit(min_shared))
 
 
-def _candidate_pairs(members: DataFrame, threshold: Fraction, min_shared: int) -> DataFrame:
-    """The pairs, smaller set on the left, whose first `min_shared` common members come in time."""
+def candidate_pairs(members: DataFrame, threshold: Fraction, min_shared: int) -> DataFrame:
+    """The pairs, smaller set on the left, that meet often enough before their tails.
+
+    Sets that share n members still share n - t after each has lost its tail of the t most common
+    ones. The tail leaves `min_shared` meetings to count, but always holds `min_shared` - 1 members,
+    so that not even small sets meet at a member that every set has.
+    """
     holders = members.groupBy("member").agg(F.count("*").alias("holders"))
     ranked = number_rows(lookup(members, holders, ["member"]), ["set_id"], ["holders", "member"])
-    # The most that a set can share if this member is among the first `min_shared` it shares.
-    reach = F.col("size") - F.col("place") + min_shared
+    after = F.col("size") - F.col("place")
+
+    def tail(overlap: Column) -> Column:
+        return F.greatest(overlap - min_shared, F.lit(min_shared - 1))
 
     def prefix(side: str, least_share: Fraction) -> DataFrame:
-        useful = (F.col("holders") > 1) & (reach >= _share_of(F.col("size"), least_share))
+        useful = (F.col("holders") > 1) & (after >= tail(_share_of(F.col("size"), least_share)))
         return ranked.where(useful).select(
             "member",
             F.col("set_id").alias(f"{side}_id"),
             F.col("size").alias(f"{side}_size"),
-            reach.alias(f"{side}_reach"),
+            after.alias(f"{side}_after"),
         )
 
     smaller, larger = prefix("left", 2 * threshold / (1 + threshold)), prefix("right", threshold)
     in_order = (F.col("left_size") < F.col("right_size")) | (
         (F.col("left_size") == F.col("right_size")) & (F.col("left_id") < F.col("right_id"))
     )
-    most_shared = F.least("left_size", "left_reach", "right_reach")
+    overlap = _needed_overlap(threshold, min_shared)
+    in_time = F.least("left_after", "right_after") >= tail(overlap)
     return (
         lookup(smaller, larger, ["member"], "inner")
-        .where(in_order & (most_shared >= _needed_overlap(threshold, min_shared)))
+        .where(in_order & in_time & (F.col("left_size") >= overlap))
         .groupBy(*PAIR, "left_size", "right_size")
         .agg(F.count("*").alias("met"))
-        .where(F.col("met") >= min_shared)
+        .where(F.col("met") >= overlap - tail(overlap))
         .drop("met")
     )
 

@@ -1,64 +1,99 @@
 """Texts that are spelled almost alike, found by joining on signatures instead of on all pairs."""
 
+import math
 from collections.abc import Sequence
+from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cratebook.operators.columns import computed_once
-from cratebook.operators.joins import lookup
+from cratebook.operators.joins import having_key, lacking_key, lookup, spread
+from cratebook.operators.ordering import OrderedGroups, page_of
 from cratebook.sources.scratch import materialize
 
 # MinHash bands. Two texts meet with probability 1 - (1 - s^5)^40 at similarity s: that is 96% at
 # 0.6 and over 99% from 0.65, but 1% at 0.2.
 _BANDS, _HASHES_PER_BAND = 40, 5
+# A band's bucket with more texts than this on both sides is split.
+_MAX_BUCKET = 64
 
 
 def within_edits(texts: DataFrame, keys: Sequence[str], max_edits: int) -> DataFrame:
     """All pairs of a group's distinct values of `text` that are at most `max_edits` apart.
 
-    The result has the keys, text_a, text_b and distance, and each pair once. Cut into one piece
-    more than there are edits, a text shares a whole piece with any partner, close to the same
-    position (Li et al., "Pass-Join", 2011). Only texts that do are compared.
+    The result has the keys, text_a, text_b and distance, and each pair once.
     """
-    pieces = max_edits + 1
+    distance = F.levenshtein("text_a", "text_b", max_edits)
+    measured = edit_candidates(texts, keys, max_edits).withColumn("distance", distance)
+    return measured.where(F.col("distance") > 0).distinct()
 
-    def boundary(piece: Column) -> Column:
-        return F.floor(F.col("length") * piece / pieces).cast("int")
 
-    def piece_at(shift: Column) -> Column:
-        start, end = boundary(F.col("piece")), boundary(F.col("piece") + 1)
-        return F.xxhash64(F.substring("text", start + shift + 1, end - start)).alias("content")
-
-    texts = texts.select(*keys, "text", F.length("text").alias("length"))
-    cut = texts.withColumn("piece", F.explode(F.lit(list(range(pieces)))))
-    shorter = cut.select(*keys, "length", "piece", piece_at(F.lit(0)), F.col("text").alias("text_a"))
+def edit_candidates(texts: DataFrame, keys: Sequence[str], max_edits: int) -> DataFrame:
+    """Pairs of texts, with repeats, among which are all that are at most `max_edits` apart.
 
+    Cut into one piece more than there are edits, a text shares a whole piece with any partner,
+    close to the same position (Li et al., "Pass-Join", 2011). A piece such as 'Greatest Hits' may
+    be too common to pair its texts. Those are matched by what is left of them after deletions
+    instead (Bocek et al., "Fast Similarity Search in Large Dictionaries", 2007), at a cost that
+    depends on a text's length but not on how many others there are.
+    """
+    texts = texts.select(*keys, "text")
+    pieces = range(max_edits + 1)
+    shorter = _piece_buckets(texts, keys, len(pieces), [(0, piece, 0) for piece in pieces])
     # Some piece p is whole with at most p edits before it and at most max_edits - p after it.
     probes = [
-        F.struct(F.lit(extra).alias("extra"), F.lit(piece).alias("piece"), F.lit(by).alias("shift"))
-        for extra in range(pieces)
-        for piece in range(pieces)
-        for by in range(-piece, piece + 1)
-        if abs(extra - by) <= max_edits - piece
+        (extra, piece, shift)
+        for extra, piece in product(pieces, pieces)
+        for shift in range(-piece, piece + 1)
+        if abs(extra - shift) <= max_edits - piece
     ]
-    longer = (
-        texts.select("*", F.inline(F.array(*probes)))
-        .withColumn("length", F.col("length") - F.col("extra"))
-        .select(*keys, "length", "piece", piece_at(F.col("shift")), "extra", "text")
-    )
-    return (
-        lookup(longer, shorter, [*keys, "length", "piece", "content"], "inner")
-        .where((F.col("extra") > 0) | (F.col("text_a") < F.col("text")))
-        .select(
-            *keys,
-            "text_a",
-            F.col("text").alias("text_b"),
-            F.levenshtein("text_a", "text", max_edits).alias("distance"),
-        )
-        .where(F.col("distance") > 0)
-        .distinct()
+    longer = _piece_buckets(texts, keys, len(pieces), probes)
+
+    deletions = F.pow(F.max(F.length("text")), max_edits) / math.factorial(max_edits)
+    sizes = shorter.groupBy("bucket").agg((F.count("*") > deletions).alias("is_crowded"))
+    crowded = materialize(sizes.where("is_crowded"))
+    if crowded.isEmpty():
+        return _meet(shorter, longer, keys)
+    in_crowds = having_key(longer, crowded, ["bucket"]).select(*keys, "text").distinct()
+    remains = _deletion_buckets(in_crowds, max_edits)
+    roomy = lacking_key(shorter, crowded, ["bucket"])
+    return _meet(roomy, longer, keys).union(_meet(remains, remains, keys))
+
+
+def _piece_buckets(
+    texts: DataFrame, keys: Sequence[str], pieces: int, probes: Sequence[tuple[int, int, int]]
+) -> DataFrame:
+    """For each probe, the bucket of a `piece` of a text `extra` shorter, found `shift` further."""
+    names = ("extra", "piece", "shift")
+    probe = F.inline(F.array(*[F.struct(*map(F.lit, probe)) for probe in probes])).alias(*names)
+    length = F.length("text") - F.col("extra")
+    start, end = (F.floor(length * (F.col("piece") + i) / pieces).cast("int") for i in (0, 1))
+    content = F.substring("text", start + F.col("shift") + 1, end - start)
+    bucket = F.xxhash64(*keys, length, "piece", content)
+    return texts.select("*", probe).select(*texts.columns, bucket.alias("bucket"))
+
+
+def _deletion_buckets(texts: DataFrame, deletions: int) -> DataFrame:
+    """A bucket for each way to delete up to so many code points."""
+    cut = spread(texts).withColumns({"rest": F.col("text"), "at": F.lit(1)})
+    for _ in range(deletions):
+        # The position after the end deletes nothing.
+        cut = cut.withColumn("at", F.explode(F.sequence("at", F.length("rest") + 1)))
+        cut = cut.withColumn("rest", F.overlay("rest", F.lit(""), "at", 1))
+    return cut.select(*texts.columns, F.xxhash64("rest").alias("bucket"))
+
+
+def _meet(shorter: DataFrame, longer: DataFrame, keys: Sequence[str]) -> DataFrame:
+    pairs = lookup(
+        longer.withColumnRenamed("text", "text_b"),
+        shorter.withColumnRenamed("text", "text_a"),
+        [*keys, "bucket"],
+        "inner",
     )
+    extra = F.length("text_b") - F.length("text_a")
+    in_order = (extra > 0) | ((extra == 0) & (F.col("text_a") < F.col("text_b")))
+    return pairs.where(in_order).select(*keys, "text_a", "text_b")
 
 
 def trigrams(text: str) -> Column:
@@ -78,24 +113,68 @@ def alike_by_trigrams(left: DataFrame, right: DataFrame, min_similarity: float)
     """Pairs of distinct values of `text` with similar trigrams: left_text, right_text, similarity.
 
     The Jaccard similarity is exact. The pairs come from MinHash bands, which miss a few of those
-    near 0.6 and ever more of those below it.
+    near 0.6 and ever more of those below it. A left text with very many partners meets the more
+    alike among them, so this suits a search for the best.
     """
+    measured = with_similarity(trigram_candidates(left, right), "left_text", "right_text")
+    return measured.where(F.col("similarity") >= min_similarity)
+
+
+def trigram_candidates(left: DataFrame, right: DataFrame) -> DataFrame:
+    """The distinct pairs of left_text and right_text that share a bucket in some band."""
     left, right = (
         materialize(side.select(F.xxhash64("text").alias("id"), "text")) for side in (left, right)
     )
-    pairs = lookup(_bands(left, "left_id"), _bands(right, "right_id"), ["bucket"], "inner")
-    pairs = pairs.drop("bucket").distinct()
-    pairs = lookup(pairs, left.toDF("left_id", "left_text"), ["left_id"])
+    left_bands, right_bands = materialize(_bands(left)), _bands(right)
+    crowded = materialize(left_bands.groupBy("bucket").count().where(F.col("count") > _MAX_BUCKET))
+    if not crowded.isEmpty():
+        sides = [(left_bands, left), (materialize(right_bands), right)]
+        left_bands, right_bands = _split_buckets(sides, crowded)
+
+    pairs = lookup(
+        left_bands.toDF("left_id", "bucket"),
+        right_bands.toDF("right_id", "bucket"),
+        ["bucket"],
+        "inner",
+    )
+    pairs = lookup(pairs.drop("bucket").distinct(), left.toDF("left_id", "left_text"), ["left_id"])
     pairs = lookup(pairs, right.toDF("right_id", "right_text"), ["right_id"])
-    measured = with_similarity(pairs, "left_text", "right_text")
-    return measured.where(F.col("similarity") >= min_similarity).drop("left_id", "right_id")
+    return pairs.select("left_text", "right_text")
 
 
-def _bands(texts: DataFrame, id_name: str) -> DataFrame:
+def _bands(texts: DataFrame) -> DataFrame:
     hashed = (
-        texts.select(F.col("id").alias(id_name), F.explode(trigrams("text")).alias("trigram"))
+        spread(texts)
+        .select("id", F.explode(trigrams("text")).alias("trigram"))
         .withColumn("trigram", F.xxhash64("trigram"))
         .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(_BANDS))))
     )
     minima = [F.min(F.xxhash64("trigram", "band", F.lit(i))) for i in range(_HASHES_PER_BAND)]
-    return hashed.groupBy(id_name, "band").agg(F.xxhash64(*minima).alias("bucket")).drop("band")
+    return hashed.groupBy("id", "band").agg(F.xxhash64(*minima).alias("bucket")).drop("band")
+
+
+def _split_buckets(
+    sides: Sequence[tuple[DataFrame, DataFrame]], crowded: DataFrame
+) -> list[DataFrame]:
+    """The bands of the left and the right texts, with each crowded bucket split into pages.
+
+    As in an LSH forest (Bawa et al., 2005), further hashes of the trigrams put a bucket's texts in
+    an order in which the more alike lie closer. A page ends after so many right texts.
+    """
+    further = F.sort_array(F.transform(trigrams("text"), lambda gram: F.xxhash64(gram, "bucket")))
+    left, right = (
+        lookup(having_key(bands, crowded, ["bucket"]), texts, ["id"]).select(
+            "id", "bucket", F.lit(side).alias("side"), further.alias("further")
+        )
+        for side, (bands, texts) in enumerate(sides)
+    )
+    in_order = OrderedGroups.of(left.union(right), ["bucket"], ["further", F.desc("side"), "id"])
+    paged = in_order.with_running_sum("right_texts", F.col("side")).rows.withColumn(
+        "bucket", F.xxhash64("bucket", page_of("right_texts", _MAX_BUCKET))
+    )
+    return [
+        lacking_key(bands, crowded, ["bucket"]).union(
+            paged.where(F.col("side") == side).select(*bands.columns)
+        )
+        for side, (bands, _) in enumerate(sides)
+    ]

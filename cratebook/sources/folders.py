@@ -39,3 +39,7 @@ class Folder:
             stream.write(text.encode())
         finally:
             stream.close()
+
+    def remove(self) -> None:
+        """Delete the folder with all that is in it. Only for folders that this run has made."""
+        self._file_system.delete(self._path, True)

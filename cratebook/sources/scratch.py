@@ -2,9 +2,16 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cratebook.sources.folders import Folder
+
+# For each session inside `temporary_steps`, the folders of the steps that it has written there.
+_temporary: dict[SparkSession, list[str]] = {}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a local session may go without one."""
@@ -31,5 +38,23 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     """
     spark = spark or rows.sparkSession
     path = new_folder(spark, "step")
+    if spark in _temporary:
+        _temporary[spark].append(path)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def temporary_steps(spark: SparkSession) -> Iterator[None]:
+    """Remove the steps that the session materializes in the block when it ends.
+
+    A job's result may be read from its steps, so use or save it before that. Output tables stay.
+    """
+    if spark in _temporary:
+        raise RuntimeError("the session is already writing temporary steps")
+    _temporary[spark] = []
+    try:
+        yield
+    finally:
+        for path in _temporary.pop(spark):
+            Folder(spark, path).remove()

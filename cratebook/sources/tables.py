@@ -3,18 +3,20 @@
 import json
 import re
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import asdict, dataclass, field
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cratebook.errors import MissingTableError
 from cratebook.operators.joins import having_key, lookup
 from cratebook.sources.folders import Folder
 
 # After this many partial writes, the next upsert writes the table whole, to keep reads cheap.
 MAX_PARTIAL_COMMITS = 16
+_LAYOUT_FILE = "_layout.json"
 
 
 @dataclass(frozen=True)
@@ -67,6 +69,15 @@ class Table:
     initial: DataFrame | None = None
     file_format: FileFormat = PARQUET
 
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> "Table":
+        """A table that has been written, with the key and file format that its writer gave it."""
+        table = cls(spark, path)
+        if not (commits := table.commits()):
+            raise MissingTableError(path)
+        layout = table._layout(commits[-1])
+        return cls(spark, path, layout["key"], file_format=FileFormat(**layout["format"]))
+
     def commits(self) -> list[Commit]:
         """The finished writes, oldest first."""
         markers = (name.split(".", 2) for name in self._markers().names())
@@ -89,7 +100,7 @@ class Table:
         live = self._live_commits(up_to)
         if not live:
             if self.initial is None:
-                raise FileNotFoundError(f"nothing has been written to {self.path}")
+                raise MissingTableError(self.path)
             return self.initial
         schema = self._schema(live[-1]) if self.initial is None else self.initial.schema
         rows = self._scan(live, schema)
@@ -140,7 +151,12 @@ class Table:
         commit = Commit(self._next_number(), kind, label or "unlabelled")
         folder = self.folder(commit)
         rows.write.format(self.file_format.name).options(**self.file_format.options).save(folder)
-        Folder(self.spark, folder).create("_schema.json", rows.schema.json())
+        layout = {
+            "schema": rows.schema.jsonValue(),
+            "key": list(self.key),
+            "format": asdict(self.file_format),
+        }
+        Folder(self.spark, folder).create(_LAYOUT_FILE, json.dumps(layout))
         self._markers().create(".".join(map(str, commit)))
         return self._reader(rows.schema).load(folder)
 
@@ -158,9 +174,11 @@ class Table:
     def _markers(self) -> Folder:
         return Folder(self.spark, f"{self.path}/_commits")
 
+    def _layout(self, commit: Commit) -> dict:
+        return json.loads(Folder(self.spark, self.folder(commit)).read_text(_LAYOUT_FILE))
+
     def _schema(self, commit: Commit) -> StructType:
-        text = Folder(self.spark, self.folder(commit)).read_text("_schema.json")
-        return StructType.fromJson(json.loads(text))
+        return StructType.fromJson(self._layout(commit)["schema"])
 
     def _reader(self, schema: StructType):
         reader = self.spark.read.format(self.file_format.name).schema(schema)

@@ -65,6 +65,14 @@ class Workspace:
         """The output table of this name."""
         return Table(self.spark, f"{self.out_dir}/{name}", key, initial, file_format)
 
+    def open(self, name: str) -> Table:
+        """An output table as jobs have left it, for a reader who knows only its name."""
+        if name == "sheet_rows":
+            return self.sheets
+        if name == "artwork_map":
+            return self.artwork_map
+        return Table.open(self.spark, f"{self.out_dir}/{name}")
+
     def save(self, name: str, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Make the rows the new content of an output table, and return them as written."""
         return self.table(name).replace(rows, label)

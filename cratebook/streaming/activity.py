@@ -1,6 +1,6 @@
 """What listeners are doing, by the time of their requests: sittings, trends and waiting times."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cratebook.functions import cells
@@ -13,9 +13,18 @@ from cratebook.streaming.batches import process_available
 from cratebook.streaming.commands import distinct_requests
 
 
-def _is_late(max_delay_hours: int) -> Column:
-    allowed = F.make_dt_interval(F.lit(0), F.lit(max_delay_hours))
-    return F.col("received_at") > F.col("requested_at") + allowed
+def _set_late_aside(
+    workspace: Workspace, requests: DataFrame, late_table: str, max_delay_hours: int
+) -> DataFrame:
+    """Append the requests that took too long to arrive to a table, and return the others' stream.
+
+    Lateness is judged by a request's own two times, so it doesn't depend on the order of reading.
+    """
+    deadline = F.col("requested_at") + F.make_dt_interval(hours=F.lit(max_delay_hours))
+    is_late = F.col("received_at") > deadline
+    late = requests.where(is_late).dropDuplicates(["request_id"])
+    process_available(workspace, late_table, late, workspace.table(late_table).append)
+    return requests.where(~is_late).dropDuplicates(["request_id"])
 
 
 def stream_rating_sessions(
@@ -37,12 +46,17 @@ def stream_rating_sessions(
     slot_key = ["sheet_id", "slot"]
     slots = workspace.table("rating_slots", key=slot_key)
     sessions = workspace.table("rating_sessions", key=["sheet_id"])
-    late = workspace.table("late_marks")
 
-    def count(requests: DataFrame, label: str) -> None:
-        late.append(requests.where(_is_late(max_delay_hours)), label)
-        counted = requests.where(~_is_late(max_delay_hours) & cells.on_scale("score").isNotNull())
-        arrived = counted.select(
+    def regroup(changed: DataFrame, label: str) -> None:
+        slots.upsert(changed, label)
+        touched = having_key(slots.read(), changed, ["sheet_id"])
+        sessions.upsert(_sessions(touched, gap_minutes), label)
+
+    requests = workspace.arriving("mark_requests", files_per_batch)
+    spans = (
+        _set_late_aside(workspace, requests, "late_marks", max_delay_hours)
+        .where(cells.on_scale("score").isNotNull())
+        .select(
             "sheet_id",
             F.window("requested_at", f"{gap_minutes} minutes")["start"].alias("slot"),
             F.col("requested_at").alias("started_at"),
@@ -50,12 +64,8 @@ def stream_rating_sessions(
             F.lit(1).alias("requests"),
             F.col("score").alias("score_sum"),
         )
-        slots.upsert(_merge_spans(slots.together_with(arrived), slot_key), label)
-        touched = having_key(slots.read(), arrived, ["sheet_id"])
-        sessions.upsert(_sessions(touched, gap_minutes), label)
-
-    stream = distinct_requests(workspace, "mark_requests", files_per_batch)
-    process_available(workspace, "rating_sessions", stream, count)
+    )
+    process_available(workspace, "rating_sessions", _merge_spans(spans, slot_key), regroup)
     return sessions.read()
 
 
@@ -96,31 +106,29 @@ def stream_trending_links(
     `trending_links`, and requests that arrived too late in `late_adds`.
     """
     workspace = Workspace(spark, data_dir, out_dir)
-    tallies = workspace.table("add_tallies")
+    tally_key = ["window_start", *ENTRY_KEY]
+    tallies = workspace.table("add_tallies", key=tally_key)
     charts = workspace.table("trending_links", key=["window_start"])
-    late = workspace.table("late_adds")
-
-    def rank(requests: DataFrame, label: str) -> None:
-        late.append(requests.where(_is_late(max_delay_hours)), label)
-        day = F.col("requested_at").cast("date")
-        window_starts = F.array(*[F.date_sub(day, back) for back in range(window_days)])
-        arrived = tallies.append(
-            linked_rows(requests.where(~_is_late(max_delay_hours)))
-            .withColumn("window_start", F.explode(window_starts))
-            .groupBy("window_start", *ENTRY_KEY)
-            .agg(F.count("*").alias("requests")),
-            label,
-        )
+
+    def rank(changed: DataFrame, label: str) -> None:
+        tallies.upsert(changed, label)
         totals = (
-            having_key(tallies.read(), arrived, ["window_start"])
+            having_key(tallies.read(), changed, ["window_start"])
             .groupBy("window_start", "link")
-            .agg(F.count_distinct("sheet_id").alias("sheets"), F.sum("requests").alias("requests"))
+            .agg(F.count("*").alias("sheets"), F.sum("requests").alias("requests"))
         )
         top = top_per_group(totals, ["window_start"], [F.desc("sheets"), "link"], count)
         charts.upsert(top.select("window_start", "place", "link", "sheets", "requests"), label)
 
-    stream = distinct_requests(workspace, "add_requests", files_per_batch)
-    process_available(workspace, "trending_links", stream, rank)
+    requests = workspace.arriving("add_requests", files_per_batch)
+    window = F.window("requested_at", f"{window_days} days", "1 day")
+    tallied = (
+        linked_rows(_set_late_aside(workspace, requests, "late_adds", max_delay_hours))
+        .withColumn("window_start", window["start"].cast("date"))
+        .groupBy(*tally_key)
+        .agg(F.count("*").alias("requests"))
+    )
+    process_available(workspace, "trending_links", tallied, rank)
     return charts.read()
 
 

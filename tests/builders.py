@@ -49,7 +49,7 @@ class Delivery:
         return Workspace(self.spark, self.data_dir, self.out_dir)
 
     def output(self, name: str) -> DataFrame:
-        return self.workspace.table(name).read()
+        return self.workspace.open(name).read()
 
 
 def master(number: int | str) -> str:

@@ -19,7 +19,7 @@ def test_every_job_can_be_called_with_its_parsed_options():
     parser = cli.build_parser()
     for name, job in all_jobs().items():
         options = vars(parser.parse_args([name, "tables"]))
-        del options["job"], options["show"]
+        del options["job"], options["show"], options["where"]
         inspect.signature(job).bind(None, **options)
     assert "refresh_all" in parser.format_help()
 
@@ -43,3 +43,26 @@ def test_bad_input_gives_a_message_and_a_failure(delivery, capsys):
     delivery.add(sheet_rows=[row(1, score="7")])
     assert cli.main(["export_catalog", delivery.data_dir, "--on-reject", "raise"]) == 1
     assert "score_without_date" in capsys.readouterr().err
+
+
+def test_a_table_can_be_shown_and_restored_by_name(delivery, capsys):
+    def run(command: str, *flags: str) -> str:
+        assert cli.main([command, delivery.data_dir, "--out", delivery.out_dir, *flags]) == 0
+        return capsys.readouterr().out
+
+    delivery.add(sheet_rows=[row(1, reasons="A|B"), row(2, reasons="Other")])
+    run("update_sheets")
+    sheets = ("--table", "sheet_rows")
+    shown = run("show_table", *sheets, "--where", "row_id = 1")
+    assert "A; B" in shown and "Other" not in shown
+    assert "A|B" in run("restore_table", *sheets, "--commit", "0")
+    assert run("table_history", *sheets).count("replace") == 2
+
+
+@pytest.mark.parametrize(
+    ("table", "message"), [("nothing", "nothing has been written"), ("sheet_rows", "no commit 7")]
+)
+def test_an_unknown_table_or_commit_gives_a_message(delivery, capsys, table, message):
+    folders = [delivery.data_dir, "--out", delivery.out_dir]
+    assert cli.main(["restore_table", *folders, "--table", table, "--commit", "7"]) == 1
+    assert message in capsys.readouterr().err

@@ -171,6 +171,6 @@ def test_merging_duplicates_lets_the_update_run_through(delivery):
         delivery.run(merge_duplicate_entries)
         sheet = tuples(delivery.workspace.sheet_rows(), "row_id", "reasons", "score", "listened_on")
         assert sheet == [(1, "B; A", "8", "45001"), (4, None, "", ""), (5, "", "", "")]
-    removed = delivery.workspace.table("removed_rows", ["row_id"]).read()
+    removed = delivery.output("removed_rows")
     assert tuples(removed, "row_id", "merged_into", "score") == [(2, 1, "8"), (3, 1, "6")]
     assert {row.state for row in delivery.run(update_sheets).collect()} == {"processed"}

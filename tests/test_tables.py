@@ -6,8 +6,8 @@ from types import SimpleNamespace
 import pytest
 
 from cratebook.sources import tables
-from cratebook.sources.scratch import materialize, shared_folder
-from cratebook.sources.tables import Table
+from cratebook.sources.scratch import materialize, shared_folder, temporary_steps
+from cratebook.sources.tables import JSON_LINES, Table
 from tests.comparing import tuples
 
 
@@ -67,6 +67,13 @@ def test_many_upserts_are_folded_into_a_whole_table(table, frame, monkeypatch):
     assert tuples(table.read()) == [(0, "3"), (1, "4"), (2, "2")]
 
 
+def test_a_table_opens_with_the_key_and_format_of_its_writer(spark, table, frame):
+    table.file_format = JSON_LINES
+    table.upsert(frame((1, "a"), (2, "b")))
+    table.upsert(frame((1, "c")))
+    assert tuples(Table.open(spark, table.path).read()) == [(1, "c"), (2, "b")]
+
+
 def test_an_unwritten_table_cannot_be_read(table):
     with pytest.raises(FileNotFoundError):
         table.read()
@@ -77,6 +84,17 @@ def test_steps_are_written_to_the_configured_folder(spark, frame):
     assert all(file.startswith(folder) for file in materialize(frame((1, "a"))).inputFiles())
 
 
+def test_only_the_temporary_steps_are_removed(spark, table, frame):
+    steps = Path(shared_folder(spark), "cratebook")
+    earlier = materialize(frame((1, "a")))
+    before = set(steps.iterdir())
+    with temporary_steps(spark):
+        table.replace(materialize(earlier))
+        assert set(steps.iterdir()) > before
+    assert set(steps.iterdir()) == before
+    assert tuples(table.read()) == tuples(earlier) == [(1, "a")]
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
