@@ -3,15 +3,17 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cratebook.operators.joins import lookup
+from cratebook.operators.joins import lookup, spread
 from cratebook.operators.lists import list_links
 from cratebook.operators.ordering import number_rows, top_per_group
 from cratebook.operators.validation import linked_rows
 from cratebook.sources.scratch import materialize
 from cratebook.sources.workspace import Workspace
 
-# One dimension for each bit of a 64-bit hash.
-DIMENSIONS = 64
+DIMENSIONS = 32
+# How much of the collections' mean direction is taken out of each. Without this, all vectors would
+# drift together; with all of it, a lone collection would have no direction left.
+_CENTRING = 0.95
 
 
 def similar_releases(
@@ -20,6 +22,7 @@ def similar_releases(
     out_dir: str | None = None,
     *,
     count: int = 10,
+    passes: int = 2,
     refinements: int = 1,
 ) -> DataFrame:
     """List each work's nearest works, by the cosine of vectors learned from sheets and lists.
@@ -31,24 +34,57 @@ def similar_releases(
     on_sheets = linked_rows(workspace.sheet_rows()).select(F.xxhash64("sheet_id"), "link")
     on_lists = list_links(workspace.delivered("list_lines")).select(F.xxhash64("file_name"), "link")
     members = materialize(on_sheets.union(on_lists).toDF("collection", "link").distinct())
-    vectors = workspace.save("work_vectors", learn_vectors(members))
+    vectors = workspace.save("work_vectors", learn_vectors(members, passes))
     return nearest_works(vectors, members, count, refinements)
 
 
-def learn_vectors(members: DataFrame) -> DataFrame:
+def learn_vectors(members: DataFrame, passes: int) -> DataFrame:
     """Each link's unit `vector`, from rows that say which `collection` holds which link.
 
-    This is random indexing (Kanerva et al., 2000). Every collection has a pseudo-random direction,
-    and a work's vector is the sum over its collections, in which a long one counts for less. Works
-    that share collections thus point the same way.
+    Every collection starts with a pseudo-random direction, and a work's vector is the sum over its
+    collections, in which a long one counts for less. Each pass turns the collections towards their
+    works and sums again, so that works in similar company come to point the same way even if they
+    never meet (Chen et al., "Fast and Accurate Network Embeddings", 2019).
     """
-    sizes = members.groupBy("collection").agg((1 / F.sqrt(F.count("*"))).alias("weight"))
-    sums = [
-        F.expr(f"sum(weight * (2 * getbit(collection, {axis}) - 1))") for axis in range(DIMENSIONS)
-    ]
-    raw = lookup(members, sizes, ["collection"]).groupBy("link").agg(F.array(*sums).alias("raw"))
-    unit = F.transform("raw", lambda x: F.try_divide(x, "length").cast("float"))
-    return raw.withColumn("length", F.sqrt(_dot("raw", "raw"))).select("link", unit.alias("vector"))
+    signs = _vector_of("2 * getbit(collection, {axis}) - 1")
+    collections = members.groupBy("collection").agg(_weight()).withColumn("vector", signs)
+    works = _pool(members, collections, "collection", "link")
+    for _ in range(passes):
+        collections = _pool(members, works.withColumn("weight", F.lit(1.0)), "link", "collection")
+        mean = F.lit(collections.agg(_vector_of("avg(get(vector, {axis}))")).first()[0])
+        centred = F.zip_with("vector", mean, lambda own, common: own - _CENTRING * common)
+        works = _pool(members, collections.withColumn("vector", centred), "collection", "link")
+    return works.select("link", "vector")
+
+
+def _for_axes(template: str, separator: str = ", ") -> str:
+    # Spelled out, because a lambda over the arrays would be interpreted instead of compiled.
+    return separator.join(template.format(axis=axis) for axis in range(DIMENSIONS))
+
+
+def _vector_of(template: str) -> Column:
+    return F.expr(f"array({_for_axes(template)})")
+
+
+def _dot(left: str, right: str) -> Column:
+    return F.expr(_for_axes(f"get({left}, {{axis}}) * get({right}, {{axis}})", " + "))
+
+
+def _weight() -> Column:
+    return (1 / F.sqrt(F.count("*"))).alias("weight")
+
+
+def _pool(members: DataFrame, vectors: DataFrame, source: str, target: str) -> DataFrame:
+    """For each `target`, the direction of the weighted sum of its sources' vectors."""
+    sums = _vector_of("sum(weight * get(vector, {axis}))").alias("sums")
+    unit = F.transform("sums", lambda part: F.try_divide(part, "length").cast("float"))
+    return materialize(
+        lookup(members, vectors, [source])
+        .groupBy(target)
+        .agg(sums, _weight())
+        .withColumn("length", F.sqrt(_dot("sums", "sums")))
+        .select(target, "weight", unit.alias("vector"))
+    )
 
 
 def nearest_works(
@@ -64,16 +100,11 @@ def nearest_works(
     for _ in range(refinements):
         known = materialize(nearest.select("link", "similar_link"))
         both_ways = known.union(known.select("similar_link", "link")).toDF("link", "via")
-        onward = lookup(both_ways, known.toDF("via", "similar_link"), ["via"], "inner").drop("via")
+        onward = lookup(spread(both_ways), known.toDF("via", "similar_link"), ["via"], "inner").drop("via")
         nearest = _best_of(known.unionByName(onward), vectors, count)
     return nearest.select("link", "place", "similar_link", "similarity")
 
 
-def _dot(left: str, right: str) -> Column:
-    # Spelled out, because a lambda over the arrays would be interpreted instead of compiled.
-    return F.expr(" + ".join(f"{left}[{axis}] * {right}[{axis}]" for axis in range(DIMENSIONS)))
-
-
 def _side_by_side(vectors: DataFrame, members: DataFrame, reach: int) -> DataFrame:
     """Pairs that are close when each collection is sorted by the signs of its works' vectors."""
     # All works together form one more collection, so that every work meets enough others.

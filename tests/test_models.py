@@ -183,6 +183,20 @@ def test_works_that_share_sheets_are_neighbours(delivery):
     assert all(r.link[:-1] == r.similar_link[:-1] and r.link != r.similar_link for r in nearest)
 
 
+def test_nearest_works_share_genres_that_the_vectors_never_saw(spark, sample_dir):
+    works = run_sql(sample_dir, "stored_records")
+    genres = {work["link"]: set(work["genres"]) for work in works if work["genres"]}
+    nearest = similar_releases(spark, sample_dir).toPandas()
+    nearest = nearest[nearest.link.isin(genres) & nearest.similar_link.isin(genres)]
+
+    def agreement(others: pd.Series) -> float:
+        pairs = zip(nearest.link, others, strict=True)
+        return np.mean([bool(genres[link] & genres[other]) for link, other in pairs])
+
+    by_chance = agreement(nearest.similar_link.sample(frac=1, random_state=1))
+    assert agreement(nearest.similar_link) > 1.3 * by_chance
+
+
 def test_nearest_works_against_an_exhaustive_search(spark, sample_dir, tmp_path):
     nearest = similar_releases(spark, sample_dir, str(tmp_path)).toPandas()
     written = Workspace(spark, sample_dir, str(tmp_path)).table("work_vectors").read().toPandas()
