@@ -10,7 +10,7 @@ class EmptyInputError(InputError):
 
 
 class MissingTableError(InputError, FileNotFoundError):
-    """An output table is to be read before any job has written it."""
+    """A table is to be read that hasn't been delivered or written."""
 
     def __init__(self, path: str):
         super().__init__(f"nothing has been written to {path}")

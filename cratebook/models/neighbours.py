@@ -99,8 +99,8 @@ def nearest_works(
     nearest = _best_of(_side_by_side(vectors, members, count), vectors, count)
     for _ in range(refinements):
         known = materialize(nearest.select("link", "similar_link"))
-        both_ways = known.union(known.select("similar_link", "link")).toDF("link", "via")
-        onward = lookup(spread(both_ways), known.toDF("via", "similar_link"), ["via"], "inner").drop("via")
+        both_ways = spread(known.union(known.select("similar_link", "link"))).toDF("link", "via")
+        onward = lookup(both_ways, known.toDF("via", "similar_link"), ["via"], "inner").drop("via")
         nearest = _best_of(known.unionByName(onward), vectors, count)
     return nearest.select("link", "place", "similar_link", "similarity")
 

@@ -69,7 +69,9 @@ def predict_dropped(spark: SparkSession, data_dir: str, out_dir: str | None = No
     undecided rows and keeps its true `dropped`, so that the estimates can be checked.
     """
     link_kind = (
-        F.when(F.isnull("link"), "none").when(links.is_master("link"), "master").otherwise("release")
+        F.when(F.isnull("link"), "none")
+        .when(links.is_master("link"), "master")
+        .otherwise("release")
     )
     entries = materialize(
         catalog_entries(Workspace(spark, data_dir, out_dir).sheet_rows()).select(

@@ -38,7 +38,8 @@ def edit_candidates(texts: DataFrame, keys: Sequence[str], max_edits: int) -> Da
     instead (Bocek et al., "Fast Similarity Search in Large Dictionaries", 2007), at a cost that
     depends on a text's length but not on how many others there are.
     """
-    texts = texts.select(*keys, "text")
+    several = texts.groupBy(*keys).count().where(F.col("count") > 1)
+    texts = materialize(having_key(texts, several, keys).select(*keys, "text"))
     pieces = range(max_edits + 1)
     shorter = _piece_buckets(texts, keys, len(pieces), [(0, piece, 0) for piece in pieces])
     # Some piece p is whole with at most p edits before it and at most max_edits - p after it.

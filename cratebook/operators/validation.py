@@ -1,4 +1,10 @@
-"""Typing and validating sheet rows. All of it is row by row, so it runs on streams too."""
+"""Typing and validating sheet rows. All of it is row by row, so it runs on streams too.
+
+Nearly every job and every batch of a stream uses these rules, and building them takes hundreds of
+calls to the JVM, so each set of expressions is built once.
+"""
+
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,6 +14,8 @@ from cratebook.operators.columns import computed_once, named
 from cratebook.sources.schemas import ENTRY_FIELDS, ROW_KEYS, SHEET_CELLS
 
 CATALOG_COLUMNS = (*ROW_KEYS, *ENTRY_FIELDS, "dropped", "listened", "listened_at")
+# The year that an entry gets when its cell is empty.
+UNKNOWN_YEAR = 1
 
 # For each reject code, the cell at fault and what to tell its listener.
 _MESSAGES = {
@@ -29,34 +37,48 @@ def linked_rows(rows: DataFrame) -> DataFrame:
     return with_link(rows).where(F.isnotnull("link"))
 
 
-def check_rows(rows: DataFrame) -> DataFrame:
-    """Add `code`, the first cause for rejecting each raw row, or null for a good row.
-
-    What gets parsed is kept as typed_score, typed_note, typed_year, typed_date and typed_artists.
-    """
-    texts = {
+@cache
+def _checked_texts() -> dict[str, Column]:
+    return {
         "_score": cells.value("score"),
         "_year": cells.value("release_year"),
         "_date": cells.value("listened_on"),
         "_artists": cells.parts("main_artists"),
     }
-    typed = {
+
+
+@cache
+def _typed_values() -> dict[str, Column]:
+    return {
         "typed_score": cells.number("_score"),
         "typed_note": F.when(F.col("_score").isin(*cells.DROP_NOTES), F.col("_score")),
-        "typed_year": F.when(F.col("_year") == "", 1).otherwise(cells.integer("_year")),
+        "typed_year": F.when(F.col("_year") == "", UNKNOWN_YEAR).otherwise(cells.integer("_year")),
         "typed_date": dates.serial_to_date("_serial"),
         "typed_artists": cells.integers("_artists"),
     }
+
+
+@cache
+def _reject_code() -> Column:
     dated, scored = F.col("_date") != "", F.isnotnull("typed_score")
-    code = (
+    return (
         F.when(F.isnull("typed_year"), "bad_year")
         .when(dated & ~scored, "date_without_score")
         .when(dated & F.isnull("typed_date"), "bad_date")
         .when(scored & ~dated, "score_without_date")
         .when(F.isnull("typed_artists"), "bad_artist_id")
     )
+
+
+def check_rows(rows: DataFrame) -> DataFrame:
+    """Add `code`, the first cause for rejecting each raw row, or null for a good row.
+
+    What gets parsed is kept as typed_score, typed_note, typed_year, typed_date and typed_artists.
+    """
+    texts, typed = _checked_texts(), _typed_values()
     parsed = rows.withColumns(texts).withColumn("_serial", cells.integer("_date"))
-    checked = computed_once(parsed.withColumns(typed), code=code, **{n: F.col(n) for n in typed})
+    kept = {name: F.col(name) for name in typed}
+    checked = computed_once(parsed.withColumns(typed), code=_reject_code(), **kept)
     return checked.drop("_serial", *texts)
 
 
@@ -65,9 +87,9 @@ def good_rows(rows: DataFrame) -> DataFrame:
     return check_rows(rows).where(F.isnull("code"))
 
 
-def catalog_entries(rows: DataFrame) -> DataFrame:
-    """The good rows, typed, with their listening status and link."""
-    fields = {
+@cache
+def _entry_fields() -> dict[str, Column]:
+    return {
         "score": F.col("typed_score"),
         "note": F.col("typed_note"),
         "listened_on": F.col("typed_date"),
@@ -82,13 +104,21 @@ def catalog_entries(rows: DataFrame) -> DataFrame:
         "main_artists": F.col("typed_artists"),
         "link": links.link_of("catalog_url"),
     }
-    derived = {
+
+
+@cache
+def _derived_fields() -> dict[str, Column]:
+    return {
         "album_artwork_url": artwork.image_url("album_artwork_url"),
         "dropped": F.isnotnull("note"),
         "listened": F.isnotnull("score"),
         "listened_at": F.col("listened_on").cast("timestamp_ntz"),
     }
-    return good_rows(rows).select(*ROW_KEYS, *named(fields)).withColumns(derived)
+
+
+def catalog_entries(rows: DataFrame) -> DataFrame:
+    """The good rows, typed, with their listening status and link."""
+    return good_rows(rows).select(*ROW_KEYS, *named(_entry_fields())).withColumns(_derived_fields())
 
 
 def rejected_rows(rows: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ WITH failing AS (
 SELECT image_url, failures, http_status,
     CASE WHEN http_status >= 400 AND http_status <> 429 THEN 'replace'
         WHEN failures >= 3 THEN 'give_up' ELSE 'retry' END AS action,
-    if(action = 'retry', downloaded_at + to_seconds([1, 2][failures] + if(http_status = 429, 60, 0)),
+    if(action = 'retry',
+        downloaded_at + to_seconds([1, 2][failures] + if(http_status = 429, 60, 0)),
         NULL) AS retry_at
 FROM failing

@@ -28,9 +28,9 @@ def fetch_retries(
 ) -> DataFrame:
     """List the links whose latest fetches failed, and whether to ask for each again.
 
-    Only failures since a link's last accepted response count. The action is to `retry` after a fixed
-    wait, to `give_up` after `max_tries`, or to `review` an answer that came whole but is no record.
-    The list is written to `fetch_retries`.
+    Only failures since a link's last accepted response count. The action is to `retry` after a
+    fixed wait, to `give_up` after `max_tries`, or to `review` an answer that came whole but is no
+    record. The list is written to `fetch_retries`.
     """
     workspace = Workspace(spark, data_dir, out_dir)
     order = ["fetched_at", "response_id"]

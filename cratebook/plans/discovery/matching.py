@@ -16,7 +16,7 @@ from cratebook.sources.workspace import Workspace
 
 
 def entry_clusters(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Group the rows of all sheets that are one work, by resolved link or by title, artist and year.
+    """Group rows of any sheets that are one work, by resolved link or by title, artist and year.
 
     Matches chain. Each distinct link and each distinct name stands for its rows by their smallest
     id, so the graph grows with the distinct spellings, not with the rows or their pairs.
@@ -81,7 +81,10 @@ def near_duplicate_entries(
         keys = [*group, f"text_{side}", f"link_{side}"]
         pairs = lookup(pairs, rows.toDF(*keys, side), keys, "inner")
     return pairs.where((F.col("distance") > 0) | (F.col("a") < F.col("b"))).select(
-        F.least("a", "b").alias("row_a"), F.greatest("a", "b").alias("row_b"), "sheet_id", "distance"
+        F.least("a", "b").alias("row_a"),
+        F.greatest("a", "b").alias("row_b"),
+        "sheet_id",
+        "distance",
     )
 
 

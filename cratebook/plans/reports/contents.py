@@ -4,10 +4,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cratebook.operators.validation import catalog_entries, linked_rows
-from cratebook.sources.schemas import ROW_KEYS
+from cratebook.sources.schemas import DESCRIPTOR_CELLS, ROW_KEYS
 from cratebook.sources.workspace import Workspace
 
-DESCRIPTOR_FIELDS = ("reasons", "genres", "styles")
 # 2^13 registers give a distinct count a standard error of about 1%.
 _DISTINCT_SKETCH_BITS = 13
 # Frequency sketches are merged in this many groups first, so that no task takes in all of them.
@@ -18,7 +17,7 @@ def descriptor_index(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """List every reason, genre and style in use, with how many entries and sheets carry it."""
     entries = catalog_entries(Workspace(spark, data_dir, out_dir).sheet_rows())
     return (
-        entries.unpivot([*ROW_KEYS, "listened"], list(DESCRIPTOR_FIELDS), "field", "tags")
+        entries.unpivot([*ROW_KEYS, "listened"], list(DESCRIPTOR_CELLS), "field", "tags")
         .withColumn("tag", F.explode(F.array_distinct("tags")))
         .groupBy("field", "tag")
         .agg(

@@ -92,8 +92,8 @@ def export_dumps(
 ) -> DataFrame:
     """Export each sheet's valid entries as one JSON array, for its listener to download or keep.
 
-    It is the form that `load_dumps` reads. A longer sheet than `entries_per_dump` goes on in further
-    numbered parts, so no text grows with the sheet. The dumps are written to `sheet_dumps`.
+    It is the form that `load_dumps` reads. A sheet of more than `entries_per_dump` goes on in
+    further parts, so no text grows with the sheet. The dumps are written to `sheet_dumps`.
     """
     workspace = Workspace(spark, data_dir, out_dir)
     entries = catalog_entries(workspace.sheet_rows())

@@ -1,5 +1,7 @@
 """The declared schemas of the delivered tables, and the column groups of a sheet."""
 
+from typing import Literal, get_args
+
 ROW_KEYS = ("row_id", "sheet_id")
 # The eleven cells of a sheet row, from left to right.
 SHEET_CELLS = (
@@ -21,6 +23,9 @@ RATING_CELLS = ("score", "listened_on")
 DESCRIPTIVE_CELLS = tuple(cell for cell in SHEET_CELLS if cell not in RATING_CELLS)
 # The cells that name an entry when it has no link.
 NAME_CELLS = ("album_name", "cover_artists", "release_year")
+# The cells that list words by which entries can be looked up.
+Descriptor = Literal["reasons", "genres", "styles"]
+DESCRIPTOR_CELLS = get_args(Descriptor)
 # The cells of a published list or slice.
 LIST_CELLS = tuple(cell for cell in DESCRIPTIVE_CELLS if cell != "album_artwork")
 

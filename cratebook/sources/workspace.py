@@ -6,10 +6,11 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cratebook.errors import EmptyInputError
+from cratebook.errors import EmptyInputError, MissingTableError
 from cratebook.sources.folders import Folder
 from cratebook.sources.schemas import INPUT_SCHEMAS
 from cratebook.sources.scratch import new_folder
+from cratebook.sources.sheet_files import read_sheet_files
 from cratebook.sources.slices import SliceFolders
 from cratebook.sources.tables import PARQUET, FileFormat, Table
 
@@ -40,12 +41,19 @@ class Workspace:
         return folder
 
     def delivered(self, name: str) -> DataFrame:
-        """The table `NAME.parquet`, or else quoted, headerless `NAME.csv`, with its schema."""
+        """The table `NAME.parquet`, or else quoted, headerless `NAME.csv`, with its schema.
+
+        Failing both, the sheet rows may be a folder `sheets` with one CSV file for each sheet.
+        """
         reader = self.spark.read.schema(INPUT_SCHEMAS[name])
-        parquet, csv = (f"{self.data_dir}/{name}.{ending}" for ending in ("parquet", "csv"))
-        if not Folder(self.spark, parquet).exists() and Folder(self.spark, csv).exists():
-            return reader.options(**DELIVERED_CSV).csv(csv)
-        return reader.parquet(parquet)
+        present = Folder(self.spark, self.data_dir).names()
+        if f"{name}.parquet" in present:
+            return reader.parquet(f"{self.data_dir}/{name}.parquet")
+        if f"{name}.csv" in present:
+            return reader.options(**DELIVERED_CSV).csv(f"{self.data_dir}/{name}.csv")
+        if name == "sheet_rows" and "sheets" in present:
+            return read_sheet_files(self.spark, f"{self.data_dir}/sheets")
+        raise MissingTableError(f"{self.data_dir}/{name}.parquet")
 
     def arriving(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """The Parquet table as a stream of its files, with its declared schema."""

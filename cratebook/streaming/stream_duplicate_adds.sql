@@ -2,7 +2,9 @@ WITH requests AS (
     SELECT DISTINCT request_id, a.sheet_id, link, requested_at
     FROM ${add_entries} a JOIN add_requests USING (request_id)
     WHERE link IS NOT NULL
-), stored AS (SELECT sheet_id, link, min(row_id) AS first_row_id FROM ${canonical_links} GROUP BY ALL)
+), stored AS (
+    SELECT sheet_id, link, min(row_id) AS first_row_id FROM ${canonical_links} GROUP BY ALL
+)
 SELECT request_id, sheet_id, link, if(first_row_id IS NULL, 'earlier_request', 'on_sheet') AS cause,
     first_row_id,
     if(first_row_id IS NULL, first(request_id) OVER (

@@ -65,7 +65,8 @@ def edit_distance(left: str, right: str) -> int:
     for done, character in enumerate(left, 1):
         above, costs = costs, [done]
         for index, other in enumerate(right):
-            costs.append(min(costs[-1] + 1, above[index + 1] + 1, above[index] + (character != other)))
+            replaced = above[index] + (character != other)
+            costs.append(min(costs[-1] + 1, above[index + 1] + 1, replaced))
     return costs[-1]
 
 

@@ -195,7 +195,8 @@ def test_downloaded_covers_enter_the_map_once(covers):
     assert waiting == {"c": "bad_extension", "d": "not_downloaded"}
 
     shown = covers.run(artwork_cells, cover_prefix="https://mirror.example/")
-    assert mapping(shown, "item_key", "album_artwork")["b"] == '=IMAGE("https://mirror.example/b.png")'
+    cells = mapping(shown, "item_key", "album_artwork")
+    assert cells["b"] == '=IMAGE("https://mirror.example/b.png")'
     covers.workspace.artwork_map.restore(0)
     assert tuples(covers.workspace.artwork_map.read()) == [("a", None, True)]
 
@@ -203,4 +204,5 @@ def test_downloaded_covers_enter_the_map_once(covers):
 def test_an_override_points_its_key_at_itself(covers):
     covers.run(override_artwork)
     assert tuples(covers.workspace.artwork_map.read()) == [("a", "a", False)]
-    assert mapping(covers.output("refused_overrides"), "item_key", "outcome") == {"z": "unknown_key"}
+    refused = covers.output("refused_overrides")
+    assert mapping(refused, "item_key", "outcome") == {"z": "unknown_key"}

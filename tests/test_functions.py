@@ -61,7 +61,10 @@ EXAMPLES = {
         master(""): None,
         **dict.fromkeys([None, "", "master/5", "http://master/5", "/Master/5", "/x#/master/5"]),
     },
-    links.is_strict: {f"{master(5)}/": True, "master/5": True, "/master/view/5": False, None: False},
+    links.is_strict: {
+        **dict.fromkeys([f"{master(5)}/", "master/5"], True),
+        **dict.fromkeys(["/master/view/5", None], False),
+    },
     artwork.image_url: {
         '=IMAGE("http://a.example/b.jpg")': "http://a.example/b.jpg",
         "=IMAGE('u')": "u",

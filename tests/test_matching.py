@@ -50,7 +50,8 @@ def test_within_edits_misses_no_pair(spark, max_edits):
             cut = draw.randint(0, len(text))
             text = text[:cut] + draw.choice(["", *letters]) + text[cut + draw.randint(0, 1) :]
     rows = [(1, text) for text in texts] + [(2, "abab")]
-    found = within_edits(spark.createDataFrame(rows, "group int, text string"), ["group"], max_edits)
+    grouped = spark.createDataFrame(rows, "group int, text string")
+    found = within_edits(grouped, ["group"], max_edits)
     assert sorted((*sorted([r.text_a, r.text_b]), r.distance) for r in found.collect()) == [
         (left, right, distance)
         for left, right in combinations(sorted(texts), 2)

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cratebook.operators import publishing, validation
+from cratebook.operators import publishing, pulls, validation
 from cratebook.operators.joins import lookup
 from cratebook.operators.update import update_rows
 from cratebook.plans.catalog.records import read_store
@@ -21,6 +21,7 @@ ROW_RULES = {
     "rejects": lambda workspace: validation.rejected_rows(workspace.sheet_rows()),
     "public": lambda workspace: publishing.public_records(workspace.sheet_rows()),
     "slices": lambda workspace: publishing.slice_records(workspace.sheet_rows()),
+    "pulls": lambda workspace: pulls.shape_pulls(workspace.delivered("sheet_pulls")),
     "update": lambda workspace: update_rows(
         workspace.sheet_rows(), read_store(workspace), workspace.artwork_map.read(), resolve=True
     ),

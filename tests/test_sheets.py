@@ -5,8 +5,9 @@ from operator import itemgetter
 from pathlib import Path
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 
-from cratebook.errors import RejectedRowError
+from cratebook.errors import MissingTableError, RejectedRowError
 from cratebook.plans.catalog.update import update_sheets
 from cratebook.plans.sheets.export import (
     catalog_table,
@@ -23,6 +24,7 @@ from cratebook.plans.sheets.ingest import (
 )
 from cratebook.plans.sheets.quality import canonical_links, merge_duplicate_entries
 from cratebook.sources.schemas import ENTRY_FIELDS
+from cratebook.sources.sheet_files import MAX_SHEET_ROWS, read_sheet_files
 from tests.builders import JULY, at, master, pull, quoted_line, row
 from tests.comparing import mapping, run_sql, tuples
 
@@ -64,6 +66,33 @@ def test_export_reads_quoted_csv(spark, tmp_path):
     assert tuples(exported, "row_id", "score", "album_name", "genres") == [(1, 7.5, title, [])]
 
 
+def test_export_reads_one_ragged_file_per_sheet(spark, tmp_path):
+    (tmp_path / "sheets").mkdir()
+    (tmp_path / "sheets/0.csv").write_text('Score,Title\n7.5,"Low\nTide",Ola,1999,43515\n,,\n')
+    (tmp_path / "sheets/2.csv").write_text(f"Score,Title\r\n,Dune{', ' * 12}\r\n")
+    exported = export_catalog(spark, str(tmp_path))
+    assert tuples(exported, "row_id", "sheet_id", "score", "album_name") == [
+        (1, 0, 7.5, "Low\nTide"),
+        (2, 0, None, ""),
+        (2 * MAX_SHEET_ROWS + 1, 2, None, "Dune"),
+    ]
+
+
+@pytest.mark.parametrize(
+    ("name", "text", "message"),
+    [("mine.csv", ",Tide", "sheet id"), ("1.csv", "," * 13 + "stray", "more than eleven")],
+)
+def test_a_misnamed_or_too_wide_sheet_file_is_refused(spark, tmp_path, name, text, message):
+    (tmp_path / name).write_text(text)
+    with pytest.raises(SparkRuntimeException, match=message):
+        read_sheet_files(spark, str(tmp_path), header=False).collect()
+
+
+def test_a_table_that_was_not_delivered_is_named(spark, tmp_path):
+    with pytest.raises(MissingTableError, match="sheet_rows.parquet"):
+        export_catalog(spark, str(tmp_path))
+
+
 def test_a_failed_sheet_keeps_its_earlier_export(delivery):
     delivery.add(sheet_rows=[row(1, 1), row(2, 2)]).run(export_strict)
     delivery.add(sheet_rows=[row(3, 1), row(4, 1, score="7"), row(5, 2)])
