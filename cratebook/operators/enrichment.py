@@ -33,7 +33,8 @@ def describe_works(store: DataFrame) -> DataFrame:
         ).alias("main"),
     )
     main_link = F.when(is_master, links.release_link("main_release"))
-    both = lookup(store.withColumn("main_link", main_link), releases, ["main_link"])
+    pointing = store.withColumn("main_link", main_link)
+    both = lookup(pointing, releases, ["main_link"], null_salt="link")
 
     date_text = dates.completed_date_text("main.released")
     released = dates.iso_date(date_text)
@@ -79,7 +80,7 @@ def enrich(rows: DataFrame, works: DataFrame) -> DataFrame:
         .when(F.isnotnull("defect"), "bad_record")
         .otherwise("enriched")
     )
-    joined = lookup(check_rows(rows), works, ["link"]).withColumn("outcome", outcome)
+    joined = lookup(check_rows(rows), works, ["link"], null_salt="row_id")
 
     enriched, unlinked = F.col("outcome") == "enriched", F.col("outcome") == "unlinked"
     enriched_and_good = enriched & F.isnull("code")
@@ -104,7 +105,7 @@ def enrich(rows: DataFrame, works: DataFrame) -> DataFrame:
         "styles": from_record("styles").when(unlinked, tidied("styles")),
     }
     old = {cell: cells.stored(cell) for cell in DESCRIPTIVE_CELLS}
-    return joined.select(
+    return joined.withColumn("outcome", outcome).select(
         *[name for name in rows.columns if name not in DESCRIPTIVE_CELLS],
         "outcome",
         "code",

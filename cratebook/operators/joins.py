@@ -1,6 +1,8 @@
 """Joins and per-key choices that hold up when one key owns a large share of the rows."""
 
 from collections.abc import Callable, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +11,13 @@ from cratebook.functions.cells import ColumnOrName
 from cratebook.operators.columns import named
 
 
-def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
+def lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    how: str = "left",
+    null_salt: str | None = None,
+) -> DataFrame:
     """Join on equal keys, in a shape that adaptive execution can always split.
 
     Spark splits a hot partition only if both sides come straight from a shuffle and no later step
@@ -17,9 +25,16 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
     case here, breaks the first condition. Joining on a hash of the keys as well restores both, and
     spares the sort from comparing links that all start alike. There is no broadcast hint: Spark
     broadcasts a side only when it finds it small.
+
+    Rows with a null in their key match nothing. Where there are many, name one of their columns as
+    `null_salt`, and they are spread by that instead of gathering in one partition.
     """
     key_hash = F.xxhash64(*[F.col(key).cast("string") for key in on])
-    left, right = (side.withColumn("_key_hash", key_hash) for side in (rows, table))
+    salted = key_hash
+    if null_salt:
+        has_null = reduce(or_, map(F.isnull, on))
+        salted = F.when(has_null, F.xxhash64(null_salt)).otherwise(key_hash)
+    left, right = rows.withColumn("_key_hash", salted), table.withColumn("_key_hash", key_hash)
     return left.join(right, ["_key_hash", *on], how).drop("_key_hash")
 
 

@@ -16,7 +16,7 @@ from cratebook.operators.joins import lookup
 from cratebook.operators.sets import equal_sets
 from cratebook.sources.scratch import materialize
 
-MAX_SMALL_GROUP = 32
+MAX_SMALL_GROUP = 64
 ENDS = ("source", "target")
 
 
@@ -86,7 +86,8 @@ class Crowds:
         crowds = [f"{end}_crowd" for end in ENDS]
         for end, crowd in zip(ENDS, crowds, strict=True):
             edges = lookup(edges, self.members.toDF(end, crowd), [end])
-        return lookup(edges, self.edges.toDF(*crowds), crowds, "left_anti").select(*ENDS)
+        covered = self.edges.toDF(*crowds)
+        return lookup(edges, covered, crowds, "left_anti", null_salt="source").select(*ENDS)
 
     def pooled(self, values: DataFrame, combine: Callable[[str], Column]) -> DataFrame:
         """For each member, the combined `value` of all who share a large group with it, and it."""

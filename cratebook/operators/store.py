@@ -42,23 +42,27 @@ def merge_versions(store: DataFrame, versions: DataFrame) -> DataFrame:
     return merged.withColumn("outcome", outcome).drop("_stored", "_known")
 
 
-def with_resolution(rows: DataFrame, store: DataFrame) -> DataFrame:
+def with_resolution(rows: DataFrame, store: DataFrame, row_key: str) -> DataFrame:
     """Add `resolved_link`: a release's master where its record names one, else `link` itself.
 
-    For release links, `resolution` tells how that went: resolved, no_master or no_record.
+    For release links, `resolution` tells how that went: resolved, no_master or no_record. All other
+    rows need no record, and are spread over the tasks by their `row_key`.
     """
-    releases = store.where(~links.is_master("link")).select(
-        "link",
+    is_release = ~links.is_master("link")
+    releases = store.where(is_release).select(
+        F.col("link").alias("_release"),
         links.master_link("master_id").alias("resolved_link"),
         F.when(F.isnull("master_id"), "no_master").otherwise("resolved").alias("resolution"),
     )
-    resolution = F.when(~links.is_master("link"), F.coalesce("resolution", F.lit("no_record")))
-    return lookup(rows, releases, ["link"]).withColumns(
-        {"resolved_link": F.coalesce("resolved_link", "link"), "resolution": resolution}
+    keyed = rows.withColumn("_release", F.when(is_release, F.col("link")))
+    return lookup(keyed, releases, ["_release"], null_salt=row_key).select(
+        *rows.columns,
+        F.coalesce("resolved_link", "link").alias("resolved_link"),
+        F.when(is_release, F.coalesce("resolution", F.lit("no_record"))).alias("resolution"),
     )
 
 
-def resolve_links(rows: DataFrame, store: DataFrame) -> DataFrame:
+def resolve_links(rows: DataFrame, store: DataFrame, row_key: str) -> DataFrame:
     """Replace `link` by the resolved link."""
-    resolved = with_resolution(rows, store).withColumn("link", F.col("resolved_link"))
+    resolved = with_resolution(rows, store, row_key).withColumn("link", F.col("resolved_link"))
     return resolved.select(*rows.columns)

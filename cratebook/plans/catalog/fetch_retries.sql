@@ -6,7 +6,7 @@ WITH failures AS (
     QUALIFY NOT bool_or(verdict = 'accepted') OVER latest_first
 )
 SELECT link, failures, verdict,
-    CASE WHEN verdict NOT IN ('http_error', 'bad_json') THEN 'review'
+    CASE WHEN verdict NOT IN ('http_error', 'bad_json') THEN 'inspect'
         WHEN failures >= 5 THEN 'give_up' ELSE 'retry' END AS action,
     if(action = 'retry', fetched_at + INTERVAL 10 SECONDS, NULL) AS retry_at
 FROM (SELECT *, count(*) OVER (PARTITION BY link) AS failures FROM failures)

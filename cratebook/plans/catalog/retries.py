@@ -29,7 +29,7 @@ def fetch_retries(
     """List the links whose latest fetches failed, and whether to ask for each again.
 
     Only failures since a link's last accepted response count. The action is to `retry` after a
-    fixed wait, to `give_up` after `max_tries`, or to `review` an answer that came whole but is no
+    fixed wait, to `give_up` after `max_tries`, or to `inspect` an answer that came whole but is no
     record. The list is written to `fetch_retries`.
     """
     workspace = Workspace(spark, data_dir, out_dir)
@@ -43,7 +43,7 @@ def fetch_retries(
     failures = lookup(attempts, accepted.agg(F.max(F.struct(*order)).alias("accepted")), ["link"])
     failures = failures.where(F.isnull("accepted") | (F.struct(*order) > F.col("accepted")))
     action = (
-        F.when(~F.col("verdict").isin(*_PASSING_VERDICTS), "review")
+        F.when(~F.col("verdict").isin(*_PASSING_VERDICTS), "inspect")
         .when(F.col("failures") >= max_tries, "give_up")
         .otherwise("retry")
     )

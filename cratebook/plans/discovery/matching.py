@@ -25,11 +25,12 @@ def entry_clusters(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     values = F.array(*[cells.value(cell) for cell in NAME_CELLS])
     rows = with_link(workspace.sheet_rows()).select("row_id", "link", values.alias("name"))
     rows = rows.withColumn("name", F.when(~F.array_contains("name", ""), F.col("name")))
-    rows = materialize(resolve_links(rows, read_store(workspace, ["master_id"])))
+    rows = materialize(resolve_links(rows, read_store(workspace, ["master_id"]), "row_id"))
 
     tied = rows
     for key, node in (("link", "source"), ("name", "target")):
-        tied = lookup(tied, rows.groupBy(key).agg(F.min("row_id").alias(node)), [key])
+        firsts = rows.groupBy(key).agg(F.min("row_id").alias(node))
+        tied = lookup(tied, firsts, [key], null_salt="row_id")
     tied = materialize(tied.select("row_id", "source", "target"))
 
     placed = tied.withColumn("node", F.coalesce("source", "target", "row_id"))

@@ -80,8 +80,9 @@ class SliceFolders:
         """
         edition = uuid.uuid4().hex
         (
-            records.withColumn("slice", folder_name("slice_name"))
-            .orderBy("slice", "sheet_id", "row_id")
+            records.repartitionByRange("slice_name", "sheet_id", "row_id")
+            .withColumn("slice", folder_name("slice_name"))
+            .sortWithinPartitions("slice", "sheet_id", "row_id")
             .select("slice", *LIST_CELLS)
             .write.partitionBy("slice")
             .options(**QUOTED_CSV.options)

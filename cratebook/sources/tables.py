@@ -1,6 +1,7 @@
 """Output tables that survive a stopped run: every write goes to a new numbered folder."""
 
 import json
+import logging
 import re
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field
@@ -14,6 +15,8 @@ from cratebook.errors import MissingTableError
 from cratebook.operators.joins import having_key, lookup
 from cratebook.sources.folders import Folder
 
+log = logging.getLogger(__name__)
+
 # After this many partial writes, the next upsert writes the table whole, to keep reads cheap.
 MAX_PARTIAL_COMMITS = 16
 _LAYOUT_FILE = "_layout.json"
@@ -158,6 +161,7 @@ class Table:
         }
         Folder(self.spark, folder).create(_LAYOUT_FILE, json.dumps(layout))
         self._markers().create(".".join(map(str, commit)))
+        log.info("committed %s (%s)", folder, kind)
         return self._reader(rows.schema).load(folder)
 
     def _next_number(self) -> int:

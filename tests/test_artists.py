@@ -24,7 +24,7 @@ def records_of(line_ups: list) -> list[dict]:
     ]
 
 
-@pytest.fixture(scope="module", params=[(), (50, 50, 70)], ids=["small_line_ups", "compilations"])
+@pytest.fixture(scope="module", params=[(), (50, 50, 70, 70, 80)], ids=["bands", "compilations"])
 def network(spark, tmp_path_factory, request):
     """A hub, overlapping line-ups, chains with ids out of order, a loner and odd credits."""
     draw = Random(5)

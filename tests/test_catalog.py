@@ -100,7 +100,7 @@ def test_only_failures_since_the_last_record_count_as_tries(delivery):
     assert tuples(delivery.add(catalog_responses=[*answers * 2, stub]).run(fetch_retries)) == [
         (master(1), 1, "http_error", "retry", at(minutes=6, seconds=10)),
         (master(2), 5, "http_error", "give_up", None),
-        (master(4), 1, "too_few_keys", "review", None),
+        (master(4), 1, "too_few_keys", "inspect", None),
     ]
 
 
