@@ -44,10 +44,10 @@ def is_blank(cell: ColumnOrName) -> Column:
 def shown(cell: ColumnOrName) -> Column:
     """The cell as the spreadsheet shows it: a one-line `=T("x")` is x. Nothing is trimmed."""
     cell = as_column(cell)
-    is_escaped = cell.like(f"{_TEXT_OPENING}%{_TEXT_CLOSING}") & ~cell.contains("\n")
     inner_length = F.length(cell) - len(_TEXT_OPENING + _TEXT_CLOSING)
+    is_wrapped = cell.startswith(_TEXT_OPENING) & cell.endswith(_TEXT_CLOSING) & (inner_length >= 0)
     inner = F.substring(cell, len(_TEXT_OPENING) + 1, inner_length)
-    return F.when(is_escaped, inner).otherwise(stored(cell))
+    return F.when(is_wrapped & ~cell.contains("\n"), inner).otherwise(stored(cell))
 
 
 def value(cell: ColumnOrName) -> Column:

@@ -32,7 +32,8 @@ def list_coverage(spark: SparkSession, data_dir: str, out_dir: str | None = None
     )
 
     file_name = reasons.file_name("reason").alias("file_name")
-    named = entries.withColumn("reason", F.explode("reasons")).select("sheet_id", file_name)
+    given = entries.select("sheet_id", F.explode(F.array_distinct("reasons")).alias("reason"))
+    named = given.select("sheet_id", file_name)
     list_sizes = listed.where(F.col("place") == 1).select("file_name", "list_links")
     sheet_sizes = owned.groupBy("sheet_id").agg(F.count("*").alias("sheet_links"))
     followed = lookup(named.distinct(), list_sizes, ["file_name"], "inner")
