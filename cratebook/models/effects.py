@@ -90,6 +90,6 @@ def _add_effects(rows: DataFrame, factor: str, effects: DataFrame) -> DataFrame:
         mixed = F.sum(F.col("weight") * F.col("effect")).alias("effect")
         joined = rows.join(found.groupBy("row_id").agg(mixed), "row_id", "left")
     else:
-        joined = lookup(rows, effects.toDF(factor, "effect"), [factor], null_salt="row_id")
+        joined = lookup(rows, effects.toDF(factor, "effect"), [factor], salt="row_id")
     predicted = F.col("predicted") + F.coalesce("effect", F.lit(0.0))
     return joined.withColumn("predicted", predicted).drop("effect")

@@ -4,6 +4,8 @@ Everything that depends only on the link is worked out once per work. The far mo
 rows then need a single join.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,7 +36,7 @@ def describe_works(store: DataFrame) -> DataFrame:
     )
     main_link = F.when(is_master, links.release_link("main_release"))
     pointing = store.withColumn("main_link", main_link)
-    both = lookup(pointing, releases, ["main_link"], null_salt="link")
+    both = lookup(pointing, releases, ["main_link"], salt="link")
 
     date_text = dates.completed_date_text("main.released")
     released = dates.iso_date(date_text)
@@ -61,13 +63,19 @@ def describe_works(store: DataFrame) -> DataFrame:
     return both.select("link", *named(description))
 
 
+def with_works(rows: DataFrame, works: DataFrame, hot_links: Sequence[str] = ()) -> DataFrame:
+    """Sheet rows that carry `link`, with the columns of their work if there is one."""
+    hot = F.col("link").isin(*hot_links) if hot_links else None
+    return lookup(rows, works, ["link"], salt="row_id", hot=hot)
+
+
 def release_date(sheet_year: str) -> Column:
     """The most exact release date of a row joined with its work, or null if it is impossible."""
     from_sheet = F.isnull("record_origin")
     return F.when(from_sheet, dates.new_years_day(sheet_year)).otherwise(F.col("record_date"))
 
 
-def enrich(rows: DataFrame, works: DataFrame) -> DataFrame:
+def enrich(rows: DataFrame, works: DataFrame, hot_links: Sequence[str] = ()) -> DataFrame:
     """Rewrite the descriptive cells of raw rows that carry `link`.
 
     It adds outcome, code (as stored, from `check_rows`) and the earlier cells as old_<cell>. Year
@@ -80,7 +88,7 @@ def enrich(rows: DataFrame, works: DataFrame) -> DataFrame:
         .when(F.isnotnull("defect"), "bad_record")
         .otherwise("enriched")
     )
-    joined = lookup(check_rows(rows), works, ["link"], null_salt="row_id")
+    joined = with_works(check_rows(rows), works, hot_links)
 
     enriched, unlinked = F.col("outcome") == "enriched", F.col("outcome") == "unlinked"
     enriched_and_good = enriched & F.isnull("code")

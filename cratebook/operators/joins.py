@@ -11,12 +11,18 @@ from cratebook.functions.cells import ColumnOrName
 from cratebook.operators.columns import named
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    """How many partitions the rows' session shuffles into."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,
     on: Sequence[str],
     how: str = "left",
-    null_salt: str | None = None,
+    salt: str | None = None,
+    hot: Column | None = None,
 ) -> DataFrame:
     """Join on equal keys, in a shape that adaptive execution can always split.
 
@@ -26,16 +32,21 @@ def lookup(
     spares the sort from comparing links that all start alike. There is no broadcast hint: Spark
     broadcasts a side only when it finds it small.
 
-    Rows with a null in their key match nothing. Where there are many, name one of their columns as
-    `null_salt`, and they are spread by that instead of gathering in one partition.
+    Spark judges partitions by their compressed size, so it underrates many near copies of a row.
+    Those that are known beforehand can be spread by `salt`, a column that tells the rows apart:
+    rows with a null in their key, which match nothing, and rows whose key meets the condition
+    `hot`. The table's rows for such a key are copied for every partition.
     """
-    key_hash = F.xxhash64(*[F.col(key).cast("string") for key in on])
-    salted = key_hash
-    if null_salt:
-        has_null = reduce(or_, map(F.isnull, on))
-        salted = F.when(has_null, F.xxhash64(null_salt)).otherwise(key_hash)
-    left, right = rows.withColumn("_key_hash", salted), table.withColumn("_key_hash", key_hash)
-    return left.join(right, ["_key_hash", *on], how).drop("_key_hash")
+    row_hash = table_hash = F.xxhash64(*[F.col(key).cast("string") for key in on])
+    if hot is not None:
+        copies = F.when(hot, shuffle_partitions(rows)).otherwise(1)
+        table = table.withColumn("_copy", F.explode(F.sequence(F.lit(0), copies - 1)))
+        table_hash = table_hash.bitwiseXOR(F.col("_copy"))
+        row_hash = row_hash.bitwiseXOR(F.pmod(F.xxhash64(salt), copies))
+    if salt is not None:
+        row_hash = F.when(reduce(or_, map(F.isnull, on)), F.xxhash64(salt)).otherwise(row_hash)
+    left, right = rows.withColumn("_key_hash", row_hash), table.withColumn("_key_hash", table_hash)
+    return left.join(right, ["_key_hash", *on], how).drop("_key_hash", "_copy")
 
 
 def having_key(rows: DataFrame, others: DataFrame, on: Sequence[str]) -> DataFrame:
@@ -53,8 +64,7 @@ def spread(rows: DataFrame) -> DataFrame:
 
     Spark sizes tasks by the bytes they read, and would leave such a step to a few of them.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(partitions, *rows.columns)
+    return rows.repartition(shuffle_partitions(rows), *rows.columns)
 
 
 def first_per_key(

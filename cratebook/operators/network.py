@@ -87,7 +87,7 @@ class Crowds:
         for end, crowd in zip(ENDS, crowds, strict=True):
             edges = lookup(edges, self.members.toDF(end, crowd), [end])
         covered = self.edges.toDF(*crowds)
-        return lookup(edges, covered, crowds, "left_anti", null_salt="source").select(*ENDS)
+        return lookup(edges, covered, crowds, "left_anti", salt="source").select(*ENDS)
 
     def pooled(self, values: DataFrame, combine: Callable[[str], Column]) -> DataFrame:
         """For each member, the combined `value` of all who share a large group with it, and it."""

@@ -55,7 +55,7 @@ def with_resolution(rows: DataFrame, store: DataFrame, row_key: str) -> DataFram
         F.when(F.isnull("master_id"), "no_master").otherwise("resolved").alias("resolution"),
     )
     keyed = rows.withColumn("_release", F.when(is_release, F.col("link")))
-    return lookup(keyed, releases, ["_release"], null_salt=row_key).select(
+    return lookup(keyed, releases, ["_release"], salt=row_key).select(
         *rows.columns,
         F.coalesce("resolved_link", "link").alias("resolved_link"),
         F.when(is_release, F.coalesce("resolution", F.lit("no_record"))).alias("resolution"),

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from cratebook.functions import cells, records
 from cratebook.operators import graph, sets, spelling
 from cratebook.operators.columns import computed_once, named
+from cratebook.operators.enrichment import with_works
 from cratebook.operators.joins import first_per_key, lookup
 from cratebook.operators.store import resolve_links
 from cratebook.operators.validation import linked_rows, with_link
@@ -30,7 +31,7 @@ def entry_clusters(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     tied = rows
     for key, node in (("link", "source"), ("name", "target")):
         firsts = rows.groupBy(key).agg(F.min("row_id").alias(node))
-        tied = lookup(tied, firsts, [key], null_salt="row_id")
+        tied = lookup(tied, firsts, [key], salt="row_id")
     tied = materialize(tied.select("row_id", "source", "target"))
 
     placed = tied.withColumn("node", F.coalesce("source", "target", "row_id"))
@@ -124,11 +125,10 @@ def mismatched_links(
     """
     workspace = Workspace(spark, data_dir, out_dir)
     typed = linked_rows(workspace.sheet_rows()).where(cells.value("album_name") != "")
-    differing = lookup(
+    differing = with_works(
         computed_once(typed, typed_text=_search_text()).select(*ROW_KEYS, "link", "typed_text"),
         materialize(_record_texts(workspace).toDF("link", "record_text")),
-        ["link"],
-        "inner",
+        workspace.hot_links,
     ).where(F.col("typed_text") != F.col("record_text"))
     measured = spelling.with_similarity(differing, "typed_text", "record_text")
     return measured.where(F.col("similarity") <= max_similarity).select(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from cratebook.functions import cells, links, records
 from cratebook.operators.charts import best_unowned
-from cratebook.operators.joins import lookup
+from cratebook.operators.joins import lookup, shuffle_partitions
 from cratebook.operators.ordering import top_per_group
 from cratebook.operators.validation import catalog_entries, linked_rows
 from cratebook.plans.catalog.records import read_store
@@ -70,7 +70,7 @@ def style_itemsets(
     miner = FPGrowth(
         # Half a basket below the count, so that turning the share back into a count is exact.
         minSupport=min((min_count - 0.5) / total, 1.0),
-        numPartitions=int(spark.conf.get("spark.sql.shuffle.partitions")),
+        numPartitions=shuffle_partitions(baskets),
     )
     frequent = materialize(miner.fit(baskets).freqItemsets.where(F.col("freq") >= min_count))
 

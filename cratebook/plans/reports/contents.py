@@ -3,14 +3,13 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cratebook.operators.validation import catalog_entries, linked_rows
+from cratebook.operators.frequent import frequent_links
+from cratebook.operators.validation import catalog_entries
 from cratebook.sources.schemas import DESCRIPTOR_CELLS, ROW_KEYS
 from cratebook.sources.workspace import Workspace
 
 # 2^13 registers give a distinct count a standard error of about 1%.
 _DISTINCT_SKETCH_BITS = 13
-# Frequency sketches are merged in this many groups first, so that no task takes in all of them.
-_MERGE_GROUPS = 64
 
 
 def descriptor_index(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -58,23 +57,7 @@ def heavy_links(
 ) -> DataFrame:
     """Find the works that make up at least one in `one_in` of all linked entries, in one pass.
 
-    A frequent-items sketch with 10 * `one_in` counters is off by less than a quarter of that share.
-    Reporting from three quarters of it upwards therefore misses none, and lists none below half.
+    Their records and covers are the ones to keep fresh first. The counts are estimates, off by less
+    than a quarter of that share, so a work somewhat below it may be listed too.
     """
-    rows = linked_rows(Workspace(spark, data_dir, out_dir).sheet_rows())
-    counters = F.lit(10 * one_in)
-    sketch = F.call_function("approx_top_k_accumulate", F.col("link"), counters)
-    partial = rows.groupBy(F.spark_partition_id() % _MERGE_GROUPS).agg(
-        sketch.alias("sketch"), F.count("*").alias("total")
-    )
-    # Grouped by a constant, because Spark fails to combine no sketches at all.
-    merged = partial.groupBy(F.lit("all")).agg(
-        F.call_function("approx_top_k_combine", F.col("sketch"), counters).alias("sketch"),
-        F.sum("total").alias("total"),
-    )
-    top = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(2 * one_in))
-    return (
-        merged.select("total", F.inline(top).alias("link", "approx_rows"))
-        .where(F.col("approx_rows") >= 0.75 * F.col("total") / one_in)
-        .drop("total")
-    )
+    return frequent_links(Workspace(spark, data_dir, out_dir).sheet_rows(), one_in)

@@ -7,6 +7,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from cratebook.errors import EmptyInputError, MissingTableError
+from cratebook.operators.frequent import find_hot_links
 from cratebook.sources.folders import Folder
 from cratebook.sources.schemas import INPUT_SCHEMAS
 from cratebook.sources.scratch import new_folder
@@ -106,3 +107,8 @@ class Workspace:
         if required and rows.isEmpty():
             raise EmptyInputError(f"the sheets in {self.data_dir} have no rows")
         return rows
+
+    @cached_property
+    def hot_links(self) -> list[str]:
+        """The few links that so many sheet rows have that joins should salt them."""
+        return find_hot_links(self.sheet_rows())

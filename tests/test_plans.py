@@ -9,9 +9,13 @@ from pyspark.sql import functions as F
 from cratebook.operators import publishing, pulls, validation
 from cratebook.operators.joins import lookup
 from cratebook.operators.update import update_rows
+from cratebook.plans.catalog.artwork import artwork_cells
+from cratebook.plans.catalog.enrich import lookup_records
 from cratebook.plans.catalog.records import read_store
 from cratebook.plans.reports.queue import next_unlistened
 from cratebook.sources.workspace import Workspace
+from tests.builders import master, record, row
+from tests.comparing import mapping
 
 # The JVM never compiles a method with more bytecode than this, and interprets it instead.
 MAX_COMPILED_METHOD = 8000
@@ -88,3 +92,20 @@ def test_a_hot_key_is_split_even_between_two_aggregations(spark, configured, exp
     totals = joined.groupBy("key").agg(F.sum(F.col("id") / F.col("count")))
     assert len(totals.collect()) == 10_001
     assert "skew=true" in explained(totals)
+
+
+@pytest.mark.usefixtures("spread_out")
+@pytest.mark.parametrize(
+    ("job", "column", "found"),
+    [(lookup_records, "cover_url", "u"), (artwork_cells, "state", "proxied")],
+)
+def test_copies_of_a_row_are_salted(delivery, configured, job, column, found):
+    configured({"spark.sql.adaptive.skewJoin.enabled": "false"})
+    result = delivery.add(
+        sheet_rows=[row(number, catalog_url=master(1)) for number in range(2000)],
+        catalog_records=[record(1, master(1), images=[{"uri": "u"}])],
+        artwork_map=[{"item_key": "tide_ola_1999_1", "object_key": "a.jpg", "missing": False}],
+    ).run(job)
+    assert mapping(result.groupBy(column).count(), column, "count") == {found: 2000}
+    tasks = result.groupBy(F.spark_partition_id(), column).count()
+    assert max(task["count"] for task in tasks.collect()) < 1000
