@@ -77,11 +77,17 @@ def _piece_buckets(
 
 def _deletion_buckets(texts: DataFrame, deletions: int) -> DataFrame:
     """A bucket for each way to delete up to so many code points."""
-    cut = spread(texts).withColumns({"rest": F.col("text"), "at": F.lit(1)})
+    cut = spread(texts).withColumns({"rest": F.col("text"), "start": F.lit(1)})
+    at = F.col("at")
+    # Deleting any character of a run leaves the same text, so only its first is tried.
+    starts_run = F.substring("rest", at - 1, 1) != F.substring("rest", at, 1)
     for _ in range(deletions):
         # The position after the end deletes nothing.
-        cut = cut.withColumn("at", F.explode(F.sequence("at", F.length("rest") + 1)))
-        cut = cut.withColumn("rest", F.overlay("rest", F.lit(""), "at", 1))
+        cut = (
+            cut.withColumn("at", F.explode(F.sequence("start", F.length("rest") + 1)))
+            .where((at == F.col("start")) | starts_run)
+            .withColumns({"rest": F.overlay("rest", F.lit(""), at, 1), "start": at})
+        )
     return cut.select(*texts.columns, F.xxhash64("rest").alias("bucket"))
 
 

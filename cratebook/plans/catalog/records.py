@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from cratebook.functions import cells, links, records
 from cratebook.operators import responses, store
 from cratebook.operators.columns import named
+from cratebook.operators.enrichment import with_works
 from cratebook.operators.joins import having_key, lookup
 from cratebook.operators.ordering import OrderedGroups
 from cratebook.operators.validation import linked_rows
@@ -121,23 +122,27 @@ def fetch_worklist(
     """
     workspace = Workspace(spark, data_dir, out_dir)
     current = materialize(read_store(workspace, ["main_release"]))
-    main_releases = current.where(links.is_master("link")).select(
-        "link", links.release_link("main_release").alias("main_link")
-    )
-    rows = linked_rows(workspace.sheet_rows()).select("sheet_id", "link")
-    needs = lookup(rows, main_releases, ["link"]).select(
-        "sheet_id", F.posexplode(F.array("link", "main_link")).alias("hop", "link")
+    main_link = F.when(links.is_master("link"), links.release_link("main_release"))
+    works = lookup(
+        current.select("link", "fetched_at", main_link.alias("main_link")),
+        current.select("link", "fetched_at").toDF("main_link", "main_fetched_at"),
+        ["main_link"],
+        salt="link",
+    )
+    direct = F.lit(True), "link", "fetched_at"
+    indirect = F.lit(False), "main_link", "main_fetched_at"
+    needs = with_works(linked_rows(workspace.sheet_rows()), works, workspace.hot_links).select(
+        "sheet_id", F.stack(F.lit(2), *direct, *indirect).alias("is_direct", "link", "fetched_at")
     )
     need = F.when(F.isnull("fetched_at"), "absent").when(
         records.is_stale("fetched_at", wall_clock(as_of)), "stale"
     )
     worklist = (
-        lookup(needs.where(F.isnotnull("link")), current.select("link", "fetched_at"), ["link"])
-        .where(need.isNotNull())
+        needs.where(F.isnotnull("link") & need.isNotNull())
         .groupBy("link", need.alias("need"), "fetched_at")
         .agg(
-            F.count_if(F.col("hop") == 0).alias("direct_rows"),
-            F.count_if(F.col("hop") == 1).alias("indirect_rows"),
+            F.count_if("is_direct").alias("direct_rows"),
+            F.count_if(~F.col("is_direct")).alias("indirect_rows"),
             F.count_distinct("sheet_id").alias("sheets"),
         )
     )

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cratebook.functions import cells, records
+from cratebook.functions import cells, csv_lines, records
 from cratebook.operators import graph, sets, spelling
 from cratebook.operators.columns import computed_once, named
 from cratebook.operators.enrichment import with_works
@@ -19,30 +19,53 @@ from cratebook.sources.workspace import Workspace
 def entry_clusters(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Group rows of any sheets that are one work, by resolved link or by title, artist and year.
 
-    Matches chain. Each distinct link and each distinct name stands for its rows by their smallest
-    id, so the graph grows with the distinct spellings, not with the rows or their pairs.
+    Matches chain. The rows are first counted by link and name, so the graph grows with the distinct
+    spellings, not with the rows or their pairs, and the rows themselves are joined only once.
     """
     workspace = Workspace(spark, data_dir, out_dir)
-    values = F.array(*[cells.value(cell) for cell in NAME_CELLS])
-    rows = with_link(workspace.sheet_rows()).select("row_id", "link", values.alias("name"))
-    rows = rows.withColumn("name", F.when(~F.array_contains("name", ""), F.col("name")))
-    rows = materialize(resolve_links(rows, read_store(workspace, ["master_id"]), "row_id"))
-
-    tied = rows
-    for key, node in (("link", "source"), ("name", "target")):
-        firsts = rows.groupBy(key).agg(F.min("row_id").alias(node))
-        tied = lookup(tied, firsts, [key], salt="row_id")
-    tied = materialize(tied.select("row_id", "source", "target"))
-
-    placed = tied.withColumn("node", F.coalesce("source", "target", "row_id"))
-    members = lookup(placed, graph.component_roots(tied), ["node"]).withColumn(
-        "cluster_id", F.coalesce("root", "node")
+    values = {cell: cells.value(cell) for cell in NAME_CELLS}
+    name = F.when(~F.array_contains(F.array(*NAME_CELLS), ""), csv_lines.encode(NAME_CELLS))
+    rows = with_link(workspace.sheet_rows()).withColumns(values)
+    rows = materialize(rows.select("row_id", "link", name.alias("name")))
+
+    # A row's link tells its cluster, and without one its name does.
+    key = F.coalesce("link", "name")
+    spellings = (
+        rows.where(key.isNotNull())
+        .groupBy("link", "name")
+        .agg(F.min("row_id").alias("row_id"), F.count("*").alias("rows"))
+        .withColumn("key", key)
     )
-    clusters = members.groupBy("cluster_id").agg(
-        F.count("*").alias("cluster_rows"),
-        F.count_if(F.col("row_id") == F.col("source")).alias("cluster_links"),
+    spellings = resolve_links(spellings, read_store(workspace, ["master_id"]), "row_id")
+    clusters = _clusters_by_key(materialize(spellings))
+    hot = F.col("key").isin(workspace.hot_links)
+    return (
+        lookup(rows.withColumn("key", key), clusters, ["key"], salt="row_id", hot=hot)
+        .withColumn("cluster_id", F.coalesce("cluster_id", "row_id"))
+        .select("row_id", "cluster_id", "cluster_rows", "cluster_links")
+        .fillna({"cluster_rows": 1, "cluster_links": 0})
     )
-    return lookup(members, clusters, ["cluster_id"]).select("row_id", *clusters.columns)
+
+
+def _clusters_by_key(spellings: DataFrame) -> DataFrame:
+    """Each spelling ties its link to its name, and both go by the id of their first row."""
+    tied = spellings
+    for column, node in (("link", "source"), ("name", "target")):
+        firsts = spellings.groupBy(column).agg(F.min("row_id").alias(node))
+        tied = lookup(tied, firsts, [column], salt="row_id")
+    tied = materialize(tied.drop("link", "name").withColumn("node", F.coalesce("source", "target")))
+
+    rooted = lookup(tied, graph.component_roots(tied), ["node"])
+    keys = materialize(
+        rooted.groupBy("key", F.coalesce("root", "node").alias("cluster_id")).agg(
+            F.sum("rows").alias("rows"),
+            F.count_if(F.col("row_id") == F.col("source")).alias("links"),
+        )
+    )
+    clusters = keys.groupBy("cluster_id").agg(
+        F.sum("rows").alias("cluster_rows"), F.sum("links").alias("cluster_links")
+    )
+    return lookup(keys, clusters, ["cluster_id"]).select("key", *clusters.columns)
 
 
 def near_duplicate_entries(
