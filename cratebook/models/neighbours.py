@@ -77,7 +77,7 @@ def _weight() -> Column:
 def _pool(members: DataFrame, vectors: DataFrame, source: str, target: str) -> DataFrame:
     """For each `target`, the direction of the weighted sum of its sources' vectors."""
     sums = _vector_of("sum(weight * get(vector, {axis}))").alias("sums")
-    unit = F.transform("sums", lambda part: F.try_divide(part, "length").cast("float"))
+    unit = _vector_of("float(try_divide(get(sums, {axis}), length))")
     return materialize(
         lookup(members, vectors, [source])
         .groupBy(target)

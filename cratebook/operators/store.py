@@ -1,5 +1,7 @@
 """The record store: for every catalogue link, the newest version of its record."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -42,11 +44,13 @@ def merge_versions(store: DataFrame, versions: DataFrame) -> DataFrame:
     return merged.withColumn("outcome", outcome).drop("_stored", "_known")
 
 
-def with_resolution(rows: DataFrame, store: DataFrame, row_key: str) -> DataFrame:
+def with_resolution(
+    rows: DataFrame, store: DataFrame, row_key: str, hot_links: Sequence[str] = ()
+) -> DataFrame:
     """Add `resolved_link`: a release's master where its record names one, else `link` itself.
 
     For release links, `resolution` tells how that went: resolved, no_master or no_record. All other
-    rows need no record, and are spread over the tasks by their `row_key`.
+    rows need no record. They and the rows of `hot_links` are spread by their `row_key`.
     """
     is_release = ~links.is_master("link")
     releases = store.where(is_release).select(
@@ -55,14 +59,17 @@ def with_resolution(rows: DataFrame, store: DataFrame, row_key: str) -> DataFram
         F.when(F.isnull("master_id"), "no_master").otherwise("resolved").alias("resolution"),
     )
     keyed = rows.withColumn("_release", F.when(is_release, F.col("link")))
-    return lookup(keyed, releases, ["_release"], salt=row_key).select(
+    hot = F.col("_release").isin(*hot_links) if hot_links else None
+    return lookup(keyed, releases, ["_release"], salt=row_key, hot=hot).select(
         *rows.columns,
         F.coalesce("resolved_link", "link").alias("resolved_link"),
         F.when(is_release, F.coalesce("resolution", F.lit("no_record"))).alias("resolution"),
     )
 
 
-def resolve_links(rows: DataFrame, store: DataFrame, row_key: str) -> DataFrame:
+def resolve_links(
+    rows: DataFrame, store: DataFrame, row_key: str, hot_links: Sequence[str] = ()
+) -> DataFrame:
     """Replace `link` by the resolved link."""
-    resolved = with_resolution(rows, store, row_key).withColumn("link", F.col("resolved_link"))
-    return resolved.select(*rows.columns)
+    resolved = with_resolution(rows, store, row_key, hot_links)
+    return resolved.withColumn("link", F.col("resolved_link")).select(*rows.columns)
