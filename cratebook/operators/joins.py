@@ -1,15 +1,21 @@
 """Joins and per-key choices that hold up when one key owns a large share of the rows."""
 
-from collections.abc import Callable, Sequence
+import json
+import math
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from cratebook.functions.cells import ColumnOrName
 from cratebook.operators.columns import named
 
+# No key with this few rows is worth splitting, whatever its share.
+_FEWEST_HOT_ROWS = 256
+
 
 def shuffle_partitions(rows: DataFrame) -> int:
     """How many partitions the rows' session shuffles into."""
@@ -49,6 +55,55 @@ def lookup(
     return left.join(right, ["_key_hash", *on], how).drop("_key_hash", "_copy")
 
 
+def salted_lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    salt: str,
+    how: str = "left",
+    sizes: DataFrame | None = None,
+) -> DataFrame:
+    """Like `lookup`, but deal the rows of each hot key over as many tasks as they would fill.
+
+    `salt` is a column that tells a key's rows apart. `sizes` has the keys with their `count` of
+    rows, where that is known already. A key is hot if it has more than one shuffle partition's
+    share of the rows, so fewer keys than there are partitions are collected and broadcast.
+    """
+    sizes = rows.groupBy(*on).count() if sizes is None else sizes
+    partitions, key = shuffle_partitions(rows), F.xxhash64(*on)
+    large = sizes.where(F.col("count") > _FEWEST_HOT_ROWS).select(key, "count")
+    largest = large.orderBy(F.desc("count")).limit(partitions).collect()
+    total = sizes.agg(F.sum("count")).first()[0] if largest else 0
+    share = max(total / partitions, _FEWEST_HOT_ROWS)
+    hot = [(hashed, math.ceil(count / share)) for hashed, count in largest if count > share]
+    if not hot:
+        return lookup(rows, table, on, how)
+
+    parts = F.broadcast(literal_table(rows.sparkSession, hot, "_hot_key long, _parts long"))
+    count = F.coalesce("_parts", F.lit(1))
+
+    def dealt(side: DataFrame, part: Column) -> DataFrame:
+        marked = side.withColumn("_hot_key", key).join(parts, "_hot_key", "left")
+        return marked.withColumn("_part", part).drop("_hot_key", "_parts")
+
+    left = dealt(rows, F.pmod(F.xxhash64(salt), count))
+    right = dealt(table, F.explode(F.sequence(F.lit(0).cast("long"), count - 1)))
+    return lookup(left, right, [*on, "_part"], how).drop("_part")
+
+
+def broadcast_if_few(table: DataFrame, most_rows: int = 500_000) -> DataFrame:
+    """A table of fixed-width rows, marked for broadcast if a count shows that it is small."""
+    return F.broadcast(table) if table.count() <= most_rows else table
+
+
+def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """A few rows as a constant of the plan. Unlike `createDataFrame`, it starts no Python task."""
+    fields = StructType.fromDDL(schema)
+    records = json.dumps([dict(zip(fields.names, row, strict=True)) for row in rows])
+    single_row = spark.range(1, numPartitions=1)
+    return single_row.select(F.inline(F.from_json(F.lit(records), ArrayType(fields))))
+
+
 def having_key(rows: DataFrame, others: DataFrame, on: Sequence[str]) -> DataFrame:
     """The rows whose key occurs in `others`."""
     return lookup(rows, others.select(*on).distinct(), on, "left_semi").select(*rows.columns)

@@ -2,13 +2,18 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cratebook.session import settings_applied
 from cratebook.sources.folders import Folder
 
+# Once a step is written, nothing reads the shuffle files that led to it.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 # For each session inside `temporary_steps`, the folders of the steps that it has written there.
 _temporary: dict[SparkSession, list[str]] = {}
 
@@ -40,7 +45,7 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     path = new_folder(spark, "step")
     if spark in _temporary:
         _temporary[spark].append(path)
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression="zstd")
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -58,3 +63,28 @@ def temporary_steps(spark: SparkSession) -> Iterator[None]:
     finally:
         for path in _temporary.pop(spark):
             Folder(spark, path).remove()
+
+
+def tidy(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make an operator on a DataFrame run at once, and leave only its result in the shared folder.
+
+    This is for operators whose steps are much larger than their result. Each step's shuffle files
+    go as soon as it is written, so the disks hold the largest step rather than the sum of all.
+    """
+
+    @wraps(operator)
+    def run(rows: DataFrame, *arguments, **options) -> DataFrame:
+        spark = rows.sparkSession
+        enclosing = _temporary.pop(spark, None)
+        try:
+            with temporary_steps(spark), settings_applied(spark, _FREE_SHUFFLES):
+                result = materialize(operator(rows, *arguments, **options))
+                result_folder = _temporary[spark].pop()
+            if enclosing is not None:
+                enclosing.append(result_folder)
+            return result
+        finally:
+            if enclosing is not None:
+                _temporary[spark] = enclosing
+
+    return run
