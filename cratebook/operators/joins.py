@@ -91,6 +91,33 @@ def salted_lookup(
     return lookup(left, right, [*on, "_part"], how).drop("_part")
 
 
+def tiled_join(
+    left: DataFrame,
+    right: DataFrame,
+    on: Sequence[str],
+    *,
+    sizes: tuple[str, str],
+    salts: tuple[str, str],
+    tile: int = 256,
+) -> DataFrame:
+    """Join two sides that may both be long for one key, in tiles of about `tile` by `tile` rows.
+
+    Both sides have the two `sizes` columns: their key's number of rows on the left and on the right.
+    `salts` tell the rows of either side apart. The partitions are fixed in number, because Spark
+    would size them by the few bytes that go in rather than by the many pairs that come out.
+    """
+    keys = [*dict.fromkeys([*on, *sizes]), "_band_0", "_band_1"]
+    bands = [F.ceil(F.col(size) / tile) for size in sizes]
+
+    def tiled(rows: DataFrame, side: int) -> DataFrame:
+        own = F.pmod(F.xxhash64(salts[side]), bands[side])
+        every = F.explode(F.sequence(F.lit(0).cast("long"), bands[1 - side] - 1))
+        placed = rows.select("*", own.alias(f"_band_{side}"), every.alias(f"_band_{1 - side}"))
+        return placed.repartition(shuffle_partitions(rows), *keys).hint("merge")
+
+    return tiled(left, 0).join(tiled(right, 1), keys).drop("_band_0", "_band_1")
+
+
 def broadcast_if_few(table: DataFrame, most_rows: int = 500_000) -> DataFrame:
     """A table of fixed-width rows, marked for broadcast if a count shows that it is small."""
     return F.broadcast(table) if table.count() <= most_rows else table
