@@ -9,7 +9,7 @@ from weakref import WeakSet
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import SparkContext
+from pyspark import SparkContext, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -90,3 +90,20 @@ def describe_texts(
             yield {name: part[name] for name in carry} | dict(describe(part["text"].fill_null("")))
 
     return map_partitions(rows, compute, StructType([*(rows.schema[c] for c in carry), *added]))
+
+
+def in_blocks(rows: DataFrame) -> DataFrame:
+    """Number each `row`, and the `block` of bounded text that it lies in.
+
+    The numbers depend on how the input is split, so write the result before using it twice.
+    """
+    names = rows.columns
+
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        first = TaskContext.get().partitionId() << 33
+        for part in text_slices(batches):
+            numbers = {"block": np.full(len(part), first), "row": first + np.arange(len(part))}
+            yield {name: part[name] for name in names} | numbers
+            first += len(part)
+
+    return map_partitions(rows, number, StructType([*rows.schema, *StructType.fromDDL("block long, row long")]))

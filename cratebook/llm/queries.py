@@ -3,11 +3,85 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cratebook.llm import toxicity
 from cratebook.llm.decontamination import contamination
-from cratebook.llm.documents import read_table, single_spaced
+from cratebook.llm.documents import in_fold, read_table, single_spaced
 from cratebook.llm.exact_dedup import exact_duplicates
+from cratebook.llm.jaccard_join import near_duplicates
+from cratebook.llm.language_id import fit_languages, identify_languages
 from cratebook.llm.licenses import scan_licenses
+from cratebook.llm.lm_scoring import fit_language_model, score_texts
+from cratebook.llm.packing import pack_documents
+from cratebook.llm.quality import score_quality
 from cratebook.llm.secret_scan import PATTERNS, scan_secrets
+from cratebook.llm.unigrams import Unigrams
+
+
+def _labels(spark: SparkSession, data_dir: str, name: str, held_out: Column) -> DataFrame:
+    labels = read_table(spark, data_dir, "labels")
+    return labels.where(~held_out).select("doc_id", F.col(name).alias("label"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, by a model that never sees a quarter of the labels."""
+    docs, held_out = read_table(spark, data_dir, "documents"), in_fold(2, 4)
+    model = toxicity.fit_toxicity(docs, _labels(spark, data_dir, "toxic", held_out))
+    predicted = (F.col("score") >= toxicity.THRESHOLD).cast("int")
+    return toxicity.score_toxicity(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted")
+    )
+
+
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group, where sets of three-word shingles link at 90% similarity."""
+    docs = read_table(spark, data_dir, "documents")
+    return near_duplicates(docs, width=3, percent=90).drop("row_key")
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pieces of all documents in sequences of 1,024 ids, each with the CRC-32 of its ids."""
+    return pack_documents(read_table(spark, data_dir, "documents")).select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
+    )
+
+
+def text_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each text's log10 probability by word counts and by attention, learned from four in five."""
+    docs, held_out = read_table(spark, data_dir, "documents"), in_fold(1, 5)
+    unigrams = Unigrams.of(docs.where(~held_out))
+    model = fit_language_model(docs.where(~held_out), unigrams)
+    return score_texts(docs, model, unigrams).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(unigrams.tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality, by two co-trained views that never see a fifth of the labels."""
+    docs, held_out = read_table(spark, data_dir, "documents"), in_fold(3, 5)
+    good = F.col("score") >= 0.5
+    return score_quality(docs, _labels(spark, data_dir, "quality", held_out)).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        good.cast("int").alias("predicted"),
+        good.alias("kept"),
+        "content_score",
+        "metadata_score",
+    )
+
+
+def languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, by character models learned from four documents in five."""
+    docs, held_out = read_table(spark, data_dir, "documents"), in_fold(0, 5)
+    return identify_languages(docs, fit_languages(docs.where(~held_out))).select(
+        "doc_id", held_out.alias("held_out"), "lang_pred", "score", "cross_entropy", "rejected"
+    )
 
 
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -55,6 +55,19 @@ def strings(texts: pa.Array) -> list[str]:
     return texts.to_numpy(zero_copy_only=False).tolist()
 
 
+def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of texts that aren't null, end to end, and their offsets."""
+    wide = texts.cast(pa.large_binary())
+    _, offsets, data = wide.buffers()
+    bounds = np.frombuffer(offsets, np.int64)[wide.offset : wide.offset + len(wide) + 1]
+    return np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
+
+
+def list_array(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.Array:
+    """The lists as an Arrow array."""
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
+
+
 def code_points(text: str) -> np.ndarray:
     """A text's characters as numbers."""
     return np.frombuffer(text.encode("utf-32-le"), "<u4")
@@ -94,6 +107,12 @@ class Words:
         around = string.punctuation + string.whitespace
         return self.respelled(pc.utf8_lower(pc.ascii_trim(self.distinct, around)))
 
+    def take(self, texts: np.ndarray) -> "Words":
+        """Some of the texts, by number."""
+        lengths = self.lengths[texts]
+        used, codes = np.unique(self.codes[ranges(self.offsets[texts], lengths)], return_inverse=True)
+        return Words(self.distinct.take(used), codes, offsets_of(lengths))
+
     @property
     def lengths(self) -> np.ndarray:
         """The number of words in each text."""
