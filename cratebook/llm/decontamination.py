@@ -146,14 +146,14 @@ def _intersect(postings: DataFrame, queries: DataFrame, probes: int, slop: int)
             F.abs(F.col("position") - expected) <= slop,
         ]
         places = places.join(lists, nearby, "left_semi")
-    return places.drop("probes").distinct()
+    return places.where(F.col("origin") >= 0).drop("probes").distinct()
 
 
 def _check_places(docs: DataFrame, places: DataFrame, slop: int) -> DataFrame:
     """The true occurrences around the places: `row_key`, `phrase`, `start` and `length`."""
     texts = docs.select(_doc(), row_key(), whole_text().alias("text"))
     suspects = texts.join(places, "doc", "left_semi").withColumn("words", plain_words("text"))
-    starts = F.sequence(F.col("origin") - slop, F.col("origin"))
+    starts = F.sequence(F.greatest(F.col("origin") - slop, F.lit(0)), F.col("origin"))
     tried = suspects.hint("merge").join(places, "doc").withColumn("start", F.explode(starts))
     passage = F.slice("words", F.col("start") + 1, F.size("phrase") + slop)
     passages = (
