@@ -110,8 +110,8 @@ class Words:
     def take(self, texts: np.ndarray) -> "Words":
         """Some of the texts, by number."""
         lengths = self.lengths[texts]
-        used, codes = np.unique(self.codes[ranges(self.offsets[texts], lengths)], return_inverse=True)
-        return Words(self.distinct.take(used), codes, offsets_of(lengths))
+        used = pa.array(self.codes[ranges(self.offsets[texts], lengths)]).dictionary_encode()
+        return Words(self.distinct.take(used.dictionary), used.indices.to_numpy(), offsets_of(lengths))
 
     @property
     def lengths(self) -> np.ndarray:

@@ -97,7 +97,8 @@ def train(texts: pa.Array, labels: np.ndarray, steps: int, seed: int) -> Toxicit
     if not len(toxic):
         return ToxicityModel(np.zeros(0, np.uint64), {})
     random = np.random.default_rng(seed)
-    vocabulary, leanings = _vocabulary(words, labels)
+    varied = _unlike_texts(words)
+    vocabulary, leanings = _vocabulary(words.take(varied), labels[varied])
     weights = gru.initial_weights(_WORD_WIDTH + _CHARACTER_WIDTH, _HIDDEN, random)
     weights["words"] = np.zeros((len(vocabulary) + 1, _WORD_WIDTH), np.float32)
     weights["words"][:-1, 0] = leanings
@@ -112,6 +113,21 @@ def train(texts: pa.Array, labels: np.ndarray, steps: int, seed: int) -> Toxicit
     return model
 
 
+def _unlike_texts(words: Words) -> np.ndarray:
+    """The texts with words, less those that share one of a few MinHashes with an earlier one.
+
+    Near copies of a toxic text would make every rare word in it look telling.
+    """
+    line = words.hashes()[words.codes]
+    runs = extend_hash(extend_hash(line, np.roll(line, -1)), np.roll(line, -2))
+    filled = np.flatnonzero(words.lengths)
+    kept = filled
+    for salt in np.arange(3, dtype=np.uint64):
+        signatures = np.minimum.reduceat(extend_hash(salt, runs), words.offsets[filled])
+        kept = np.intersect1d(kept, filled[np.unique(signatures, return_index=True)[1]])
+    return kept
+
+
 def _vocabulary(words: Words, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The sorted hashes of the common and the telling words, and how far each leans to toxic.
 
