@@ -51,8 +51,11 @@ def ordered_sets(docs: DataFrame, width: int, percent: int) -> DataFrame:
         partial(_count_blocks, width=width, slots=slots),
         "bucket long, block long, slots array<int>, counts array<int>",
     )
-    replies = sent.groupBy("bucket").applyInArrow(
-        _add_up_bucket, "block long, slots array<long>, classes array<byte>"
+    # Written out, so that the counts' shuffle files are gone before the texts are shuffled.
+    replies = materialize(
+        sent.groupBy("bucket").applyInArrow(
+            _add_up_bucket, "bucket long, block long, slots array<int>, classes array<byte>"
+        )
     )
 
     def order(block: pa.Table, shared: pa.Table) -> pa.Table:
@@ -106,23 +109,30 @@ def _add_up_bucket(sent: pa.Table) -> pa.Table:
     frequencies = np.bincount(codes, _flat(sent["counts"]))[codes]
     shared = np.flatnonzero(frequencies > 1)
     offsets = np.searchsorted(shared, lists.offsets.to_numpy())
-    in_bucket = lists.flatten().to_numpy()[shared].view(np.uint32).astype(np.int64)
     classes = np.minimum(np.ceil(4 * np.log2(frequencies[shared])), 127).astype(np.int8)
     return pa.table(
         {
+            "bucket": sent["bucket"],
             "block": sent["block"],
-            "slots": list_array(sent["bucket"][0].as_py() << int(_SLOT_BITS) | in_bucket, offsets),
+            "slots": list_array(lists.flatten().take(shared), offsets),
             "classes": list_array(classes, offsets),
         }
     )
 
 
+def _classes_of(slots: np.ndarray, shared: pa.Table) -> np.ndarray:
+    """The frequency class that the buckets' replies give each slot; 0 for one they don't name."""
+    buckets = np.repeat(shared["bucket"].to_numpy(), pc.list_value_length(shared["slots"]))
+    named = buckets << int(_SLOT_BITS) | _flat(shared["slots"]).view(np.uint32)
+    places = pc.index_in(slots, pa.array(named)).fill_null(-1).to_numpy()
+    return np.append(_flat(shared["classes"]).astype(np.int64), 0)[places]
+
+
 def _order_block(block: pa.Table, shared: pa.Table, width: int, slots: np.uint64, percent: int) -> pa.Table:
     sets = shingle_sets(block["text"].combine_chunks(), width)
     sizes = np.array([len(members) for members in sets], np.int64)
     hashes, offsets = np.concatenate(sets), offsets_of(sizes)
-    places = pc.index_in((hashes % slots).view(np.int64), pa.array(_flat(shared["slots"])))
-    classes = np.append(_flat(shared["classes"]), 0)[places.fill_null(-1).to_numpy()].astype(np.int64)
+    classes = _classes_of((hashes % slots).view(np.int64), shared)
     tokens = classes << HASH_BITS | hashes.view(np.int64)
 
     found_elsewhere = sums(np.sign(classes), offsets)
