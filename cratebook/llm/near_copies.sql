@@ -17,11 +17,12 @@ WITH RECURSIVE split AS (
 ), links AS MATERIALIZED (
     SELECT one, other FROM shared JOIN sets a ON a.number = one JOIN sets b ON b.number = other
     WHERE 100 * overlap >= 90 * (a.size + b.size - overlap)
-), reached(number, doc_id) AS (
-    SELECT number, doc_id FROM sets
+), reached(number, origin, doc_id) AS (
+    SELECT number, number, doc_id FROM sets
     UNION
-    SELECT other, doc_id FROM reached JOIN links ON number = one
+    SELECT other, origin, doc_id FROM reached JOIN links ON number = one
 )
-SELECT sets.doc_id, size AS n_shingles, min(reached.doc_id) AS component_id
+SELECT sets.doc_id, size AS n_shingles, min(reached.doc_id) AS component_id,
+       count(*) AS component_size, min(origin) = number AS kept
 FROM sets JOIN reached USING (number)
 GROUP BY number, sets.doc_id, size
