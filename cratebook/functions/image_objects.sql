@@ -5,7 +5,8 @@ SELECT image_url,
     CASE WHEN path LIKE '%.jpg' OR path LIKE '%.jpeg' THEN 'image/jpg'
         WHEN path LIKE '%.png' THEN 'image/png' END AS content_type
 FROM (
-    SELECT image_url, regexp_replace(regexp_replace(regexp_replace(image_url, '(?s)[?#].*', ''),
-        '^[A-Za-z][A-Za-z0-9+.-]*:', ''), '^//[^/]*', '') AS path
-    FROM images
-), ${white_space}
+    SELECT image_url, space,
+        regexp_replace(regexp_replace(regexp_replace(trim(image_url, space), '(?s)[?#].*', ''),
+            '^[A-Za-z][A-Za-z0-9+.-]*:', ''), '^//[^/]*', '') AS path
+    FROM images, ${white_space}
+)

@@ -21,8 +21,8 @@ _ANY_URL = (
 
 
 def url_path(url: ColumnOrName) -> Column:
-    """The URL without scheme, host, query and fragment. Unlike `parse_url`, it takes any text."""
-    return F.regexp_extract(url, rf"\A{_SCHEME_AND_HOST}([^?#]*)", 1)
+    """The trimmed URL without scheme, host, query and fragment. It takes any text."""
+    return F.regexp_extract(cells.trim(url), rf"\A{_SCHEME_AND_HOST}([^?#]*)", 1)
 
 
 def link_of(url: ColumnOrName) -> Column:
@@ -36,7 +36,7 @@ def link_of(url: ColumnOrName) -> Column:
 
 def is_strict(url: ColumnOrName) -> Column:
     """Whether the path is nothing but master/N or release/N, as the catalogue's API demands."""
-    return url_path(cells.trim(cells.stored(url))).rlike(r"\A/*(?:master|release)/[0-9]+/*\z")
+    return url_path(cells.stored(url)).rlike(r"\A/*(?:master|release)/[0-9]+/*\z")
 
 
 def is_padded(url: ColumnOrName) -> Column:

@@ -1,12 +1,13 @@
 """Learning from genres: filling in missing ones, and grouping listeners by them."""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cratebook.functions import links, records
-from cratebook.operators.joins import first_per_key, lookup
+from cratebook.operators.joins import first_per_key, lookup, salted_lookup
 from cratebook.operators.ordering import number_rows
 from cratebook.operators.validation import catalog_entries
 from cratebook.plans.catalog.records import read_store
@@ -15,8 +16,6 @@ from cratebook.sources.workspace import Workspace
 
 # Works from years that are a multiple of this are held out to test the genre model.
 _HOLD_OUT_YEARS = 5
-# The most dimensions that k-means works in. Rarer genres share one with a common genre there.
-_MAX_DIMENSIONS = 256
 
 
 def impute_genres(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -107,26 +106,29 @@ def _genre_shares(entries: DataFrame) -> DataFrame:
 
 
 def _k_means(profiles: DataFrame, clusters: int, seed: int) -> DataFrame:
-    """Each sheet's `cluster_no`."""
-    genres = profiles.groupBy("genre").count()
-    dimensions = min(genres.count(), _MAX_DIMENSIONS)
+    """Each sheet's `cluster_no`. Every genre has its own axis, and the sheets are sparse."""
+    axes = number_rows(profiles.select("genre").distinct(), [], ["genre"])
+    dimensions = axes.count()
     if dimensions == 0:
         return profiles.select("sheet_id", F.lit(0).alias("cluster_no"))
-    axes = number_rows(genres, [], [F.desc("count"), "genre"]).select(
-        "genre", (F.col("place") % dimensions).alias("axis")
-    )
-    shares = F.map_from_entries(F.collect_list(F.struct("axis", "share")))
-    dense = F.transform(
-        F.sequence(F.lit(0), F.lit(dimensions - 1)),
-        lambda axis: F.coalesce(F.try_element_at("shares", axis), F.lit(0.0)),
-    )
+    entry = F.struct((F.col("place") - 1).alias("index"), F.col("share").alias("value"))
     points = materialize(
-        lookup(profiles, axes, ["genre"])
-        .groupBy("sheet_id", "axis")
-        .agg(F.sum("share").alias("share"))
+        salted_lookup(profiles, axes, ["genre"], "sheet_id")
         .groupBy("sheet_id")
-        .agg(shares.alias("shares"))
-        .select("sheet_id", array_to_vector(dense).alias("features"))
+        .agg(F.sort_array(F.collect_list(entry)).alias("entries"))
+        .select("sheet_id", _sparse_vector(F.col("entries"), dimensions).alias("features"))
     )
-    model = KMeans(k=clusters, seed=seed, maxIter=50, predictionCol="cluster_no").fit(points)
+    model = KMeans(k=clusters, seed=seed, maxIter=100, predictionCol="cluster_no").fit(points)
     return model.transform(points).drop("features")
+
+
+def _sparse_vector(entries: Column, size: int) -> Column:
+    """An MLlib vector of sorted entries. No function builds one, but JSON can be read as one."""
+    stored_form = F.struct(
+        F.lit(0).alias("type"),
+        F.lit(size).alias("size"),
+        entries["index"].alias("indices"),
+        entries["value"].alias("values"),
+    )
+    text = F.to_json(F.struct(stored_form.alias("vector")))
+    return F.from_json(text, StructType().add("vector", VectorUDT()))["vector"]

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cratebook.functions.cells import ColumnOrName
-from cratebook.operators.joins import lacking_key, lookup
+from cratebook.operators.joins import lacking_key, lookup, salted_lookup
 from cratebook.operators.ordering import number_rows
 from cratebook.operators.sets import Side, shared_members
 from cratebook.sources.scratch import materialize
@@ -37,7 +37,8 @@ def best_unowned(
 
     chart_sizes = ranked.where(F.col("rank") == 1).select("chart", "chart_size")
     sheet_sizes = owned.groupBy("sheet_id").agg(F.count("*").alias("sheet_size"))
-    sized = lookup(lookup(follows, chart_sizes, ["chart"]), sheet_sizes, ["sheet_id"])
+    followed = salted_lookup(follows, chart_sizes, ["chart"], "sheet_id")
+    sized = lookup(followed, sheet_sizes, ["sheet_id"])
     overlap = shared_members(
         sized,
         Side(owned, "sheet_id", "sheet_size"),
@@ -51,7 +52,8 @@ def best_unowned(
         .withColumn("depth", F.coalesce("taken", F.lit(0)) + count)
         .withColumn("page", F.explode(F.sequence(F.lit(1), _page("depth"))))
     )
-    read = lookup(pages, ranked.withColumn("page", _page("rank")), ["chart", "page"], "inner")
+    paged = ranked.withColumn("page", _page("rank"))
+    read = salted_lookup(materialize(pages), paged, ["chart", "page"], "sheet_id", "inner")
     columns = dict.fromkeys([*follows.columns, *charts.columns])
     offered = read.where(F.col("rank") <= F.col("depth")).select(*columns)
     return lacking_key(offered, owned, ["sheet_id", "link"])

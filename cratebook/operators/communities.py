@@ -9,32 +9,55 @@ from pyspark.sql import functions as F
 from cratebook.operators.joins import lookup
 from cratebook.sources.scratch import materialize
 
+# A level ends when its moves gain less than this share of what its first ones did. Merging whole
+# communities on the next level then gains more.
+_FADED = 0.1
 
-def find_communities(edges: DataFrame, levels: int, passes: int, resolution: float) -> DataFrame:
+
+def find_communities(edges: DataFrame, resolution: float, tolerance: float) -> DataFrame:
     """Each `node` that has an edge, with its `community`.
 
-    On each level, nodes move between communities for some passes, and the communities then become
-    the nodes of the next level. A higher `resolution` gives smaller communities.
+    On each level, nodes move between communities while that pays, and the communities then become
+    the nodes of the next level. It ends with a level that raises modularity by less than
+    `tolerance`. A higher `resolution` gives smaller communities.
     """
-    if levels < 1:
-        raise ValueError(f"levels must be at least 1, got {levels}")
-    penalty = resolution / (edges.agg(F.sum("weight")).first()[0] or 1.0)
-    members = placed = _move_nodes(edges, passes, penalty)
-    for _ in range(levels - 1):
+    if tolerance <= 0:
+        raise ValueError(f"tolerance must be positive, got {tolerance}")
+    total = edges.agg(F.sum("weight")).first()[0] or 1.0
+    placed, gain = _move_nodes(edges, total, resolution, tolerance)
+    members = placed
+    while gain >= tolerance:
         edges = materialize(_collapse(edges, placed))
-        placed = _move_nodes(edges, passes, penalty)
+        placed, gain = _move_nodes(edges, total, resolution, tolerance)
         merged = lookup(members, placed.toDF("community", "merged"), ["community"])
         members = merged.select("node", F.col("merged").alias("community"))
     return members
 
 
-def _move_nodes(edges: DataFrame, passes: int, penalty: float) -> DataFrame:
+def _move_nodes(
+    edges: DataFrame, total: float, resolution: float, tolerance: float
+) -> tuple[DataFrame, float]:
+    """Each node's community after one level, and the modularity that this has gained."""
+
+    def modularity(nodes: DataFrame) -> float:
+        inside = F.when(F.col("source") == F.col("target"), F.col("weight")).otherwise(0.0)
+        term = F.sum(inside) / total - resolution * (F.sum("weight") / total) ** 2
+        collapsed = _collapse(edges, nodes.select("node", "community"))
+        terms = collapsed.groupBy("source").agg(term.alias("term"))
+        return terms.agg(F.round(F.sum("term"), 9)).first()[0] or 0.0
+
     strengths = edges.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("strength"))
     nodes = materialize(strengths.withColumn("community", F.col("node")))
     between = edges.where(F.col("source") != F.col("target"))
-    for number in range(passes):
-        nodes = materialize(_best_moves(nodes, between, penalty, downward=number % 2 == 0))
-    return nodes.select("node", "community")
+    start, gains = modularity(nodes), []
+    while not gains or gains[-1] >= max(tolerance, _FADED * gains[0]):
+        moved = nodes
+        for downward in (True, False):
+            moved = materialize(_best_moves(moved, between, resolution / total, downward))
+        # Moves that each pay may do harm together, and are then taken back.
+        gains.append(max(modularity(moved) - start - sum(gains), 0))
+        nodes = moved if gains[-1] else nodes
+    return nodes.select("node", "community"), sum(gains)
 
 
 def _best_moves(nodes: DataFrame, edges: DataFrame, penalty: float, downward: bool) -> DataFrame:

@@ -1,4 +1,8 @@
-"""Dumps: exports of a sheet, each one JSON array of entries."""
+"""Dumps: exports of a sheet, each one JSON array of entries.
+
+The dump of a long sheet may come in several rows with one dump_id. Each is an array of its own, and
+says how many `parts` there are and how many `entries_before` it.
+"""
 
 from functools import reduce
 from operator import and_
@@ -8,8 +12,10 @@ from pyspark.sql import functions as F
 
 from cratebook.functions import dates, json_values
 from cratebook.operators.columns import computed_once, named
+from cratebook.operators.joins import lacking_key, lookup
 from cratebook.operators.ordering import joined_in_order, number_rows, page_of
 from cratebook.sources.schemas import ENTRY_FIELDS, ddl
+from cratebook.sources.scratch import materialize
 
 _NULLABLE_FIELDS = ("score", "note", "listened_on", "catalog_url")
 _DUMP_SCHEMA = f"array<struct<{ddl(dict.fromkeys(ENTRY_FIELDS, 'variant'))}>>"
@@ -37,7 +43,10 @@ def _is_sound(raw: Column, entry: Column) -> Column:
 
 
 def check_dumps(dumps: DataFrame) -> DataFrame:
-    """Give each valid dump its typed `entries`, and each invalid one a `cause` beside its text."""
+    """Give each valid dump its typed `entries`, and each invalid one a `cause` beside its text.
+
+    A dump in parts is valid only if all of them are there and valid.
+    """
     parsed = dumps.withColumn("_raw", json_values.parse("json_text", _DUMP_SCHEMA))
     typed = computed_once(parsed, entries=F.transform("_raw", _typed_entry))
     all_sound = ~F.array_contains(F.zip_with("_raw", "entries", _is_sound), False)
@@ -46,11 +55,22 @@ def check_dumps(dumps: DataFrame) -> DataFrame:
         .when(~json_values.is_array("json_text"), "no_complete_array")
         .when(~F.coalesce(all_sound, F.lit(False)), "bad_entry")
     )
-    valid = F.isnull("cause")
-    return computed_once(typed, cause=cause).select(
+    valid, in_parts = F.isnull("cause"), F.col("parts") > 1
+    text = F.when(~valid | in_parts, F.col("json_text"))
+    checked = materialize(
+        computed_once(typed, cause=cause).withColumn("json_text", text).drop("_raw")
+    )
+
+    counts = F.count("*"), F.count_distinct("entries_before")
+    is_whole = (counts[0] == F.max("parts")) & (counts[1] == F.max("parts"))
+    verdict = F.coalesce(F.min("cause"), F.when(~is_whole, "wrong_parts")).alias("verdict")
+    verdicts = checked.where(in_parts).groupBy("dump_id").agg(verdict).dropna()
+    judged = lookup(checked, verdicts, ["dump_id"]).withColumn("cause", F.nvl("cause", "verdict"))
+    return judged.select(
         "dump_id",
         "sheet_id",
         "exported_at",
+        F.zeroifnull("entries_before").alias("entries_before"),
         "cause",
         F.when(valid, F.col("entries")).alias("entries"),
         F.when(~valid, F.col("json_text")).alias("json_text"),
@@ -60,16 +80,28 @@ def check_dumps(dumps: DataFrame) -> DataFrame:
 def dump_entries(checked: DataFrame) -> DataFrame:
     """One row per entry of the valid dumps, numbered from 1 within its dump."""
     exploded = checked.select("*", F.posexplode("entries").alias("position", "entry"))
-    entry_no = (F.col("position") + 1).alias("entry_no")
+    entry_no = (F.col("entries_before") + F.col("position") + 1).alias("entry_no")
     return exploded.select("dump_id", entry_no, "sheet_id", "exported_at", "entry.*")
 
 
-def pack_entries(entries: DataFrame, entries_per_dump: int) -> DataFrame:
-    """Typed entries as dumps: sheet_id, part_no from 1, entries and json_text, in sheet order."""
+def pack_entries(
+    entries: DataFrame, sheets: DataFrame, exported_at: Column, entries_per_part: int
+) -> DataFrame:
+    """One dump for each of the `sheets`, with its typed entries in sheet order."""
     entry = F.struct(*sorted(ENTRY_FIELDS)).alias("entry")
-    numbered = number_rows(entries.select("sheet_id", "row_id", entry), ["sheet_id"], ["row_id"])
+    listed = entries.select("sheet_id", "row_id", entry)
+    numbered = number_rows(listed, ["sheet_id"], ["row_id"], total="total")
     objects = joined_in_order(F.to_json("entry", {"ignoreNullFields": "false"}), "place", ",")
-    part_no = page_of("place", entries_per_dump).alias("part_no")
-    return numbered.groupBy("sheet_id", part_no).agg(
-        F.count("*").alias("entries"), F.concat(F.lit("["), objects, F.lit("]")).alias("json_text")
+    before = (page_of("place", entries_per_part) - 1) * entries_per_part
+    packed = numbered.groupBy(
+        "sheet_id", page_of("total", entries_per_part).alias("parts"), before.alias("before")
+    ).agg(objects.alias("objects"))
+    empty = lacking_key(sheets.select("sheet_id").distinct(), numbered, ["sheet_id"])
+    return packed.unionByName(empty, allowMissingColumns=True).select(
+        F.shiftrightunsigned(F.xxhash64("sheet_id", exported_at), 1).alias("dump_id"),
+        "sheet_id",
+        exported_at.alias("exported_at"),
+        F.concat(F.lit("["), F.nvl("objects", F.lit("")), F.lit("]")).alias("json_text"),
+        F.nvl("parts", F.lit(1)).cast("int").alias("parts"),
+        F.zeroifnull("before").cast("int").alias("entries_before"),
     )

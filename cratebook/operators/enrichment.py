@@ -4,14 +4,13 @@ Everything that depends only on the link is worked out once per work. The far mo
 rows then need a single join.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cratebook.functions import artwork, cells, dates, links, records
 from cratebook.operators.columns import named
-from cratebook.operators.joins import lookup
+from cratebook.operators.frequent import NO_HOT_LINKS, HotLinks
+from cratebook.operators.joins import lookup, parts_of
 from cratebook.operators.validation import check_rows
 from cratebook.sources.schemas import DESCRIPTIVE_CELLS, ROW_KEYS
 
@@ -63,10 +62,9 @@ def describe_works(store: DataFrame) -> DataFrame:
     return both.select("link", *named(description))
 
 
-def with_works(rows: DataFrame, works: DataFrame, hot_links: Sequence[str] = ()) -> DataFrame:
+def with_works(rows: DataFrame, works: DataFrame, hot_links: HotLinks = NO_HOT_LINKS) -> DataFrame:
     """Sheet rows that carry `link`, with the columns of their work if there is one."""
-    hot = F.col("link").isin(*hot_links) if hot_links else None
-    return lookup(rows, works, ["link"], salt="row_id", hot=hot)
+    return lookup(rows, works, ["link"], salt="row_id", parts=parts_of(F.col("link"), hot_links))
 
 
 def release_date(sheet_year: str) -> Column:
@@ -75,7 +73,7 @@ def release_date(sheet_year: str) -> Column:
     return F.when(from_sheet, dates.new_years_day(sheet_year)).otherwise(F.col("record_date"))
 
 
-def enrich(rows: DataFrame, works: DataFrame, hot_links: Sequence[str] = ()) -> DataFrame:
+def enrich(rows: DataFrame, works: DataFrame, hot_links: HotLinks = NO_HOT_LINKS) -> DataFrame:
     """Rewrite the descriptive cells of raw rows that carry `link`.
 
     It adds outcome, code (as stored, from `check_rows`) and the earlier cells as old_<cell>. Year

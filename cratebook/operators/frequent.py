@@ -1,18 +1,26 @@
 """The links that make up a large share of all entries, found without shuffling the rows."""
 
+from collections.abc import Mapping
+from types import MappingProxyType
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cratebook.operators.joins import parts_for, shuffle_partitions
 from cratebook.operators.validation import linked_rows
 
 # Sketches are merged in this many groups first, so that no task takes in all of them.
 _MERGE_GROUPS = 64
-# A link that one in this many linked rows has is too common for one task of a join.
-_HOT_ONE_IN = 100
+# The sketch tells links apart down to one in this many rows, which keeps it within Spark's limits.
+_FINEST_SHARE = 50_000
+
+# Links that are too common for one task of a join, with the number of parts to split each into.
+HotLinks = Mapping[str, int]
+NO_HOT_LINKS: HotLinks = MappingProxyType({})
 
 
 def frequent_links(rows: DataFrame, one_in: int) -> DataFrame:
-    """Each `link` of at least one in `one_in` of the linked rows, with `approx_rows`.
+    """Each `link` of at least one in `one_in` of the `total` linked rows, with `approx_rows`.
 
     A frequent-items sketch with 10 * `one_in` counters is off by less than a quarter of that share.
     Reporting from three quarters of it upwards therefore misses none, and lists none below half.
@@ -27,13 +35,12 @@ def frequent_links(rows: DataFrame, one_in: int) -> DataFrame:
         F.sum("total").alias("total"),
     )
     top = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(2 * one_in))
-    return (
-        merged.select("total", F.inline(top).alias("link", "approx_rows"))
-        .where(F.col("approx_rows") >= 0.75 * F.col("total") / one_in)
-        .drop("total")
-    )
+    estimates = merged.select("total", F.inline(top).alias("link", "approx_rows"))
+    return estimates.where(F.col("approx_rows") >= 0.75 * F.col("total") / one_in)
 
 
-def find_hot_links(rows: DataFrame) -> list[str]:
-    """The links that a join of these sheet rows should salt. There are never more than 200."""
-    return [found.link for found in frequent_links(rows, _HOT_ONE_IN).collect()]
+def find_hot_links(rows: DataFrame) -> HotLinks:
+    """The links with more than one shuffle partition's share of these sheet rows."""
+    partitions = shuffle_partitions(rows)
+    found = frequent_links(rows, min(partitions, _FINEST_SHARE)).collect()
+    return {hot.link: parts_for(hot.approx_rows / hot.total, partitions) for hot in found}

@@ -54,6 +54,7 @@ def _small_star(links: DataFrame) -> DataFrame:
 
 def page_rank(network: Network, steps: int, damping: float) -> DataFrame:
     """Each node's `rank` after exactly `steps` steps."""
+    network = network.stored()
     degrees = materialize(network.degrees())
     total, isolated = degrees.agg(F.count("*"), F.count_if(F.col("degree") == 0)).first()
     connected = degrees.where(F.col("degree") > 0)
@@ -73,11 +74,12 @@ def page_rank(network: Network, steps: int, damping: float) -> DataFrame:
     return ranked.select("node", F.coalesce("rank", F.lit(base)).alias("rank"))
 
 
-def shortest_paths(network: Network, start: DataFrame) -> DataFrame:
+def shortest_paths(held: DataFrame, start: DataFrame) -> DataFrame:
     """Each node that the `start` nodes reach, with `hops` and `via`, its smallest nearer neighbour.
 
-    Neighbours lie at most one level apart, so a level is checked against the two before it instead
-    of against everything seen.
+    `held` has each `node` with its `group`s. A step goes from nodes to groups and back, so no pair
+    of nodes is formed. Neighbours lie at most one level apart, so a level is checked against the
+    two before it instead of against everything seen.
     """
     level = materialize(
         start.select("node", F.lit(0).alias("hops"), F.lit(None).cast("long").alias("via"))
@@ -85,7 +87,9 @@ def shortest_paths(network: Network, start: DataFrame) -> DataFrame:
     levels = [level]
     while not level.isEmpty():
         seen = reduce(DataFrame.union, levels[-2:])
-        new = network.reached_from(level).join(seen, "node", "left_anti")
+        entered = lookup(held, level, ["node"], "left_semi").groupBy("group")
+        reached = lookup(held, entered.agg(F.min("node").alias("via")), ["group"], "inner")
+        new = reached.groupBy("node").agg(F.min("via").alias("via")).join(seen, "node", "left_anti")
         level = materialize(new.select("node", F.lit(len(levels)).alias("hops"), "via"))
         levels.append(level)
     return reduce(DataFrame.union, levels)

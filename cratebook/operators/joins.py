@@ -2,7 +2,7 @@
 
 import json
 import math
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 from operator import or_
 
@@ -28,7 +28,7 @@ def lookup(
     on: Sequence[str],
     how: str = "left",
     salt: str | None = None,
-    hot: Column | None = None,
+    parts: Column | None = None,
 ) -> DataFrame:
     """Join on equal keys, in a shape that adaptive execution can always split.
 
@@ -40,21 +40,34 @@ def lookup(
 
     Spark judges partitions by their compressed size, so it underrates many near copies of a row.
     Those that are known beforehand can be spread by `salt`, a column that tells the rows apart:
-    rows with a null in their key, which match nothing, and rows whose key meets the condition
-    `hot`. The table's rows for such a key are copied for every partition.
+    rows with a null in their key, which match nothing, and rows of a key for which `parts`, an
+    expression over the keys, is above 1. The table's rows for such a key are copied that often.
     """
     row_hash = table_hash = F.xxhash64(*[F.col(key).cast("string") for key in on])
-    if hot is not None:
-        copies = F.when(hot, shuffle_partitions(rows)).otherwise(1)
-        table = table.withColumn("_copy", F.explode(F.sequence(F.lit(0), copies - 1)))
+    if parts is not None:
+        table = table.withColumn("_copy", F.explode(F.sequence(F.lit(0), parts - 1)))
         table_hash = table_hash.bitwiseXOR(F.col("_copy"))
-        row_hash = row_hash.bitwiseXOR(F.pmod(F.xxhash64(salt), copies))
+        row_hash = row_hash.bitwiseXOR(F.pmod(F.xxhash64(salt), parts))
     if salt is not None:
         row_hash = F.when(reduce(or_, map(F.isnull, on)), F.xxhash64(salt)).otherwise(row_hash)
     left, right = rows.withColumn("_key_hash", row_hash), table.withColumn("_key_hash", table_hash)
     return left.join(right, ["_key_hash", *on], how).drop("_key_hash", "_copy")
 
 
+def parts_for(share: float, partitions: int) -> int:
+    """Into how many parts to split a key with this share of the rows: a power of two."""
+    return 1 << max(math.ceil(math.log2(share * partitions)), 0)
+
+
+def parts_of(key: Column, hot: Mapping[str, int]) -> Column | None:
+    """The `parts` for `lookup`, given those of the hot keys. It costs a few set lookups a row."""
+    cases = [
+        F.when(key.isin(*(name for name in hot if hot[name] == parts)), parts)
+        for parts in sorted(set(hot.values()) - {1})
+    ]
+    return F.coalesce(*cases, F.lit(1)) if cases else None
+
+
 def salted_lookup(
     rows: DataFrame,
     table: DataFrame,
@@ -63,32 +76,23 @@ def salted_lookup(
     how: str = "left",
     sizes: DataFrame | None = None,
 ) -> DataFrame:
-    """Like `lookup`, but deal the rows of each hot key over as many tasks as they would fill.
+    """Like `lookup`, but count the keys first, and deal a hot one over the tasks that it fills.
 
     `salt` is a column that tells a key's rows apart. `sizes` has the keys with their `count` of
-    rows, where that is known already. A key is hot if it has more than one shuffle partition's
-    share of the rows, so fewer keys than there are partitions are collected and broadcast.
+    rows, where that is known or cheaper to get elsewhere. A key is hot if it has more than one
+    shuffle partition's share of the rows, so no more keys than partitions are ever collected.
     """
     sizes = rows.groupBy(*on).count() if sizes is None else sizes
-    partitions, key = shuffle_partitions(rows), F.xxhash64(*on)
-    large = sizes.where(F.col("count") > _FEWEST_HOT_ROWS).select(key, "count")
-    largest = large.orderBy(F.desc("count")).limit(partitions).collect()
-    total = sizes.agg(F.sum("count")).first()[0] if largest else 0
-    share = max(total / partitions, _FEWEST_HOT_ROWS)
-    hot = [(hashed, math.ceil(count / share)) for hashed, count in largest if count > share]
-    if not hot:
-        return lookup(rows, table, on, how)
-
-    parts = F.broadcast(literal_table(rows.sparkSession, hot, "_hot_key long, _parts long"))
-    count = F.coalesce("_parts", F.lit(1))
-
-    def dealt(side: DataFrame, part: Column) -> DataFrame:
-        marked = side.withColumn("_hot_key", key).join(parts, "_hot_key", "left")
-        return marked.withColumn("_part", part).drop("_hot_key", "_parts")
-
-    left = dealt(rows, F.pmod(F.xxhash64(salt), count))
-    right = dealt(table, F.explode(F.sequence(F.lit(0).cast("long"), count - 1)))
-    return lookup(left, right, [*on, "_part"], how).drop("_part")
+    partitions = shuffle_partitions(rows)
+    key = F.xxhash64(*[F.col(name).cast("string") for name in on]).cast("string")
+    # Every key adds to the total, which goes by the empty name. Only large keys keep their own.
+    names = F.array(F.lit(""), F.when(F.col("count") > _FEWEST_HOT_ROWS, key))
+    counted = sizes.select(F.explode(names).alias("name"), "count").dropna()
+    totals = counted.groupBy("name").agg(F.sum("count").alias("count"))
+    largest = dict(totals.orderBy(F.desc("count")).limit(partitions + 1).collect())
+    total = largest.pop("", 0)
+    hot = {name: parts_for(count / total, partitions) for name, count in largest.items()}
+    return lookup(rows, table, on, how, salt, parts_of(key, hot))
 
 
 def tiled_join(
@@ -102,9 +106,9 @@ def tiled_join(
 ) -> DataFrame:
     """Join two sides that may both be long for one key, in tiles of about `tile` by `tile` rows.
 
-    Both sides have the two `sizes` columns: their key's number of rows on the left and on the right.
-    `salts` tell the rows of either side apart. The partitions are fixed in number, because Spark
-    would size them by the few bytes that go in rather than by the many pairs that come out.
+    Both sides have the two `sizes` columns: their key's number of rows on the left and on the
+    right. `salts` tell the rows of either side apart. The partitions are fixed in number, because
+    Spark would size them by the few bytes that go in rather than by the many pairs that come out.
     """
     keys = [*dict.fromkeys([*on, *sizes]), "_band_0", "_band_1"]
     bands = [F.ceil(F.col(size) / tile) for size in sizes]

@@ -1,18 +1,18 @@
 """The network in which two nodes are neighbours if some group holds both.
 
 Groups have an id `group` and `members`, a sorted array of distinct 64-bit ids. Listing a group's
-pairs is quadratic in its size, so only small groups are listed that way. Nodes that are in the same
-large groups form a crowd, and what a crowd has to pass on is combined once for all its members. The
-results are exactly those of listing every pair.
+pairs is quadratic in its size, so only small groups are listed that way. Over a large group, values
+are summed once and handed to all its members. Two nodes that share several large groups would then
+count each other too often; only such pairs are listed, to take the excess off again. The results
+are exactly those of listing every pair.
 """
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cratebook.operators.joins import lookup
+from cratebook.operators.joins import lookup, salted_lookup, tiled_join
 from cratebook.operators.sets import equal_sets
 from cratebook.sources.scratch import materialize
 
@@ -33,10 +33,9 @@ def _small_group_pairs(groups: DataFrame) -> DataFrame:
     )
 
 
-def _pass_along(edges: DataFrame, values: DataFrame) -> DataFrame:
-    """For rows of an id and a value, the value at the target of each of the id's edges."""
-    passed = lookup(edges, values.toDF("source", "value"), ["source"], "inner")
-    return passed.select("target", "value").toDF(*values.columns)
+def memberships(groups: DataFrame) -> DataFrame:
+    """Each `node` with each `group` that holds it."""
+    return groups.select(F.explode("members").alias("node"), "group")
 
 
 def nodes_of(groups: DataFrame) -> DataFrame:
@@ -49,51 +48,101 @@ def spanning_edges(groups: DataFrame) -> DataFrame:
     return groups.select(F.get("members", 0), F.explode("members")).toDF(*ENDS)
 
 
-def weighted_edges(groups: DataFrame, weight: str) -> DataFrame:
-    """Edges in both directions that share each group's weight out for every one of its members.
+def membership_edges(groups: DataFrame, weight: str) -> DataFrame:
+    """Edges in both directions between each member and an extra node that stands for its group.
 
-    The members of a large group are tied to an extra node that stands for the group.
+    They weigh the group's `weight` times the root of the number of other members.
     """
-    share = (F.col(weight) / (F.array_size("members") - 1)).alias("weight")
-    pairs = _small_group_pairs(groups).select(*ENDS, share)
-    hubs = groups.where(_is_large()).withColumn("source", F.xxhash64("members"))
-    spokes = hubs.select("source", F.explode("members").alias("target"), weight)
-    both_ways = pairs.union(spokes).union(spokes.select("target", "source", weight))
-    return both_ways.groupBy(*ENDS).agg(F.sum("weight").alias("weight"))
+    others = F.array_size("members") - 1
+    hubs = groups.where(others > 0).select(
+        "members",
+        F.xxhash64("members").alias("source"),
+        (F.col(weight) * F.sqrt(others)).alias("weight"),
+    )
+    spokes = hubs.select("source", F.explode("members").alias("target"), "weight")
+    return spokes.union(spokes.select("target", "source", "weight"))
+
+
+def _crowds_of(held: DataFrame) -> DataFrame:
+    """Each `node` with its `crowd`, the smallest node in just the same `groups`, and how many."""
+    twins = equal_sets(held.toDF("set_id", "member"))
+    return twins.select("set_id", "twin_id", "size").toDF("node", "crowd", "groups")
+
+
+def best_connected(groups: DataFrame) -> DataFrame:
+    """The `node` with the most neighbours, the smallest of several, if there is any node.
+
+    The sizes of a node's groups bound its neighbours. They are counted exactly only for the node
+    with the highest bound, and then for those whose bound lets them beat that count.
+    """
+    held = memberships(groups)
+    sized = groups.select((F.array_size("members") - 1).alias("others"), "members")
+    bounds = materialize(
+        sized.select("others", F.explode("members").alias("node"))
+        .groupBy("node")
+        .agg(F.sum("others").alias("bound"))
+    )
+
+    def best_of(nodes: DataFrame) -> DataFrame:
+        own = lookup(held, nodes, ["node"], "left_semi")
+        met = salted_lookup(held.toDF("other", "group"), own, ["group"], "other", "inner")
+        degrees = met.groupBy("node").agg((F.count_distinct("other") - 1).alias("degree"))
+        return materialize(degrees.orderBy(F.desc("degree"), "node").limit(1))
+
+    favourite = best_of(bounds.orderBy(F.desc("bound"), "node").limit(1))
+    if not (known := favourite.first()):
+        return favourite
+    needed = known.degree + (F.col("node") > known.node).cast("int")
+    rivals = lookup(held, bounds.where(F.col("bound") >= needed), ["node"], "left_semi")
+    return best_of(_crowds_of(rivals).where(F.col("node") == F.col("crowd")))
 
 
 @dataclass(frozen=True)
 class Crowds:
-    """Each `node` of a large group with its `crowd`, and edges between crowds that share one."""
+    """The large groups, with the nodes that are in just the same ones taken as one `crowd`.
+
+    `members` has each node's crowd, and `held` each crowd's groups. `overlaps` has the pairs of
+    crowds, a crowd with itself too, that share several groups, and the `excess` over one.
+    """
 
     members: DataFrame
-    edges: DataFrame
+    held: DataFrame
+    overlaps: DataFrame
 
     @classmethod
     def of(cls, large_groups: DataFrame) -> "Crowds":
-        """Find the crowds. Each is named after its smallest node, and has an edge to itself."""
-        held = large_groups.select(F.explode("members").alias("node"), "group")
-        twins = equal_sets(held.toDF("set_id", "member"))
-        members = materialize(twins.select("set_id", "twin_id").toDF("node", "crowd"))
+        """Find the crowds. The overlaps are worked out, in tiles, whenever they are used."""
+        everyone = memberships(large_groups)
+        members = materialize(_crowds_of(everyone))
         named_after = members.where(F.col("node") == F.col("crowd"))
-        present = lookup(held, named_after, ["node"], "left_semi")
-        left, right = (present.withColumnRenamed("node", end) for end in ENDS)
-        edges = lookup(left, right, ["group"], "inner").select(*ENDS).distinct()
-        return cls(members, materialize(edges))
+        held = materialize(lookup(everyone, named_after, ["node"], "inner").drop("node"))
+
+        in_several = held.where(F.col("groups") > 1).select("group", "crowd")
+        sized = lookup(in_several, in_several.groupBy("group").count(), ["group"])
+        sides = [sized.withColumnRenamed("crowd", end) for end in ENDS]
+        met = tiled_join(*sides, ["group"], sizes=("count", "count"), salts=ENDS)
+        excess = met.groupBy(*ENDS).agg((F.count("*") - 1).alias("excess"))
+        return cls(members.drop("groups"), held.drop("groups"), excess.where("excess > 0"))
 
     def not_covering(self, edges: DataFrame) -> DataFrame:
         """The edges between nodes that share no large group."""
         crowds = [f"{end}_crowd" for end in ENDS]
         for end, crowd in zip(ENDS, crowds, strict=True):
             edges = lookup(edges, self.members.toDF(end, crowd), [end])
-        covered = self.edges.toDF(*crowds)
+        ours, theirs = (self.held.withColumnRenamed("crowd", crowd) for crowd in crowds)
+        walked = lookup(edges.select(*crowds).dropna().distinct(), ours, crowds[:1], "inner")
+        covered = lookup(walked, theirs, [crowds[1], "group"], "left_semi")
         return lookup(edges, covered, crowds, "left_anti", salt="source").select(*ENDS)
 
-    def pooled(self, values: DataFrame, combine: Callable[[str], Column]) -> DataFrame:
-        """For each member, the combined `value` of all who share a large group with it, and it."""
-        combined = combine("value").alias("value")
-        own = self.members.join(values, "node").groupBy("crowd").agg(combined)
-        around = _pass_along(self.edges, own).groupBy("crowd").agg(combined)
+    def pooled(self, values: DataFrame) -> DataFrame:
+        """For each member, the sum of `value` over it and all who share a large group with it."""
+        total = F.sum("value").alias("value")
+        own = self.members.join(values, "node").groupBy("crowd").agg(total)
+        per_group = lookup(self.held, own, ["crowd"], "inner").groupBy("group").agg(total)
+        received = lookup(self.held, per_group, ["group"], "inner").select("crowd", "value")
+        repeated = lookup(self.overlaps, own.toDF("source", "value"), ["source"], "inner")
+        taken_off = repeated.select("target", -F.col("excess") * F.col("value"))
+        around = received.union(taken_off).groupBy("crowd").agg(total)
         return lookup(self.members, around, ["crowd"], "inner").select("node", "value")
 
 
@@ -107,36 +156,30 @@ class Network:
 
     @classmethod
     def of(cls, groups: DataFrame) -> "Network":
-        """The network of these groups."""
+        """The network of these groups. It stores no pairs."""
         edges = _small_group_pairs(groups).select(*ENDS).distinct()
         large_groups = groups.where(_is_large())
         if large_groups.isEmpty():
-            return cls(nodes_of(groups), materialize(edges))
+            return cls(nodes_of(groups), edges)
         crowds = Crowds.of(large_groups)
-        return cls(nodes_of(groups), materialize(crowds.not_covering(edges)), crowds)
+        return cls(nodes_of(groups), crowds.not_covering(edges), crowds)
+
+    def stored(self) -> "Network":
+        """The network with its edges and overlaps written out, for using it many times."""
+        crowds = self.crowds and replace(self.crowds, overlaps=materialize(self.crowds.overlaps))
+        return replace(self, edges=materialize(self.edges), crowds=crowds)
 
     def neighbour_sums(self, values: DataFrame) -> DataFrame:
         """For rows of `node` and `value`, each node that has such neighbours, with their sum."""
-        if self.crowds is None:
-            received = _pass_along(self.edges, values)
-        else:
+        if self.crowds:
             values = materialize(values)
+        passed = lookup(self.edges, values.toDF("source", "value"), ["source"], "inner")
+        received = passed.select(F.col("target").alias("node"), "value")
+        if self.crowds:
             own = values.join(self.crowds.members, "node").select("node", -F.col("value"))
-            pooled = self.crowds.pooled(values, F.sum)
-            received = _pass_along(self.edges, values).union(pooled).union(own)
+            received = received.union(self.crowds.pooled(values)).union(own)
         return received.groupBy("node").agg(F.sum("value").alias("value"))
 
-    def reached_from(self, nodes: DataFrame) -> DataFrame:
-        """Each `node` that shares a group with one of these, and `via`, the smallest of them.
-
-        Some of the given nodes may be among the result.
-        """
-        values = nodes.select("node", F.col("node").alias("value"))
-        received = _pass_along(self.edges, values)
-        if self.crowds is not None:
-            received = received.union(self.crowds.pooled(values, F.min))
-        return received.groupBy("node").agg(F.min("value").alias("via"))
-
     def degrees(self) -> DataFrame:
         """Each `node` with `degree`, its number of neighbours."""
         counted = self.neighbour_sums(self.nodes.withColumn("value", F.lit(1)))

@@ -3,13 +3,14 @@
 A set is never gathered into one row, so it may be of any size.
 """
 
+from collections.abc import Sequence
 from fractions import Fraction
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cratebook.operators.joins import lookup
+from cratebook.operators.joins import lookup, tiled_join
 from cratebook.operators.ordering import number_rows
 from cratebook.sources.scratch import materialize
 
@@ -92,7 +93,7 @@ def equal_sets(members: DataFrame, min_size: int = 1) -> DataFrame:
     return lookup(sets, twins, ["size", "content"]).drop("content")
 
 
-def _share_of(size: Column, share: Fraction) -> Column:
+def share_of(size: Column, share: Fraction) -> Column:
     """The share of `size`, rounded up in exact arithmetic."""
     scaled = size * share.numerator + (share.denominator - 1)
     return F.call_function("div", scaled, F.lit(share.denominator))
@@ -100,7 +101,7 @@ def _share_of(size: Column, share: Fraction) -> Column:
 
 def _needed_overlap(threshold: Fraction, min_shared: int) -> Column:
     both = F.col("left_size") + F.col("right_size")
-    return F.greatest(_share_of(both, threshold / (1 + threshold)), F.lit(min_shared))
+    return F.greatest(share_of(both, threshold / (1 + threshold)), F.lit(min_shared))
 
 
 def candidate_pairs(members: DataFrame, threshold: Fraction, min_shared: int) -> DataFrame:
@@ -118,7 +119,7 @@ def candidate_pairs(members: DataFrame, threshold: Fraction, min_shared: int) ->
         return F.greatest(overlap - min_shared, F.lit(min_shared - 1))
 
     def prefix(side: str, least_share: Fraction) -> DataFrame:
-        useful = (F.col("holders") > 1) & (after >= tail(_share_of(F.col("size"), least_share)))
+        useful = (F.col("holders") > 1) & (after >= tail(share_of(F.col("size"), least_share)))
         return ranked.where(useful).select(
             "member",
             F.col("set_id").alias(f"{side}_id"),
@@ -142,14 +143,27 @@ def candidate_pairs(members: DataFrame, threshold: Fraction, min_shared: int) ->
     )
 
 
+def member_pairs(
+    pairs: DataFrame, members: DataFrame, left_key: Sequence[str], right_key: Sequence[str]
+) -> DataFrame:
+    """Each of the distinct pairs of groups, once for every member `a` of one and `b` of the other.
+
+    `members` has a group's key columns and then the member. Large groups are paired in tiles.
+    """
+    keys = {"a": left_key, "b": right_key}
+    sizes = members.groupBy(*members.columns[:-1]).count()
+    sized = pairs
+    for side, key in keys.items():
+        sized = lookup(sized, sizes.toDF(*key, f"_{side}_count"), key, "inner")
+    sized = materialize(sized)
+    sides = [lookup(sized, members.toDF(*key, side), key, "inner") for side, key in keys.items()]
+    tiled = tiled_join(*sides, pairs.columns, sizes=("_a_count", "_b_count"), salts=("a", "b"))
+    return tiled.select(*pairs.columns, "a", "b")
+
+
 def _for_all_twins(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    for side in ("left", "right"):
-        twins = sets.select(F.col("twin_id").alias(f"{side}_id"), F.col("set_id").alias(side))
-        pairs = lookup(pairs, twins, [f"{side}_id"], "inner")
-    once = (F.col("left_id") != F.col("right_id")) | (F.col("left") < F.col("right"))
-    return pairs.where(once).select(
-        F.least("left", "right").alias("set_a"),
-        F.greatest("left", "right").alias("set_b"),
-        "shared",
-        "jaccard",
+    twins = member_pairs(pairs, sets.select("twin_id", "set_id"), ["left_id"], ["right_id"])
+    once = (F.col("left_id") != F.col("right_id")) | (F.col("a") < F.col("b"))
+    return twins.where(once).select(
+        F.least("a", "b").alias("set_a"), F.greatest("a", "b").alias("set_b"), "shared", "jaccard"
     )

@@ -2,21 +2,30 @@
 
 import math
 from collections.abc import Sequence
+from fractions import Fraction
 from itertools import product
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cratebook.functions.cells import ColumnOrName
 from cratebook.operators.columns import computed_once
-from cratebook.operators.joins import having_key, lacking_key, lookup, spread
-from cratebook.operators.ordering import OrderedGroups, page_of
+from cratebook.operators.joins import (
+    having_key,
+    lacking_key,
+    lookup,
+    salted_lookup,
+    spread,
+    tiled_join,
+)
+from cratebook.operators.sets import PAIR, share_of
 from cratebook.sources.scratch import materialize
 
-# MinHash bands. Two texts meet with probability 1 - (1 - s^5)^40 at similarity s: that is 96% at
-# 0.6 and over 99% from 0.65, but 1% at 0.2.
-_BANDS, _HASHES_PER_BAND = 40, 5
-# A band's bucket with more texts than this on both sides is split.
-_MAX_BUCKET = 64
+_SIDES = ("left", "right")
+# Most texts have a partner this alike, and the search for those needs only short prefixes.
+_CLOSE = Fraction(3, 4)
+# Prefixes are long enough for similar texts to meet this often, which few others do by chance.
+_MEETINGS = 3
 
 
 def within_edits(texts: DataFrame, keys: Sequence[str], max_edits: int) -> DataFrame:
@@ -103,7 +112,7 @@ def _meet(shorter: DataFrame, longer: DataFrame, keys: Sequence[str]) -> DataFra
     return pairs.where(in_order).select(*keys, "text_a", "text_b")
 
 
-def trigrams(text: str) -> Column:
+def trigrams(text: ColumnOrName) -> Column:
     """The text's distinct substrings of three code points."""
     return F.array_distinct(F.regexp_extract_all(text, F.lit(r"(?s)(?=(\P{Cs}..))"), 1))
 
@@ -116,72 +125,87 @@ def with_similarity(pairs: DataFrame, left: str, right: str) -> DataFrame:
     return computed_once(spelled, similarity=similarity).drop("_left", "_right")
 
 
-def alike_by_trigrams(left: DataFrame, right: DataFrame, min_similarity: float) -> DataFrame:
-    """Pairs of distinct values of `text` with similar trigrams: left_text, right_text, similarity.
+def likeness(left: str, right: str) -> Column:
+    """From 0 to 1, how far two names agree; null if either is empty.
 
-    The Jaccard similarity is exact. The pairs come from MinHash bands, which miss a few of those
-    near 0.6 and ever more of those below it. A left text with very many partners meets the more
-    alike among them, so this suits a search for the best.
+    It is the share of the shorter name's trigrams that the other has, so an addition such as
+    '(Deluxe)' or a further artist costs nothing. A short name with a typo may keep hardly any
+    trigram, so up to two edits count by the share of the characters that they leave.
     """
-    measured = with_similarity(trigram_candidates(left, right), "left_text", "right_text")
-    return measured.where(F.col("similarity") >= min_similarity)
+    ours, theirs = (trigrams(F.format_string(" %s ", name)) for name in (left, right))
+    fewest = F.least(F.array_size(ours), F.array_size(theirs))
+    contained = F.try_divide(F.array_size(F.array_intersect(ours, theirs)), fewest)
+    edits = F.nullif(F.levenshtein(left, right, 2), F.lit(-1))
+    unedited = 1 - F.try_divide(edits, F.greatest(F.length(left), F.length(right)))
+    return F.when((F.col(left) != "") & (F.col(right) != ""), F.greatest(contained, unedited))
 
 
-def trigram_candidates(left: DataFrame, right: DataFrame) -> DataFrame:
-    """The distinct pairs of left_text and right_text that share a bucket in some band."""
-    left, right = (
-        materialize(side.select(F.xxhash64("text").alias("id"), "text")) for side in (left, right)
-    )
-    left_bands, right_bands = materialize(_bands(left)), _bands(right)
-    crowded = materialize(left_bands.groupBy("bucket").count().where(F.col("count") > _MAX_BUCKET))
-    if not crowded.isEmpty():
-        sides = [(left_bands, left), (materialize(right_bands), right)]
-        left_bands, right_bands = _split_buckets(sides, crowded)
+def nearest_by_trigrams(left: DataFrame, right: DataFrame, min_similarity: float) -> DataFrame:
+    """For distinct values of `text`: left_text, right_text and their Jaccard `similarity`.
 
-    pairs = lookup(
-        left_bands.toDF("left_id", "bucket"),
-        right_bands.toDF("right_id", "bucket"),
-        ["bucket"],
-        "inner",
-    )
-    pairs = lookup(pairs.drop("bucket").distinct(), left.toDF("left_id", "left_text"), ["left_id"])
-    pairs = lookup(pairs, right.toDF("right_id", "right_text"), ["right_id"])
-    return pairs.select("left_text", "right_text")
+    A left text's most similar partners are always among its pairs, if they reach `min_similarity`.
+    Only texts without a close partner are searched down to that.
+    """
+    if not 0 < min_similarity <= 1:
+        raise ValueError(f"min_similarity must be above 0 and at most 1, got {min_similarity}")
 
+    def reaching(texts: DataFrame, threshold: Fraction) -> DataFrame:
+        candidates = trigram_candidates(texts, right, threshold)
+        measured = with_similarity(candidates, "left_text", "right_text")
+        return materialize(measured.where(F.col("similarity") >= float(threshold)))
 
-def _bands(texts: DataFrame) -> DataFrame:
-    hashed = (
-        spread(texts)
-        .select("id", F.explode(trigrams("text")).alias("trigram"))
-        .withColumn("trigram", F.xxhash64("trigram"))
-        .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(_BANDS))))
-    )
-    minima = [F.min(F.xxhash64("trigram", "band", F.lit(i))) for i in range(_HASHES_PER_BAND)]
-    return hashed.groupBy("id", "band").agg(F.xxhash64(*minima).alias("bucket")).drop("band")
+    least = Fraction(str(min_similarity))
+    close = reaching(left, max(least, _CLOSE))
+    if least >= _CLOSE:
+        return close
+    unserved = lacking_key(left, close.withColumnRenamed("left_text", "text"), ["text"])
+    return close.union(reaching(unserved, least))
 
 
-def _split_buckets(
-    sides: Sequence[tuple[DataFrame, DataFrame]], crowded: DataFrame
-) -> list[DataFrame]:
-    """The bands of the left and the right texts, with each crowded bucket split into pages.
+def trigram_candidates(left: DataFrame, right: DataFrame, threshold: Fraction) -> DataFrame:
+    """Distinct pairs of left_text and right_text, among which are all that reach the threshold.
 
-    As in an LSH forest (Bawa et al., 2005), further hashes of the trigrams put a bucket's texts in
-    an order in which the more alike lie closer. A page ends after so many right texts.
+    With trigrams ordered from rare to common, similar texts must meet early on, and have enough
+    left after that. A trigram that many texts have on both sides is joined in tiles.
     """
-    further = F.sort_array(F.transform(trigrams("text"), lambda gram: F.xxhash64(gram, "bucket")))
-    left, right = (
-        lookup(having_key(bands, crowded, ["bucket"]), texts, ["id"]).select(
-            "id", "bucket", F.lit(side).alias("side"), further.alias("further")
-        )
-        for side, (bands, texts) in enumerate(sides)
+    sides = [
+        texts.select(F.lit(side).alias("side"), "text")
+        for side, texts in zip(_SIDES, (left, right), strict=True)
+    ]
+    texts = materialize(sides[0].union(sides[1]).withColumn("id", F.monotonically_increasing_id()))
+    spelled = computed_once(texts, trigrams=trigrams("text")).select(
+        "side", "id", F.array_size("trigrams").alias("size"), F.explode("trigrams").alias("trigram")
     )
-    in_order = OrderedGroups.of(left.union(right), ["bucket"], ["further", F.desc("side"), "id"])
-    paged = in_order.with_running_sum("right_texts", F.col("side")).rows.withColumn(
-        "bucket", F.xxhash64("bucket", page_of("right_texts", _MAX_BUCKET))
+    holders = materialize(spelled.groupBy("trigram").count())
+    rarest_first = Window.partitionBy("id").orderBy("count", "trigram")
+    prefixes = materialize(
+        salted_lookup(spelled, holders, ["trigram"], "id", sizes=holders)
+        .withColumn("after", F.col("size") - F.row_number().over(rarest_first))
+        .where(F.col("after") >= share_of(F.col("size"), threshold) - _MEETINGS)
+        .drop("count")
     )
-    return [
-        lacking_key(bands, crowded, ["bucket"]).union(
-            paged.where(F.col("side") == side).select(*bands.columns)
+    counts = [F.count_if(F.col("side") == side).alias(f"{side}_count") for side in _SIDES]
+    lists = prefixes.groupBy("trigram").agg(*counts).where("left_count > 0 AND right_count > 0")
+    listed = salted_lookup(prefixes, lists, ["trigram"], "id", "inner")
+    own = ("id", "size", "after")
+    ours, theirs = (
+        listed.where(F.col("side") == side).select(
+            *lists.columns, *[F.col(name).alias(f"{side}_{name}") for name in own]
         )
-        for side, (bands, _) in enumerate(sides)
-    ]
+        for side in _SIDES
+    )
+    met = tiled_join(
+        ours, theirs, ["trigram"], sizes=("left_count", "right_count"), salts=PAIR
+    ).withColumn("needed", share_of(F.expr("left_size + right_size"), threshold / (1 + threshold)))
+    needed = F.col("needed")
+    pairs = (
+        met.where(F.least("left_size", "right_size") >= needed)
+        .where(F.least("left_after", "right_after") >= needed - _MEETINGS)
+        .groupBy(*PAIR, "needed")
+        .count()
+        .where(F.col("count") >= F.least(needed, F.lit(_MEETINGS)))
+    )
+    for side in _SIDES:
+        named = texts.select("id", "text").toDF(f"{side}_id", f"{side}_text")
+        pairs = lookup(pairs, named, [f"{side}_id"])
+    return pairs.select("left_text", "right_text")

@@ -1,13 +1,12 @@
 """The record store: for every catalogue link, the newest version of its record."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cratebook.functions import links
 from cratebook.operators.columns import computed_once
-from cratebook.operators.joins import last_per_key, lookup
+from cratebook.operators.frequent import NO_HOT_LINKS, HotLinks
+from cratebook.operators.joins import last_per_key, lookup, parts_of
 
 # The newest version wins; at equal times a response beats a stored fetch, then the greater id.
 VERSION_ORDER = ("fetched_at", "from_response", "source_id")
@@ -45,7 +44,7 @@ def merge_versions(store: DataFrame, versions: DataFrame) -> DataFrame:
 
 
 def with_resolution(
-    rows: DataFrame, store: DataFrame, row_key: str, hot_links: Sequence[str] = ()
+    rows: DataFrame, store: DataFrame, row_key: str, hot_links: HotLinks = NO_HOT_LINKS
 ) -> DataFrame:
     """Add `resolved_link`: a release's master where its record names one, else `link` itself.
 
@@ -59,8 +58,8 @@ def with_resolution(
         F.when(F.isnull("master_id"), "no_master").otherwise("resolved").alias("resolution"),
     )
     keyed = rows.withColumn("_release", F.when(is_release, F.col("link")))
-    hot = F.col("_release").isin(*hot_links) if hot_links else None
-    return lookup(keyed, releases, ["_release"], salt=row_key, hot=hot).select(
+    parts = parts_of(F.col("_release"), hot_links)
+    return lookup(keyed, releases, ["_release"], salt=row_key, parts=parts).select(
         *rows.columns,
         F.coalesce("resolved_link", "link").alias("resolved_link"),
         F.when(is_release, F.coalesce("resolution", F.lit("no_record"))).alias("resolution"),
@@ -68,7 +67,7 @@ def with_resolution(
 
 
 def resolve_links(
-    rows: DataFrame, store: DataFrame, row_key: str, hot_links: Sequence[str] = ()
+    rows: DataFrame, store: DataFrame, row_key: str, hot_links: HotLinks = NO_HOT_LINKS
 ) -> DataFrame:
     """Replace `link` by the resolved link."""
     resolved = with_resolution(rows, store, row_key, hot_links)

@@ -146,20 +146,33 @@ def warnings() -> dict[str, Column]:
     }
 
 
-def failing_sheets(rows: DataFrame) -> DataFrame:
-    """The sheets with rejected rows: sheet_id, rejected_rows, first_row_id and first_code."""
+def sheet_verdicts(rows: DataFrame) -> DataFrame:
+    """Each sheet's `count` of rows, and its rejected_rows, first_row_id and first_code."""
+    rejected_id = F.when(F.isnotnull("code"), F.col("row_id"))
     return (
         check_rows(rows)
-        .where(F.isnotnull("code"))
+        .groupBy("sheet_id", "code")
+        .agg(F.count("*").alias("count"), F.min(rejected_id).alias("row_id"))
         .groupBy("sheet_id")
         .agg(
-            F.count("*").alias("rejected_rows"),
+            F.sum("count").alias("count"),
+            F.sum(F.when(F.isnotnull("code"), F.col("count"))).alias("rejected_rows"),
             F.min("row_id").alias("first_row_id"),
             F.min_by("code", "row_id").alias("first_code"),
         )
     )
 
 
+def failing(verdicts: DataFrame) -> DataFrame:
+    """The verdicts on sheets with rejected rows."""
+    return verdicts.where(F.col("rejected_rows") > 0).drop("count")
+
+
+def failing_sheets(rows: DataFrame) -> DataFrame:
+    """The sheets with rejected rows: sheet_id, rejected_rows, first_row_id and first_code."""
+    return failing(sheet_verdicts(rows))
+
+
 def is_unrated() -> Column:
     """Whether a raw row still waits to be heard. Any text in the score cell ends the wait."""
     return cells.value("score") == ""

@@ -1,45 +1,133 @@
-"""Changed cells as the ranges in which the sheet service takes them."""
+"""What may be written to the listeners' own sheets, and in which cells and ranges.
 
-from pyspark.sql import DataFrame, Window
+Cells are written by position, so three versions of each row are laid side by side: `ours`, as the
+jobs have left it; `base`, as it was taken in; and `pulled`, as the newest read shows it.
+"""
+
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cratebook.functions import cells, csv_lines
+from cratebook.functions import cells, csv_lines, links
+from cratebook.operators import pulls
+from cratebook.operators.columns import computed_once, named
+from cratebook.operators.joins import salted_lookup
 from cratebook.operators.ordering import joined_in_order, number_rows, page_of
 from cratebook.operators.pulls import HEADER_ROW_NO
-from cratebook.sources.schemas import DESCRIPTIVE_CELLS, NAME_CELLS, ROW_KEYS
+from cratebook.sources.schemas import ROW_KEYS, SHEET_CELLS
+from cratebook.sources.scratch import materialize
 
-# The blocks of columns that may be written, by first and last letter. Between them lie the score
-# in A and the listening date in E.
-COLUMN_BLOCKS = {"BD": NAME_CELLS, "FK": DESCRIPTIVE_CELLS[len(NAME_CELLS) :]}
+# The tab that holds the entries, and the letter of each cell's column.
+TAB = "Music"
+COLUMN_LETTERS = dict(zip(SHEET_CELLS, "ABCDEFGHIJK", strict=True))
+# The blocks of columns that are written together, by first and last letter. The score in A and the
+# listening date in E stand alone, so they are only ever written when a rating has changed them.
+_BLOCKS = ("AA", "BD", "EE", "FK")
+_POSITION = ["sheet_id", "place"]
 
 
-def _block_lines(rows: DataFrame) -> DataFrame:
-    lines = [
-        csv_lines.encode([cells.stored(cell) for cell in block_cells]).alias(block)
-        for block, block_cells in COLUMN_BLOCKS.items()
-    ]
-    return rows.select("row_id", *lines).unpivot("row_id", list(COLUMN_BLOCKS), "block", "line")
+def _cell(version: str, name: str) -> Column:
+    return F.get(version, SHEET_CELLS.index(name))
+
+
+def _in_order(rows: DataFrame, version: str, id_name: str) -> DataFrame:
+    packed = rows.select(*ROW_KEYS, F.array(*map(cells.stored, SHEET_CELLS)).alias(version))
+    return number_rows(packed, ["sheet_id"], ["row_id"]).withColumnRenamed("row_id", id_name)
+
+
+def line_up(rows: DataFrame, taken_in: DataFrame, sheet_pulls: DataFrame) -> DataFrame:
+    """Each stored row's `place`, `ours`, what the listener has there (`theirs`), and any `hold`.
+
+    A whole sheet is held if its listener has added or removed rows ('length_differs'), or if rows
+    were merged here ('rows_moved'). A row is held if the listener has typed something new into it
+    ('edited') or beside it ('too_wide'). Cells that have been written back already hold nothing up.
+    `theirs` is null for a row that the listener's sheet doesn't have yet.
+    """
+    newest = materialize(pulls.newest_pulls(sheet_pulls))
+    pulled = newest.where(F.col("row_no") != HEADER_ROW_NO).select(
+        "sheet_id",
+        (F.col("row_no").cast("long") - HEADER_ROW_NO).alias("place"),
+        F.array(*pulls.stored_cells().values()).alias("pulled"),
+        pulls.is_too_wide().alias("is_too_wide"),
+    )
+    versions = materialize(
+        _in_order(rows, "ours", "row_id")
+        .join(_in_order(taken_in, "base", "base_id"), _POSITION, "full")
+        .join(pulled, _POSITION, "full")
+    )
+
+    theirs, ours = (links.link_of(_cell(version, "catalog_url")) for version in ("pulled", "ours"))
+    was_sent = (F.col("pulled") == F.col("ours")) | (theirs == ours)
+    is_extra = F.isnull("base") & F.isnotnull("pulled") & ~was_sent.eqNullSafe(True)
+    is_lost = F.isnotnull("base") & F.isnull("pulled")
+    has_moved = F.isnotnull("base") & ~F.col("base_id").eqNullSafe(F.col("row_id"))
+    sheets = materialize(
+        versions.groupBy("sheet_id")
+        .agg(
+            F.count("*").alias("count"),
+            F.bool_or(is_extra | is_lost).alias("length_differs"),
+            F.bool_or(has_moved).alias("rows_moved"),
+        )
+        .join(newest.select("sheet_id", "pulled_at").distinct(), "sheet_id", "left")
+    )
+
+    def is_edited(name: str) -> Column:
+        typed, *known = (cells.value(_cell(side, name)) for side in ("pulled", "base", "ours"))
+        return ~typed.isin(*known)
+
+    differs = F.isnotnull("pulled") & ~F.col("pulled").eqNullSafe(F.col("base"))
+    hold = (
+        F.when(F.col("rows_moved"), "rows_moved")
+        .when(F.col("length_differs") & F.isnotnull("pulled_at"), "length_differs")
+        .when(F.col("is_too_wide"), "too_wide")
+        .when(differs & reduce(or_, map(is_edited, SHEET_CELLS)), "edited")
+    )
+    stored = versions.where(F.isnotnull("row_id"))
+    return salted_lookup(stored, sheets, ["sheet_id"], "row_id", sizes=sheets).select(
+        *ROW_KEYS, "place", "ours", F.coalesce("pulled", "base").alias("theirs"), hold.alias("hold")
+    )
+
 
+def _row_no() -> Column:
+    return F.col("place") + HEADER_ROW_NO
 
-def changed_ranges(stored: DataFrame, updated: DataFrame, rows_per_batch: int) -> DataFrame:
-    """One range for each run of adjacent rows in which a block of columns has changed.
 
-    `stored` has all rows of the sheets, and `updated` at least the changed ones. No run reaches
-    beyond its batch, a page of the sheet, so the work on a sheet of any length spreads out.
+def rows_to_insert(writable: DataFrame) -> DataFrame:
+    """For each sheet that lacks its last rows, the `first_row_no` and `last_row_no` of those."""
+    return (
+        writable.where(F.isnull("theirs"))
+        .groupBy("sheet_id")
+        .agg(F.min(_row_no()).alias("first_row_no"), F.max(_row_no()).alias("last_row_no"))
+    )
+
+
+def changed_ranges(writable: DataFrame, rows_per_batch: int) -> DataFrame:
+    """One range for each run of adjacent rows in which a block of `ours` differs from `theirs`.
+
+    No run reaches beyond its batch, a page of the sheet, so the work on any sheet spreads out.
     """
-    before = _block_lines(stored).withColumnRenamed("line", "stored_line")
+
+    def changed_line(block: str) -> Column:
+        names = [name for name, letter in COLUMN_LETTERS.items() if block[0] <= letter <= block[1]]
+        ours, theirs = (
+            csv_lines.encode([cells.stored(_cell(version, name)) for name in names])
+            for version in ("ours", "theirs")
+        )
+        return F.nullif(ours, theirs)
+
     changed = (
-        _block_lines(updated)
-        .join(before, ["row_id", "block"])
-        .where(F.col("line") != F.col("stored_line"))
-        .join(number_rows(stored.select(*ROW_KEYS), ["sheet_id"], ["row_id"]), "row_id")
+        computed_once(writable, **{block: changed_line(block) for block in _BLOCKS})
+        .unpivot(_POSITION, list(_BLOCKS), "block", "line")
+        .where(F.isnotnull("line"))
         .withColumn("batch_no", page_of("place", rows_per_batch))
     )
     batch = ["sheet_id", "batch_no", "block"]
     # Adjacent rows keep the same distance from their rank.
     run = F.col("place") - F.row_number().over(Window.partitionBy(*batch).orderBy("place"))
-    row_no = F.col("place") + HEADER_ROW_NO
-    corners = F.substring("block", 1, 1), F.min(row_no), F.substring("block", 2, 1), F.max(row_no)
+    top, bottom = F.min(_row_no()), F.max(_row_no())
+    corners = F.substring("block", 1, 1), top, F.substring("block", 2, 1), bottom
     return (
         changed.withColumn("run", run)
         .groupBy(*batch, "run")
@@ -50,3 +138,29 @@ def changed_ranges(stored: DataFrame, updated: DataFrame, rows_per_batch: int) -
         )
         .drop("block", "run")
     )
+
+
+def requested_cells(writable: DataFrame, added: DataFrame, tallies: DataFrame) -> DataFrame:
+    """The cells that added rows and ratings fill, each with the request that gave its value."""
+
+    def filled(name: str, request_id: str, **value: Column) -> list[Column]:
+        letter = F.lit(COLUMN_LETTERS[name]).alias("letter")
+        return [F.col("row_id"), letter, F.col(request_id).alias("request_id"), *named(value)]
+
+    day = F.col("last_dated.listened_on").cast("string")
+    sources = [
+        added.select(filled("reasons", "request_id", cell_text=F.col("reasons"))),
+        added.select(filled("catalog_url", "request_id", cell_text=F.col("link"))),
+        tallies.select(filled("score", "last.request_id", cell_number=F.col("last.score"))),
+        tallies.select(filled("listened_on", "last_dated.request_id", cell_text=day)).dropna(),
+    ]
+    values = reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), sources)
+    return values.join(writable, "row_id").select(
+        "sheet_id",
+        F.format_string(f"{TAB}!%s%d", "letter", _row_no()).alias("cell_range"),
+        _row_no().alias("row_no"),
+        "cell_number",
+        "cell_text",
+        "request_id",
+        "place",
+    )

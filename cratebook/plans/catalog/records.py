@@ -91,12 +91,20 @@ def refresh_record_store(
     """Merge the accepted catalogue responses into the record store.
 
     A response replaces a link's whole record, but never a newer one, so batches may be repeated,
-    split or late. The result tells what became of every link.
+    split or late. The first run writes the compacted history too, and later ones only the links
+    that change. The result tells what became of every link.
     """
     workspace = Workspace(spark, data_dir, out_dir)
     table = store_table(workspace)
     accepted = responses.accepted_versions(take_responses(workspace))
-    return table.replace(store.merge_versions(table.read(), accepted)).select(
+    if table.commits():
+        kept = table.read().withColumn("outcome", F.lit("kept"))
+        contested = store.merge_versions(table.matching(accepted, ["link"]), accepted)
+        changed = table.upsert(contested.where(F.col("outcome") != "kept"))
+        merged = changed.unionByName(kept.join(changed, "link", "left_anti"))
+    else:
+        merged = table.replace(store.merge_versions(table.read(), accepted))
+    return merged.select(
         "link",
         "outcome",
         "source_id",

@@ -53,9 +53,9 @@ def artist_rank(
 
 def artist_distance(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Give each artist's distance from the one with the most partners, and the next step there."""
-    artists = Network.of(_line_ups(Workspace(spark, data_dir, out_dir)))
-    hub = artists.degrees().orderBy(F.desc("degree"), "node").limit(1)
-    reached = artists.nodes.join(graph.shortest_paths(artists, hub), "node", "left")
+    line_ups = _line_ups(Workspace(spark, data_dir, out_dir))
+    paths = graph.shortest_paths(network.memberships(line_ups), network.best_connected(line_ups))
+    reached = network.nodes_of(line_ups).join(paths, "node", "left")
     return reached.toDF("artist_id", "hops", "via_artist_id")
 
 
@@ -65,18 +65,17 @@ def artist_scenes(
     out_dir: str | None = None,
     *,
     resolution: float = 1.0,
-    levels: int = 2,
-    passes: int = 4,
+    tolerance: float = 0.001,
 ) -> DataFrame:
     """Divide the artists into scenes that share many more credits inside than chance would give.
 
-    A record gives each of its artists one unit to share among the others, so a duet binds more than
-    a compilation. A scene is named after its smallest artist id. An artist without partners is a
-    scene alone.
+    Artists are tied to their line-ups, of whatever size, in a way that binds a duet more than two
+    artists on a compilation. Scenes are merged until modularity rises by less than `tolerance`. A
+    scene is named after its smallest artist id. An artist without partners is a scene alone.
     """
     line_ups = _line_ups(Workspace(spark, data_dir, out_dir))
-    edges = materialize(network.weighted_edges(line_ups, "count"))
-    found = find_communities(edges, levels, passes, resolution)
+    edges = materialize(network.membership_edges(line_ups, "count"))
+    found = find_communities(edges, resolution, tolerance)
     placed = network.nodes_of(line_ups).join(found, "node", "left")
     members = materialize(placed.withColumn("community", F.coalesce("community", "node")))
     scenes = members.groupBy("community").agg(

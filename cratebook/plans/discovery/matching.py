@@ -7,7 +7,7 @@ from cratebook.functions import cells, csv_lines, records
 from cratebook.operators import graph, sets, spelling
 from cratebook.operators.columns import computed_once, named
 from cratebook.operators.enrichment import with_works
-from cratebook.operators.joins import first_per_key, lookup
+from cratebook.operators.joins import first_per_key, lookup, parts_of
 from cratebook.operators.store import resolve_links
 from cratebook.operators.validation import linked_rows, with_link
 from cratebook.plans.catalog.records import read_store
@@ -38,9 +38,9 @@ def entry_clusters(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     )
     spellings = resolve_links(spellings, read_store(workspace, ["master_id"]), "row_id")
     clusters = _clusters_by_key(materialize(spellings))
-    hot = F.col("key").isin(workspace.hot_links)
+    parts = parts_of(F.col("key"), workspace.hot_links)
     return (
-        lookup(rows.withColumn("key", key), clusters, ["key"], salt="row_id", hot=hot)
+        lookup(rows.withColumn("key", key), clusters, ["key"], salt="row_id", parts=parts)
         .withColumn("cluster_id", F.coalesce("cluster_id", "row_id"))
         .select("row_id", "cluster_id", "cluster_rows", "cluster_links")
         .fillna({"cluster_rows": 1, "cluster_links": 0})
@@ -98,13 +98,12 @@ def near_duplicate_entries(
 
     repeated = titles.where(F.col("copies") > 1).select(*group, "text", "text", F.lit(0))
     pairs = spelling.within_edits(titles, group, max_edits).union(repeated)
-    for side in "ab":
-        linked = variants.drop("copies").toDF(*group, f"text_{side}", f"link_{side}")
-        pairs = lookup(pairs, linked, [*group, f"text_{side}"], "inner")
-    pairs = pairs.where((F.col("link_a") != F.col("link_b")) | (F.col("link_a") == ""))
-    for side in "ab":
-        keys = [*group, f"text_{side}", f"link_{side}"]
-        pairs = lookup(pairs, rows.toDF(*keys, side), keys, "inner")
+    title_keys = [[*group, f"text_{side}"] for side in "ab"]
+    pairs = sets.member_pairs(pairs, variants.select(*variant), *title_keys)
+    pairs = pairs.where((F.col("a") != F.col("b")) | (F.col("a") == ""))
+    variant_keys = [[*group, f"text_{side}", f"link_{side}"] for side in "ab"]
+    pairs = pairs.withColumnsRenamed({"a": "link_a", "b": "link_b"})
+    pairs = sets.member_pairs(pairs, rows, *variant_keys)
     return pairs.where((F.col("distance") > 0) | (F.col("a") < F.col("b"))).select(
         F.least("a", "b").alias("row_a"),
         F.greatest("a", "b").alias("row_b"),
@@ -133,29 +132,46 @@ def _search_text() -> Column:
     return F.lower(names).alias("text")
 
 
-def _record_texts(workspace: Workspace) -> DataFrame:
+def _usable_cells(workspace: Workspace) -> DataFrame:
     usable = read_store(workspace).where(records.defect().isNull())
-    return usable.select("link", *named(records.sheet_cells())).select("link", _search_text())
+    return usable.select("link", *named(records.sheet_cells()))
 
 
 def mismatched_links(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, max_similarity: float = 0.2
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, max_likeness: float = 0.3
 ) -> DataFrame:
-    """Find rows whose link points at another work than the one their title and artists name.
+    """Find rows whose link points at another work than the one their title or artists name.
 
     The update trusts the link and would overwrite what the listener typed, so these are worth a
-    look beforehand. Likeness is measured on trigrams, which forgives typos and word order.
+    look beforehand. Title and artists are judged apart, in a way that forgives typos, word order
+    and additions, and a blank cell says nothing. `differs` is 'title', 'artists' or 'both'.
     """
+
+    def names(side: str) -> dict[str, Column]:
+        shown = {"title": "album_name", "artists": "cover_artists"}
+        return {f"{side}_{name}": F.lower(cells.value(cell)) for name, cell in shown.items()}
+
     workspace = Workspace(spark, data_dir, out_dir)
-    typed = linked_rows(workspace.sheet_rows()).where(cells.value("album_name") != "")
-    differing = with_works(
-        computed_once(typed, typed_text=_search_text()).select(*ROW_KEYS, "link", "typed_text"),
-        materialize(_record_texts(workspace).toDF("link", "record_text")),
-        workspace.hot_links,
-    ).where(F.col("typed_text") != F.col("record_text"))
-    measured = spelling.with_similarity(differing, "typed_text", "record_text")
-    return measured.where(F.col("similarity") <= max_similarity).select(
-        *ROW_KEYS, "link", "typed_text", "record_text", "similarity"
+    typed = computed_once(linked_rows(workspace.sheet_rows()), **names("typed"))
+    recorded = materialize(_usable_cells(workspace).select("link", *named(names("record"))))
+    both = with_works(
+        typed.select(*ROW_KEYS, "link", *names("typed")), recorded, workspace.hot_links
+    )
+    measured = computed_once(
+        both.where("typed_title != record_title OR typed_artists != record_artists"),
+        title_likeness=spelling.likeness("typed_title", "record_title"),
+        artists_likeness=spelling.likeness("typed_artists", "record_artists"),
+    )
+    title, artists = (F.col(f"{name}_likeness") <= max_likeness for name in ("title", "artists"))
+    differs = F.when(title & artists, "both").when(title, "title").when(artists, "artists")
+    return measured.where(differs.isNotNull()).select(
+        *ROW_KEYS,
+        "link",
+        differs.alias("differs"),
+        *names("typed"),
+        *names("record"),
+        "title_likeness",
+        "artists_likeness",
     )
 
 
@@ -164,8 +180,8 @@ def suggest_links(
 ) -> DataFrame:
     """Propose a link for hand-typed entries, from the record most alike in title and artists.
 
-    Each distinct text is looked up once: exactly if possible, else by its trigrams. Of equally good
-    records, a master is preferred to a release.
+    Each distinct text is looked up once: exactly if possible, else by its trigrams, which misses
+    no better record. Of equally good records, a master is preferred to a release.
     """
     workspace = Workspace(spark, data_dir, out_dir)
     seekers = materialize(
@@ -173,10 +189,12 @@ def suggest_links(
         .where(F.isnull("link") & (cells.value("album_name") != ""))
         .select("row_id", _search_text())
     )
-    offers = materialize(_record_texts(workspace).groupBy("text").agg(F.min("link").alias("link")))
+    offered = _usable_cells(workspace).groupBy(_search_text())
+    offers = materialize(offered.agg(F.min("link").alias("link")))
     sought = seekers.select("text").where(F.length("text") >= 3).distinct()
     exact = sought.join(offers, "text").withColumn("similarity", F.lit(1.0))
-    alike = spelling.alike_by_trigrams(sought.join(offers, "text", "anti"), offers, min_similarity)
+    inexact = sought.join(offers, "text", "anti")
+    alike = spelling.nearest_by_trigrams(inexact, offers, min_similarity)
     alike = lookup(alike, offers.toDF("right_text", "link"), ["right_text"])
     best = first_per_key(
         alike.select(F.col("left_text").alias("text"), "link", "similarity"),

@@ -60,4 +60,4 @@ def heavy_links(
     Their records and covers are the ones to keep fresh first. The counts are estimates, off by less
     than a quarter of that share, so a work somewhat below it may be listed too.
     """
-    return frequent_links(Workspace(spark, data_dir, out_dir).sheet_rows(), one_in)
+    return frequent_links(Workspace(spark, data_dir, out_dir).sheet_rows(), one_in).drop("total")

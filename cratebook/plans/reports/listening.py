@@ -11,7 +11,6 @@ from cratebook.functions import cells, links
 from cratebook.operators import dumps
 from cratebook.operators.joins import having_key
 from cratebook.operators.validation import catalog_entries
-from cratebook.sources.scratch import materialize
 from cratebook.sources.workspace import Workspace
 
 
@@ -88,18 +87,10 @@ def dump_changes(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     """Show what each listener added, removed, rated or rescored since their last sound export."""
     workspace = Workspace(spark, data_dir, out_dir)
     valid = dumps.check_dumps(workspace.delivered("dump_files")).where(F.isnull("cause"))
-    # The outer explode keeps empty dumps, against which everything counts as added.
-    exported = materialize(
-        valid.select("*", F.posexplode_outer("entries").alias("position", "entry")).select(
-            "sheet_id",
-            "dump_id",
-            "exported_at",
-            "position",
-            links.link_of("entry.catalog_url").alias("link"),
-            "entry.score",
-        )
+    exported = dumps.dump_entries(valid).select(
+        "sheet_id", "dump_id", "entry_no", links.link_of("catalog_url").alias("link"), "score"
     )
-    newest = exported.groupBy("sheet_id").agg(
+    newest = valid.groupBy("sheet_id").agg(
         F.max_by("dump_id", F.struct("exported_at", "dump_id")).alias("dump_id")
     )
 
@@ -107,7 +98,7 @@ def dump_changes(spark: SparkSession, data_dir: str, out_dir: str | None = None)
         linked = entries.where(F.isnotnull("link")).groupBy("sheet_id", "link")
         return linked.agg(F.struct(F.min_by("score", order).alias("score")).alias(side))
 
-    old = first_scores(having_key(exported, newest, ["dump_id"]), "position", "old")
+    old = first_scores(having_key(exported, newest, ["dump_id"]), "entry_no", "old")
     current = having_key(catalog_entries(workspace.sheet_rows()), newest, ["sheet_id"])
     new = first_scores(current, "row_id", "new")
     old_score, new_score = F.col("old.score"), F.col("new.score")

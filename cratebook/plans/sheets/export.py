@@ -1,5 +1,6 @@
 """Exporting the sheets as typed JSON, and reading earlier exports back."""
 
+from datetime import datetime
 from typing import Literal, get_args
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +15,7 @@ from cratebook.operators.validation import (
     failing_sheets,
     rejected_rows,
 )
-from cratebook.sources.scratch import materialize
+from cratebook.plans.catalog.records import DEFAULT_AS_OF, wall_clock
 from cratebook.sources.tables import JSON_LINES, Table
 from cratebook.sources.workspace import Workspace
 
@@ -88,16 +89,23 @@ def export_strict(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
 
 def export_dumps(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, entries_per_dump: int = 1000
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    as_of: datetime = DEFAULT_AS_OF,
+    entries_per_part: int = 1000,
 ) -> DataFrame:
     """Export each sheet's valid entries as one JSON array, for its listener to download or keep.
 
-    It is the form that `load_dumps` reads. A sheet of more than `entries_per_dump` goes on in
-    further parts, so no text grows with the sheet. The dumps are written to `sheet_dumps`.
+    The dumps, dated `as_of`, are written to `sheet_dumps` in the form of `dump_files`. A sheet
+    without valid entries gets '[]'. One with more than `entries_per_part` goes on in further rows
+    of the same dump, so no text grows with the sheet.
     """
     workspace = Workspace(spark, data_dir, out_dir)
-    entries = catalog_entries(workspace.sheet_rows())
-    return workspace.save("sheet_dumps", dumps.pack_entries(entries, entries_per_dump))
+    rows = workspace.sheet_rows()
+    packed = dumps.pack_entries(catalog_entries(rows), rows, wall_clock(as_of), entries_per_part)
+    return workspace.save("sheet_dumps", packed)
 
 
 def load_dumps(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -107,6 +115,6 @@ def load_dumps(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
     goes whole to `invalid_dumps` with the cause.
     """
     workspace = Workspace(spark, data_dir, out_dir)
-    checked = materialize(dumps.check_dumps(workspace.delivered("dump_files")))
+    checked = dumps.check_dumps(workspace.delivered("dump_files"))
     workspace.save("invalid_dumps", checked.where(F.isnotnull("cause")).drop("entries"))
     return workspace.save("dump_entries", dumps.dump_entries(checked))

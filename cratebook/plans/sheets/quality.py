@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from cratebook.functions import cells, links
 from cratebook.operators import duplicates, validation
 from cratebook.operators.columns import each_that_applies
-from cratebook.operators.joins import lookup
+from cratebook.operators.joins import lookup, salted_lookup
 from cratebook.operators.ordering import number_rows
 from cratebook.sources.schemas import RATING_CELLS, ROW_KEYS, SHEET_COLUMNS
 from cratebook.sources.scratch import materialize
@@ -70,7 +70,7 @@ def duplicate_links(spark: SparkSession, data_dir: str, out_dir: str | None = No
     repeats = repeated.where(F.col("row_id") > F.col("first_row_id"))
     numbered = number_rows(repeats, duplicates.ENTRY_KEY, ["row_id"], "repeat_no")
     stops = numbered.groupBy("sheet_id").agg(F.min("row_id").alias("stop_row_id"))
-    return lookup(numbered, stops, ["sheet_id"]).select(
+    return salted_lookup(numbered, stops, ["sheet_id"], "row_id").select(
         *ROW_KEYS,
         "link",
         "first_row_id",

@@ -88,6 +88,10 @@ INPUT_SCHEMAS = {
         "download_id bigint, image_url string, override_key string, http_status int,"
         " downloaded_at timestamp_ntz"
     ),
-    "dump_files": "dump_id bigint, sheet_id bigint, exported_at timestamp_ntz, json_text string",
+    # The last two columns may be absent. They are for a dump that comes in several rows.
+    "dump_files": (
+        "dump_id bigint, sheet_id bigint, exported_at timestamp_ntz, json_text string,"
+        " parts int, entries_before int"
+    ),
     "list_lines": "line_id bigint, file_name string, line_text string",
 }

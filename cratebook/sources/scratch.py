@@ -14,7 +14,7 @@ from cratebook.sources.folders import Folder
 # Once a step is written, nothing reads the shuffle files that led to it.
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
-# For each session inside `temporary_steps`, the folders of the steps that it has written there.
+# For each session, the folders of the steps that it has written in its innermost `temporary_steps`.
 _temporary: dict[SparkSession, list[str]] = {}
 
 
@@ -35,6 +35,13 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/cratebook/{purpose}-{uuid.uuid4().hex}"
 
 
+def new_step(spark: SparkSession) -> str:
+    """An unused path for an intermediate result, which `temporary_steps` will remove."""
+    path = new_folder(spark, "step")
+    _temporary.get(spark, []).append(path)
+    return path
+
+
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Write the rows to the shared folder and read them back, in `spark` if that is given.
 
@@ -42,26 +49,26 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     lets later steps prune columns and gives the planner its true size.
     """
     spark = spark or rows.sparkSession
-    path = new_folder(spark, "step")
-    if spark in _temporary:
-        _temporary[spark].append(path)
+    path = new_step(spark)
     rows.write.parquet(path, compression="zstd")
     return spark.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager
 def temporary_steps(spark: SparkSession) -> Iterator[None]:
-    """Remove the steps that the session materializes in the block when it ends.
+    """Remove the steps that the session materializes in the block when it ends. Blocks may nest.
 
     A job's result may be read from its steps, so use or save it before that. Output tables stay.
     """
-    if spark in _temporary:
-        raise RuntimeError("the session is already writing temporary steps")
+    enclosing = _temporary.get(spark)
     _temporary[spark] = []
     try:
         yield
     finally:
-        for path in _temporary.pop(spark):
+        written = _temporary.pop(spark)
+        if enclosing is not None:
+            _temporary[spark] = enclosing
+        for path in written:
             Folder(spark, path).remove()
 
 
@@ -75,16 +82,10 @@ def tidy(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     @wraps(operator)
     def run(rows: DataFrame, *arguments, **options) -> DataFrame:
         spark = rows.sparkSession
-        enclosing = _temporary.pop(spark, None)
-        try:
-            with temporary_steps(spark), settings_applied(spark, _FREE_SHUFFLES):
-                result = materialize(operator(rows, *arguments, **options))
-                result_folder = _temporary[spark].pop()
-            if enclosing is not None:
-                enclosing.append(result_folder)
-            return result
-        finally:
-            if enclosing is not None:
-                _temporary[spark] = enclosing
+        with temporary_steps(spark), settings_applied(spark, _FREE_SHUFFLES):
+            result = materialize(operator(rows, *arguments, **options))
+            result_folder = _temporary[spark].pop()
+        _temporary.get(spark, []).append(result_folder)
+        return result
 
     return run

@@ -1,39 +1,73 @@
-"""Sheets that come as one CSV file each: eleven cells per record, and no ids."""
+"""Sheets that come as one CSV file each: eleven cells per record, and no ids.
 
-from pyspark.sql import DataFrame, SparkSession, Window
+Spark's CSV reader skips empty lines, which would move rows up, and gives a file whose cells may
+hold line breaks to a single task. So the files are read as lines, which splits them freely. A line
+starts a record if an even number of quotes stands before it in its file.
+"""
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cratebook.functions import cells
-from cratebook.sources.schemas import SHEET_CELLS, ddl
+from cratebook.functions import cells, csv_lines
+from cratebook.operators.columns import computed_once
+from cratebook.operators.ordering import OrderedGroups, joined_in_order
+from cratebook.sources.schemas import SHEET_CELLS
+from cratebook.sources.scratch import materialize
 
 # A spreadsheet has fewer rows than this, so a row's id can be made from its sheet and position.
 MAX_SHEET_ROWS = 10**7
-# The rest of a spreadsheet's usual columns, which must be blank.
-_SPARE_COLUMNS = tuple("LMNOPQRSTUVWXYZ")
+# Eleven digits at most, so that those ids fit into 64 bits.
+_SHEET_ID = r"\A(?:0|[1-9][0-9]{0,10})(?=\.csv\z)"
+_CELL_AFTER_COMMA = r',("(?:[^"]++|"")*+"|[^,"]*+)'
 
 
 def read_sheet_files(spark: SparkSession, folder: str, header: bool = True) -> DataFrame:
     """The files `<sheet_id>.csv` as sheet rows, whose ids are the same on every read.
 
-    Short records are padded. A record with a filled cell past the eleventh stops the job, because
-    its cells have probably shifted. Cells may hold line breaks, so one task reads a whole file.
+    Short records are padded, and an empty line is a blank row. The job stops, naming the file, at a
+    stray quote, at a filled cell anywhere past the eleventh, and at a sheet too long for its ids.
     """
-    records = spark.read.csv(
-        folder,
-        schema=ddl(dict.fromkeys((*SHEET_CELLS, *_SPARE_COLUMNS), "string")),
-        header=header,
-        escape='"',
-        multiLine=True,
-    ).withColumns({"file": F.col("_metadata.file_name"), "order": F.monotonically_increasing_id()})
-
-    sheet_id = F.regexp_substr("file", F.lit(r"\A(?:0|[1-9][0-9]*)(?=\.csv\z)")).cast("long")
-    fault = F.when(sheet_id.isNull(), "isn't named after a sheet id").when(
-        ~cells.is_blank(F.concat_ws("", *_SPARE_COLUMNS)), "has a record of more than eleven cells"
+    records = _records(spark, folder).withColumn("position", F.col("record_no") - int(header))
+    found = F.regexp_extract_all(F.concat(F.lit(","), "text"), F.lit(_CELL_AFTER_COMMA), 1)
+    split = computed_once(records.where(F.col("position") > 0), raw=found)
+    unquoted = F.transform(
+        "raw", lambda cell: csv_lines.decode(F.regexp_replace(cell, r'\A"|"\z', ""))
+    )
+    split = split.withColumn("cells", unquoted)
+
+    sheet_id = F.regexp_substr("file", F.lit(_SHEET_ID)).cast("long")
+    spare = F.slice("cells", len(SHEET_CELLS) + 1, F.array_size("cells"))
+    fault = (
+        F.when(sheet_id.isNull(), "isn't named after a sheet id")
+        .when(F.array_join("raw", ",") != F.col("text"), "has a stray quote")
+        .when(~cells.is_blank(F.array_join(spare, "")), "has a record of more than eleven cells")
+        .when(F.col("position") >= MAX_SHEET_ROWS, "has more rows than a sheet can have")
     )
     checked_id = F.when(fault.isNull(), sheet_id).otherwise(
         F.raise_error(F.concat_ws(" ", "file", fault))
     )
-    position = F.row_number().over(Window.partitionBy("sheet_id").orderBy("order"))
-    return records.withColumn("sheet_id", checked_id).select(
-        (F.col("sheet_id") * MAX_SHEET_ROWS + position).alias("row_id"), "sheet_id", *SHEET_CELLS
+    return materialize(
+        split.withColumn("sheet_id", checked_id).select(
+            (F.col("sheet_id") * MAX_SHEET_ROWS + F.col("position")).alias("row_id"),
+            "sheet_id",
+            *[cells.stored(F.get("cells", i)).alias(name) for i, name in enumerate(SHEET_CELLS)],
+        )
+    )
+
+
+def _records(spark: SparkSession, folder: str) -> DataFrame:
+    """Each `file`'s records: `record_no` from 1, and the `text` without its line end."""
+    lines = spark.read.text(folder, lineSep="\n").select(
+        F.col("_metadata.file_name").alias("file"),
+        F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("line"),
+        "value",
+        F.regexp_count("value", F.lit('"')).alias("quotes"),
+    )
+    starts_record = (F.col("quotes_so_far") - F.col("quotes")) % 2 == 0
+    numbered = (
+        OrderedGroups.of(lines, ["file"], ["line"])
+        .with_running_sum("quotes_so_far", F.col("quotes"))
+        .with_running_sum("record_no", starts_record.cast("int"))
     )
+    text = F.regexp_replace(joined_in_order("value", "line", "\n"), r"\r\z", "")
+    return numbered.rows.groupBy("file", "record_no").agg(text.alias("text"))

@@ -1,16 +1,20 @@
 """The published slices: a folder of CSV files for each, and a manifest of the files that count."""
 
-import uuid
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cratebook.operators.joins import lookup
-from cratebook.sources.schemas import LIST_CELLS, ddl
-from cratebook.sources.tables import QUOTED_CSV, Table
+from cratebook.operators.joins import lacking_key, lookup, salted_lookup
+from cratebook.sources.folders import Folder
+from cratebook.sources.schemas import LIST_CELLS, ROW_KEYS, ddl
+from cratebook.sources.scratch import materialize
+from cratebook.sources.tables import QUOTED_CSV, Buckets, Commit, Table
 
 _SAFE_CHARACTERS = "A-Za-z0-9_.()-"
 _MAX_READABLE_LENGTH = 100
+_EXTENDING = "extending"
+_PART = ["slice_name", "bucket"]
+# The bucket of a slice that is published in one piece.
+_WHOLE = -1
 
 
 def folder_name(slice_name: str) -> Column:
@@ -22,12 +26,29 @@ def folder_name(slice_name: str) -> Column:
     return F.when(is_safe, flat).otherwise(F.concat_ws("~", readable, digest))
 
 
+def _digest(counted: Column | None = None) -> Column:
+    """An aggregate that changes with any of the records, or of those that are `counted`."""
+    hashed = F.xxhash64(*ROW_KEYS, *LIST_CELLS)
+    return F.bit_xor(hashed if counted is None else F.when(counted, hashed))
+
+
+def _summary() -> list[Column]:
+    return [
+        F.count("*").alias("records"),
+        F.max("row_id").alias("last_row_id"),
+        _digest().alias("digest"),
+    ]
+
+
 class SliceFolders:
     """Slices that can be replaced or extended one by one.
 
-    A publication writes its files to `files/edition=E/slice=S/` and then enters them into the
-    manifest in one commit, so a stopped run shows nothing and no file is ever changed. The `slice=`
-    prefix also keeps Spark from skipping a slice whose name starts with an underscore.
+    A slice is the folder `files/slice=S/edition=E/` with the highest E, and reads back on its own.
+    A publication writes the files and then enters them into the manifest in one commit. No file is
+    ever changed. The `slice=` prefix keeps Spark from skipping a name that starts with '_'.
+
+    A stream publishes each slice in one folder for each bucket of sheets, `edition=E.B`, so that it
+    can renew them one by one. Those are found through the manifest.
 
     Records to publish have slice_name, sheet_id, row_id and the list cells.
     """
@@ -35,64 +56,135 @@ class SliceFolders:
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
         self._files = f"{path}/files"
+        self._editions = Folder(spark, f"{path}/_editions")
         self._manifest = Table(spark, f"{path}/manifest", key=["slice_name"])
 
     def is_published(self, label: str | None = None) -> bool:
         """Whether the publication with this label, or else any at all, has finished."""
         return bool(self._manifest.find(label) if label else self._manifest.commits())
 
+    def publications(self) -> list[Commit]:
+        """The manifest's commits, oldest first."""
+        return self._manifest.commits()
+
     def manifest(self) -> DataFrame:
-        """The folders that count: slice_name, slice, edition, records and last_row_id."""
+        """The folders that count: slice_name, slice, edition, bucket and their records."""
         return self._manifest.read().where(F.col("records") > 0)
 
     def sizes(self) -> DataFrame:
         """Each slice's number of records."""
         return self.manifest().groupBy("slice_name").agg(F.sum("records").alias("records"))
 
-    def last_row_id(self) -> int | None:
-        """The highest row id in any slice."""
-        return self.manifest().agg(F.max("last_row_id")).first()[0]
+    def folders(self, slice_name: str | None = None) -> list[str]:
+        """The folders of one slice, or else of all."""
+        listed = self.manifest()
+        if slice_name is not None:
+            listed = listed.where(F.col("slice_name") == slice_name)
+        entries = listed.select("slice", "edition").collect()
+        return [f"{self._files}/slice={name}/edition={edition}" for name, edition in entries]
 
-    def publish(
-        self, records: DataFrame, label: str | None = None, replacing: DataFrame | None = None
-    ) -> None:
-        """Replace the slices that have records here, and withdraw the others of `replacing`."""
+    def read(self, slice_name: str | None = None) -> DataFrame:
+        """The published records of one slice, or else of all: slice_name and the list cells."""
+        schema = ddl(dict.fromkeys((*LIST_CELLS, "slice", "edition"), "string"))
+        reader = self._spark.read.schema(schema).options(basePath=self._files, **QUOTED_CSV.options)
+        names = self.manifest().select("slice", "slice_name").distinct()
+        named = lookup(reader.csv(self.folders(slice_name)), names, ["slice"], "inner")
+        return named.select("slice_name", *LIST_CELLS).fillna("")
+
+    def publish(self, records: DataFrame, label: str | None = None) -> None:
+        """Replace the slices that have records here."""
         if label and self.is_published(label):
             return
-        self._manifest.upsert(self._write_edition(records, replacing), label)
+        records = records.withColumn("bucket", F.lit(_WHOLE))
+        self._manifest.upsert(self._write_edition(records), label)
 
-    def extend(self, records: DataFrame) -> None:
-        """Add the records to their slices."""
-        self._manifest.append(self._write_edition(records))
+    def catch_up(self, records: DataFrame, covered: Column) -> None:
+        """Make the slices whose name is `covered` hold these records, writing as little as it can.
 
-    def read(self) -> DataFrame:
-        """The published records: slice_name and the list cells."""
-        schema = ddl(dict.fromkeys((*LIST_CELLS, "slice", "edition"), "string"))
-        files = self._spark.read.schema(schema).options(**QUOTED_CSV.options).csv(self._files)
-        live = lookup(files, self.manifest(), ["slice", "edition"], "inner")
-        return live.select("slice_name", *LIST_CELLS).fillna("")
+        A slice that has only gained rows with higher ids gets new files beside its old ones. One
+        that has changed in any other way gets a new edition, and one without records is withdrawn.
+        """
+        # A stop during an extension may have left files that the manifest doesn't know of.
+        is_settled = not self.publications()[-1].label.startswith(_EXTENDING)
+        published = self.manifest().where(covered)
+        whole = published.where(F.lit(is_settled) & (F.col("bucket") == _WHOLE))
+        before = whole.select(
+            "slice_name", F.struct("last_row_id", "digest", "edition").alias("old")
+        )
+        compared = salted_lookup(records, before, ["slice_name"], "row_id")
+        is_old = F.col("row_id") <= F.col("old.last_row_id")
+        is_intact = _digest(is_old).eqNullSafe(F.col("old.digest"))
+        slices = materialize(
+            compared.groupBy("slice_name", "old").agg(
+                *_summary(),
+                F.when(is_intact, F.col("old.last_row_id")).alias("written_up_to"),
+                F.when(is_intact, F.col("old.edition")).otherwise(
+                    self._new_edition()
+                ).alias("edition"),
+            )
+        )
+        changed = slices.where(~F.col("last_row_id").eqNullSafe(F.col("written_up_to")))
+        entries = changed.drop("old", "written_up_to").withColumn("bucket", F.lit(_WHOLE))
+        withdrawn = lacking_key(published, slices, ["slice_name"]).withColumn("records", F.lit(0))
+        entries = entries.withColumn("slice", folder_name("slice_name")).unionByName(withdrawn)
+
+        self._manifest.append(entries.limit(0), f"{_EXTENDING}-{len(self.publications())}")
+        sizes = slices.withColumnRenamed("records", "count")
+        placed = salted_lookup(records, changed, ["slice_name"], "row_id", "inner", sizes)
+        self._write(placed.where("written_up_to IS NULL OR row_id > written_up_to"))
+        self._manifest.upsert(entries)
+
+    def publish_buckets(
+        self, records: DataFrame, buckets: Buckets, near: DataFrame | None, label: str
+    ) -> None:
+        """Make these all the records of the buckets of `near`, or of all buckets.
 
-    def _write_edition(self, records: DataFrame, also_listed: DataFrame | None = None) -> DataFrame:
-        """Write the files and return their manifest rows.
+        Only the folders whose records differ are written.
+        """
+        if self.is_published(label):
+            return
+        records = records.select("*", buckets.number())
+        if near is None:
+            self._manifest.replace(self._write_edition(records), label)
+            return
+        touched = near.select(buckets.number()).distinct()
+        before = self.manifest().join(touched, "bucket", "left_semi").select(*_PART, "digest")
+        after = records.groupBy(*_PART).agg(_digest().alias("digest"))
+        unmatched = before.union(after).groupBy(*_PART, "digest").count().where("count = 1")
+        stale = materialize(unmatched.select(*_PART).distinct())
+
+        renewed = self._write_edition(salted_lookup(records, stale, _PART, "row_id", "left_semi"))
+        # A slice's entries are replaced together, so its other folders are listed again.
+        listed = self.manifest().join(stale, "slice_name", "left_semi")
+        emptied = stale.withColumn("records", F.lit(0))
+        entries = renewed.unionByName(lacking_key(listed, stale, _PART))
+        self._manifest.upsert(entries.unionByName(emptied, allowMissingColumns=True), label)
+
+    def _new_edition(self) -> str:
+        edition = f"{len(self._editions.names()) + 1:06d}"
+        self._editions.create(edition)
+        return edition
+
+    def _write_edition(self, records: DataFrame) -> DataFrame:
+        """Write the records, which have a `bucket`, to new folders, and return the entries."""
+        in_bucket = F.nullif("bucket", F.lit(_WHOLE))
+        edition = F.concat_ws(".", F.lit(self._new_edition()), in_bucket)
+        self._write(records.withColumn("edition", edition))
+        placed = {"edition": edition, "slice": folder_name("slice_name")}
+        return records.groupBy(*_PART).agg(*_summary()).withColumns(placed)
+
+    def _write(self, records: DataFrame) -> None:
+        """Add the records as new files to the folder of their slice and `edition`.
 
         Records are spread over tasks by range, so a huge slice becomes many files, in sheet order,
         and a small one a single file.
         """
-        edition = uuid.uuid4().hex
         (
-            records.repartitionByRange("slice_name", "sheet_id", "row_id")
+            records.repartitionByRange("slice_name", "edition", "sheet_id", "row_id")
             .withColumn("slice", folder_name("slice_name"))
-            .sortWithinPartitions("slice", "sheet_id", "row_id")
-            .select("slice", *LIST_CELLS)
-            .write.partitionBy("slice")
+            .sortWithinPartitions("slice", "edition", "sheet_id", "row_id")
+            .select("slice", "edition", *LIST_CELLS)
+            .write.partitionBy("slice", "edition")
             .options(**QUOTED_CSV.options)
-            .csv(f"{self._files}/edition={edition}")
-        )
-        listed = records.select("slice_name", "row_id")
-        if also_listed is not None:
-            listed = listed.unionByName(also_listed.select("slice_name"), allowMissingColumns=True)
-        return (
-            listed.groupBy("slice_name")
-            .agg(F.count("row_id").alias("records"), F.max("row_id").alias("last_row_id"))
-            .withColumns({"slice": folder_name("slice_name"), "edition": F.lit(edition)})
+            .csv(self._files, mode="append")
         )

@@ -4,10 +4,10 @@ import json
 import logging
 import re
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -17,7 +17,7 @@ from cratebook.sources.folders import Folder
 
 log = logging.getLogger(__name__)
 
-# After this many partial writes, the next upsert writes the table whole, to keep reads cheap.
+# After this many partial writes, a table or bucket is written whole again, to keep reads cheap.
 MAX_PARTIAL_COMMITS = 16
 _LAYOUT_FILE = "_layout.json"
 
@@ -46,14 +46,36 @@ QUOTED_CSV = FileFormat(
 )
 
 
+def checked_label(label: str) -> str:
+    """The label, if it can be part of a file name."""
+    if not re.fullmatch(r"[A-Za-z0-9_.-]+", label):
+        raise ValueError(f"{label!r} can't be part of a file name")
+    return label
+
+
 class Commit(NamedTuple):
-    """A finished write. Its kind is 'replace', 'append' or 'upsert'."""
+    """A finished write. Its kind is 'replace', 'append', 'upsert' or, of some buckets, 'rewrite'."""
 
     number: int
     kind: str
     label: str
 
 
+class Buckets(NamedTuple):
+    """A division of rows into `total` buckets by a hash of the columns `by`."""
+
+    by: list[str]
+    total: int
+
+    def number(self) -> Column:
+        """A row's `bucket`."""
+        return F.pmod(F.xxhash64(*self.by), self.total).cast("int").alias("bucket")
+
+    def holding(self, rows: DataFrame) -> list[str]:
+        """The names of the buckets in which these rows fall."""
+        return [f"bucket={row.bucket}" for row in rows.select(self.number()).distinct().collect()]
+
+
 @dataclass
 class Table:
     """A folder of write-once commits, with one writer at a time.
@@ -63,7 +85,11 @@ class Table:
     whose label has been committed before is skipped, which makes a repeated step harmless.
 
     Every write returns the rows of its commit, read back. `key` names the columns by which upserts
-    replace rows; many rows may share a key. `initial` is the content before the first write.
+    replace rows; many rows may share a key. `initial` is the content that appends and upserts
+    build on until the table is replaced. It is read in place, not copied.
+
+    Replacing a table that has `buckets` lays it out in `commit=N/bucket=B/`. Later partial writes,
+    by whatever job, keep to that layout, and reading `near` some rows opens only their buckets.
     """
 
     spark: SparkSession
@@ -71,6 +97,9 @@ class Table:
     key: Sequence[str] = ()
     initial: DataFrame | None = None
     file_format: FileFormat = PARQUET
+    buckets: Buckets | None = None
+    # Columns of the given rows that only set their order, within and across files.
+    order: Sequence[str] = ()
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> "Table":
@@ -81,6 +110,13 @@ class Table:
         layout = table._layout(commits[-1])
         return cls(spark, path, layout["key"], file_format=FileFormat(**layout["format"]))
 
+    def in_buckets(self, buckets: Buckets) -> "Table":
+        """This table in buckets. It is written anew if it has rows in another layout."""
+        table, commits = replace(self, buckets=buckets), self.commits()
+        if (commits or self.initial is not None) and self._bucketing(commits)[0] != buckets:
+            table.replace(self.read())
+        return table
+
     def commits(self) -> list[Commit]:
         """The finished writes, oldest first."""
         markers = (name.split(".", 2) for name in self._markers().names())
@@ -96,73 +132,125 @@ class Table:
 
     def rows_of(self, commit: Commit) -> DataFrame:
         """The rows that one commit wrote."""
-        return self._reader(self._schema(commit)).load(self.folder(commit))
+        schema = self._schema(commit)
+        return self._reader(schema).load(self.folder(commit)).select(*schema.names)
+
+    def read(self, up_to: int | None = None, near: DataFrame | None = None) -> DataFrame:
+        """The table's rows, now or as they were after commit number `up_to`.
 
-    def read(self, up_to: int | None = None) -> DataFrame:
-        """The table's rows, now or as they were after commit number `up_to`."""
+        With `near`, rows that share no bucket with those rows may be left out.
+        """
         live = self._live_commits(up_to)
         if not live:
             if self.initial is None:
                 raise MissingTableError(self.path)
             return self.initial
-        schema = self._schema(live[-1]) if self.initial is None else self.initial.schema
-        rows = self._scan(live, schema)
-        upserts = [commit for commit in live if commit.kind == "upsert"]
-        if upserts:
-            newest = self._scan(upserts, schema).groupBy(*self.key)
-            rows = lookup(rows, newest.agg(F.max("commit").alias("_newest")), self.key)
-            rows = rows.where(F.isnull("_newest") | (F.col("commit") >= F.col("_newest")))
-        return rows.select(*schema.names)
+        buckets, _ = self._bucketing(live)
+        return self._merged(live, buckets.holding(near) if buckets and near is not None else None)
+
+    def matching(self, rows: DataFrame, on: Sequence[str]) -> DataFrame:
+        """The stored rows that agree with one of these in the columns `on`."""
+        return having_key(self.read(near=rows), rows, on)
 
     def together_with(self, arrived: DataFrame) -> DataFrame:
         """The arrived rows and the stored rows that share a key with them, ready to be merged."""
         if self.initial is None and not self.commits():
             return arrived
-        return arrived.unionByName(having_key(self.read(), arrived, self.key))
+        return arrived.unionByName(self.matching(arrived, self.key))
 
     def replace(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Make these rows the whole table."""
         return self._write(rows, "replace", label)
 
+    def rewrite(self, rows: DataFrame, near: DataFrame | None, label: str | None) -> DataFrame:
+        """Make these rows all that the buckets of `near` hold, or else the whole table."""
+        if near is None:
+            return self.replace(rows, label)
+        return self._write(rows, "rewrite", label, self.buckets.holding(near))
+
     def append(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Add these rows."""
-        self._store_initial()
+        self._fold(whole=False)
         return self._write(rows, "append", label)
 
     def upsert(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Put these rows in place of all stored rows that have one of their keys."""
-        self._store_initial()
-        live = self._live_commits()
-        if len(live) > MAX_PARTIAL_COMMITS:
-            self.replace(self.read())
-        return self._write(rows, "upsert" if live else "replace", label)
+        if self.initial is None and not self.commits():
+            return self.replace(rows, label)
+        self._fold(whole=True)
+        return self._write(rows, "upsert", label)
 
     def restore(self, number: int) -> DataFrame:
         """Go back to the state after that commit, or to the initial rows for number 0."""
         return self.replace(self.read(up_to=number))
 
-    def _store_initial(self) -> None:
-        if self.initial is not None and not self.commits() and not self.initial.isEmpty():
-            self.replace(self.initial)
+    def _fold(self, whole: bool) -> None:
+        """Rewrite the buckets that lie in too many commits or, if allowed, the `whole` table."""
+        live = self._live_commits()
+        buckets, parts = self._bucketing(live)
+        if scattered := [name for name in parts if len(parts[name]) > MAX_PARTIAL_COMMITS]:
+            self._write(self._merged(live, scattered), "rewrite", None, scattered)
+        elif whole and not buckets and len(live) > MAX_PARTIAL_COMMITS:
+            self.replace(self.read())
 
-    def _write(self, rows: DataFrame, kind: str, label: str | None) -> DataFrame:
-        if label is not None:
-            if not re.fullmatch(r"[A-Za-z0-9_.-]+", label):
-                raise ValueError(f"{label!r} can't be part of a file name")
-            if done := self.find(label):
-                return self.rows_of(done)
+    def _write(
+        self, rows: DataFrame, kind: str, label: str | None, rewritten: Sequence[str] = ()
+    ) -> DataFrame:
+        if label is not None and (done := self.find(checked_label(label))):
+            return self.rows_of(done)
+        earlier = [] if kind == "replace" else self.commits()
+        buckets, parts = self._bucketing(earlier) if earlier else (self.buckets, {})
         commit = Commit(self._next_number(), kind, label or "unlabelled")
-        folder = self.folder(commit)
-        rows.write.format(self.file_format.name).options(**self.file_format.options).save(folder)
+        folder = Folder(self.spark, self.folder(commit))
+        self._save(rows, buckets, folder.path)
+
+        parts = {name: numbers for name, numbers in parts.items() if name not in rewritten}
+        for name in folder.names() if buckets else ():
+            if name.startswith("bucket="):
+                parts.setdefault(name, []).append(commit.number)
         layout = {
-            "schema": rows.schema.jsonValue(),
+            "schema": rows.drop(*self.order).schema.jsonValue(),
             "key": list(self.key),
             "format": asdict(self.file_format),
+            "buckets": buckets,
+            "parts": parts,
         }
-        Folder(self.spark, folder).create(_LAYOUT_FILE, json.dumps(layout))
+        folder.create(_LAYOUT_FILE, json.dumps(layout))
         self._markers().create(".".join(map(str, commit)))
-        log.info("committed %s (%s)", folder, kind)
-        return self._reader(rows.schema).load(folder)
+        log.info("committed %s (%s)", folder.path, kind)
+        return self.rows_of(commit)
+
+    def _save(self, rows: DataFrame, buckets: Buckets | None, folder: str) -> None:
+        split_by = ["bucket"] if buckets else []
+        if buckets:
+            rows = rows.select("*", buckets.number())
+        if self.order:
+            rows = rows.orderBy(*split_by, *self.order).drop(*self.order)
+        elif buckets:
+            rows = rows.hint("rebalance", "bucket")
+        file_format = self.file_format
+        rows.write.save(folder, file_format.name, partitionBy=split_by, **file_format.options)
+
+    def _merged(self, live: Sequence[Commit], wanted: Sequence[str] | None) -> DataFrame:
+        """The rows that these commits leave in the wanted buckets, or else in all."""
+        buckets, parts = self._bucketing(live)
+        folders = {self.folder(commit): commit for commit in live}
+        if buckets:
+            numbered = {commit.number: commit for commit in live}
+            folders = {
+                f"{self.folder(numbered[number])}/{name}": numbered[number]
+                for name in (parts if wanted is None else wanted)
+                for number in parts.get(name, ())
+            }
+        schema = self._schema(live[-1]) if self.initial is None else self.initial.schema
+        rows = self._scan(list(folders), schema)
+        if self.initial is not None and live[0].kind != "replace":
+            rows = rows.unionByName(self.initial.withColumn("commit", F.lit(0)))
+        if upserts := [folder for folder, commit in folders.items() if commit.kind == "upsert"]:
+            newest = self._scan(upserts, schema).groupBy(*self.key)
+            rows = lookup(rows, newest.agg(F.max("commit").alias("_newest")), self.key)
+            rows = rows.where(F.isnull("_newest") | (F.col("commit") >= F.col("_newest")))
+        return rows.select(*schema.names)
 
     def _next_number(self) -> int:
         # Folders of stopped writes have no marker, but their numbers are taken all the same.
@@ -175,6 +263,11 @@ class Table:
         start = max((i for i, commit in enumerate(commits) if commit.kind == "replace"), default=0)
         return commits[start:]
 
+    def _bucketing(self, commits: Sequence[Commit]) -> tuple[Buckets | None, dict[str, list[int]]]:
+        """The buckets after these commits, and the commits that each one's rows lie in."""
+        layout = self._layout(commits[-1]) if commits else {}
+        return layout.get("buckets") and Buckets(*layout["buckets"]), layout.get("parts", {})
+
     def _markers(self) -> Folder:
         return Folder(self.spark, f"{self.path}/_commits")
 
@@ -188,6 +281,6 @@ class Table:
         reader = self.spark.read.format(self.file_format.name).schema(schema)
         return reader.options(**self.file_format.options)
 
-    def _scan(self, commits: Sequence[Commit], schema: StructType) -> DataFrame:
+    def _scan(self, folders: list[str], schema: StructType) -> DataFrame:
         reader = self._reader(StructType(list(schema)).add("commit", "long"))
-        return reader.option("basePath", self.path).load([self.folder(c) for c in commits])
+        return reader.option("basePath", self.path).load(folders).select(*schema.names, "commit")

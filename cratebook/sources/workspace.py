@@ -7,26 +7,34 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from cratebook.errors import EmptyInputError, MissingTableError
-from cratebook.operators.frequent import find_hot_links
+from cratebook.operators.frequent import HotLinks, find_hot_links
+from cratebook.operators.joins import literal_table
+from cratebook.sources.dump_files import read_dump_files
 from cratebook.sources.folders import Folder
 from cratebook.sources.schemas import INPUT_SCHEMAS
-from cratebook.sources.scratch import new_folder
+from cratebook.sources.scratch import new_folder, new_step
 from cratebook.sources.sheet_files import read_sheet_files
 from cratebook.sources.slices import SliceFolders
-from cratebook.sources.tables import PARQUET, FileFormat, Table
+from cratebook.sources.tables import PARQUET, Buckets, FileFormat, Table
 
 log = logging.getLogger(__name__)
 
 # How delivered CSV is read. A damaged record stops the job instead of shifting its cells.
 DELIVERED_CSV = {"escape": '"', "multiLine": "true", "mode": "FAILFAST"}
+# The tables that may come as a folder of single files: the folder's name, and its reader.
+_FILE_FOLDERS = {
+    "sheet_rows": ("sheets", read_sheet_files),
+    "dump_files": ("dumps", read_dump_files),
+}
+_BUCKETS_FILE = "_buckets"
 
 
 class Workspace:
     """Delivered tables in `data_dir`, which is only read, and everything written in `out_dir`.
 
     Jobs that share an `out_dir` build on each other: the sheets and the artwork map start as the
-    delivered tables and then follow what the jobs write. Without an `out_dir`, a job writes to a
-    new folder in the cluster's shared checkpoint folder.
+    delivered tables, which have to stay in place, and then follow what the jobs write. Without an
+    `out_dir`, a job writes to a new folder in the cluster's shared checkpoint folder.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, out_dir: str | None = None):
@@ -41,10 +49,24 @@ class Workspace:
         log.info("outputs are in %s", folder)
         return folder
 
+    def has(self, name: str) -> bool:
+        """Whether the table has been delivered as Parquet or CSV."""
+        present = Folder(self.spark, self.data_dir).names()
+        return f"{name}.parquet" in present or f"{name}.csv" in present
+
+    def no_rows(self, schema: str) -> DataFrame:
+        """An empty table, which the optimiser knows to be empty."""
+        return literal_table(self.spark, [], schema).limit(0)
+
+    def optional(self, name: str) -> DataFrame:
+        """The delivered table, or no rows if there is none."""
+        return self.delivered(name) if self.has(name) else self.no_rows(INPUT_SCHEMAS[name])
+
     def delivered(self, name: str) -> DataFrame:
         """The table `NAME.parquet`, or else quoted, headerless `NAME.csv`, with its schema.
 
-        Failing both, the sheet rows may be a folder `sheets` with one CSV file for each sheet.
+        Failing both, the sheet rows may be a folder `sheets` with one CSV file for each sheet, and
+        the dumps a folder `dumps` with one JSON file each.
         """
         reader = self.spark.read.schema(INPUT_SCHEMAS[name])
         present = Folder(self.spark, self.data_dir).names()
@@ -52,8 +74,9 @@ class Workspace:
             return reader.parquet(f"{self.data_dir}/{name}.parquet")
         if f"{name}.csv" in present:
             return reader.options(**DELIVERED_CSV).csv(f"{self.data_dir}/{name}.csv")
-        if name == "sheet_rows" and "sheets" in present:
-            return read_sheet_files(self.spark, f"{self.data_dir}/sheets")
+        folder, read_files = _FILE_FOLDERS.get(name, (None, None))
+        if folder in present:
+            return read_files(self.spark, f"{self.data_dir}/{folder}")
         raise MissingTableError(f"{self.data_dir}/{name}.parquet")
 
     def arriving(self, name: str, files_per_batch: int | None = None) -> DataFrame:
@@ -74,6 +97,26 @@ class Workspace:
         """The output table of this name."""
         return Table(self.spark, f"{self.out_dir}/{name}", key, initial, file_format)
 
+    def buckets(self, *by: str) -> Buckets:
+        """Buckets by these columns, as many as all bucketed tables of this output folder have."""
+        return Buckets(list(by), self._bucket_total)
+
+    @cached_property
+    def _bucket_total(self) -> int:
+        # The first stream on the folder fixes it at the shuffle partitions of its session.
+        folder = Folder(self.spark, self.out_dir)
+        if _BUCKETS_FILE not in folder.names():
+            folder.create(_BUCKETS_FILE, self.spark.conf.get("spark.sql.shuffle.partitions"))
+        return int(folder.read_text(_BUCKETS_FILE))
+
+    def bucketed(self, name: str, by: Sequence[str], key: Sequence[str] = ()) -> Table:
+        """An output table in buckets, so that a stream's batch touches only its own keys' files."""
+        return self.table(name, key).in_buckets(self.buckets(*by))
+
+    def snapshot(self, rows: DataFrame, by: Sequence[str]) -> Table:
+        """The rows as a step in buckets, for the batches of one run to look up."""
+        return Table(self.spark, new_step(self.spark), initial=rows).in_buckets(self.buckets(*by))
+
     def open(self, name: str) -> Table:
         """An output table as jobs have left it, for a reader who knows only its name."""
         if name == "sheet_rows":
@@ -93,8 +136,8 @@ class Workspace:
 
     @cached_property
     def artwork_map(self) -> Table:
-        """The covers that have been copied to the image store."""
-        return self.table("artwork_map", ["item_key"], self.delivered("artwork_map"))
+        """The covers that have been copied to the image store; none, if there is no store."""
+        return self.table("artwork_map", ["item_key"], self.optional("artwork_map"))
 
     @cached_property
     def slices(self) -> SliceFolders:
@@ -109,6 +152,6 @@ class Workspace:
         return rows
 
     @cached_property
-    def hot_links(self) -> list[str]:
+    def hot_links(self) -> HotLinks:
         """The few links that so many sheet rows have that joins should salt them."""
         return find_hot_links(self.sheet_rows())

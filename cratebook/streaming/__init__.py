@@ -3,6 +3,9 @@
 Each reads the files that have arrived in its input folders since its last run, updates its tables
 and returns their state. Called again with the same output folder, it goes on from its checkpoint.
 
+The tables are kept in buckets by the key that a batch looks them up by. A batch reads and writes
+only the buckets of its own keys, so its cost follows its size rather than that of the history.
+
 Requests may be delivered days late or twice, and must still count exactly once, by their own time.
 So no job sets a watermark: Spark would drop rows by the order in which they happen to arrive.
 """

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from cratebook.functions import cells
 from cratebook.operators.duplicates import ENTRY_KEY
-from cratebook.operators.joins import having_key
 from cratebook.operators.ordering import OrderedGroups, top_per_group
 from cratebook.operators.validation import linked_rows
 from cratebook.sources.workspace import Workspace
@@ -44,12 +43,12 @@ def stream_rating_sessions(
     """
     workspace = Workspace(spark, data_dir, out_dir)
     slot_key = ["sheet_id", "slot"]
-    slots = workspace.table("rating_slots", key=slot_key)
-    sessions = workspace.table("rating_sessions", key=["sheet_id"])
+    slots = workspace.bucketed("rating_slots", ["sheet_id"], key=slot_key)
+    sessions = workspace.bucketed("rating_sessions", ["sheet_id"], key=["sheet_id"])
 
     def regroup(changed: DataFrame, label: str) -> None:
         slots.upsert(changed, label)
-        touched = having_key(slots.read(), changed, ["sheet_id"])
+        touched = slots.matching(changed, ["sheet_id"])
         sessions.upsert(_sessions(touched, gap_minutes), label)
 
     requests = workspace.arriving("mark_requests", files_per_batch)
@@ -107,13 +106,13 @@ def stream_trending_links(
     """
     workspace = Workspace(spark, data_dir, out_dir)
     tally_key = ["window_start", *ENTRY_KEY]
-    tallies = workspace.table("add_tallies", key=tally_key)
-    charts = workspace.table("trending_links", key=["window_start"])
+    tallies = workspace.bucketed("add_tallies", ["window_start"], key=tally_key)
+    charts = workspace.bucketed("trending_links", ["window_start"], key=["window_start"])
 
     def rank(changed: DataFrame, label: str) -> None:
         tallies.upsert(changed, label)
         totals = (
-            having_key(tallies.read(), changed, ["window_start"])
+            tallies.matching(changed, ["window_start"])
             .groupBy("window_start", "link")
             .agg(F.count("*").alias("sheets"), F.sum("requests").alias("requests"))
         )
@@ -146,12 +145,12 @@ def stream_add_to_rating(
     either stream may run ahead. Matched and unmatched additions are kept in `add_ratings`.
     """
     workspace = Workspace(spark, data_dir, out_dir)
-    timeline = workspace.table("entry_timeline")
-    matches = workspace.table("add_ratings", key=["request_id"])
+    timeline = workspace.bucketed("entry_timeline", ENTRY_KEY)
+    matches = workspace.bucketed("add_ratings", ENTRY_KEY, key=["request_id"])
 
     def match(events: DataFrame, label: str) -> None:
         timeline.append(events, label)
-        touched = having_key(timeline.read(), events, ENTRY_KEY)
+        touched = timeline.matching(events, ENTRY_KEY)
         matches.upsert(_first_ratings(touched, within_days), label)
 
     event = ("request_id", *ENTRY_KEY, "requested_at")

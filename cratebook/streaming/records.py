@@ -21,8 +21,8 @@ def stream_record_store(
     `quarantined_responses`. The result has every link's counts and its current record.
     """
     workspace = Workspace(spark, data_dir, out_dir)
-    records = workspace.table("streamed_records", key=["link"])
-    counts = workspace.table("response_counts", key=["link"])
+    records = workspace.bucketed("streamed_records", ["link"], key=["link"])
+    counts = workspace.bucketed("response_counts", ["link"], key=["link"])
     quarantine = workspace.table("quarantined_responses")
 
     def take(checked: DataFrame, label: str) -> None:

@@ -58,7 +58,7 @@ def stream_sheet_snapshots(
     older one change nothing.
     """
     workspace = Workspace(spark, data_dir, out_dir)
-    mirror = mirror_table(workspace)
+    mirror = mirror_table(workspace).in_buckets(workspace.buckets("sheet_id"))
 
     def merge(pulled: DataFrame, label: str) -> None:
         merge_pulls(mirror, pulled, label)
