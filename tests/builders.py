@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from cratebook.functions.links import MASTER_PREFIX, RELEASE_PREFIX
 from cratebook.jobs import Job
-from cratebook.sources.schemas import INPUT_SCHEMAS, SHEET_CELLS
+from cratebook.sources.schemas import ENTRY_FIELDS, INPUT_SCHEMAS, LIST_CELLS, SHEET_CELLS
 from cratebook.sources.workspace import Workspace
 
 JULY = datetime(2024, 7, 1)
@@ -123,3 +123,15 @@ def download(download_id: int, url: str, key: str | None = None, status: int | N
 
 def quoted_line(cells: list[str]) -> str:
     return ",".join('"' + cell.replace('"', '""') + '"' for cell in cells)
+
+
+def line(line_id: int, file_name: str, **cells: str) -> dict:
+    text = quoted_line([cells.get(name, "") for name in LIST_CELLS])
+    return {"line_id": line_id, "file_name": file_name, "line_text": text}
+
+
+def dumped(**fields) -> dict:
+    """An entry of a JSON dump."""
+    lists = dict.fromkeys(["reasons", "genres", "styles", "main_artists"], [])
+    texts = dict.fromkeys(["album_name", "cover_artists", "album_artwork_url"], "")
+    return dict.fromkeys(ENTRY_FIELDS) | lists | texts | {"release_year": 1999} | fields

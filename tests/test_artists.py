@@ -5,7 +5,7 @@ from random import Random
 
 import pytest
 
-from cratebook.operators.network import Network
+from cratebook.operators.network import Network, best_connected
 from cratebook.plans.discovery.artists import (
     artist_components,
     artist_distance,
@@ -71,7 +71,7 @@ def test_huge_line_ups_are_counted_without_their_pairs(spark):
     line_ups = [range(20_000), range(10_000, 40_000), [0, 1], [0, 39_999]]
     groups = list(enumerate(map(list, line_ups)))
     artists = Network.of(spark.createDataFrame(groups, "group long, members array<long>"))
-    assert (artists.edges.count(), artists.crowds.edges.count()) == (2, 7)
+    assert (artists.edges.count(), artists.crowds.overlaps.count()) == (2, 1)
     assert mapping(artists.degrees().groupBy("degree").count(), "degree", "count") == {
         19_999: 9_999,
         20_000: 1,
@@ -81,6 +81,19 @@ def test_huge_line_ups_are_counted_without_their_pairs(spark):
     }
 
 
+def test_of_many_overlapping_line_ups_only_repeated_pairs_are_listed(spark):
+    draw = Random(3)
+    line_ups = [sorted(draw.sample(range(4000), 300)) for _ in range(40)]
+    graph = brute_force.graph_of(line_ups)
+    groups = spark.createDataFrame(list(enumerate(line_ups)), "group long, members array<long>")
+    artists = Network.of(groups).stored()
+    assert artists.crowds.overlaps.count() < sum(map(len, graph.values())) / 8
+    sums = artists.neighbour_sums(artists.nodes.selectExpr("node", "node AS value"))
+    assert mapping(sums, "node", "value") == {node: sum(graph[node]) for node in graph}
+    hub = min(graph, key=lambda node: (-len(graph[node]), node))
+    assert tuples(best_connected(groups)) == [(hub, len(graph[hub]))]
+
+
 def test_planted_scenes_are_found_despite_bridges(delivery):
     draw = Random(7)
     artists = draw.sample(range(1, 1000), 48)
@@ -94,11 +107,11 @@ def test_planted_scenes_are_found_despite_bridges(delivery):
     assert tuples(delivery.run(artist_scenes)) == sorted(planted)
 
 
-def test_scenes_of_the_sample_catalogue_are_modular(spark, sample_dir):
+def test_scenes_of_the_sample_catalogue_are_modular(spark, large_dir):
     line_ups = {}
-    for credit in run_sql(sample_dir, "artist_credits"):
+    for credit in run_sql(large_dir, "artist_credits"):
         line_ups.setdefault(credit["link"], []).append(credit["artist_id"])
     graph = brute_force.graph_of(line_ups.values())
-    scenes = mapping(artist_scenes(spark, sample_dir), "artist_id", "scene_id")
+    scenes = mapping(artist_scenes(spark, large_dir), "artist_id", "scene_id")
     assert scenes.keys() == graph.keys()
-    assert brute_force.modularity(graph, scenes) > 0.5
+    assert brute_force.modularity(graph, scenes) > 0.8

@@ -1,10 +1,5 @@
 """The update, the record store and the artwork map, over more than one run."""
 
-import csv
-import io
-import re
-from collections import defaultdict
-
 import pytest
 
 from cratebook.plans.catalog.artwork import (
@@ -12,6 +7,7 @@ from cratebook.plans.catalog.artwork import (
     artwork_worklist,
     override_artwork,
     proxy_artwork,
+    replace_failed_covers,
 )
 from cratebook.plans.catalog.enrich import (
     enrich_rows,
@@ -21,9 +17,7 @@ from cratebook.plans.catalog.enrich import (
 )
 from cratebook.plans.catalog.records import current_records, read_store, refresh_record_store
 from cratebook.plans.catalog.retries import download_retries, fetch_retries
-from cratebook.plans.catalog.update import update_sheets, write_back_ranges
-from cratebook.sources.schemas import SHEET_CELLS
-from cratebook.sources.workspace import Workspace
+from cratebook.plans.catalog.update import update_sheets
 from tests.builders import at, download, master, record, release, response, row
 from tests.comparing import mapping, tuples
 
@@ -69,26 +63,6 @@ def test_a_stopped_update_leaves_the_sheets_intact(delivery, stop_before_commit)
     assert tuples(delivery.workspace.sheet_rows(), "album_name") == [("Tide",)]
 
 
-def grids_of(rows) -> dict[int, list[list[str]]]:
-    grids = defaultdict(lambda: [list(SHEET_CELLS)])
-    for sheet_id, *cells in rows.orderBy("row_id").select("sheet_id", *SHEET_CELLS).collect():
-        grids[sheet_id].append([cell or "" for cell in cells])
-    return grids
-
-
-@pytest.mark.usefixtures("spread_out")
-def test_pasting_the_ranges_gives_the_updated_sheets(spark, odd_dir):
-    grids = grids_of(Workspace(spark, odd_dir).sheet_rows())
-    for change in write_back_ranges(spark, odd_dir, resolve=True, rows_per_batch=5).collect():
-        left, top, right, bottom = re.fullmatch(r"(.)(\d+):(.)(\d+)", change.cell_range).groups()
-        assert left + right in ("BD", "FK") and change.row_count <= 5
-        covered = grids[change.sheet_id][int(top) - 1 : int(bottom)]
-        pasted = csv.reader(io.StringIO(change.csv_text, newline=""))
-        for cells, new_cells in zip(covered, pasted, strict=True):
-            cells[ord(left) - ord("A") : ord(right) - ord("A") + 1] = new_cells
-    assert grids == grids_of(update_sheets(spark, odd_dir, resolve=True))
-
-
 def test_only_failures_since_the_last_record_count_as_tries(delivery):
     statuses = {1: [500] * 5 + [200, None], 2: [500] * 5, 3: [500, 200]}
     answers = [
@@ -135,6 +109,8 @@ def test_split_and_repeated_responses_give_the_same_store(delivery):
         response(4, master(3), title="Fresh"),
     ]
     delivery.add(catalog_responses=later).run(refresh_record_store)
+    table = delivery.workspace.open("record_store")
+    assert tuples(table.rows_of(table.commits()[-1]), "link") == [(master(3),)]
     assert {row.outcome for row in delivery.run(refresh_record_store).collect()} == {"kept"}
     titles = mapping(read_store(delivery.workspace, ["title"]), "link", "title")
     assert titles == {master(1): "Newest", master(2): "Kept", master(3): "Fresh"}
@@ -206,3 +182,29 @@ def test_an_override_points_its_key_at_itself(covers):
     assert tuples(covers.workspace.artwork_map.read()) == [("a", "a", False)]
     refused = covers.output("refused_overrides")
     assert mapping(refused, "item_key", "outcome") == {"z": "unknown_key"}
+
+
+def test_a_padded_image_address_is_trimmed(delivery):
+    delivery.add(sheet_rows=[row(1, album_artwork='=IMAGE(" https://img.example/a/B.jpg ")')])
+    assert tuples(delivery.run(artwork_worklist), "object_key", "content_type") == [
+        ("ab.jpg", "image/jpg")
+    ]
+
+
+def test_the_first_usable_offer_replaces_a_failed_cover(covers):
+    log = [download(5, "d.jpg", status=404), download(6, "c.gif", status=404)]
+    log += [
+        download(7, "x.gif", key="d"),
+        download(8, "/Y.png ", key="d"),
+        download(9, "z.jpg", key="d"),
+    ]
+    covers.add(image_downloads=log * 2, artwork_map=[{"item_key": "e", "missing": True}])
+    assert tuples(covers.run(replace_failed_covers)) == [
+        ("a", "missing", 1, "replaced", 3, "scan.jpg", "image/jpg"),
+        ("d", "refused", 3, "replaced", 8, "y.png", "image/png"),
+        ("e", "missing", 0, "waiting", None, None, None),
+    ]
+    entries = tuples(covers.workspace.artwork_map.read())
+    assert entries == [("a", "scan.jpg", False), ("d", "y.png", False), ("e", None, True)]
+    assert tuples(covers.output("covers_to_replace"), "item_key") == [("e",)]
+    assert tuples(covers.output("refused_offers"), "download_id", "fault") == [(7, "bad_extension")]

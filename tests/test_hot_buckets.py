@@ -7,6 +7,7 @@ from random import Random
 from string import ascii_lowercase
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cratebook.operators import sets, spelling
 from tests import brute_force
@@ -41,9 +42,32 @@ def test_titles_with_a_common_start(spark):
 def test_texts_with_a_long_common_artist(spark):
     offers = [f"{title} the royal orchestra of the low tide" for title in words(3000, 10)]
     meant = {offer[1:]: offer for offer in offers[:500]}
-    pairs = spelling.trigram_candidates(frame_of(spark, meant), frame_of(spark, offers)).toPandas()
+    sides = frame_of(spark, meant), frame_of(spark, offers)
+    pairs = spelling.trigram_candidates(*sides, Fraction(3, 4)).toPandas()
     assert (pairs.left_text.map(meant) == pairs.right_text).sum() == len(meant)
-    assert len(pairs) < len(meant) * len(offers) / 2
+    assert len(pairs) < len(meant) * len(offers) / 100
+
+
+def test_no_text_in_a_crowd_loses_its_best_partner(spark):
+    draw = Random(4)
+    texts = [f"{word[: draw.randint(2, 12)]} by the low tide" for word in words(1200, 12)]
+    seekers, offers = {*texts[:400], "", "ab", "abc"}, {*texts[400:], "abc", "abcd"}
+    spelled = {text: brute_force.trigrams(text) for text in seekers | offers}
+    found = spelling.nearest_by_trigrams(frame_of(spark, seekers), frame_of(spark, offers), 0.6)
+    assert dict(found.groupBy("left_text").max("similarity").collect()) == {
+        text: best
+        for text in seekers
+        if (
+            best := max(brute_force.jaccard(spelled[text], spelled[offer]) for offer in offers)
+        ) >= 0.6
+    }
+
+
+def test_the_pairs_of_many_equal_sets_come_from_many_tasks(spark):
+    members = spark.range(1500).selectExpr("id", "explode(array('a', 'b')) AS member")
+    pairs = sets.similar_sets(members, "id", "member", 0.5)
+    tasks = [task["count"] for task in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(tasks) == comb(1500, 2) and max(tasks) < sum(tasks) / 3
 
 
 def test_small_lists_that_all_hold_two_hits(spark):

@@ -1,9 +1,12 @@
 """What the list jobs write."""
 
+import pytest
+
 from cratebook.plans.lists.comparing import list_file_audit
+from cratebook.plans.lists.importing import import_lists
 from cratebook.plans.lists.loading import load_list_files, merge_lists
-from tests.builders import master, quoted_line, row
-from tests.comparing import tuples
+from tests.builders import line, master, quoted_line, row
+from tests.comparing import mapping, tuples
 
 TIDE = quoted_line(["Tide", "Ola", "1999", "Prize", f"{master(1)}-Tide", "5", "Rock", ""])
 FILES = [
@@ -47,3 +50,37 @@ def test_files_that_disagree_with_their_lines_are_found(delivery):
         ("Medal.csv", master(2), "stray", 9),
         ("Prize.csv", master(2), "missing", 9),
     ]
+
+
+def test_followed_lists_are_imported_once(delivery, stop_before_commit):
+    delivery.add(
+        sheet_rows=[row(5, catalog_url=master(1), reasons="Z|Top", score="nope"), row(9, 2)],
+        list_lines=[
+            line(1, "Top.csv", catalog_url=f"{master(3)}-Dune", album_name="Dune", reasons="Top"),
+            line(2, "Top.csv", catalog_url=master(1), reasons="Top; Best"),
+            line(3, "Top.csv", catalog_url=master(2)),
+            line(4, "Top.csv", album_name="No link"),
+            line(5, "Best.csv", catalog_url=master(4)),
+            {"line_id": 6, "file_name": "Top.csv", "line_text": '"cut'},
+        ],
+    )
+    stop_before_commit("sheet_rows")
+    with pytest.raises(InterruptedError):
+        delivery.run(import_lists)
+    assert tuples(delivery.run(import_lists)) == [
+        (1, master(1), "tagged", 5, 2, 1, "Z; Top; Best"),
+        (1, master(2), "appended", None, 3, 3, ""),
+        (1, master(3), "appended", None, 1, 2, "Top"),
+    ]
+    assert delivery.run(import_lists).isEmpty()
+    rows = delivery.workspace.sheet_rows()
+    assert tuples(rows, "row_id", "catalog_url", "album_name", "score") == [
+        (5, master(1), "", "nope"),
+        (9, "", "", ""),
+        (10, master(3), "Dune", ""),
+        (11, master(2), "", ""),
+    ]
+    assert mapping(delivery.output("unimported_lines"), "line_id", "cause") == {
+        4: "no_link",
+        6: "malformed",
+    }

@@ -166,6 +166,23 @@ def test_taste_clusters_are_tight_and_settled(spark, request, tmp_path, tables):
         assert share == pytest.approx(centres.at[number, genre])
 
 
+def test_each_of_many_genres_keeps_its_own_axis(delivery):
+    random = np.random.default_rng(0)
+    counts = np.zeros((1500, 900))
+    for sheet in counts:
+        sheet[random.choice(900, 4, replace=False)] = 1
+    delivery.add(
+        sheet_rows=[
+            row(number, number, genres=";".join(map(str, np.flatnonzero(sheet))))
+            for number, sheet in enumerate(counts)
+        ]
+    )
+    found = delivery.run(taste_clusters).orderBy("sheet_id").toPandas()
+    centres = pd.DataFrame(counts / 4).groupby(found.cluster_no).mean().to_numpy()
+    nearest = ((counts[:, None] / 4 - centres) ** 2).sum(axis=2).min(axis=1)
+    assert len(centres) == 6 and np.mean(found.distance <= nearest + 1e-12) >= 0.99
+
+
 def test_fewer_tastes_than_clusters(delivery):
     delivery.add(sheet_rows=[row(1, 1, genres="Rock"), row(2, 2, genres="Rock;Rock"), row(3, 3)])
     assert tuples(delivery.run(taste_clusters)) == [(1, 0, 0.0), (2, 0, 0.0)]

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cratebook.operators import publishing, pulls, validation
-from cratebook.operators.joins import lookup
+from cratebook.operators.joins import lookup, salted_lookup
 from cratebook.operators.update import update_rows
 from cratebook.plans.catalog.artwork import artwork_cells
 from cratebook.plans.catalog.enrich import lookup_records
@@ -94,6 +94,18 @@ def test_a_hot_key_is_split_even_between_two_aggregations(spark, configured, exp
     assert "skew=true" in explained(totals)
 
 
+@pytest.mark.usefixtures("spread_out")
+def test_a_counted_key_is_salted_by_its_share_of_the_partitions(spark, configured):
+    configured(
+        {"spark.sql.adaptive.skewJoin.enabled": "false", "spark.sql.shuffle.partitions": "40"}
+    )
+    key = F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id"))
+    rows = spark.range(9000).withColumn("key", key)
+    joined = salted_lookup(rows, rows.groupBy("key").agg(F.max("id").alias("last")), ["key"], "id")
+    tasks = joined.groupBy(F.spark_partition_id()).agg(F.count("last").alias("rows")).collect()
+    assert sum(task.rows for task in tasks) == 9000 and max(task.rows for task in tasks) < 1000
+
+
 @pytest.mark.usefixtures("spread_out")
 @pytest.mark.parametrize(
     ("job", "column", "found"),

@@ -1,6 +1,8 @@
 """What the sheet jobs write, beyond the results that they return."""
 
 import json
+import os
+from datetime import UTC
 from operator import itemgetter
 from pathlib import Path
 
@@ -9,6 +11,7 @@ from pyspark.errors import SparkRuntimeException
 
 from cratebook.errors import MissingTableError, RejectedRowError
 from cratebook.plans.catalog.update import update_sheets
+from cratebook.plans.reports.listening import dump_changes
 from cratebook.plans.sheets.export import (
     catalog_table,
     export_catalog,
@@ -23,9 +26,10 @@ from cratebook.plans.sheets.ingest import (
     sync_pulled_sheets,
 )
 from cratebook.plans.sheets.quality import canonical_links, merge_duplicate_entries
+from cratebook.sources import sheet_files
 from cratebook.sources.schemas import ENTRY_FIELDS
 from cratebook.sources.sheet_files import MAX_SHEET_ROWS, read_sheet_files
-from tests.builders import JULY, at, master, pull, quoted_line, row
+from tests.builders import JULY, at, dumped, master, pull, quoted_line, row
 from tests.comparing import mapping, run_sql, tuples
 
 HEARD = row(1, score="7.5", listened_on="43515", album_name="Tide", main_artists="5; 5000000000")
@@ -80,14 +84,33 @@ def test_export_reads_one_ragged_file_per_sheet(spark, tmp_path):
 
 @pytest.mark.parametrize(
     ("name", "text", "message"),
-    [("mine.csv", ",Tide", "sheet id"), ("1.csv", "," * 13 + "stray", "more than eleven")],
+    [
+        ("mine.csv", ",Tide", "sheet id"),
+        ("1.csv", "," * 13 + "stray", "more than eleven"),
+        ("1.csv", "," * 500 + "stray", "more than eleven"),
+        ("1.csv", ',12" single\n,Dune', "stray quote"),
+        ("1.csv", "\n" * 5, "more rows"),
+    ],
 )
-def test_a_misnamed_or_too_wide_sheet_file_is_refused(spark, tmp_path, name, text, message):
+def test_a_sheet_file_that_cannot_be_trusted_is_refused(
+    spark, tmp_path, monkeypatch, name, text, message
+):
+    monkeypatch.setattr(sheet_files, "MAX_SHEET_ROWS", 5)
     (tmp_path / name).write_text(text)
     with pytest.raises(SparkRuntimeException, match=message):
         read_sheet_files(spark, str(tmp_path), header=False).collect()
 
 
+@pytest.mark.usefixtures("spread_out")
+def test_a_split_file_keeps_its_blank_rows_and_line_breaks(spark, configured, tmp_path):
+    configured({"spark.sql.files.maxPartitionBytes": "200"})
+    titles = [f'No. "{number}",\r\n\nside B' if number % 3 else "" for number in range(60)]
+    lines = [quoted_line(["", title]) if title else "" for title in titles]
+    (tmp_path / "0.csv").write_bytes("".join(f"{text}\r\n" for text in ["Score", *lines]).encode())
+    rows = read_sheet_files(spark, str(tmp_path))
+    assert tuples(rows, "row_id", "album_name") == list(enumerate(titles, 1))
+
+
 def test_a_table_that_was_not_delivered_is_named(spark, tmp_path):
     with pytest.raises(MissingTableError, match="sheet_rows.parquet"):
         export_catalog(spark, str(tmp_path))
@@ -104,14 +127,12 @@ def test_a_failed_sheet_keeps_its_earlier_export(delivery):
 
 @pytest.mark.usefixtures("spread_out")
 def test_exported_dumps_load_back_as_the_catalogue(spark, odd_dir, delivery):
-    parts = sorted(export_dumps(spark, odd_dir, entries_per_dump=7).collect())
+    parts = export_dumps(spark, odd_dir, entries_per_part=7).toArrow().to_pylist()
     for part in parts:
-        entries = json.loads(part.json_text)
-        assert len(entries) == part.entries <= 7
-        assert all(list(entry) == sorted(ENTRY_FIELDS) for entry in entries)
+        entries = json.loads(part["json_text"])
+        assert len(entries) <= 7 and all(list(entry) == sorted(ENTRY_FIELDS) for entry in entries)
 
-    dumps = [{"dump_id": n, "exported_at": JULY, **part.asDict()} for n, part in enumerate(parts)]
-    loaded = delivery.add(dump_files=dumps).run(load_dumps).orderBy("dump_id", "entry_no")
+    loaded = delivery.add(dump_files=parts).run(load_dumps).orderBy("sheet_id", "entry_no")
     columns = ["sheet_id", *ENTRY_FIELDS]
     stated = sorted(run_sql(odd_dir, "export_catalog"), key=itemgetter("sheet_id", "row_id"))
     assert list(map(tuple, loaded.select(*columns).collect())) == [
@@ -119,6 +140,31 @@ def test_exported_dumps_load_back_as_the_catalogue(spark, odd_dir, delivery):
     ]
 
 
+def test_the_parts_of_a_dump_count_together_or_not_at_all(delivery):
+    rows = [row(number, catalog_url=master(number)) for number in range(1200)]
+    delivery.add(sheet_rows=[*rows, row(5000, 2, score="7")])
+    parts = delivery.run(export_dumps).orderBy("sheet_id", "entries_before").toArrow().to_pylist()
+    assert [len(json.loads(part["json_text"])) for part in parts] == [1000, 200, 0]
+    torn = delivery.run(export_dumps, as_of=at(days=1)).where("entries_before > 0")
+    delivery.add(dump_files=parts + torn.toArrow().to_pylist())
+    assert delivery.run(dump_changes).isEmpty()
+    assert tuples(delivery.run(load_dumps), "entry_no") == list(zip(range(1, 1201)))
+    assert tuples(delivery.output("invalid_dumps"), "cause") == [("wrong_parts",)]
+
+
+def test_dumps_load_from_json_files(spark, tmp_path):
+    (tmp_path / "dumps").mkdir()
+    for name in ("1_2024-07-02.json", "2_2024-07-01T183000.json", "3.json"):
+        file = tmp_path / "dumps" / name
+        file.write_text(json.dumps([dumped(album_name="Tide")], indent=2))
+        os.utime(file, (0, JULY.replace(tzinfo=UTC).timestamp()))
+    assert tuples(load_dumps(spark, str(tmp_path)), "sheet_id", "exported_at", "album_name") == [
+        (1, at(days=1), "Tide"),
+        (2, at(hours=18.5), "Tide"),
+        (3, JULY, "Tide"),
+    ]
+
+
 def test_invalid_dumps_are_quarantined_whole(delivery):
     causes = {None: "no_text", "[{": "no_complete_array", '[{"score": 7}]': "bad_entry"}
     dumps = [

@@ -6,8 +6,8 @@ from types import SimpleNamespace
 import pytest
 
 from cratebook.sources import tables
-from cratebook.sources.scratch import materialize, shared_folder, temporary_steps
-from cratebook.sources.tables import JSON_LINES, Table
+from cratebook.sources.scratch import materialize, shared_folder, temporary_steps, tidy
+from cratebook.sources.tables import JSON_LINES, Buckets, Table
 from tests.comparing import tuples
 
 
@@ -55,6 +55,7 @@ def test_earlier_states_can_be_restored(table, frame):
     table.initial = frame((1, "initial"), (2, "other"))
     table.upsert(frame((1, "changed")))
     assert tuples(table.read()) == [(1, "changed"), (2, "other")]
+    assert [table.rows_of(commit).count() for commit in table.commits()] == [1]
     table.restore(0)
     assert tuples(table.read()) == [(1, "initial"), (2, "other")]
 
@@ -67,6 +68,23 @@ def test_many_upserts_are_folded_into_a_whole_table(table, frame, monkeypatch):
     assert tuples(table.read()) == [(0, "3"), (1, "4"), (2, "2")]
 
 
+def test_only_the_buckets_in_use_are_read_and_folded(table, frame, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_PARTIAL_COMMITS", 2)
+    table.replace(frame(*[(key, "old") for key in range(40)]))
+    buckets, changed = Buckets(["key"], 8), frame((3, "new"))
+    table.in_buckets(buckets).in_buckets(buckets)
+    for _ in range(3):
+        table.upsert(changed)
+
+    later = table.commits()[2:]
+    assert [commit.kind for commit in later] == ["upsert", "upsert", "rewrite", "upsert"]
+    used = [table.read(near=changed), *map(table.rows_of, later)]
+    folders = {Path(file).parent.name for rows in used for file in rows.inputFiles()}
+    assert folders == set(buckets.holding(changed))
+    assert tuples(table.read()) == [(key, "new" if key == 3 else "old") for key in range(40)]
+    assert table.read(near=frame()).isEmpty()
+
+
 def test_a_table_opens_with_the_key_and_format_of_its_writer(spark, table, frame):
     table.file_format = JSON_LINES
     table.upsert(frame((1, "a"), (2, "b")))
@@ -95,6 +113,15 @@ def test_only_the_temporary_steps_are_removed(spark, table, frame):
     assert tuples(table.read()) == tuples(earlier) == [(1, "a")]
 
 
+def test_a_tidy_operator_leaves_its_result_to_the_enclosing_block(spark, frame):
+    steps, rows = Path(shared_folder(spark), "cratebook"), materialize(frame((1, "a")))
+    before = set(steps.iterdir())
+    with temporary_steps(spark):
+        result = tidy(lambda given: materialize(materialize(given).distinct()))(rows)
+        assert len(set(steps.iterdir()) - before) == 1 and tuples(result) == [(1, "a")]
+    assert set(steps.iterdir()) == before
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
