@@ -33,16 +33,20 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of texts that differ in white space at most, one row with the smallest id."""
-    return rows_named(docs.select(*DOCUMENT_COLUMNS), exact_duplicates(docs).where("kept"), once=True)
+    return rows_named(
+        docs.select(*DOCUMENT_COLUMNS), exact_duplicates(docs).where("kept"), once=True
+    )
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group linked by 80% of their five-word shingles, one row with the smallest id."""
-    return rows_named(docs.select(*DOCUMENT_COLUMNS), near_duplicates(docs).where("kept"), once=True)
+    return rows_named(
+        docs.select(*DOCUMENT_COLUMNS), near_duplicates(docs).where("kept"), once=True
+    )
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The rows, repeated or not, that quote neither ten words of a benchmark item nor all of one."""
+    """The rows, repeated or not, that quote no ten words of a benchmark item, nor all of it."""
     judged = contamination(docs, read_table(spark, sf_dir, "benchmark"), slop=0)
     return rows_named(docs.select(*DOCUMENT_COLUMNS), judged.where(~F.col("contaminated")))
 
