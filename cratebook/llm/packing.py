@@ -24,8 +24,12 @@ from cratebook.sources.scratch import materialize
 
 # BM25's customary term saturation and length normalisation.
 _K1, _B = 1.2, 0.75
+_TOPIC_WORDS = 128
 
-_PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
+_PIECES = (
+    "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long,"
+    "ids binary"
+)
 
 
 def pack_documents(
@@ -69,8 +73,12 @@ def pack_documents(
 
 
 def _sampled_word(texts: pa.Array) -> Columns:
-    """A MinHash weighted by word counts: the more words two texts share, the likelier it agrees."""
-    words = Words.of(texts)
+    """A MinHash weighted by word counts: the more words two texts share, the likelier it agrees.
+
+    It draws from equally many words of every text, evenly spread. Otherwise the long texts would
+    all get one topic, and fill one task.
+    """
+    words = Words.of(texts).thinned(_TOPIC_WORDS)
     hashes = words.hashes()
     terms, docs, counts = words.postings()
     waits = -np.log((hashes + 1.0) / 2.0**64)[terms] / counts
@@ -130,7 +138,9 @@ class _Cursor:
             start += length
 
 
-def _retrieval_order(index: ShardIndex, sizes: list[int], cursor: _Cursor, query_terms: int) -> Iterator[int]:
+def _retrieval_order(
+    index: ShardIndex, sizes: list[int], cursor: _Cursor, query_terms: int
+) -> Iterator[int]:
     """The shard's documents, each the best unused hit for the seed of the window that it joins."""
     used = np.zeros(len(sizes))
     scores, filled = None, cursor.offset
@@ -143,7 +153,9 @@ def _retrieval_order(index: ShardIndex, sizes: list[int], cursor: _Cursor, query
         filled = (filled + sizes[doc]) % cursor.window
 
 
-def _pack_shard(shard: pa.RecordBatch, cursor: _Cursor, vocabulary: str, end_id: int, query_terms: int) -> Columns:
+def _pack_shard(
+    shard: pa.RecordBatch, cursor: _Cursor, vocabulary: str, end_id: int, query_terms: int
+) -> Columns:
     ids, offsets = text_encoder(vocabulary).encode(shard["text"])
     ids = np.insert(ids, offsets[1:], end_id).astype("<u4", copy=False)
     sizes = np.diff(offsets) + 1
@@ -158,5 +170,7 @@ def _pack_shard(shard: pa.RecordBatch, cursor: _Cursor, vocabulary: str, end_id:
         "doc_tokens": sizes[docs],
         "sequence_id": sequences,
         "offset": places,
-        "ids": [ids[first:end].tobytes() for first, end in zip(firsts, firsts + lengths, strict=True)],
+        "ids": [
+            ids[first:end].tobytes() for first, end in zip(firsts, firsts + lengths, strict=True)
+        ],
     }

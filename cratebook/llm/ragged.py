@@ -89,7 +89,9 @@ class Words:
         """Lower-case A-Z and split at ASCII white space. A null text has no words."""
         lists = pc.ascii_split_whitespace(pc.ascii_lower(texts.fill_null("")))
         encoded = lists.flatten().dictionary_encode()
-        return cls(encoded.dictionary, encoded.indices.to_numpy(), lists.offsets.to_numpy())._filled()
+        return cls(
+            encoded.dictionary, encoded.indices.to_numpy(), lists.offsets.to_numpy()
+        )._filled()
 
     def respelled(self, spellings: pa.Array) -> "Words":
         """The same texts with a new spelling for each distinct word. Emptied words go."""
@@ -109,9 +111,23 @@ class Words:
 
     def take(self, texts: np.ndarray) -> "Words":
         """Some of the texts, by number."""
-        lengths = self.lengths[texts]
-        used = pa.array(self.codes[ranges(self.offsets[texts], lengths)]).dictionary_encode()
-        return Words(self.distinct.take(used.dictionary), used.indices.to_numpy(), offsets_of(lengths))
+        return self.passages(self.offsets[texts], self.lengths[texts])
+
+    def passages(self, starts: np.ndarray, lengths: np.ndarray) -> "Words":
+        """Some runs of the words, each as a text of its own."""
+        return self._at(ranges(starts, lengths), lengths)
+
+    def thinned(self, count: int) -> "Words":
+        """At most so many words of each text, evenly spread over it."""
+        lengths = np.minimum(self.lengths, count)
+        texts = owners(offsets_of(lengths))
+        steps = ranges(np.zeros_like(lengths), lengths) * self.lengths[texts] // lengths[texts]
+        return self._at(self.offsets[texts] + steps, lengths)
+
+    def _at(self, places: np.ndarray, lengths: np.ndarray) -> "Words":
+        used = pa.array(self.codes[places]).dictionary_encode()
+        distinct = self.distinct.take(used.dictionary)
+        return Words(distinct, used.indices.to_numpy(), offsets_of(lengths))
 
     @property
     def lengths(self) -> np.ndarray:

@@ -1,10 +1,10 @@
 """Subword ids from public byte-level BPE vocabularies, encoding each distinct word only once."""
 
 import base64
+import json
 import os
-from array import array
 from functools import cache
-from itertools import chain
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -24,8 +24,9 @@ _PIECE = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!
 _OPENS_WORD = np.ones(256, bool)
 _OPENS_WORD[[*range(0x21), ord("<"), 0xC2, 0xE1, 0xE2, 0xE3]] = False
 
-_REMEMBERED_WORDS = 400_000
-_LONGEST_REMEMBERED = 32
+# Words that start at such a space, and have only characters whose class no version of Unicode has
+# changed: Latin, Greek and Cyrillic. Every implementation of the pattern splits them alike.
+_PLAIN_WORD = r"^ [^\x00-\x20<\x{80}-\x{BF}\x{500}-\x{10FFFF}][^<\x{500}-\x{10FFFF}]*$"
 _WORDS_PER_CALL = 4096
 
 
@@ -37,41 +38,88 @@ def vocabulary_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder, name)
 
 
-def _spelled_out(words: Words, ids: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The texts' ids and offsets, from the `ids` and `bounds` of their distinct words."""
-    lengths = np.diff(bounds)[words.codes]
-    return ids[ranges(bounds[words.codes], lengths)], offsets_of(lengths)[words.offsets]
+def _spelled_out(
+    words: np.ndarray, offsets: np.ndarray, ids: np.ndarray, bounds: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The ids and offsets of texts of numbered words, from each word's `bounds` in the `ids`."""
+    lengths = np.diff(bounds)[words]
+    return ids[ranges(bounds[words], lengths)], offsets_of(lengths)[offsets]
+
+
+def _byte_level_ranks(model: dict) -> dict[bytes, int] | None:
+    """A BPE model's tokens as bytes with their ids, if those rise in the order of its merges."""
+    # Printable bytes stand for themselves, and the others for the characters from 256 on.
+    letters = sorted(map(ord, ByteLevel.alphabet()))
+    hidden = sorted(set(range(256)).difference(letters))
+    to_bytes = dict(zip(letters[-len(hidden) :], hidden, strict=True))
+    merged = ["".join(pair).replace(" ", "") for pair in model["merges"]]
+    if any(model["vocab"][one] >= model["vocab"][other] for one, other in pairwise(merged)):
+        return None
+    tokens = [*ByteLevel.alphabet(), *merged]
+    return {token.translate(to_bytes).encode("latin-1"): model["vocab"][token] for token in tokens}
+
+
+class _Merger:
+    """Merges many words in one call, which is ten times as fast as a call for each."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        self.encoding = tiktoken.Encoding(
+            "ranks", pat_str=_PIECE, mergeable_ranks=ranks, special_tokens={}
+        )
+        self.token_bytes = np.zeros(max(ranks.values()) + 1, np.int64)
+        self.token_bytes[list(ranks.values())] = list(map(len, ranks))
+
+    def encode(self, line: str) -> np.ndarray:
+        return self.encoding.encode_to_numpy(line, disallowed_special=())
+
+    def bounds(self, ids: np.ndarray, word_bytes: np.ndarray) -> np.ndarray:
+        """The offsets, among the ids, of consecutive words with so many bytes."""
+        return np.searchsorted(offsets_of(self.token_bytes[ids]), offsets_of(word_bytes))
 
 
 class TextEncoder:
-    """Gives the ids that a byte-level `tokenizers` file gives, and remembers those of words."""
+    """Gives the ids that a byte-level `tokenizers` file gives.
+
+    Plain words are merged in bulk by the file's own ranks. All others go through `tokenizers`.
+    """
 
     def __init__(self, path: str):
         # Spark runs one task for each core already.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_file(path)
-        splitter = self._tokenizer.pre_tokenizer
-        plain = isinstance(splitter, ByteLevel) and splitter.use_regex and not splitter.add_prefix_space
-        if not plain or self._tokenizer.normalizer is not None:
-            raise ValueError(f"{path} is not a plain byte-level vocabulary")
-        self._known: dict[str, bytes] = {}
+        described, splitter = json.loads(Path(path).read_bytes()), self._tokenizer.pre_tokenizer
+        if not (
+            isinstance(splitter, ByteLevel)
+            and splitter.use_regex
+            and not splitter.add_prefix_space
+            and self._tokenizer.normalizer is None
+            and all(token["content"].startswith("<") for token in described["added_tokens"])
+            and (ranks := _byte_level_ranks(described["model"]))
+        ):
+            raise ValueError(f"{path} is not a plain byte-level BPE vocabulary")
+        self._merger = _Merger(ranks)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of texts that aren't null, end to end, and their offsets."""
         words = self._cut_before_spaces(texts)
-        distinct = strings(words.distinct)
-        packed = list(map(self._known.get, distinct))
-        unknown = [place for place, ids in enumerate(packed) if ids is None]
-        for first in range(0, len(unknown), _WORDS_PER_CALL):
-            places = unknown[first : first + _WORDS_PER_CALL]
-            wanted = [distinct[place] for place in places]
-            encoded = self._tokenizer.encode_batch_fast(wanted, add_special_tokens=False)
-            for place, word, encoding in zip(places, wanted, encoded, strict=True):
-                packed[place] = array("I", encoding.ids).tobytes()
-                if len(word) <= _LONGEST_REMEMBERED and len(self._known) < _REMEMBERED_WORDS:
-                    self._known[word] = packed[place]
-        bounds = offsets_of(np.fromiter(map(len, packed), np.int64, len(packed)) // 4)
-        return _spelled_out(words, np.frombuffer(b"".join(packed), np.uint32), bounds)
+        is_plain = pc.match_substring_regex(words.distinct, _PLAIN_WORD).to_numpy(
+            zero_copy_only=False
+        )
+        line, offsets = utf8_bytes(words.distinct.filter(is_plain))
+        ids = self._merger.encode(str(line, "utf-8"))
+        rest, others = strings(words.distinct.filter(~is_plain)), []
+        for first in range(0, len(rest), _WORDS_PER_CALL):
+            batch = rest[first : first + _WORDS_PER_CALL]
+            others += [
+                e.ids for e in self._tokenizer.encode_batch_fast(batch, add_special_tokens=False)
+            ]
+
+        counts = np.diff(self._merger.bounds(ids, np.diff(offsets)))
+        counts = np.append(counts, np.fromiter(map(len, others), np.int64))
+        ids = np.append(ids, np.fromiter(chain.from_iterable(others), np.uint32))
+        # The plain words come first now.
+        places = np.where(is_plain, np.cumsum(is_plain), is_plain.sum() + np.cumsum(~is_plain)) - 1
+        return _spelled_out(places[words.codes], words.offsets, ids, offsets_of(counts))
 
     @staticmethod
     def _cut_before_spaces(texts: pa.Array) -> Words:
@@ -80,7 +128,9 @@ class TextEncoder:
         is_cut[: max(len(data) - 1, 0)] = (data[:-1] == ord(" ")) & _OPENS_WORD[data[1:]]
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
-        parts = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
+        parts = pa.LargeStringArray.from_buffers(
+            len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data)
+        )
         encoded = parts.dictionary_encode()
         return Words(encoded.dictionary, encoded.indices.to_numpy(), np.searchsorted(cuts, offsets))
 
@@ -90,27 +140,24 @@ class WordEncoder:
 
     def __init__(self, path: str):
         lines = map(bytes.split, Path(path).read_bytes().splitlines())
-        ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
-        self._encoding = tiktoken.Encoding(path, pat_str=_PIECE, mergeable_ranks=ranks, special_tokens={})
-        self.size = max(ranks.values()) + 1
-        self._bytes = np.zeros(self.size, np.int64)
-        self._bytes[list(ranks.values())] = list(map(len, ranks))
+        self._merger = _Merger({base64.b64decode(token): int(rank) for token, rank in lines})
+        self.size = len(self._merger.token_bytes)
 
     def encode_each(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of single words, end to end, and their offsets. The empty word has none."""
         # Words that hold white space of another kind could merge with the next one's space.
         if pc.any(pc.match_substring_regex(words, r"[\p{Z}\x{85}]$")).as_py():
-            parts = [self._encoding.encode_ordinary(f" {word}") for word in strings(words) if word]
+            encode = self._merger.encoding.encode_ordinary
+            parts = (encode(f" {word}") for word in strings(words) if word)
             ids = np.fromiter(chain.from_iterable(parts), np.uint32)
         else:
-            line = " ".join(["", *filter(None, strings(words))])
-            ids = self._encoding.encode_to_numpy(line, disallowed_special=())
+            ids = self._merger.encode(" ".join(["", *filter(None, strings(words))]))
         lengths = pc.binary_length(words).to_numpy()
-        return ids, np.searchsorted(offsets_of(self._bytes[ids]), offsets_of(lengths + (lengths > 0)))
+        return ids, self._merger.bounds(ids, lengths + (lengths > 0))
 
     def encode(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """The ids of the texts, end to end, and their offsets."""
-        return _spelled_out(words, *self.encode_each(words.distinct))
+        return _spelled_out(words.codes, words.offsets, *self.encode_each(words.distinct))
 
 
 @cache
