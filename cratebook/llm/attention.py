@@ -5,66 +5,88 @@ token in it, and classes grow geometrically (Grave et al., 2017). That is an exa
 the whole vocabulary at a small part of a full softmax's cost.
 """
 
+from functools import cache
+from itertools import pairwise
+
 import numpy as np
 
 from cratebook.llm.learning import Gradients, RowGradient, Weights
-from cratebook.llm.ragged import sums
+from cratebook.llm.ragged import owners, sums
 
-CONTEXT, WIDTH, HEADS = 32, 32, 2
-_FIRST_CLASS, _CLASS_GROWTH = 6, 1.2
-# Logits are clipped to this, which spares every softmax the search for its largest one.
+CONTEXT, WIDTH = 24, 16
+_FIRST_CLASS, _CLASS_GROWTH = 12, 1.25
+_CAUSAL = np.tri(CONTEXT, dtype=np.float32)
+# Attention logits are clipped to this, which spares them the search for the largest one.
 _LARGEST_LOGIT = 60
 
 
+@cache
 def class_bounds(vocabulary: int) -> np.ndarray:
     """The first token of each class, and the size of the vocabulary."""
     bounds = [0]
     while bounds[-1] < vocabulary:
-        bounds.append(min(bounds[-1] + int(_FIRST_CLASS * _CLASS_GROWTH ** len(bounds)), vocabulary))
+        bounds.append(
+            min(bounds[-1] + int(_FIRST_CLASS * _CLASS_GROWTH ** len(bounds)), vocabulary)
+        )
     return np.array(bounds)
 
 
+@cache
+def _classes(vocabulary: int) -> np.ndarray:
+    return owners(class_bounds(vocabulary)).astype(np.uint8)
+
+
 def initial_weights(frequencies: np.ndarray, random: np.random.Generator) -> Weights:
     """Weights that predict the tokens' frequencies, which must be positive, in any context."""
 
     def drawn(scale: float, *shape: int) -> np.ndarray:
         return scale * random.standard_normal(shape, np.float32)
 
-    size, bounds = len(frequencies), class_bounds(len(frequencies))
+    def predicting(shares: np.ndarray) -> np.ndarray:
+        return np.column_stack([np.zeros((len(shares), WIDTH)), np.log(shares)]).astype(np.float32)
+
+    bounds = class_bounds(len(frequencies))
     in_class = sums(frequencies, bounds)
     return {
-        "embedding": drawn(0.4, size, WIDTH),
+        "embedding": drawn(0.5, len(frequencies), WIDTH),
         "position": drawn(0.1, CONTEXT, WIDTH),
-        "attend": drawn(0.5 * WIDTH**-0.5, WIDTH, 3 * WIDTH),
+        # With one head, the query and key projections are only ever used as their product.
+        "query_key": drawn(0.2 * WIDTH**-0.5, WIDTH, WIDTH),
+        "value": drawn(0.5 * WIDTH**-0.5, WIDTH, WIDTH),
         "expand": drawn(WIDTH**-0.5, WIDTH, WIDTH),
         "contract": drawn(0.5 * WIDTH**-0.5, WIDTH, WIDTH),
-        "class": np.zeros((len(in_class), WIDTH), np.float32),
-        "class_bias": np.log(in_class / in_class.sum()).astype(np.float32),
-        "token": np.zeros((size, WIDTH), np.float32),
-        "token_bias": np.log(frequencies / np.repeat(in_class, np.diff(bounds))).astype(np.float32),
+        "class": predicting(in_class / in_class.sum()),
+        "token": predicting(frequencies / np.repeat(in_class, np.diff(bounds))),
     }
 
 
-def _exponentiate(logits: np.ndarray) -> np.ndarray:
-    return np.exp(np.clip(logits, -_LARGEST_LOGIT, _LARGEST_LOGIT, out=logits), out=logits)
+class _Choice:
+    """A softmax over some alternatives for each state, of which one was `chosen`.
 
+    The last entry of every state is 1, so that of an alternative's vector is its bias.
+    """
 
-class _Choice:
-    """A softmax over some alternatives for each state, of which one was `chosen`."""
-
-    def __init__(self, states: np.ndarray, vectors: np.ndarray, bias: np.ndarray, chosen: np.ndarray):
-        self._states, self._vectors, self._cells = states, vectors, (chosen, np.arange(len(chosen)))
-        logits = vectors @ states.T
-        logits += bias[:, None]
-        self._odds = _exponentiate(logits)
-        self._totals = self._odds.sum(axis=0)
-        self.log_chances = np.log(self._odds[self._cells]) - np.log(self._totals)
-
-    def gradients(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Those of the summed cross-entropy, for the states, the vectors and the bias."""
+    def __init__(self, states: np.ndarray, vectors: np.ndarray, chosen: np.ndarray):
+        self._states, self._vectors = states, vectors
+        self._cells = chosen * len(chosen) + np.arange(len(chosen))
+        with np.errstate(all="ignore"):
+            self._normalise(vectors @ states.T)
+        # Shifting the logits takes two more passes over them, and is hardly ever needed.
+        if not np.isfinite(self.log_chances.sum()):
+            logits = vectors @ states.T
+            self._normalise(logits - logits.max(axis=0))
+
+    def _normalise(self, logits: np.ndarray) -> None:
+        own = logits.take(self._cells)
+        self._odds = np.exp(logits, out=logits)
+        self._totals = np.ones(len(logits), logits.dtype) @ self._odds
+        self.log_chances = own - np.log(self._totals)
+
+    def gradients(self) -> tuple[np.ndarray, np.ndarray]:
+        """Those of the summed cross-entropy, for the states without their 1 and for the vectors."""
         d_logits = self._odds / self._totals
-        d_logits[self._cells] -= 1
-        return d_logits.T @ self._vectors, d_logits @ self._states, d_logits.sum(axis=1)
+        d_logits.reshape(-1)[self._cells] -= 1
+        return d_logits.T @ self._vectors[:, :-1], d_logits @ self._states
 
 
 class Pass:
@@ -74,82 +96,76 @@ class Pass:
     A place attends only to itself and to those before it, so padding at the end changes nothing.
     """
 
-    def __init__(self, weights: Weights, inputs: np.ndarray, targets: np.ndarray, scored: np.ndarray):
-        self._weights, self._inputs, self._scored = weights, inputs, np.flatnonzero(scored)
-        embedded = weights["embedding"].take(inputs, axis=0)
-        embedded += weights["position"]
-        self._embedded = embedded.reshape(-1, WIDTH)
+    def __init__(
+        self, weights: Weights, inputs: np.ndarray, targets: np.ndarray, scored: np.ndarray
+    ):
+        self._weights, self._inputs = weights, inputs
+        self._embedded = weights["embedding"].take(inputs, axis=0)
+        self._embedded += weights["position"]
 
         # The scored places go on sorted by the class of their target, one slice for each class.
-        bounds = class_bounds(len(weights["token"]))
-        wanted = targets.ravel()[self._scored]
-        classes = np.repeat(np.arange(len(bounds) - 1, dtype=np.uint8), np.diff(bounds))[wanted]
+        bounds, places = class_bounds(len(weights["token"])), np.flatnonzero(scored)
+        wanted = targets.take(places)
+        classes = _classes(len(weights["token"])).take(wanted)
         order = np.argsort(classes, kind="stable")
-        self._scored, wanted, classes = self._scored[order], wanted[order], classes[order]
+        self._scored, wanted, classes = places[order], wanted[order], classes[order].astype(int)
 
-        self._mixed = (self._embedded + self._attend()).take(self._scored, axis=0)
+        self._mixed = self._attend().take(self._scored, axis=0)
         self._hidden = np.maximum(self._mixed @ weights["expand"], 0)
-        states = self._hidden @ weights["contract"]
-        states += self._mixed
+        states = np.ones((len(order), WIDTH + 1), self._mixed.dtype)
+        states[:, :-1] = self._hidden @ weights["contract"] + self._mixed
 
-        self._of_class = _Choice(states, weights["class"], weights["class_bias"], classes)
+        self._of_class = _Choice(states, weights["class"], classes)
         self._of_token = []
-        log_chances = self._of_class.log_chances.astype(float)
-        edges = np.searchsorted(classes, np.arange(len(bounds), dtype=np.uint8))
-        for group in np.flatnonzero(np.diff(edges)):
-            places, tokens = slice(*edges[group : group + 2]), slice(*bounds[group : group + 2])
-            vectors, bias = weights["token"][tokens], weights["token_bias"][tokens]
-            choice = _Choice(states[places], vectors, bias, wanted[places] - tokens.start)
-            log_chances[places] += choice.log_chances
-            self._of_token.append((places, tokens, choice))
-        self.log_chances = np.empty_like(log_chances)
-        self.log_chances[order] = log_chances
+        edges = np.searchsorted(classes, np.arange(len(bounds))).tolist()
+        for (first, last), (low, high) in zip(pairwise(edges), pairwise(bounds), strict=True):
+            if first < last:
+                own = slice(first, last)
+                choice = _Choice(states[own], weights["token"][low:high], wanted[own] - low)
+                self._of_token.append((low, high, choice))
+        in_class = np.concatenate([choice.log_chances for _, _, choice in self._of_token])
+        self.log_chances = np.empty(len(order))
+        self.log_chances[order] = self._of_class.log_chances + in_class
 
     def _attend(self) -> np.ndarray:
-        projected = (self._embedded @ self._weights["attend"]).reshape(-1, CONTEXT, 3, HEADS, WIDTH // HEADS)
-        self._queries, self._keys, self._values = projected.transpose(2, 0, 3, 1, 4)
-        odds = _exponentiate(self._queries @ self._keys.mT)
-        odds *= np.tri(CONTEXT, dtype=odds.dtype)
-        odds /= (odds.reshape(-1, CONTEXT) @ np.ones(CONTEXT, odds.dtype)).reshape(-1, HEADS, CONTEXT, 1)
-        self._shares = odds
-        attended = np.empty_like(self._embedded)
-        np.matmul(odds, self._values, out=self._by_head(attended))
-        return attended
-
-    @staticmethod
-    def _by_head(rows: np.ndarray) -> np.ndarray:
-        return rows.reshape(-1, CONTEXT, HEADS, WIDTH // HEADS).transpose(0, 2, 1, 3)
+        """Each place's embedding plus the values of those that it attends to."""
+        embedded, flat = self._embedded, self._embedded.reshape(-1, WIDTH)
+        self._queries = (flat @ self._weights["query_key"]).reshape(embedded.shape)
+        logits = self._queries @ embedded.mT
+        odds = np.exp(logits.clip(-_LARGEST_LOGIT, _LARGEST_LOGIT, out=logits), out=logits)
+        odds *= _CAUSAL
+        self._odds = odds
+        self._totals = odds.reshape(-1, CONTEXT) @ np.ones((CONTEXT, WIDTH), odds.dtype)
+        self._gathered = (odds @ embedded).reshape(-1, WIDTH)
+        self._gathered /= self._totals
+        return self._gathered @ self._weights["value"] + flat
 
     def gradients(self) -> Gradients:
         """The gradients of the scored places' summed cross-entropy."""
-        weights = self._weights
-        d_states, d_class, d_class_bias = self._of_class.gradients()
-        rows, d_token, d_token_bias = [], [], []
-        for places, tokens, choice in self._of_token:
-            d_own, d_vectors, d_bias = choice.gradients()
-            d_states[places] += d_own
-            rows.append(np.arange(tokens.start, tokens.stop))
-            d_token.append(d_vectors)
-            d_token_bias.append(d_bias)
+        weights, embedded = self._weights, self._embedded
+        d_states, d_class = self._of_class.gradients()
+        d_own, d_token = zip(*(choice.gradients() for _, _, choice in self._of_token), strict=True)
+        d_states += np.concatenate(d_own)
+        rows = np.concatenate([np.arange(low, high) for low, high, _ in self._of_token])
 
         d_hidden = d_states @ weights["contract"].T * (self._hidden > 0)
-        d_embedded = np.zeros_like(self._embedded)
-        d_embedded[self._scored] = d_states + d_hidden @ weights["expand"].T
-
-        d_attended = self._by_head(d_embedded)
-        d_logits = self._shares * (d_attended @ self._values.mT)
-        d_logits -= self._shares * d_logits.sum(axis=-1, keepdims=True)
-        parts = [d_logits @ self._keys, d_logits.mT @ self._queries, self._shares.mT @ d_attended]
-        d_projected = np.stack(parts).transpose(1, 3, 0, 2, 4).reshape(-1, 3 * WIDTH)
-        d_embedded += d_projected @ weights["attend"].T
+        d_mixed = np.zeros_like(self._gathered)
+        d_mixed[self._scored] = d_states + d_hidden @ weights["expand"].T
+
+        shares = self._odds / self._totals[:, 0].reshape(-1, CONTEXT, 1)
+        d_gathered = (d_mixed @ weights["value"].T).reshape(embedded.shape)
+        usual = np.einsum("wpd,wpd->wp", d_gathered, self._gathered.reshape(embedded.shape))
+        d_logits = shares * (d_gathered @ embedded.mT - usual[..., None])
+        d_queries = (d_logits @ embedded).reshape(-1, WIDTH)
+        d_embedded = (shares.mT @ d_gathered + d_logits.mT @ self._queries).reshape(-1, WIDTH)
+        d_embedded += d_mixed + d_queries @ weights["query_key"].T
         return {
             "embedding": RowGradient.summed(self._inputs.ravel(), d_embedded),
-            "position": d_embedded.reshape(-1, CONTEXT, WIDTH).sum(axis=0),
-            "attend": self._embedded.T @ d_projected,
+            "position": d_embedded.reshape(embedded.shape).sum(axis=0),
+            "query_key": embedded.reshape(-1, WIDTH).T @ d_queries,
+            "value": self._gathered.T @ d_mixed,
             "expand": self._mixed.T @ d_hidden,
             "contract": self._hidden.T @ d_states,
             "class": d_class,
-            "class_bias": d_class_bias,
-            "token": RowGradient(np.concatenate(rows), np.concatenate(d_token)),
-            "token_bias": RowGradient(np.concatenate(rows), np.concatenate(d_token_bias)),
+            "token": RowGradient(rows, np.concatenate(d_token)),
         }

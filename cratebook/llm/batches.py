@@ -106,4 +106,6 @@ def in_blocks(rows: DataFrame) -> DataFrame:
             yield {name: part[name] for name in names} | numbers
             first += len(part)
 
-    return map_partitions(rows, number, StructType([*rows.schema, *StructType.fromDDL("block long, row long")]))
+    return map_partitions(
+        rows, number, StructType([*rows.schema, *StructType.fromDDL("block long, row long")])
+    )

@@ -50,7 +50,9 @@ def find_matches(
         raise ValueError(f"need window >= 1, probes >= 1 and slop from 0 to {_STRETCH // 2}")
     item_windows = _windows(benchmark, window)
     phrases = materialize(
-        item_windows.select("phrase").distinct().withColumn("query", F.monotonically_increasing_id())
+        item_windows.select("phrase").distinct().withColumn(
+            "query", F.monotonically_increasing_id()
+        )
     )
     queries = materialize(_rarest_terms(phrases, postings, probes))
     places = materialize(_intersect(postings, queries, probes, slop))
@@ -78,7 +80,9 @@ def contamination(
     matches = find_matches(docs, postings, benchmark, window=window, slop=slop)
 
     exact, end = F.col("gaps") == 0, F.col("start") + F.col("length")
-    earlier = Window.partitionBy("row_key").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = (
+        Window.partitionBy("row_key").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    )
     fresh = end - F.greatest("start", F.max(F.when(exact, end)).over(earlier))
     hits = matches.withColumn("fresh", F.when(exact, F.greatest(fresh, F.lit(0))))
     per_doc = hits.groupBy("row_key").agg(
@@ -95,7 +99,9 @@ def contamination(
         n_hit.alias("n_hit"),
         F.coalesce(F.sort_array("items"), F.array()).alias("items"),
         (n_hit > 0).alias("contaminated"),
-        F.coalesce(F.sort_array(F.array_except("all_items", "items")), F.array()).alias("near_items"),
+        F.coalesce(
+            F.sort_array(F.array_except("all_items", "items")), F.array()
+        ).alias("near_items"),
         "row_key",
     )
 

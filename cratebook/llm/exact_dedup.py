@@ -45,11 +45,15 @@ def exact_duplicates(
     settled, width = [], first_digit
     while not settled or not unsettled.isEmpty():
         level = materialize(_split_buckets(unsettled, width))
-        settled.append(level.where(~F.col("open")).drop("rest").withColumn("depth", F.lit(len(settled))))
+        settled.append(
+            level.where(~F.col("open")).drop("rest").withColumn("depth", F.lit(len(settled)))
+        )
         unsettled = level.where("open")
         width = min(width * _DIGIT_GROWTH, _WIDEST_DIGIT)
 
-    repeats = Window.partitionBy("depth", "bucket", "doc_id", _lone_row()).orderBy("carried.row_key")
+    repeats = Window.partitionBy("depth", "bucket", "doc_id", _lone_row()).orderBy(
+        "carried.row_key"
+    )
     kept = F.col("doc_id").eqNullSafe(F.col("keep_id")) & (F.row_number().over(repeats) == 1)
     return reduce(DataFrame.union, settled).select(
         "doc_id", "keep_id", "group_size", kept.alias("kept"), "carried.*"

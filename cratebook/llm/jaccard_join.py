@@ -1,8 +1,9 @@
 """An exact Jaccard self-join of word shingles, and the groups of near duplicates that it gives.
 
-It follows Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection" (2008). Two similar
-sets share a token of both their rare-first prefixes, so only prefix tokens are joined. Length,
-positional and suffix filters then discard pairs, and each pair that is left is verified once.
+It follows Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection" (2008). Two
+similar sets share a token of both their rare-first prefixes, so only prefix tokens are joined.
+Length, positional and suffix filters then discard pairs, and each pair that is left is verified
+once.
 
 A large group of copies would make that quadratic, so pairs that can't change any group are never
 formed. Equal sets take part once. While lists are long, each one's members meet only its most
@@ -36,8 +37,9 @@ def near_duplicates(docs: DataFrame, *, width: int = 5, percent: int = 80) -> Da
     A document's set is its distinct shingles of `width` words, split at ASCII white space with A-Z
     lower-cased. Fewer words make one shingle. Shingles are compared by 56-bit hashes.
 
-    Every row comes back, with `doc_id`, `n_shingles`, `component_id` (the smallest id of its group),
-    `component_size`, `kept` and `row_key`. One row of each group is kept: the one with that id.
+    Every row comes back, with `doc_id`, `n_shingles`, `component_id` (the smallest id of its
+    group), `component_size`, `kept` and `row_key`. One row of each group is kept: the one with that
+    id.
 
     A null or blank text has the empty set and is linked with nothing, not even its own repeats.
     Other repeated rows fall into one group. Rows with a null or shared id are judged by their own
@@ -66,7 +68,9 @@ def near_duplicates(docs: DataFrame, *, width: int = 5, percent: int = 80) -> Da
         )
     )
     grouped = salted_lookup(
-        members.select("fingerprint", "component"), groups, ["component"], "fingerprint", sizes=groups
+        members.select(
+            "fingerprint", "component"
+        ), groups, ["component"], "fingerprint", sizes=groups
     )
     narrow = rows.drop("tokens")
     linked = salted_lookup(narrow, grouped, ["fingerprint"], "row", "inner", sizes=sets)
@@ -86,7 +90,11 @@ def _may_overlap(tokens_left: Column, sizes: Column, percent: int) -> Column:
 
 
 def _with_component(rows: DataFrame, roots: DataFrame) -> DataFrame:
-    return lookup(rows, roots, ["node"]).withColumn("component", F.coalesce("root", "node")).drop("root")
+    return (
+        lookup(rows, roots, ["node"])
+        .withColumn("component", F.coalesce("root", "node"))
+        .drop("root")
+    )
 
 
 def _prefix_lists(sets: DataFrame, percent: int) -> DataFrame:
@@ -96,7 +104,9 @@ def _prefix_lists(sets: DataFrame, percent: int) -> DataFrame:
     needed, because a pair is judged at the first token that it shares.
     """
     length = F.floor(F.col("size").cast("long") * (100 - percent) / 100).cast("int") + 1
-    prefixes = sets.select("node", "size", F.posexplode(F.slice("tokens", 1, length)).alias("position", "token"))
+    prefixes = sets.select(
+        "node", "size", F.posexplode(F.slice("tokens", 1, length)).alias("position", "token")
+    )
     entries = prefixes.where(F.shiftright("token", HASH_BITS) > 0)
     lists = entries.groupBy("token").agg(
         F.count("*").alias("count"),
@@ -107,7 +117,9 @@ def _prefix_lists(sets: DataFrame, percent: int) -> DataFrame:
     alike = lists.where(F.col("count") > 1).groupBy("count", "first_member", "members", "smallest")
     needed = materialize(alike.agg(F.min("token").alias("token")))
     listed = salted_lookup(entries, needed, ["token"], "node", "inner", sizes=needed)
-    hopeful = _may_overlap(F.col("size") - F.col("position"), F.col("size") + F.col("smallest"), percent)
+    hopeful = _may_overlap(
+        F.col("size") - F.col("position"), F.col("size") + F.col("smallest"), percent
+    )
     return materialize(listed.where(hopeful).select(*entries.columns))
 
 
@@ -143,7 +155,9 @@ def _mixed_lists(entries: DataFrame) -> DataFrame:
 
     The pivot is a set with few rarer tokens, hence a central one, from outside the main group.
     """
-    parts = entries.groupBy("token", "component").agg(F.count("*").alias("share"), F.min(_entry()).alias("centre"))
+    parts = entries.groupBy("token", "component").agg(
+        F.count("*").alias("share"), F.min(_entry()).alias("centre")
+    )
     rank = F.struct("share", "centre")
     lists = parts.groupBy("token").agg(
         F.sum("share").alias("count"),
@@ -164,7 +178,9 @@ def _all_meetings(members: DataFrame) -> DataFrame:
     shared = "token", "outsiders", "count"
     ones = members.where(~in_main).select(*shared, _entry().alias("one"))
     others = members.select(*shared, _entry().alias("other"), in_main.alias("in_main"))
-    met = tiled_join(ones, others, ["token"], sizes=("outsiders", "count"), salts=("one.node", "other.node"))
+    met = tiled_join(
+        ones, others, ["token"], sizes=("outsiders", "count"), salts=("one.node", "other.node")
+    )
     return met.where(F.col("in_main") | (F.col("one.node") < F.col("other.node")))
 
 
@@ -191,7 +207,9 @@ def _verify(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     for end in ("target", "source"):
         tokens = sets.select(F.col("node").alias(end), F.col("tokens").alias(f"{end}_tokens"))
         other_end = "source" if end == "target" else "target"
-        with_tokens = salted_lookup(with_tokens, tokens, [end], other_end, "inner", pairs.groupBy(end).count())
+        with_tokens = salted_lookup(
+            with_tokens, tokens, [end], other_end, "inner", pairs.groupBy(end).count()
+        )
     judge = partial(_judge_pairs, percent=percent)
     return map_partitions(with_tokens, judge, "source long, target long, similar boolean")
 

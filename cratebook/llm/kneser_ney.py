@@ -1,7 +1,7 @@
 """Interpolated Kneser-Ney models of the characters in words, held in sorted arrays of hashes.
 
-A gram is a row of `ORDER` code points, of which the last is predicted. Words are padded with spaces,
-so a gram never spans two words, and a text's cost is the sum of its words' costs.
+A gram is a row of `ORDER` code points, of which the last is predicted. Words are padded with
+spaces, so a gram never spans two words, and a text's cost is the sum of its words' costs.
 """
 
 from dataclasses import dataclass
@@ -24,7 +24,10 @@ def _hashes(grams: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Spelling:
-    """The grams of some texts' letters. Distinct word `i` has `grams[codes[offsets[i]:offsets[i + 1]]]`."""
+    """The grams of some texts' letters.
+
+    Distinct word `i` has `grams[codes[offsets[i]:offsets[i + 1]]]`.
+    """
 
     words: Words
     grams: np.ndarray
@@ -64,7 +67,7 @@ class _Table:
 
 @dataclass(frozen=True)
 class KneserNey:
-    """For each length of gram from 1: its discounted share, and its context's weight for shorter ones."""
+    """For each length of gram from 1: its discounted share, and its context's back-off weight."""
 
     levels: list[tuple[_Table, _Table]]
     alphabet: int
@@ -79,13 +82,19 @@ class KneserNey:
         for _ in range(ORDER):
             once, twice = np.count_nonzero(counts == 1), np.count_nonzero(counts == 2)
             discount = (once + 1) / (once + 2 * twice + 2)
-            contexts, context_of, kinds = np.unique(_hashes(grams[:, :-1]), return_inverse=True, return_counts=True)
+            contexts, context_of, kinds = np.unique(
+                _hashes(grams[:, :-1]), return_inverse=True, return_counts=True
+            )
             totals = np.bincount(context_of, counts)
             hashes, order = np.unique(_hashes(grams), return_index=True)
             shares = ((counts - discount) / totals[context_of])[order]
             weights = discount * kinds / totals
-            levels.append((_Table(hashes, np.append(shares, 0)), _Table(contexts, np.append(weights, 1))))
-            _, examples, counts = np.unique(_hashes(grams[:, 1:]), return_index=True, return_counts=True)
+            levels.append(
+                (_Table(hashes, np.append(shares, 0)), _Table(contexts, np.append(weights, 1)))
+            )
+            _, examples, counts = np.unique(
+                _hashes(grams[:, 1:]), return_index=True, return_counts=True
+            )
             grams = grams[examples, 1:]
         return cls(levels[::-1], alphabet)
 

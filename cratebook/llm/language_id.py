@@ -60,7 +60,9 @@ class LanguageIdentifier:
             "lang_pred": names[best],
             "score": scores,
             "cross_entropy": pa.array(entropy, mask=~known),
-            "rejected": ~known | (scores < least_score) | (entropy > usual + leeway * _spread(characters)),
+            "rejected": ~known | (scores < least_score) | (
+                entropy > usual + leeway * _spread(characters)
+            ),
         }
 
 
@@ -75,14 +77,18 @@ def _posteriors(entropies: np.ndarray, characters: np.ndarray, sharpness: float)
     return odds / odds.sum(axis=1, keepdims=True)
 
 
-def fit_languages(docs: DataFrame, *, model_grams: int = 1_000_000, reject_share: float = 0.002) -> LanguageIdentifier:
+def fit_languages(
+    docs: DataFrame, *, model_grams: int = 1_000_000, reject_share: float = 0.002
+) -> LanguageIdentifier:
     """Learn from the whole `text` of every row whose `lang` isn't null. Repeats count again.
 
     The models are broadcast, so together they keep `model_grams` grams: those with the largest
     share of their language. Any others are predicted from shorter contexts. The limits on
     cross-entropy are those that reject `reject_share` of a language's own texts.
     """
-    labelled = docs.where(F.isnotnull("lang")).select(F.col("lang").cast("string"), whole_text().alias("text"))
+    labelled = docs.where(F.isnotnull("lang")).select(
+        F.col("lang").cast("string"), whole_text().alias("text")
+    )
     labelled = labelled.withColumn("left_out", F.pmod(F.xxhash64("text"), _CALIBRATE_ONE_IN) == 0)
     counts = materialize(
         map_partitions(labelled, _count_grams, "lang string, gram string, count long, left_in long")
@@ -90,15 +96,21 @@ def fit_languages(docs: DataFrame, *, model_grams: int = 1_000_000, reject_share
         .agg(F.sum("count").alias("count"), F.sum("left_in").alias("left_in"))
     )
     totals = counts.groupBy("lang").agg(F.sum("count").alias("total"))
-    ranked = lookup(counts, totals, ["lang"]).orderBy(-F.col("count") / F.col("total"), "lang", "gram")
+    ranked = lookup(counts, totals, ["lang"]).orderBy(
+        -F.col("count") / F.col("total"), "lang", "gram"
+    )
     grams = ranked.limit(model_grams).toArrow()
 
-    calibrated = _calibrate(LanguageIdentifier(_estimate(grams, "left_in")), labelled.where("left_out"), reject_share)
+    calibrated = _calibrate(
+        LanguageIdentifier(_estimate(grams, "left_in")), labelled.where("left_out"), reject_share
+    )
     return replace(calibrated, models=_estimate(grams, "count"))
 
 
 def identify_languages(
-    docs: DataFrame, identifier: LanguageIdentifier, *, least_score: float = 0.6, carry: Sequence[str] = ("doc_id",)
+    docs: DataFrame, identifier: LanguageIdentifier, *, least_score: float = 0.6, carry: Sequence[
+        str
+    ] = ("doc_id",)
 ) -> DataFrame:
     """Every row's `carry` columns with `lang_pred`, `score`, `cross_entropy` and `rejected`.
 
@@ -111,7 +123,9 @@ def identify_languages(
     """
     shared = docs.sparkSession.sparkContext.broadcast(identifier)
     schema = "lang_pred string, score double, cross_entropy double, rejected boolean"
-    return describe_texts(docs, lambda texts: shared.value.identify(texts, least_score), schema, carry)
+    return describe_texts(
+        docs, lambda texts: shared.value.identify(texts, least_score), schema, carry
+    )
 
 
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -126,8 +140,12 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
             }
             left_in = np.repeat(~rows["left_out"].to_numpy(zero_copy_only=False), words.lengths)
             for name, codes in (("count", words.codes), ("left_in", words.codes[left_in])):
-                uses = np.repeat(np.bincount(codes, minlength=len(words.distinct)), np.diff(spelling.offsets))
-                columns[name] = np.bincount(spelling.codes, uses, len(spelling.grams)).astype(np.int64)
+                uses = np.repeat(
+                    np.bincount(codes, minlength=len(words.distinct)), np.diff(spelling.offsets)
+                )
+                columns[name] = np.bincount(
+                    spelling.codes, uses, len(spelling.grams)
+                ).astype(np.int64)
             yield columns
 
 
@@ -142,7 +160,9 @@ def _estimate(counts: pa.Table, column: str) -> dict[str, KneserNey]:
     return models
 
 
-def _calibrate(identifier: LanguageIdentifier, unseen: DataFrame, reject_share: float) -> LanguageIdentifier:
+def _calibrate(
+    identifier: LanguageIdentifier, unseen: DataFrame, reject_share: float
+) -> LanguageIdentifier:
     """Choose the sharpness of least log loss and each language's limits, over all unseen texts."""
     names = list(identifier.models)
     if not names:
@@ -167,14 +187,23 @@ def _calibrate(identifier: LanguageIdentifier, unseen: DataFrame, reject_share:
     measured = materialize(measured.where(F.col("characters") > 0))
     losses = measured.agg(*[F.sum(F.col("losses")[i]) for i in range(len(_SHARPNESSES))]).first()
     # A slight pull towards 1 decides where the texts are too few or too easy to.
-    sharpness = _SHARPNESSES[np.argmin([loss or 0 for loss in losses] + np.abs(np.log(_SHARPNESSES)))]
+    sharpness = _SHARPNESSES[
+        np.argmin([loss or 0 for loss in losses] + np.abs(np.log(_SHARPNESSES)))
+    ]
 
     usual = measured.groupBy("lang").agg(F.percentile_approx("entropy", 0.5).alias("usual"))
     excess = (F.col("entropy") - F.col("usual")) / _spread(F.col("characters"))
     limits = (
         lookup(measured, usual, ["lang"])
         .groupBy("lang", "usual")
-        .agg(F.percentile_approx(excess, 1 - reject_share).alias("leeway"), F.count("*").alias("texts"))
+        .agg(
+            F.percentile_approx(excess, 1 - reject_share).alias("leeway"),
+            F.count("*").alias("texts"),
+        )
         .where(F.col("texts") >= _FEWEST_FOR_LIMIT)
     )
-    return replace(identifier, sharpness=sharpness, limits={row.lang: (row.usual, row.leeway) for row in limits.collect()})
+    return replace(
+        identifier,
+        sharpness=sharpness,
+        limits={row.lang: (row.usual, row.leeway) for row in limits.collect()},
+    )

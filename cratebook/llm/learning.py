@@ -30,7 +30,9 @@ def sigmoid(logits: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * logits)
 
 
-def fit_logistic(features: np.ndarray, labels: np.ndarray, weights: np.ndarray, penalty: float = 1.0) -> np.ndarray:
+def fit_logistic(
+    features: np.ndarray, labels: np.ndarray, weights: np.ndarray, penalty: float = 1.0
+) -> np.ndarray:
     """Coefficients, then the intercept, of a ridge logistic regression by damped Newton steps."""
     design = np.column_stack([features, np.ones(len(labels))])
     signs = 2.0 * labels - 1
@@ -82,7 +84,9 @@ class Adam:
     def __init__(self, weights: Weights):
         self._weights = weights
         self._means = {name: np.zeros(array.shape, array.dtype) for name, array in weights.items()}
-        self._squares = {name: np.zeros(array.shape, array.dtype) for name, array in weights.items()}
+        self._squares = {
+            name: np.zeros(array.shape, array.dtype) for name, array in weights.items()
+        }
         self._steps = 0
 
     def step(self, gradients: Gradients, rate: float) -> None:

@@ -90,7 +90,9 @@ def scan_licenses(
         F.sort_array(F.collect_set(F.struct("start", "label", "containment"))).alias("blocks")
     )
     rows = scanned.where(F.col("position") == 0).select("row_key", "n_words")
-    joined = rows.join(_phrase_places(hits, sought), "row_key", "left").join(blocks, "row_key", "left")
+    joined = rows.join(_phrase_places(hits, sought), "row_key", "left").join(
+        blocks, "row_key", "left"
+    )
     filled = joined.withColumns({c: F.coalesce(c, F.array()) for c in ("phrase_labels", "blocks")})
     return filled.select(
         "row_key.doc_id",
@@ -115,7 +117,9 @@ def _tokenized(spark: SparkSession, labelled: Labelled) -> DataFrame:
     numbered = [(number, *entry) for number, entry in enumerate(labelled)]
     table = literal_table(spark, numbered, "number int, label string, text string")
     tokens = F.array_compact(F.transform("words", lambda _, position: _token_at(position)))
-    return table.withColumn("words", plain_words("text")).select("number", "label", tokens.alias("tokens"))
+    return table.withColumn("words", plain_words("text")).select(
+        "number", "label", tokens.alias("tokens")
+    )
 
 
 def _scan(docs: DataFrame, vocabulary: DataFrame) -> DataFrame:
@@ -135,10 +139,14 @@ def _scan(docs: DataFrame, vocabulary: DataFrame) -> DataFrame:
 def _phrase_places(hits: DataFrame, phrases: DataFrame) -> DataFrame:
     """Sum up, by document, the places at which all tokens of a phrase follow one another."""
     parts = phrases.select(
-        "number", "label", F.size("tokens").alias("size"), F.posexplode("tokens").alias("offset", "token")
+        "number", "label", F.size("tokens").alias("size"), F.posexplode("tokens").alias(
+            "offset", "token"
+        )
     )
     start = (F.col("position") - F.col("offset")).alias("start")
-    aligned = hits.join(F.broadcast(parts), "token").groupBy("row_key", "number", "label", "size", start)
+    aligned = hits.join(F.broadcast(parts), "token").groupBy(
+        "row_key", "number", "label", "size", start
+    )
     places = aligned.agg(F.size(F.collect_set("offset")).alias("found")).where("found = size")
     return places.groupBy("row_key").agg(
         F.count("*").alias("n_phrases"),
@@ -179,7 +187,9 @@ def _similar_blocks(hits: DataFrame, templates: DataFrame, percent: int, stride:
 
     template_prefixes = F.broadcast(prefixes(ordered, "template", F.col("needed")))
     long_enough = F.size("block") >= F.col("needed")
-    tokens_left = F.least(F.size("block") - F.col("in_block"), F.size("template") - F.col("in_template"))
+    tokens_left = F.least(
+        F.size("block") - F.col("in_block"), F.size("template") - F.col("in_template")
+    )
     candidates = prefixes(blocks, "block", F.lit(least_needed)).join(template_prefixes, "token")
     shared = F.array_intersect("template", "block")
     # A pair may meet at several tokens. It counts at the first one that it shares.

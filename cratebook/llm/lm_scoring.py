@@ -1,8 +1,8 @@
 """The probability of whole texts under a self-attention model that is trained on the cluster.
 
-The model (`attention`) reads the subwords of a text's lower-cased words, then an end. It starts from
-the subword frequencies that the corpus's word counts imply. In each pass of training, every task
-improves its own copy on its own documents, and Spark averages the changes. Scoring slides
+The model (`attention`) reads the subwords of a text's lower-cased words, then an end. It starts
+from the subword frequencies that the corpus's word counts imply. In each pass of training, every
+task improves its own copy on its own documents, and Spark averages the changes. Scoring slides
 overlapping windows over a text; the overlap is context only, so each subword is scored once.
 """
 
@@ -28,26 +28,31 @@ from cratebook.llm.subwords import vocabulary_file, word_encoder
 from cratebook.llm.unigrams import PARTIAL_SCORES, Unigrams
 from cratebook.sources.scratch import tidy
 
-_OVERLAP = 6
+_OVERLAP = 4
 _STRIDE = CONTEXT - _OVERLAP
-_WINDOWS_PER_PASS = 192
+_WINDOWS_PER_PASS = 512
+# Training draws passages of this many words.
+_PASSAGE = 64
 # Changes travel in chunks of this many weights, and chunks without any stay behind.
 _CHUNK = 2048
 
 
 class Windows:
-    """The overlapping context windows of some sequences of tokens."""
+    """The overlapping context windows of some sequences, with the ends of those not `cut`."""
 
-    def __init__(self, tokens: np.ndarray, offsets: np.ndarray, end: int):
+    def __init__(
+        self, tokens: np.ndarray, offsets: np.ndarray, end: int, cut: np.ndarray | bool = False
+    ):
         # Each sequence's end also serves as the first input of the next.
         self._line = np.insert(tokens, offsets, end)
-        self.lengths = np.diff(offsets) + 1
-        counts = np.maximum(-(-(self.lengths - _OVERLAP) // _STRIDE), 1)
-        bounds = offsets_of(self.lengths)
+        lengths = np.diff(offsets) + 1
+        counts = np.maximum(-(-(lengths - cut - _OVERLAP) // _STRIDE), 1)
+        bounds = offsets_of(lengths)
         self.sequences = owners(offsets_of(counts))
         shifts = ranges(np.zeros_like(counts), counts) * _STRIDE
         self._starts = bounds[self.sequences] + shifts
-        self._firsts, self._ends = self._starts + _OVERLAP * (shifts > 0), bounds[self.sequences + 1]
+        self._firsts = self._starts + _OVERLAP * (shifts > 0)
+        self._ends = (bounds[1:] - cut)[self.sequences]
 
     def __len__(self) -> int:
         return len(self._starts)
@@ -62,16 +67,16 @@ class Windows:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A file of BPE ranks, the frequency rank of each of its ids and of the end, and the weights."""
+    """A file of BPE ranks, the frequency rank of each id and of the end, and the weights."""
 
     vocabulary: str
     ranks: np.ndarray
     weights: Weights
 
-    def windows(self, words: Words) -> Windows:
+    def windows(self, words: Words, cut: np.ndarray | bool = False) -> Windows:
         """The texts as the network's input."""
         ids, offsets = word_encoder(self.vocabulary).encode(words)
-        return Windows(self.ranks[ids], offsets, self.ranks[-1])
+        return Windows(self.ranks[ids], offsets, self.ranks[-1], cut)
 
     def log10_chances(self, words: Words) -> np.ndarray:
         """The base-10 logarithm of each text's probability."""
@@ -90,18 +95,18 @@ def fit_language_model(
     unigrams: Unigrams,
     vocabulary: str | None = None,
     *,
-    one_window_in: int = 12,
+    one_passage_in: int = 12,
     passes: int = 2,
     seed: int = 0,
 ) -> LanguageModel:
     """Train on the documents that `unigrams` has counted.
 
-    Each document is in one of the `passes`. Training takes one window in `one_window_in`, evenly
+    Each document is in one of the `passes`. Training takes one passage in `one_passage_in`, evenly
     through all texts and at every size of corpus; 1 is a full epoch. `vocabulary` is by default
     `byte_bpe_50k.tiktoken` in TOKENIZER_DIR. The weights depend on how the input is partitioned.
     """
-    if one_window_in < 1:
-        raise ValueError(f"one_window_in must be at least 1, got {one_window_in}")
+    if one_passage_in < 1:
+        raise ValueError(f"one_passage_in must be at least 1, got {one_passage_in}")
     vocabulary = vocabulary or vocabulary_file("byte_bpe_50k.tiktoken")
     encoder, common = word_encoder(vocabulary), unigrams.common
     ids, offsets = encoder.encode_each(common.words)
@@ -112,15 +117,31 @@ def fit_language_model(
     model = LanguageModel(vocabulary, np.argsort(by_frequency).astype(np.int32), weights)
 
     # A small corpus needs many small steps, and a large one is served faster by large ones.
-    per_step = int(np.clip(math.sqrt(unigrams.tokens / one_window_in) / 20, 4, _WINDOWS_PER_PASS))
+    per_step = int(np.clip(math.sqrt(unigrams.tokens / one_passage_in) / 20, 4, _WINDOWS_PER_PASS))
     for number in range(passes):
         share = docs.where(F.pmod(F.xxhash64("doc_id"), passes) == number)
-        model = _train_once(share.select(whole_text().alias("text")), model, one_window_in, per_step, (seed, number))
+        model = _train_once(
+            share.select(
+                whole_text().alias("text")
+            ), model, one_passage_in, per_step, (seed, number)
+        )
     return model
 
 
+def _passages(words: Words, one_in: int, random: np.random.Generator) -> tuple[Words, np.ndarray]:
+    """Every so-manyth passage of the texts, and whether each stops before its text's end."""
+    counts = np.maximum(-(-words.lengths // _PASSAGE), 1)
+    chosen = slice(random.integers(min(one_in, counts.sum())), None, one_in)
+    texts = owners(offsets_of(counts))[chosen]
+    starts = words.offsets[texts] + ranges(np.zeros_like(counts), counts)[chosen] * _PASSAGE
+    left = words.offsets[texts + 1] - starts
+    return words.passages(starts, np.minimum(left, _PASSAGE)), left > _PASSAGE
+
+
 def _train_once(
-    texts: DataFrame, model: LanguageModel, one_window_in: int, per_step: int, seed: tuple[int, int]
+    texts: DataFrame, model: LanguageModel, one_passage_in: int, per_step: int, seed: tuple[
+        int, int
+    ]
 ) -> LanguageModel:
     """The mean of the tasks' models, each weighted by the windows that it has learned from."""
     shared = texts.sparkSession.sparkContext.broadcast(model)
@@ -131,9 +152,8 @@ def _train_once(
         optimiser = Adam(weights)
         random = np.random.default_rng([*seed, TaskContext.get().partitionId()])
         for part in text_slices(batches):
-            windows = start.windows(Words.of(part["text"]))
-            first = random.integers(min(one_window_in, len(windows)))
-            chosen = random.permutation(np.arange(first, len(windows), one_window_in))
+            windows = start.windows(*_passages(Words.of(part["text"]), one_passage_in, random))
+            chosen = random.permutation(len(windows))
             for step in np.array_split(chosen, math.ceil(len(chosen) / per_step)):
                 optimiser.step(attention.Pass(weights, *windows.batch(step)).gradients(), 0.015)
             learned_from += len(chosen)
@@ -147,7 +167,9 @@ def _train_once(
                 "windows": [learned_from] * len(firsts),
             }
 
-    changes = map_partitions(texts, learn, "name string, first long, change array<float>, windows double")
+    changes = map_partitions(
+        texts, learn, "name string, first long, change array<float>, windows double"
+    )
     mean = Summarizer.mean(array_to_vector(F.col("change")), F.col("windows"))
     weights = {name: array.copy() for name, array in model.weights.items()}
     for name, first, change in changes.groupBy("name", "first").agg(mean).collect():

@@ -30,7 +30,18 @@ VIEWS = ("content", "metadata")
 _WORD_BUCKETS, _ORIGIN_BUCKETS = 192, 64
 _CALIBRATE_ONE_IN = 4
 # Kinds of ASCII character whose shares describe a page's layout. All other bytes are one more kind.
-_LAYOUT_KINDS = (string.ascii_lowercase, string.ascii_uppercase, string.digits, " ", "\n", ".", ",", "!?", "|\t", "#$%&*<>=@^_{}~")
+_LAYOUT_KINDS = (
+    string.ascii_lowercase,
+    string.ascii_uppercase,
+    string.digits,
+    " ",
+    "\n",
+    ".",
+    ",",
+    "!?",
+    "|\t",
+    "#$%&*<>=@^_{}~",
+)
 
 
 @dataclass(frozen=True)
@@ -43,10 +54,16 @@ class _Examples:
 
     @classmethod
     def of(cls, rows: pa.Table, column: str, weight: float = 1.0) -> "_Examples":
-        return cls(_matrix(rows[column].combine_chunks()), rows["label"].to_numpy(), np.full(len(rows), weight))
+        return cls(
+            _matrix(rows[column].combine_chunks()),
+            rows["label"].to_numpy(),
+            np.full(len(rows), weight),
+        )
 
     def __add__(self, other: "_Examples") -> "_Examples":
-        return _Examples(*map(np.concatenate, zip(vars(self).values(), vars(other).values(), strict=True)))
+        return _Examples(
+            *map(np.concatenate, zip(vars(self).values(), vars(other).values(), strict=True))
+        )
 
     def fit(self) -> np.ndarray:
         return fit_logistic(self.features, self.labels, self.weights)
@@ -96,7 +113,9 @@ def score_quality(
 
     models = {view: examples[view].fit() for view in VIEWS}
     good_share = known_labels(labels).agg(F.avg("label")).first()[0]
-    return _combined_scores(described, models, sample.filter(unseen) if unseen.any() else sample, good_share)
+    return _combined_scores(
+        described, models, sample.filter(unseen) if unseen.any() else sample, good_share
+    )
 
 
 def _views(docs: DataFrame) -> DataFrame:
@@ -106,19 +125,28 @@ def _views(docs: DataFrame) -> DataFrame:
         return F.pmod(F.xxhash64(F.lit(name), name), _ORIGIN_BUCKETS).alias(name)
 
     stated = F.log1p(F.greatest(F.col("n_chars").try_cast("long"), F.lit(0))).alias("stated_size")
-    rows = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"), bucket("lang"), bucket("source"), stated)
+    rows = docs.select(
+        F.col("doc_id").cast("long"),
+        whole_text().alias("text"),
+        bucket("lang"),
+        bucket("source"),
+        stated,
+    )
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for part in text_slices(batches):
             views = {"content": _content(part["text"]), "metadata": _metadata(part)}
-            packed = {name: [row.tobytes() for row in matrix.astype("<f2")] for name, matrix in views.items()}
+            packed = {
+                name: [row.tobytes() for row in matrix.astype("<f2")]
+                for name, matrix in views.items()
+            }
             yield {"doc_id": part["doc_id"]} | packed
 
     return map_partitions(rows, describe, "doc_id long, content binary, metadata binary")
 
 
 def _content(texts: pa.Array) -> np.ndarray:
-    """Shares of hashed words, then of words said twice running, of the top word and of distinct ones."""
+    """Shares of each hashed word, of words said twice running, the top word and distinct ones."""
     words = Words.of(texts)
     terms, docs, counts = words.postings()
     sizes = np.maximum(words.lengths, 1)
@@ -129,8 +157,14 @@ def _content(texts: pa.Array) -> np.ndarray:
     again[words.offsets[:-1][words.lengths > 0]] = False
     top = np.zeros(len(texts), np.int64)
     np.maximum.at(top, docs, counts)
-    repetition = [sums(again.astype(np.int64), words.offsets), top, np.bincount(docs, minlength=len(texts))]
-    return 4 * np.sqrt(np.column_stack([bag.reshape(-1, _WORD_BUCKETS), *repetition]) / sizes[:, None])
+    repetition = [
+        sums(again.astype(np.int64), words.offsets),
+        top,
+        np.bincount(docs, minlength=len(texts)),
+    ]
+    return (
+        4 * np.sqrt(np.column_stack([bag.reshape(-1, _WORD_BUCKETS), *repetition]) / sizes[:, None])
+    )
 
 
 def _metadata(pages: pa.RecordBatch) -> np.ndarray:
@@ -149,15 +183,19 @@ def _metadata(pages: pa.RecordBatch) -> np.ndarray:
 
     compressor = zstandard.ZstdCompressor(level=1)
     stored = [len(compressor.compress(page)) for page in np.split(data, offsets[1:-1])]
-    return np.column_stack([origin, layout, np.log(sizes), np.log(stored), pages["stated_size"].to_numpy()])
+    return np.column_stack(
+        [origin, layout, np.log(sizes), np.log(stored), pages["stated_size"].to_numpy()]
+    )
 
 
 def _matrix(packed: pa.Array) -> np.ndarray:
     return utf8_bytes(packed)[0].view("<f2").reshape(len(packed), -1).astype(np.float32)
 
 
-def _surest(rows: DataFrame, models: dict[str, np.ndarray], picks: int, confidence: float) -> pa.Table:
-    """Each view's surest rows of either `label`, with the `features` that the other, its `pupil`, sees."""
+def _surest(
+    rows: DataFrame, models: dict[str, np.ndarray], picks: int, confidence: float
+) -> pa.Table:
+    """Each view's surest rows of either `label`, with the `features` that its `pupil` sees."""
 
     def propose(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
@@ -174,28 +212,40 @@ def _surest(rows: DataFrame, models: dict[str, np.ndarray], picks: int, confiden
                         "features": batch[pupil].take(best),
                     }
 
-    proposed = map_partitions(rows, propose, "pupil string, label int, margin double, row long, features binary")
+    proposed = map_partitions(
+        rows, propose, "pupil string, label int, margin double, row long, features binary"
+    )
     picked = top_per_group(proposed, ["pupil", "label"], [F.desc("margin"), "row"], picks)
     return picked.toArrow().sort_by("row")
 
 
-def _combined_scores(rows: DataFrame, models: dict[str, np.ndarray], unseen: pa.Table, good_share: float) -> DataFrame:
+def _combined_scores(
+    rows: DataFrame, models: dict[str, np.ndarray], unseen: pa.Table, good_share: float
+) -> DataFrame:
     """Scale each view's logit by Platt's method, and weigh the two by a regression on both."""
     labels = unseen["label"].to_numpy()
-    weights = np.array([1 - good_share, good_share])[labels] * len(labels) / np.bincount(labels)[labels]
+    weights = (
+        np.array([1 - good_share, good_share])[labels] * len(labels) / np.bincount(labels)[labels]
+    )
 
     def raw_logits(view: str, packed: pa.Array) -> np.ndarray:
         return logits_of(models[view], _matrix(packed))[:, None]
 
     known = {view: raw_logits(view, unseen[view].combine_chunks()) for view in VIEWS}
     scales = {view: fit_logistic(known[view], labels, weights) for view in VIEWS}
-    mix = fit_logistic(np.column_stack([logits_of(scales[view], known[view]) for view in VIEWS]), labels, weights)
+    mix = fit_logistic(
+        np.column_stack([logits_of(scales[view], known[view]) for view in VIEWS]), labels, weights
+    )
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
-            logits = {view: logits_of(scales[view], raw_logits(view, batch[view])) for view in VIEWS}
+            logits = {
+                view: logits_of(scales[view], raw_logits(view, batch[view])) for view in VIEWS
+            }
             combined = logits_of(mix, np.column_stack(list(logits.values())))
             own = {f"{view}_score": sigmoid(logits[view]) for view in VIEWS}
             yield {"doc_id": batch["doc_id"], "score": sigmoid(combined)} | own
 
-    return map_partitions(rows, score, "doc_id long, score double, content_score double, metadata_score double")
+    return map_partitions(
+        rows, score, "doc_id long, score double, content_score double, metadata_score double"
+    )

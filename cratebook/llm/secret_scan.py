@@ -43,12 +43,14 @@ _NAME_WEIGHTS = (
 # Values that stand in for a secret, or say where to get it.
 _PLACEHOLDER = (
     r"(?i)^(\$\w+|\$?\{.*\}|<.*>|%.*%|[x*.#_-]+|null|none|undefined|required|optional|password)$"
-    r"|change_?me|your[_ -]|example|placeholder|redacted|^(process\.env|os\.environ|settings|self)\."
+    r"|change_?me|your[_ -]|example|placeholder|redacted"
+    r"|^(process\.env|os\.environ|settings|self)\."
 )
 
 _LEXED = (
     "matches array<struct<start: long, end: long, kind: string>>,"
-    "pairs array<struct<name: string, value: string, pieces: array<struct<start: long, end: long>>>>"
+    "pairs array<struct<name: string, value: string,"
+    "pieces: array<struct<start: long, end: long>>>>"
 )
 
 
@@ -115,6 +117,8 @@ def _sensitivity(name: Column) -> Column:
 def _plausibility(value: Column) -> Column:
     """From 0 to 1: higher for long values that mix kinds of characters, lower for prose."""
     kinds = sum(value.rlike(kind).cast("int") for kind in ("[a-z]", ".[A-Z]", r"\d", r"[^\w .-]"))
-    strength = 0.1 + 0.4 * F.least(F.length(value) / 16, F.lit(1)) + 0.5 * F.least(kinds / 3, F.lit(1))
+    strength = (
+        0.1 + 0.4 * F.least(F.length(value) / 16, F.lit(1)) + 0.5 * F.least(kinds / 3, F.lit(1))
+    )
     unlikely = (F.length(value) < 6) | value.rlike(_PLACEHOLDER)
     return F.when(unlikely, 0.0).when(value.contains(" "), 0.75 * strength).otherwise(strength)

@@ -1,9 +1,9 @@
 """Each document's word shingles, ordered rarest first by their frequency in the whole corpus.
 
 Frequencies are counted in one exchange of packed arrays. Each block of documents sends its distinct
-shingles, with their counts, to buckets by hash. Each bucket adds them up and tells every block which
-of its shingles occur more than once. A shingle costs one entry per block however common it is, and
-there are as many buckets as the size of the corpus calls for.
+shingles, with their counts, to buckets by hash. Each bucket adds them up and tells every block
+which of its shingles occur more than once. A shingle costs one entry per block however common it
+is, and there are as many buckets as the size of the corpus calls for.
 """
 
 from collections.abc import Iterator
@@ -88,7 +88,9 @@ def _flat(lists: pa.ChunkedArray) -> np.ndarray:
     return lists.combine_chunks().flatten().to_numpy()
 
 
-def _count_blocks(batches: Iterator[pa.RecordBatch], width: int, slots: np.uint64) -> Iterator[Columns]:
+def _count_blocks(
+    batches: Iterator[pa.RecordBatch], width: int, slots: np.uint64
+) -> Iterator[Columns]:
     for batch in batches:
         runs = np.unique(batch["block"].to_numpy(), return_index=True, return_counts=True)
         for block, first, rows in zip(*runs, strict=True):
@@ -128,7 +130,9 @@ def _classes_of(slots: np.ndarray, shared: pa.Table) -> np.ndarray:
     return np.append(_flat(shared["classes"]).astype(np.int64), 0)[places]
 
 
-def _order_block(block: pa.Table, shared: pa.Table, width: int, slots: np.uint64, percent: int) -> pa.Table:
+def _order_block(
+    block: pa.Table, shared: pa.Table, width: int, slots: np.uint64, percent: int
+) -> pa.Table:
     sets = shingle_sets(block["text"].combine_chunks(), width)
     sizes = np.array([len(members) for members in sets], np.int64)
     hashes, offsets = np.concatenate(sets), offsets_of(sizes)
@@ -139,7 +143,9 @@ def _order_block(block: pa.Table, shared: pa.Table, width: int, slots: np.uint64
     ordered = [None] * len(sets)
     for row in np.flatnonzero((sizes > 0) & (100 * found_elsewhere >= percent * sizes)):
         ordered[row] = np.sort(tokens[offsets[row] : offsets[row + 1]])
-    fingerprints = [None if members is None else xxhash.xxh3_128_digest(members) for members in ordered]
+    fingerprints = [
+        None if members is None else xxhash.xxh3_128_digest(members) for members in ordered
+    ]
     return pa.table(
         {
             "row": block["row"],

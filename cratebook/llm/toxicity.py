@@ -18,7 +18,17 @@ from cratebook.llm import gru
 from cratebook.llm.batches import Columns, describe_texts
 from cratebook.llm.documents import whole_text
 from cratebook.llm.learning import Adam, Gradients, RowGradient, Weights, drawn_labels, sigmoid
-from cratebook.llm.ragged import Words, code_points, extend_hash, find, offsets_of, owners, ranges, strings, sums
+from cratebook.llm.ragged import (
+    Words,
+    code_points,
+    extend_hash,
+    find,
+    offsets_of,
+    owners,
+    ranges,
+    strings,
+    sums,
+)
 
 # The score from which a document counts as toxic.
 THRESHOLD = 0.3
@@ -64,7 +74,9 @@ def fit_toxicity(
     `bytes_per_label` bytes together. Labels that are null or name no document are ignored, and 1
     wins where labels disagree. Without a toxic text that has words, the model scores everything 0.
     """
-    drawn = docs.select("doc_id", whole_text().alias("text")).join(drawn_labels(docs, labels, docs_per_label), "doc_id")
+    drawn = docs.select("doc_id", whole_text().alias("text")).join(
+        drawn_labels(docs, labels, docs_per_label), "doc_id"
+    )
     texts = (
         drawn.where(F.octet_length("text") <= bytes_per_label // 4)
         .groupBy("text")
@@ -76,7 +88,9 @@ def fit_toxicity(
     return train(sample["text"].combine_chunks(), sample["label"].to_numpy(), steps, seed)
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel, *, carry: Sequence[str] = ("doc_id",)) -> DataFrame:
+def score_toxicity(
+    docs: DataFrame, model: ToxicityModel, *, carry: Sequence[str] = ("doc_id",)
+) -> DataFrame:
     """Every row's `carry` columns with its `score`, from 0 to 1, in one pass without a shuffle.
 
     Null texts and those without words score 0. Each row is scored by its whole text alone, so its
@@ -138,11 +152,18 @@ def _vocabulary(words: Words, labels: np.ndarray) -> tuple[np.ndarray, np.ndarra
     toxic = np.bincount(terms, labels[docs], len(words.distinct))
     usual = (toxic.sum() + 1) / (having.sum() + 2)
     share = (toxic + usual) / (having + 1)
-    evidence = 2 * (toxic * np.log(share / usual) + (having - toxic) * np.log((1 - share) / (1 - usual)))
+    evidence = (
+        2 * (toxic * np.log(share / usual) + (having - toxic) * np.log((1 - share) / (1 - usual)))
+    )
     telling = np.argsort(-evidence, kind="stable")[:_TELLING_WORDS]
     common = np.argsort(-having, kind="stable")[:_COMMON_WORDS]
     known = np.union1d(telling[evidence[telling] >= _TELLING_FROM], common[having[common] > 1])
-    leanings = 3 * np.maximum(share - usual, 0) / (1 - usual) * np.minimum(evidence / (3 * _TELLING_FROM), 1)
+    leanings = (
+        3
+        * np.maximum(share - usual, 0)
+        / (1 - usual)
+        * np.minimum(evidence / (3 * _TELLING_FROM), 1)
+    )
     hashes, places = np.unique(words.hashes()[known], return_index=True)
     return hashes, leanings[known[places]]
 
@@ -154,8 +175,12 @@ class _Reading:
         self._weights, self._codes = model.weights, words.codes
         self._word_rows = find(model.vocabulary, words.hashes())
         self._trigrams, self._trigram_offsets = _trigrams(words.distinct)
-        self._scales = np.maximum(np.diff(self._trigram_offsets), 1).astype(np.float32)[:, None] ** -1
-        spelled = sums(self._weights["trigrams"].take(self._trigrams, axis=0), self._trigram_offsets)
+        self._scales = np.maximum(
+            np.diff(self._trigram_offsets), 1
+        ).astype(np.float32)[:, None] ** -1
+        spelled = sums(
+            self._weights["trigrams"].take(self._trigrams, axis=0), self._trigram_offsets
+        )
         self._vectors = np.hstack([self._weights["words"][self._word_rows], spelled * self._scales])
 
         # A text's last window ends with the text, so only short texts need padding.
@@ -193,7 +218,9 @@ class _Reading:
         d_spelled = np.repeat(d_vectors[:, _WORD_WIDTH:] * self._scales[seen], lengths, axis=0)
         return gradients | {
             "words": RowGradient.summed(self._word_rows[seen], d_vectors[:, :_WORD_WIDTH]),
-            "trigrams": RowGradient.summed(self._trigrams[ranges(self._trigram_offsets[seen], lengths)], d_spelled),
+            "trigrams": RowGradient.summed(
+                self._trigrams[ranges(self._trigram_offsets[seen], lengths)], d_spelled
+            ),
         }
 
 

@@ -63,15 +63,23 @@ class Unigrams:
         per_slice = map_partitions(texts, _count_slices, "token string, count long")
         counts = materialize(per_slice.groupBy("token").agg(F.sum("count").alias("count")))
         ends = F.sum(F.when(F.col("token") == END, F.col("count")))
-        tokens, distinct, ends = (n or 0 for n in counts.agg(F.sum("count"), F.count("*"), ends).first())
+        tokens, distinct, ends = (
+            n or 0 for n in counts.agg(F.sum("count"), F.count("*"), ends).first()
+        )
         short = counts.where(F.length("token").between(1, 64))
         top = short.orderBy(F.desc("count"), "token").limit(common_words).toArrow()
-        return cls(counts, tokens, distinct, CommonWords(top["token"].combine_chunks(), top["count"].to_numpy(), ends))
+        return cls(
+            counts,
+            tokens,
+            distinct,
+            CommonWords(top["token"].combine_chunks(), top["count"].to_numpy(), ends),
+        )
 
     def complete(self, rows: DataFrame) -> DataFrame:
         """Turn rows with `PARTIAL_SCORES` into ones with `n_tokens`, `n_known` and `base_score`.
 
-        That is the sum over a text's tokens of log10((count + 0.5) / (tokens + 0.5 * (distinct + 1))).
+        That is the sum over a text's tokens of
+        log10((count + 0.5) / (tokens + 0.5 * (distinct + 1))).
         """
         numbered = materialize(rows.withColumn("row", F.monotonically_increasing_id()))
         rare = numbered.select("row", F.explode("rare_words").alias("token"))
@@ -84,7 +92,12 @@ class Unigrams:
         return (
             numbered.join(known, "row", "left")
             .fillna({"rare_known": 0, "gain": 0.0})
-            .withColumns({"n_known": F.col("n_known") + F.col("rare_known"), "base_score": numerators - denominators})
+            .withColumns(
+                {
+                    "n_known": F.col("n_known") + F.col("rare_known"),
+                    "base_score": numerators - denominators,
+                }
+            )
             .drop("row", "log_counts", "rare_words", "rare_known", "gain")
         )
 
@@ -92,5 +105,8 @@ class Unigrams:
 def _count_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     for part in text_slices(batches):
         words = Words.of(part["text"])
-        yield {"token": words.distinct, "count": np.bincount(words.codes, minlength=len(words.distinct))}
+        yield {
+            "token": words.distinct,
+            "count": np.bincount(words.codes, minlength=len(words.distinct)),
+        }
         yield {"token": [END], "count": [len(part)]}

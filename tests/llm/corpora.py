@@ -22,7 +22,7 @@ SCHEMAS = {
 }
 # Every corpus also has these columns, which are named like the operators' own.
 CLASHING = (
-    "row row_key block bucket count score label words token position kept start topic doc size tokens"
+    "row row_key block bucket count score label words token position kept start topic doc size"
 ).split()
 
 SYLLABLES = {
@@ -34,7 +34,9 @@ SYLLABLES = {
 
 def prose(seed: int, words: int, lang: str = "en") -> str:
     draw = Random(seed)
-    return " ".join("".join(draw.choices(SYLLABLES[lang], k=draw.randint(1, 4))) for _ in range(words))
+    return " ".join(
+        "".join(draw.choices(SYLLABLES[lang], k=draw.randint(1, 4))) for _ in range(words)
+    )
 
 
 def edited(text: str, changes: int, seed: int = 0) -> str:
@@ -100,7 +102,9 @@ def assert_matches_sql(result: DataFrame, data_dir: str, name: str) -> None:
     with duckdb.connect() as database:
         for table in SCHEMAS:
             path = Path(data_dir, f"{table}.parquet")
-            database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table)
+            database.read_parquet(
+                str(path / "*.parquet" if path.is_dir() else path)
+            ).create_view(table)
         stated = database.sql(load_spec(name))
         columns, expected = stated.columns, ordered(stated.fetchall())
     assert expected and result.columns[: len(columns)] == columns

@@ -6,7 +6,7 @@ import pytest
 
 from cratebook.llm.decontamination import contamination, find_matches, index_words
 from cratebook.llm.queries import benchmark_overlap
-from tests.llm.corpora import ODD_DOCUMENTS, assert_matches_sql, ordered, prose
+from tests.llm.corpora import ODD_DOCUMENTS, assert_matches_sql, prose
 
 ITEM = "One two three four five six seven eight nine ten eleven twelve"
 
@@ -54,8 +54,12 @@ def test_matches_with_gaps_are_all_found(corpus, probes):
     }
     tables = corpus(enumerate(map(" ".join, texts)), benchmark=enumerate(map(" ".join, items)))
     docs, benchmark = tables.docs, tables.table("benchmark")
-    found = find_matches(docs, index_words(docs), benchmark, window=window, slop=slop, probes=probes)
-    assert set(found.select("row_key.doc_id", "item_id", "start", "length", "gaps").collect()) == expected
+    found = find_matches(
+        docs, index_words(docs), benchmark, window=window, slop=slop, probes=probes
+    )
+    assert set(
+        found.select("row_key.doc_id", "item_id", "start", "length", "gaps").collect()
+    ) == expected
 
 
 def test_an_interrupted_passage_is_near_but_no_hit(corpus):

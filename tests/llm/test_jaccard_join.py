@@ -29,12 +29,17 @@ def by_brute_force(documents: list, width: int, percent: int) -> list:
     links = [
         (a, b)
         for (a, one), (b, other) in combinations(enumerate(sets), 2)
-        if (shared := len(one & other)) and 100 * shared >= percent * (len(one) + len(other) - shared)
+        if (shared := len(one & other)) and 100 * shared >= percent * (
+            len(one) + len(other) - shared
+        )
     ]
     rows = []
     for group in brute_force.components(brute_force.graph_of([*zip(range(len(sets))), *links])):
         first = min(group, key=lambda row: (documents[row][0] is None, documents[row][0] or 0))
-        rows += [(documents[r][0], len(sets[r]), documents[first][0], len(group), r == first) for r in group]
+        rows += [
+            (documents[r][0], len(sets[r]), documents[first][0], len(group), r == first)
+            for r in group
+        ]
     return ordered(rows)
 
 
@@ -46,7 +51,10 @@ def test_families_chains_and_odd_rows(corpus, width, percent):
         for step in range(6):
             texts.append(text := edited(text, draw.randint(0, 3), step))
     # Nine shingles of ten lie exactly on the threshold, and eight of nine below it.
-    texts += [" ".join(letters) for letters in ("abcdefghijkl", "abcdefghijk", "mnopqrstuvw", "mnopqrstuv")]
+    texts += [
+        " ".join(letters)
+        for letters in ("abcdefghijkl", "abcdefghijk", "mnopqrstuvw", "mnopqrstuv")
+    ]
     documents = [*zip(draw.sample(range(999), len(texts)), texts), (None, "a b"), *ODD_DOCUMENTS]
     found = near_duplicates(corpus(documents).docs, width=width, percent=percent)
     assert ordered(found.select(*COLUMNS).collect()) == by_brute_force(documents, width, percent)

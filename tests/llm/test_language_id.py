@@ -39,8 +39,12 @@ def test_texts_are_spelled_as_grams_of_their_letters():
     texts = ["Él dijo: ¿qué-tal? él", "", "12 ?!", "a1b  straße\xa0zwei"]
     spelling = Spelling.of(pa.array(texts))
     by_word = np.split(spelling.grams[spelling.codes], spelling.offsets[1:-1])
-    for text, words in zip(texts, np.split(spelling.words.codes, spelling.words.offsets[1:-1]), strict=True):
-        assert ["".join(map(chr, gram)) for word in words for gram in by_word[word]] == grams_of(text)
+    for text, words in zip(
+        texts, np.split(spelling.words.codes, spelling.words.offsets[1:-1]), strict=True
+    ):
+        assert (
+            ["".join(map(chr, gram)) for word in words for gram in by_word[word]] == grams_of(text)
+        )
 
 
 @pytest.mark.parametrize("context", ["   ", " th", "ere", "qqe", "qqq"])
@@ -73,4 +77,6 @@ def test_known_unknown_and_letterless_texts(corpus):
 @pytest.mark.parametrize(("names", "expected"), [(["b", "a"], ("a", 0.5)), ([None], ("und", 0))])
 def test_a_tie_and_nothing_to_learn_from(corpus, names, expected):
     docs = corpus([(n, "same words", name) for n, name in enumerate(names)]).docs
-    assert {row[1:3] for row in identify_languages(docs, fit_languages(docs)).collect()} == {expected}
+    assert (
+        {row[1:3] for row in identify_languages(docs, fit_languages(docs)).collect()} == {expected}
+    )

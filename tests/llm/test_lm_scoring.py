@@ -49,8 +49,10 @@ def test_word_counts_and_scores_of_odd_rows(corpus):
 def test_the_model_learns_an_order_that_word_counts_cannot_see(corpus):
     training = corpus([(n, " ".join((COUNTING * 9)[n % 10 :])) for n in range(300)]).docs
     unigrams = Unigrams.of(training, common_words=7)
-    model = fit_language_model(training, unigrams, one_window_in=1)
-    unseen = corpus([(1, " ".join(COUNTING * 30)), (2, " ".join(Random(1).sample(COUNTING * 30, 300)))])
+    model = fit_language_model(training, unigrams, one_passage_in=1)
+    unseen = corpus(
+        [(1, " ".join(COUNTING * 30)), (2, " ".join(Random(1).sample(COUNTING * 30, 300)))]
+    )
     in_order, shuffled = score_texts(unseen.docs, model, unigrams).orderBy("doc_id").collect()
     assert in_order.n_known == in_order.n_tokens == 301
     assert [in_order.base_score, shuffled.base_score] == pytest.approx([-303.6] * 2, abs=0.1)

@@ -31,7 +31,9 @@ def ids_of(text: str | None) -> list[int]:
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.lists(st.lists(st.sampled_from(PIECES), max_size=12).map("".join), min_size=1, max_size=4))
+@given(
+    st.lists(st.lists(st.sampled_from(PIECES), max_size=12).map("".join), min_size=1, max_size=4)
+)
 def test_encoding_word_by_word_gives_the_ids_of_the_whole_text(texts):
     encoder = text_encoder(vocabulary_file("byte_bpe_50k.json"))
     ids, offsets = encoder.encode(pa.array(["skipped", *texts]).slice(1))

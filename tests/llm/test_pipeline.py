@@ -15,13 +15,18 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, corpus):
     planted = {
         "toxicity": [(n, insulting(n, 60)) for n in range(100, 140)],
         # The first of the odd rows with an empty text and one of the repeated two stay.
-        "exact_dedup": [(200, clean[1][1].replace(" ", "\n ")), *(ODD_DOCUMENTS[n] for n in (1, 3, 8))],
+        "exact_dedup": [
+            (200, clean[1][1].replace(" ", "\n ")),
+            *(ODD_DOCUMENTS[n] for n in (1, 3, 8)),
+        ],
         "ngram_jaccard_join": [(201, edited(clean[2][1], 1)), (None, clean[3][1].upper())],
         "decontamination": [(5, f"{prose(300, 50)} {item}")],
     }
     odd = [row for number, row in enumerate(ODD_DOCUMENTS) if number not in (1, 3, 8)]
     left = [*clean, *odd, *(row for rows in planted.values() for row in rows)]
-    tables = corpus(left, labels=[(n, int(n >= 100)) for n in range(10, 135)], benchmark=[(1, item)])
+    tables = corpus(
+        left, labels=[(n, int(n >= 100)) for n in range(10, 135)], benchmark=[(1, item)]
+    )
 
     docs = tables.docs
     for name, stage in corpus_pipeline.STAGES[:-1]:

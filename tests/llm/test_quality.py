@@ -18,7 +18,9 @@ def test_the_layout_teaches_the_other_view_words_that_no_label_covers(corpus):
 
     good = [(n, prose(n, 30 + n % 50), "en", "books") for n in range(300)]
     seen = [(n, menu(n, "buy now cheap deal"), "en", "ads") for n in range(300, 400)]
-    unseen = [(n, prose(n, 30, "es").upper().replace(" ", "\t"), "en", "ads") for n in range(400, 500)]
+    unseen = [
+        (n, prose(n, 30, "es").upper().replace(" ", "\t"), "en", "ads") for n in range(400, 500)
+    ]
     labels = [(n, 0, int(n < 300)) for n in range(200, 400)]
     tables = corpus([*good, *seen, *unseen], labels=labels)
 
@@ -32,7 +34,15 @@ def test_the_layout_teaches_the_other_view_words_that_no_label_covers(corpus):
 
 def test_odd_rows_and_labels_get_scores(corpus):
     documents = [(1, prose(1, 40), "en", "a", -5), (2, "!!! !!!", None, None, None), *ODD_DOCUMENTS]
-    labels = [(1, 0, 1), (1, 0, 0), (2, 0, 0), (9004, 0, 1), (9001, 0, None), (None, 0, 0), (55, 0, 1)]
+    labels = [
+        (1, 0, 1),
+        (1, 0, 0),
+        (2, 0, 0),
+        (9004, 0, 1),
+        (9001, 0, None),
+        (None, 0, 0),
+        (55, 0, 1),
+    ]
     tables = corpus(documents, labels=labels)
     rows = score_quality(tables.docs, labels_of(tables), exchanges=1).collect()
     assert len(rows) == len(documents) and all(0 <= score <= 1 for row in rows for score in row[1:])

@@ -34,7 +34,9 @@ def test_the_last_assignment_is_lexed(text, name, value):
     assert list(assignments(text))[-1][:2] == (name, value)
 
 
-@pytest.mark.parametrize("text", ["if token == 'k3y'", "token = read('k3y')", "see https://a.example"])
+@pytest.mark.parametrize(
+    "text", ["if token == 'k3y'", "token = read('k3y')", "see https://a.example"]
+)
 def test_comparisons_calls_and_addresses_assign_nothing(text):
     assert list(assignments(text)) == []
 
@@ -48,7 +50,10 @@ def test_repetitive_text_is_lexed_in_linear_time(unit):
 
 def test_only_real_values_of_sensitive_names_are_literals(corpus):
     literals = {
-        'head = "Zq8!v"\ntail = "Lm3#xP0a"\ncolour = "Zq8!vLm3"\nclientSecret = head + tail': ["Zq8!v", "Lm3#xP0a"],
+        'head = "Zq8!v"\ntail = "Lm3#xP0a"\ncolour = "Zq8!vLm3"\nclientSecret = head + tail': [
+            "Zq8!v",
+            "Lm3#xP0a",
+        ],
         "DB_PWD: hunter2x9": ["hunter2x9"],
         'password = "${PASSWORD}"\ntoken = "your_token_here"\nsecret = "********"': [],
         'password_file = "/etc/Pw1.txt"\npublic_key = "Zq8!vLm3#xP0a"\ntokenizer = "Bpe-50k!"': [],
@@ -67,7 +72,9 @@ def test_patterns_are_counted_and_placed_by_code_point(corpus):
         "0123456789abcdef 0123456789abcde": "hex:0:16",
         "Token='xxxxxxxxxxxx' token=xxxxxxxxxxx": "assign:0:19",
         "toKen=xxxxxxxxxxxx".replace("K", "\N{KELVIN SIGN}"): "",
-        f"{filler} AKIA{'1' * 16}": "access:{0}:{2},hex:{1}:{2}".format(*(len(filler) + n for n in (1, 5, 21))),
+        f"{filler} AKIA{'1' * 16}": "access:{0}:{2},hex:{1}:{2}".format(
+            *(len(filler) + n for n in (1, 5, 21))
+        ),
     }
     documents = [*enumerate(spans), (50, "passwd=0123456789abcdef"), *ODD_DOCUMENTS]
     rows = corpus(documents).run(secret_spans).collect()

@@ -29,8 +29,13 @@ def test_unseen_texts_are_judged_by_their_worst_window(corpus):
     # The held-out labels are all wrong, so learning from them would show.
     labels = [(n, int((n % 4 == 0) != is_held_out(n))) for n in range(400)]
     labels += [(None, 1), (1, None), (4, 0), (777_777, 1)]
-    buried = [(1000, f"{prose(1, 20_000)} GRUBWICK, zorplug"), (1004, f"flimsnix grubwick {prose(2, 9000)}")]
-    rows = corpus([*documents, *buried, *ODD_DOCUMENTS], labels=labels).run(toxicity_scores).collect()
+    buried = [
+        (1000, f"{prose(1, 20_000)} GRUBWICK, zorplug"),
+        (1004, f"flimsnix grubwick {prose(2, 9000)}"),
+    ]
+    rows = (
+        corpus([*documents, *buried, *ODD_DOCUMENTS], labels=labels).run(toxicity_scores).collect()
+    )
 
     assert len(rows) == len(documents) + len(buried) + len(ODD_DOCUMENTS)
     assert {row.doc_id for row in rows if row.predicted} == {*range(0, 400, 4), 1000, 1004}
@@ -45,7 +50,9 @@ def test_nothing_is_toxic_without_toxic_examples(corpus):
 
 
 def test_training_does_not_depend_on_the_partitioning(corpus):
-    tables = corpus([(n, insulting(n, 9)) for n in range(40)], labels=[(n, n % 2) for n in range(40)])
+    tables = corpus(
+        [(n, insulting(n, 9)) for n in range(40)], labels=[(n, n % 2) for n in range(40)]
+    )
     labels = tables.table("labels").select("doc_id", F.col("toxic").alias("label"))
     one, other = (
         fit_toxicity(docs, labels, docs_per_label=9, bytes_per_label=500, steps=3)
