@@ -156,8 +156,11 @@ def member_pairs(
     for side, key in keys.items():
         sized = lookup(sized, sizes.toDF(*key, f"_{side}_count"), key, "inner")
     sized = materialize(sized)
-    sides = [lookup(sized, members.toDF(*key, side), key, "inner") for side, key in keys.items()]
-    tiled = tiled_join(*sides, pairs.columns, sizes=("_a_count", "_b_count"), salts=("a", "b"))
+    ours, theirs = (
+        lookup(sized, members.toDF(*key, side), key, "inner") for side, key in keys.items()
+    )
+    on, counts = list(dict.fromkeys([*left_key, *right_key])), ("_a_count", "_b_count")
+    tiled = tiled_join(ours, theirs.select(*on, *counts, "b"), on, sizes=counts, salts=("a", "b"))
     return tiled.select(*pairs.columns, "a", "b")
 
 

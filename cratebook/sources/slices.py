@@ -113,7 +113,7 @@ class SliceFolders:
         )
         compared = salted_lookup(records, before, ["slice_name"], "row_id")
         is_old = F.col("row_id") <= F.col("old.last_row_id")
-        is_intact = _digest(is_old).eqNullSafe(F.col("old.digest"))
+        is_intact = _digest(is_old) == F.col("old.digest")
         slices = materialize(
             compared.groupBy("slice_name", "old").agg(
                 *_summary(),
