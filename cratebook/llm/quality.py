@@ -21,7 +21,7 @@ from cratebook.llm.batches import Columns, map_partitions, text_slices
 from cratebook.llm.documents import whole_text
 from cratebook.llm.learning import drawn_labels, fit_logistic, known_labels, logits_of, sigmoid
 from cratebook.llm.ragged import Words, owners, sums, utf8_bytes
-from cratebook.operators.joins import lacking_key
+from cratebook.operators.joins import lacking_key, literal_table
 from cratebook.operators.ordering import top_per_group
 from cratebook.sources.scratch import materialize, tidy
 
@@ -104,7 +104,8 @@ def score_quality(
     passed_on: list[int] = []
     for _ in range(exchanges):
         models = {view: examples[view].fit() for view in VIEWS}
-        fresh = unlabelled.where(F.expr(f"row NOT IN ({', '.join(map(str, [-1, *passed_on]))})"))
+        taken = F.broadcast(literal_table(docs.sparkSession, zip(passed_on), "row long"))
+        fresh = unlabelled.join(taken, "row", "left_anti")
         picked = _surest(fresh, models, picks, confidence)
         passed_on += picked["row"].to_pylist()
         for view in VIEWS:
