@@ -103,10 +103,11 @@ class Workspace:
 
     @cached_property
     def _bucket_total(self) -> int:
-        # The first stream on the folder fixes it at the shuffle partitions of its session.
+        # The first stream on the folder fixes it: its shuffle partitions if set, else its cores.
         folder = Folder(self.spark, self.out_dir)
         if _BUCKETS_FILE not in folder.names():
-            folder.create(_BUCKETS_FILE, self.spark.conf.get("spark.sql.shuffle.partitions"))
+            cores = str(self.spark.sparkContext.defaultParallelism)
+            folder.create(_BUCKETS_FILE, self.spark.conf.get("spark.sql.shuffle.partitions", cores))
         return int(folder.read_text(_BUCKETS_FILE))
 
     def bucketed(self, name: str, by: Sequence[str], key: Sequence[str] = ()) -> Table:
