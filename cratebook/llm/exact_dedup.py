@@ -45,26 +45,20 @@ def exact_duplicates(
     settled, width = [], first_digit
     while not settled or not unsettled.isEmpty():
         level = materialize(_split_buckets(unsettled, width))
-        settled.append(
-            level.where(~F.col("open")).drop("rest").withColumn("depth", F.lit(len(settled)))
-        )
+        done = level.where(~F.col("open")).drop("rest")
+        settled.append(done.withColumn("depth", F.lit(len(settled))))
         unsettled = level.where("open")
         width = min(width * _DIGIT_GROWTH, _WIDEST_DIGIT)
 
-    repeats = Window.partitionBy("depth", "bucket", "doc_id", _lone_row()).orderBy(
-        "carried.row_key"
-    )
+    # Buckets with a single row get no number, so those rows are told apart by their keys.
+    lone_row = F.when(F.isnull("bucket"), F.col("carried.row_key"))
+    repeats = Window.partitionBy("depth", "bucket", "doc_id", lone_row).orderBy("carried.row_key")
     kept = F.col("doc_id").eqNullSafe(F.col("keep_id")) & (F.row_number().over(repeats) == 1)
     return reduce(DataFrame.union, settled).select(
         "doc_id", "keep_id", "group_size", kept.alias("kept"), "carried.*"
     )
 
 
-def _lone_row() -> Column:
-    """What tells apart the rows that were left alone in a bucket, which gets no number."""
-    return F.when(F.isnull("bucket"), F.col("carried.row_key"))
-
-
 def _split_buckets(rows: DataFrame, width: int) -> DataFrame:
     """Move each row into the bucket of its next `width` bytes, and say if that is still `open`.
 

@@ -67,11 +67,8 @@ def near_duplicates(docs: DataFrame, *, width: int = 5, percent: int = 80) -> Da
             F.min("first").alias("first"), F.sum("count").alias("rows"), F.count("*").alias("count")
         )
     )
-    grouped = salted_lookup(
-        members.select(
-            "fingerprint", "component"
-        ), groups, ["component"], "fingerprint", sizes=groups
-    )
+    placed = members.select("fingerprint", "component")
+    grouped = salted_lookup(placed, groups, ["component"], "fingerprint", sizes=groups)
     narrow = rows.drop("tokens")
     linked = salted_lookup(narrow, grouped, ["fingerprint"], "row", "inner", sizes=sets)
     return linked.unionByName(narrow.where(F.isnull("fingerprint")), True).select(

@@ -108,9 +108,11 @@ def fit_languages(
 
 
 def identify_languages(
-    docs: DataFrame, identifier: LanguageIdentifier, *, least_score: float = 0.6, carry: Sequence[
-        str
-    ] = ("doc_id",)
+    docs: DataFrame,
+    identifier: LanguageIdentifier,
+    *,
+    least_score: float = 0.6,
+    carry: Sequence[str] = ("doc_id",),
 ) -> DataFrame:
     """Every row's `carry` columns with `lang_pred`, `score`, `cross_entropy` and `rejected`.
 
@@ -187,9 +189,8 @@ def _calibrate(
     measured = materialize(measured.where(F.col("characters") > 0))
     losses = measured.agg(*[F.sum(F.col("losses")[i]) for i in range(len(_SHARPNESSES))]).first()
     # A slight pull towards 1 decides where the texts are too few or too easy to.
-    sharpness = _SHARPNESSES[
-        np.argmin([loss or 0 for loss in losses] + np.abs(np.log(_SHARPNESSES)))
-    ]
+    pulled = np.abs(np.log(_SHARPNESSES)) + [loss or 0 for loss in losses]
+    sharpness = _SHARPNESSES[pulled.argmin()]
 
     usual = measured.groupBy("lang").agg(F.percentile_approx("entropy", 0.5).alias("usual"))
     excess = (F.col("entropy") - F.col("usual")) / _spread(F.col("characters"))

@@ -120,11 +120,8 @@ def fit_language_model(
     per_step = int(np.clip(math.sqrt(unigrams.tokens / one_passage_in) / 20, 4, _WINDOWS_PER_PASS))
     for number in range(passes):
         share = docs.where(F.pmod(F.xxhash64("doc_id"), passes) == number)
-        model = _train_once(
-            share.select(
-                whole_text().alias("text")
-            ), model, one_passage_in, per_step, (seed, number)
-        )
+        texts = share.select(whole_text().alias("text"))
+        model = _train_once(texts, model, one_passage_in, per_step, (seed, number))
     return model
 
 
@@ -139,9 +136,7 @@ def _passages(words: Words, one_in: int, random: np.random.Generator) -> tuple[W
 
 
 def _train_once(
-    texts: DataFrame, model: LanguageModel, one_passage_in: int, per_step: int, seed: tuple[
-        int, int
-    ]
+    texts: DataFrame, model: LanguageModel, one_passage_in: int, per_step: int, seed: tuple
 ) -> LanguageModel:
     """The mean of the tasks' models, each weighted by the windows that it has learned from."""
     shared = texts.sparkSession.sparkContext.broadcast(model)

@@ -57,9 +57,8 @@ def test_matches_with_gaps_are_all_found(corpus, probes):
     found = find_matches(
         docs, index_words(docs), benchmark, window=window, slop=slop, probes=probes
     )
-    assert set(
-        found.select("row_key.doc_id", "item_id", "start", "length", "gaps").collect()
-    ) == expected
+    matches = found.select("row_key.doc_id", "item_id", "start", "length", "gaps")
+    assert set(matches.collect()) == expected
 
 
 def test_an_interrupted_passage_is_near_but_no_hit(corpus):
