@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from cratebook.llm.batches import Columns, map_partitions, text_slices
 from cratebook.llm.documents import whole_text
 from cratebook.llm.ragged import Words, list_array
-from cratebook.operators.joins import lookup
 from cratebook.sources.scratch import materialize
 
 # No word is empty, so the empty string can stand for the end of a text.
@@ -84,7 +83,7 @@ class Unigrams:
         numbered = materialize(rows.withColumn("row", F.monotonically_increasing_id()))
         rare = numbered.select("row", F.explode("rare_words").alias("token"))
         # Rare words were taken as unknown. Those that are known make up the difference.
-        known = lookup(rare, self.counts, ["token"], "inner").groupBy("row").agg(
+        known = rare.join(self.counts.hint("shuffle_hash"), "token").groupBy("row").agg(
             F.count("*").alias("rare_known"), F.sum(F.log10(2 * F.col("count") + 1)).alias("gain")
         )
         numerators = F.col("log_counts") + F.col("gain")
