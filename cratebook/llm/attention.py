@@ -1,12 +1,13 @@
 """A causal self-attention language model of one block, on batches of context windows.
 
 Tokens are numbered by falling frequency. The output layer first picks a class of tokens and then a
-token in it, and classes grow geometrically (Grave et al., 2017). That is an exact distribution over
-the whole vocabulary at a small part of a full softmax's cost.
+token in it. The common classes grow geometrically (Grave et al., 2017); the rare ones are of one
+size and count as one alternative at first. That is an exact distribution over the whole vocabulary,
+and no softmax is much wider than the vocabulary's square root, however rare a text's tokens are.
 """
 
+import math
 from functools import cache
-from itertools import pairwise
 
 import numpy as np
 
@@ -14,26 +15,26 @@ from cratebook.llm.learning import Gradients, RowGradient, Weights
 from cratebook.llm.ragged import owners, sums
 
 CONTEXT, WIDTH = 24, 16
-_FIRST_CLASS, _CLASS_GROWTH = 12, 1.25
+_FIRST_CLASS, _CLASS_GROWTH = 10, 1.18
 _CAUSAL = np.tri(CONTEXT, dtype=np.float32)
 # Attention logits are clipped to this, which spares them the search for the largest one.
 _LARGEST_LOGIT = 60
 
 
 @cache
-def class_bounds(vocabulary: int) -> np.ndarray:
-    """The first token of each class, and the size of the vocabulary."""
-    bounds = [0]
-    while bounds[-1] < vocabulary:
-        bounds.append(
-            min(bounds[-1] + int(_FIRST_CLASS * _CLASS_GROWTH ** len(bounds)), vocabulary)
-        )
-    return np.array(bounds)
+def class_bounds(vocabulary: int) -> tuple[np.ndarray, int]:
+    """The first token of each class and the vocabulary's end, and the number of common classes."""
+    widest = max(math.isqrt(vocabulary), _FIRST_CLASS)
+    firsts, first, size = [], 0, _FIRST_CLASS
+    while size <= widest and first + size < vocabulary:
+        firsts.append(first)
+        first, size = first + int(size), size * _CLASS_GROWTH
+    return np.array([*firsts, *range(first, vocabulary, widest), vocabulary]), len(firsts)
 
 
 @cache
 def _classes(vocabulary: int) -> np.ndarray:
-    return owners(class_bounds(vocabulary)).astype(np.uint8)
+    return owners(class_bounds(vocabulary)[0]).astype(np.uint16)
 
 
 def initial_weights(frequencies: np.ndarray, random: np.random.Generator) -> Weights:
@@ -45,8 +46,9 @@ def initial_weights(frequencies: np.ndarray, random: np.random.Generator) -> Wei
     def predicting(shares: np.ndarray) -> np.ndarray:
         return np.column_stack([np.zeros((len(shares), WIDTH)), np.log(shares)]).astype(np.float32)
 
-    bounds = class_bounds(len(frequencies))
+    bounds, common = class_bounds(len(frequencies))
     in_class = sums(frequencies, bounds)
+    in_rare = in_class[common:].sum()
     return {
         "embedding": drawn(0.5, len(frequencies), WIDTH),
         "position": drawn(0.1, CONTEXT, WIDTH),
@@ -55,7 +57,8 @@ def initial_weights(frequencies: np.ndarray, random: np.random.Generator) -> Wei
         "value": drawn(0.5 * WIDTH**-0.5, WIDTH, WIDTH),
         "expand": drawn(WIDTH**-0.5, WIDTH, WIDTH),
         "contract": drawn(0.5 * WIDTH**-0.5, WIDTH, WIDTH),
-        "class": predicting(in_class / in_class.sum()),
+        "class": predicting(np.append(in_class[:common], in_rare) / in_class.sum()),
+        "rare_class": predicting(in_class[common:] / in_rare),
         "token": predicting(frequencies / np.repeat(in_class, np.diff(bounds))),
     }
 
@@ -104,7 +107,8 @@ class Pass:
         self._embedded += weights["position"]
 
         # The scored places go on sorted by the class of their target, one slice for each class.
-        bounds, places = class_bounds(len(weights["token"])), np.flatnonzero(scored)
+        bounds, common = class_bounds(len(weights["token"]))
+        places = np.flatnonzero(scored)
         wanted = targets.take(places)
         classes = _classes(len(weights["token"])).take(wanted)
         order = np.argsort(classes, kind="stable")
@@ -115,15 +119,17 @@ class Pass:
         states = np.ones((len(order), WIDTH + 1), self._mixed.dtype)
         states[:, :-1] = self._hidden @ weights["contract"] + self._mixed
 
-        self._of_class = _Choice(states, weights["class"], classes)
+        edges = np.searchsorted(classes, np.arange(len(bounds)))
+        self._rare = rare = slice(edges[common], None)
+        self._of_class = _Choice(states, weights["class"], np.minimum(classes, common))
+        self._of_rare_class = _Choice(states[rare], weights["rare_class"], classes[rare] - common)
         self._of_token = []
-        edges = np.searchsorted(classes, np.arange(len(bounds))).tolist()
-        for (first, last), (low, high) in zip(pairwise(edges), pairwise(bounds), strict=True):
-            if first < last:
-                own = slice(first, last)
-                choice = _Choice(states[own], weights["token"][low:high], wanted[own] - low)
-                self._of_token.append((low, high, choice))
+        for number in np.flatnonzero(np.diff(edges)).tolist():
+            own, (low, high) = slice(*edges[number : number + 2]), bounds[number : number + 2]
+            choice = _Choice(states[own], weights["token"][low:high], wanted[own] - low)
+            self._of_token.append((low, high, choice))
         in_class = np.concatenate([choice.log_chances for _, _, choice in self._of_token])
+        in_class[rare] += self._of_rare_class.log_chances
         self.log_chances = np.empty(len(order))
         self.log_chances[order] = self._of_class.log_chances + in_class
 
@@ -135,9 +141,9 @@ class Pass:
         odds = np.exp(logits.clip(-_LARGEST_LOGIT, _LARGEST_LOGIT, out=logits), out=logits)
         odds *= _CAUSAL
         self._odds = odds
-        self._totals = odds.reshape(-1, CONTEXT) @ np.ones((CONTEXT, WIDTH), odds.dtype)
+        self._totals = odds.reshape(-1, CONTEXT) @ np.ones(CONTEXT, odds.dtype)
         self._gathered = (odds @ embedded).reshape(-1, WIDTH)
-        self._gathered /= self._totals
+        self._gathered *= 1 / self._totals[:, None]
         return self._gathered @ self._weights["value"] + flat
 
     def gradients(self) -> Gradients:
@@ -145,14 +151,16 @@ class Pass:
         weights, embedded = self._weights, self._embedded
         d_states, d_class = self._of_class.gradients()
         d_own, d_token = zip(*(choice.gradients() for _, _, choice in self._of_token), strict=True)
+        d_rare_states, d_rare_class = self._of_rare_class.gradients()
         d_states += np.concatenate(d_own)
+        d_states[self._rare] += d_rare_states
         rows = np.concatenate([np.arange(low, high) for low, high, _ in self._of_token])
 
         d_hidden = d_states @ weights["contract"].T * (self._hidden > 0)
         d_mixed = np.zeros_like(self._gathered)
         d_mixed[self._scored] = d_states + d_hidden @ weights["expand"].T
 
-        shares = self._odds / self._totals[:, 0].reshape(-1, CONTEXT, 1)
+        shares = self._odds / self._totals.reshape(-1, CONTEXT, 1)
         d_gathered = (d_mixed @ weights["value"].T).reshape(embedded.shape)
         usual = np.einsum("wpd,wpd->wp", d_gathered, self._gathered.reshape(embedded.shape))
         d_logits = shares * (d_gathered @ embedded.mT - usual[..., None])
@@ -167,5 +175,6 @@ class Pass:
             "expand": self._mixed.T @ d_hidden,
             "contract": self._hidden.T @ d_states,
             "class": d_class,
+            "rare_class": d_rare_class,
             "token": RowGradient(rows, np.concatenate(d_token)),
         }

@@ -66,6 +66,29 @@ def test_chances_add_up_to_one_whatever_follows(language_weights):
     assert np.exp(run.log_chances).sum() == pytest.approx(1)
 
 
+@pytest.mark.parametrize("vocabulary", [1, 10, 11, VOCABULARY, 3000])
+def test_untrained_weights_predict_the_frequencies(vocabulary):
+    frequencies = 1 / np.arange(1, vocabulary + 1)
+    weights = attention.initial_weights(frequencies, np.random.default_rng(6))
+    targets, places = np.indices((vocabulary, CONTEXT))
+    run = attention.Pass(weights, targets, targets, places == 3)
+    assert np.exp(run.log_chances) == pytest.approx(frequencies / frequencies.sum(), rel=1e-4)
+
+
+def test_a_batch_of_common_tokens_leaves_the_rare_classes_alone(language_weights):
+    tokens = np.zeros((2, CONTEXT), int)
+    gradients = attention.Pass(language_weights, tokens, tokens, tokens == 0).gradients()
+    assert gradients["class"].any() and not gradients["rare_class"].any()
+
+
+@pytest.mark.parametrize("vocabulary", [50_257, 200_000])
+def test_no_softmax_is_wider_than_the_root_of_the_vocabulary(vocabulary):
+    bounds, common = attention.class_bounds(vocabulary)
+    sizes = np.diff(bounds)
+    assert sizes.min() > 0 and sizes.sum() == vocabulary
+    assert max(common + 1, len(sizes) - common, sizes.max()) <= vocabulary**0.5
+
+
 def test_logistic_regression_finds_the_true_coefficients():
     random = np.random.default_rng(5)
     features = random.normal(size=(20_000, 2))
