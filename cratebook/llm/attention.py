@@ -4,6 +4,10 @@ Tokens are numbered by falling frequency. The output layer first picks a class o
 token in it. The common classes grow geometrically (Grave et al., 2017); the rare ones are of one
 size and count as one alternative at first. That is an exact distribution over the whole vocabulary,
 and no softmax is much wider than the vocabulary's square root, however rare a text's tokens are.
+
+In every softmax, the odds of a logit x are (1 + x / 64) ** 64 rather than e ** x, which they
+approach. Six squarings are several times as fast where numpy has no vectorised exponential.
+Probabilities and gradients are exact for these odds.
 """
 
 import math
@@ -17,8 +21,12 @@ from cratebook.llm.ragged import owners, sums
 CONTEXT, WIDTH = 24, 16
 _FIRST_CLASS, _CLASS_GROWTH = 10, 1.18
 _CAUSAL = np.tri(CONTEXT, dtype=np.float32)
-# Attention logits are clipped to this, which spares them the search for the largest one.
-_LARGEST_LOGIT = 60
+_SQUARINGS = 6
+_POWER = 2**_SQUARINGS
+# Attention keeps its bases in this range, where their power fits single precision.
+_BASE_RANGE = 0.3, 3.0
+# Added to a base before a division or a logarithm, in case it is exactly zero.
+_TINY = 1e-30
 
 
 @cache
@@ -44,7 +52,8 @@ def initial_weights(frequencies: np.ndarray, random: np.random.Generator) -> Wei
         return scale * random.standard_normal(shape, np.float32)
 
     def predicting(shares: np.ndarray) -> np.ndarray:
-        return np.column_stack([np.zeros((len(shares), WIDTH)), np.log(shares)]).astype(np.float32)
+        biases = _POWER * (shares ** (1 / _POWER) - 1)
+        return np.column_stack([np.zeros((len(shares), WIDTH)), biases]).astype(np.float32)
 
     bounds, common = class_bounds(len(frequencies))
     in_class = sums(frequencies, bounds)
@@ -63,6 +72,13 @@ def initial_weights(frequencies: np.ndarray, random: np.random.Generator) -> Wei
     }
 
 
+def _raised(bases: np.ndarray) -> np.ndarray:
+    """Turn the bases 1 + x / 64 into odds, in place."""
+    for _ in range(_SQUARINGS):
+        np.square(bases, out=bases)
+    return bases
+
+
 class _Choice:
     """A softmax over some alternatives for each state, of which one was `chosen`.
 
@@ -72,23 +88,29 @@ class _Choice:
     def __init__(self, states: np.ndarray, vectors: np.ndarray, chosen: np.ndarray):
         self._states, self._vectors = states, vectors
         self._cells = chosen * len(chosen) + np.arange(len(chosen))
+        self._to_bases = vectors / _POWER
+        self._to_bases[:, -1] += 1
         with np.errstate(all="ignore"):
-            self._normalise(vectors @ states.T)
-        # Shifting the logits takes two more passes over them, and is hardly ever needed.
-        if not np.isfinite(self.log_chances.sum()):
-            logits = vectors @ states.T
-            self._normalise(logits - logits.max(axis=0))
-
-    def _normalise(self, logits: np.ndarray) -> None:
-        own = logits.take(self._cells)
-        self._odds = np.exp(logits, out=logits)
-        self._totals = np.ones(len(logits), logits.dtype) @ self._odds
-        self.log_chances = own - np.log(self._totals)
+            self._normalise(self._bases())
+        # Scaling the bases takes more passes over them, and is hardly ever needed.
+        if not math.isfinite(self.log_chances.sum()):
+            bases = self._bases()
+            self._normalise(bases / np.abs(bases).max(axis=0))
+
+    def _bases(self) -> np.ndarray:
+        return self._to_bases @ self._states.T
+
+    def _normalise(self, bases: np.ndarray) -> None:
+        own = np.abs(bases.take(self._cells)) + _TINY
+        self._odds = _raised(bases)
+        self._totals = self._odds.sum(axis=0)
+        self.log_chances = _POWER * np.log(own) - np.log(self._totals)
 
     def gradients(self) -> tuple[np.ndarray, np.ndarray]:
         """Those of the summed cross-entropy, for the states without their 1 and for the vectors."""
         d_logits = self._odds / self._totals
         d_logits.reshape(-1)[self._cells] -= 1
+        d_logits /= self._bases() + _TINY
         return d_logits.T @ self._vectors[:, :-1], d_logits @ self._states
 
 
@@ -115,7 +137,8 @@ class Pass:
         self._scored, wanted, classes = places[order], wanted[order], classes[order].astype(int)
 
         self._mixed = self._attend().take(self._scored, axis=0)
-        self._hidden = np.maximum(self._mixed @ weights["expand"], 0)
+        self._hidden = self._mixed @ weights["expand"]
+        self._hidden.clip(0, np.inf, out=self._hidden)
         states = np.ones((len(order), WIDTH + 1), self._mixed.dtype)
         states[:, :-1] = self._hidden @ weights["contract"] + self._mixed
 
@@ -133,14 +156,17 @@ class Pass:
         self.log_chances = np.empty(len(order))
         self.log_chances[order] = self._of_class.log_chances + in_class
 
+    def _attention_bases(self) -> np.ndarray:
+        bases = self._queries @ self._embedded.mT
+        bases += 1
+        return bases.clip(*_BASE_RANGE, out=bases)
+
     def _attend(self) -> np.ndarray:
         """Each place's embedding plus the values of those that it attends to."""
         embedded, flat = self._embedded, self._embedded.reshape(-1, WIDTH)
-        self._queries = (flat @ self._weights["query_key"]).reshape(embedded.shape)
-        logits = self._queries @ embedded.mT
-        odds = np.exp(logits.clip(-_LARGEST_LOGIT, _LARGEST_LOGIT, out=logits), out=logits)
+        self._queries = (flat @ (self._weights["query_key"] / _POWER)).reshape(embedded.shape)
+        self._odds = odds = _raised(self._attention_bases())
         odds *= _CAUSAL
-        self._odds = odds
         self._totals = odds.reshape(-1, CONTEXT) @ np.ones(CONTEXT, odds.dtype)
         self._gathered = (odds @ embedded).reshape(-1, WIDTH)
         self._gathered *= 1 / self._totals[:, None]
@@ -164,8 +190,10 @@ class Pass:
         d_gathered = (d_mixed @ weights["value"].T).reshape(embedded.shape)
         usual = np.einsum("wpd,wpd->wp", d_gathered, self._gathered.reshape(embedded.shape))
         d_logits = shares * (d_gathered @ embedded.mT - usual[..., None])
+        d_logits /= self._attention_bases()
         d_queries = (d_logits @ embedded).reshape(-1, WIDTH)
-        d_embedded = (shares.mT @ d_gathered + d_logits.mT @ self._queries).reshape(-1, WIDTH)
+        d_keys = d_logits.mT @ (self._queries * _POWER)
+        d_embedded = (shares.mT @ d_gathered + d_keys).reshape(-1, WIDTH)
         d_embedded += d_mixed + d_queries @ weights["query_key"].T
         return {
             "embedding": RowGradient.summed(self._inputs.ravel(), d_embedded),

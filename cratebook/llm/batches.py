@@ -21,6 +21,8 @@ Columns = Mapping[str, pa.Array | np.ndarray | Sequence]
 
 # Working arrays take some thirty times the bytes of their texts.
 SLICE_BYTES = 2 << 20
+# Work that is done once for each distinct word is cheaper on a whole Arrow batch.
+BATCH_BYTES = 2 * SLICE_BYTES
 
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _supplied: WeakSet[SparkContext] = WeakSet()
@@ -29,7 +31,7 @@ _supplied: WeakSet[SparkContext] = WeakSet()
 def prepare_workers(spark: SparkSession) -> None:
     """Send the library to the executors, and limit Arrow batches unless the session does."""
     if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
-        spark.conf.set(_BATCH_BYTES_SETTING, str(2 * SLICE_BYTES))
+        spark.conf.set(_BATCH_BYTES_SETTING, str(BATCH_BYTES))
     if spark.sparkContext in _supplied:
         return
     package, packed = Path(__file__).parents[1], io.BytesIO()
@@ -73,7 +75,11 @@ def map_partitions(
 
 
 def describe_texts(
-    docs: DataFrame, describe: Callable[[pa.Array], Columns], schema: str, carry: Sequence[str]
+    docs: DataFrame,
+    describe: Callable[[pa.Array], Columns],
+    schema: str,
+    carry: Sequence[str],
+    slice_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
     """One row for each document: its `carry` columns, then what `describe` makes of its text.
 
@@ -86,7 +92,7 @@ def describe_texts(
     rows = rows.withColumn("text", rows["text"].cast("string"))
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for part in text_slices(batches):
+        for part in text_slices(batches, slice_bytes):
             yield {name: part[name] for name in carry} | dict(describe(part["text"].fill_null("")))
 
     return map_partitions(rows, compute, StructType([*(rows.schema[c] for c in carry), *added]))

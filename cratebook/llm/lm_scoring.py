@@ -20,17 +20,17 @@ from pyspark.sql import functions as F
 
 from cratebook.llm import attention
 from cratebook.llm.attention import CONTEXT
-from cratebook.llm.batches import Columns, describe_texts, map_partitions, text_slices
+from cratebook.llm.batches import BATCH_BYTES, Columns, describe_texts, map_partitions, text_slices
 from cratebook.llm.documents import whole_text
 from cratebook.llm.learning import Adam, Weights
-from cratebook.llm.ragged import Words, offsets_of, owners, ranges
+from cratebook.llm.ragged import Words, offsets_of, owners, ranges, split_words
 from cratebook.llm.subwords import vocabulary_file, word_encoder
 from cratebook.llm.unigrams import PARTIAL_SCORES, Unigrams
 from cratebook.sources.scratch import tidy
 
 _OVERLAP = 4
 _STRIDE = CONTEXT - _OVERLAP
-_WINDOWS_PER_PASS = 512
+_WINDOWS_PER_PASS, _MOST_PER_STEP = 2048, 512
 # Training draws passages of this many words.
 _PASSAGE = 64
 # Changes travel in chunks of this many weights, and chunks without any stay behind.
@@ -117,7 +117,7 @@ def fit_language_model(
     model = LanguageModel(vocabulary, np.argsort(by_frequency).astype(np.int32), weights)
 
     # A small corpus needs many small steps, and a large one is served faster by large ones.
-    per_step = int(np.clip(math.sqrt(unigrams.tokens / one_passage_in) / 20, 4, _WINDOWS_PER_PASS))
+    per_step = int(np.clip(math.sqrt(unigrams.tokens / one_passage_in) / 20, 4, _MOST_PER_STEP))
     for number in range(passes):
         share = docs.where(F.pmod(F.xxhash64("doc_id"), passes) == number)
         texts = share.select(whole_text().alias("text"))
@@ -125,14 +125,18 @@ def fit_language_model(
     return model
 
 
-def _passages(words: Words, one_in: int, random: np.random.Generator) -> tuple[Words, np.ndarray]:
+def _passages(
+    texts: pa.Array, one_in: int, random: np.random.Generator
+) -> tuple[Words, np.ndarray]:
     """Every so-manyth passage of the texts, and whether each stops before its text's end."""
-    counts = np.maximum(-(-words.lengths // _PASSAGE), 1)
+    words, offsets = split_words(texts)
+    counts = np.maximum(-(-np.diff(offsets) // _PASSAGE), 1)
     chosen = slice(random.integers(min(one_in, counts.sum())), None, one_in)
-    texts = owners(offsets_of(counts))[chosen]
-    starts = words.offsets[texts] + ranges(np.zeros_like(counts), counts)[chosen] * _PASSAGE
-    left = words.offsets[texts + 1] - starts
-    return words.passages(starts, np.minimum(left, _PASSAGE)), left > _PASSAGE
+    sources = owners(offsets_of(counts))[chosen]
+    starts = offsets[sources] + ranges(np.zeros_like(counts), counts)[chosen] * _PASSAGE
+    left = offsets[sources + 1] - starts
+    lengths = np.minimum(left, _PASSAGE)
+    return Words.numbered(words.take(ranges(starts, lengths)), offsets_of(lengths)), left > _PASSAGE
 
 
 def _train_once(
@@ -147,7 +151,7 @@ def _train_once(
         optimiser = Adam(weights)
         random = np.random.default_rng([*seed, TaskContext.get().partitionId()])
         for part in text_slices(batches):
-            windows = start.windows(*_passages(Words.of(part["text"]), one_passage_in, random))
+            windows = start.windows(*_passages(part["text"], one_passage_in, random))
             chosen = random.permutation(len(windows))
             for step in np.array_split(chosen, math.ceil(len(chosen) / per_step)):
                 optimiser.step(attention.Pass(weights, *windows.batch(step)).gradients(), 0.015)
@@ -189,5 +193,5 @@ def score_texts(docs: DataFrame, model: LanguageModel, unigrams: Unigrams) -> Da
         words, (network, common) = Words.of(texts), shared.value
         return {"score": network.log10_chances(words), **common.partial_scores(words)}
 
-    partly = describe_texts(docs, describe, f"score double, {PARTIAL_SCORES}", ["doc_id"])
-    return unigrams.complete(partly)
+    schema = f"score double, {PARTIAL_SCORES}"
+    return unigrams.complete(describe_texts(docs, describe, schema, ["doc_id"], BATCH_BYTES))

@@ -73,6 +73,16 @@ def code_points(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le"), "<u4")
 
 
+def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The words end to end, and their offsets, as `Words.of` finds them."""
+    lists = pc.ascii_split_whitespace(pc.ascii_lower(texts.fill_null("")))
+    words, offsets = lists.flatten(), lists.offsets.to_numpy().astype(np.int64)
+    empty = pc.binary_length(words).to_numpy() == 0
+    if not empty.any():
+        return words, offsets
+    return words.filter(~empty), offsets - np.searchsorted(np.flatnonzero(empty), offsets)
+
+
 @dataclass(frozen=True)
 class Words:
     """The words of some texts. Text `i` has `distinct[codes[offsets[i]:offsets[i + 1]]]`.
@@ -87,11 +97,13 @@ class Words:
     @classmethod
     def of(cls, texts: pa.Array) -> "Words":
         """Lower-case A-Z and split at ASCII white space. A null text has no words."""
-        lists = pc.ascii_split_whitespace(pc.ascii_lower(texts.fill_null("")))
-        encoded = lists.flatten().dictionary_encode()
-        return cls(
-            encoded.dictionary, encoded.indices.to_numpy(), lists.offsets.to_numpy()
-        )._filled()
+        return cls.numbered(*split_words(texts))
+
+    @classmethod
+    def numbered(cls, words: pa.Array, offsets: np.ndarray) -> "Words":
+        """Texts that are split already, with their words end to end."""
+        encoded = words.dictionary_encode()
+        return cls(encoded.dictionary, encoded.indices.to_numpy(), offsets)
 
     def respelled(self, spellings: pa.Array) -> "Words":
         """The same texts with a new spelling for each distinct word. Emptied words go."""
@@ -111,11 +123,8 @@ class Words:
 
     def take(self, texts: np.ndarray) -> "Words":
         """Some of the texts, by number."""
-        return self.passages(self.offsets[texts], self.lengths[texts])
-
-    def passages(self, starts: np.ndarray, lengths: np.ndarray) -> "Words":
-        """Some runs of the words, each as a text of its own."""
-        return self._at(ranges(starts, lengths), lengths)
+        lengths = self.lengths[texts]
+        return self._at(ranges(self.offsets[texts], lengths), lengths)
 
     def thinned(self, count: int) -> "Words":
         """At most so many words of each text, evenly spread over it."""

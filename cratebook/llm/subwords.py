@@ -3,6 +3,7 @@
 import base64
 import json
 import os
+from collections.abc import Callable
 from functools import cache
 from itertools import chain, pairwise
 from pathlib import Path
@@ -28,6 +29,8 @@ _OPENS_WORD[[*range(0x21), ord("<"), 0xC2, 0xE1, 0xE2, 0xE3]] = False
 # changed: Latin, Greek and Cyrillic. Every implementation of the pattern splits them alike.
 _PLAIN_WORD = r"^ [^\x00-\x20<\x{80}-\x{BF}\x{500}-\x{10FFFF}][^<\x{500}-\x{10FFFF}]*$"
 _WORDS_PER_CALL = 4096
+# A process remembers this many words, of at most so many ids each.
+_REMEMBERED_WORDS, _REMEMBERED_IDS = 120_000, 16
 
 
 def vocabulary_file(name: str, folder: str | None = None) -> str:
@@ -38,12 +41,36 @@ def vocabulary_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder, name)
 
 
-def _spelled_out(
-    words: np.ndarray, offsets: np.ndarray, ids: np.ndarray, bounds: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """The ids and offsets of texts of numbered words, from each word's `bounds` in the `ids`."""
-    lengths = np.diff(bounds)[words]
-    return ids[ranges(bounds[words], lengths)], offsets_of(lengths)[offsets]
+class _Speller:
+    """Spells out texts word by word, and remembers the ids of words that come up repeatedly.
+
+    Common words are in every slice of a corpus. The memory is bounded and changes no result.
+    """
+
+    def __init__(self, encode_each: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]):
+        self._encode_each = encode_each
+        self._words = pa.array([], pa.large_string())
+        self._ids, self._counts = np.zeros(0, np.uint32), np.zeros(0, np.int64)
+
+    def spell(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the texts, end to end, and their offsets."""
+        distinct = words.distinct.cast(pa.large_string())
+        places = pc.index_in(distinct, self._words).fill_null(-1).to_numpy().copy()
+        new = np.flatnonzero(places < 0)
+        places[new] = len(self._words) + np.arange(len(new))
+        ids, bounds = self._encode_each(distinct.take(new))
+        ids, counts = np.append(self._ids, ids), np.append(self._counts, np.diff(bounds))
+        starts, counts = offsets_of(counts)[places], counts[places]
+
+        if room := _REMEMBERED_WORDS - len(self._words):
+            uses = np.bincount(words.codes, minlength=len(distinct))
+            kept = new[(uses[new] > 1) & (counts[new] <= _REMEMBERED_IDS)][:room]
+            self._words = pa.concat_arrays([self._words, distinct.take(kept)])
+            self._ids = np.append(self._ids, ids[ranges(starts[kept], counts[kept])])
+            self._counts = np.append(self._counts, counts[kept])
+
+        lengths = counts[words.codes]
+        return ids[ranges(starts[words.codes], lengths)], offsets_of(lengths)[words.offsets]
 
 
 def _byte_level_ranks(model: dict) -> dict[bytes, int] | None:
@@ -97,17 +124,17 @@ class TextEncoder:
             and (ranks := _byte_level_ranks(described["model"]))
         ):
             raise ValueError(f"{path} is not a plain byte-level BPE vocabulary")
-        self._merger = _Merger(ranks)
+        self._merger, self._speller = _Merger(ranks), _Speller(self._encode_each)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of texts that aren't null, end to end, and their offsets."""
-        words = self._cut_before_spaces(texts)
-        is_plain = pc.match_substring_regex(words.distinct, _PLAIN_WORD).to_numpy(
-            zero_copy_only=False
-        )
-        line, offsets = utf8_bytes(words.distinct.filter(is_plain))
+        return self._speller.spell(self._cut_before_spaces(texts))
+
+    def _encode_each(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        is_plain = pc.match_substring_regex(words, _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        line, offsets = utf8_bytes(words.filter(is_plain))
         ids = self._merger.encode(str(line, "utf-8"))
-        rest, others = strings(words.distinct.filter(~is_plain)), []
+        rest, others = strings(words.filter(~is_plain)), []
         for first in range(0, len(rest), _WORDS_PER_CALL):
             batch = rest[first : first + _WORDS_PER_CALL]
             others += [
@@ -119,7 +146,7 @@ class TextEncoder:
         ids = np.append(ids, np.fromiter(chain.from_iterable(others), np.uint32))
         # The plain words come first now.
         places = np.where(is_plain, np.cumsum(is_plain), is_plain.sum() + np.cumsum(~is_plain)) - 1
-        return _spelled_out(places[words.codes], words.offsets, ids, offsets_of(counts))
+        return ids[ranges(offsets_of(counts)[places], counts[places])], offsets_of(counts[places])
 
     @staticmethod
     def _cut_before_spaces(texts: pa.Array) -> Words:
@@ -131,8 +158,7 @@ class TextEncoder:
         parts = pa.LargeStringArray.from_buffers(
             len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data)
         )
-        encoded = parts.dictionary_encode()
-        return Words(encoded.dictionary, encoded.indices.to_numpy(), np.searchsorted(cuts, offsets))
+        return Words.numbered(parts, np.searchsorted(cuts, offsets))
 
 
 class WordEncoder:
@@ -141,6 +167,7 @@ class WordEncoder:
     def __init__(self, path: str):
         lines = map(bytes.split, Path(path).read_bytes().splitlines())
         self._merger = _Merger({base64.b64decode(token): int(rank) for token, rank in lines})
+        self._speller = _Speller(self.encode_each)
         self.size = len(self._merger.token_bytes)
 
     def encode_each(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -157,7 +184,7 @@ class WordEncoder:
 
     def encode(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """The ids of the texts, end to end, and their offsets."""
-        return _spelled_out(words.codes, words.offsets, *self.encode_each(words.distinct))
+        return self._speller.spell(words)
 
 
 @cache

@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cratebook.llm.batches import Columns, map_partitions, text_slices
+from cratebook.llm.batches import BATCH_BYTES, Columns, map_partitions, text_slices
 from cratebook.llm.documents import whole_text
 from cratebook.llm.ragged import Words, list_array
 from cratebook.sources.scratch import materialize
@@ -102,7 +102,7 @@ class Unigrams:
 
 
 def _count_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    for part in text_slices(batches):
+    for part in text_slices(batches, BATCH_BYTES):
         words = Words.of(part["text"])
         yield {
             "token": words.distinct,

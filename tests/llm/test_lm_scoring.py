@@ -8,6 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from cratebook.llm import subwords
 from cratebook.llm.lm_scoring import Windows, fit_language_model, score_texts
 from cratebook.llm.queries import text_likelihoods
 from cratebook.llm.ragged import Words, offsets_of
@@ -38,6 +39,15 @@ def test_a_text_has_the_same_subwords_in_any_company(texts):
     assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == alone
 
 
+def test_a_full_memory_of_words_changes_no_subwords(monkeypatch):
+    monkeypatch.setattr(subwords, "_REMEMBERED_WORDS", 30)
+    encoder = subwords.WordEncoder(vocabulary_file("byte_bpe_50k.tiktoken"))
+    for seed in (1, 1, 2, 3, 1):
+        text = f"{prose(seed, 20)} {'国' * 40} {prose(seed, 60)} {'国' * 40}".lower()
+        ids, _ = encoder.encode(Words.of(pa.array([text])))
+        assert ids.tolist() == encoder.encode_each(pa.array(text.split()))[0].tolist()
+
+
 def test_word_counts_and_scores_of_odd_rows(corpus):
     tables = corpus([(n, prose(n, 30)) for n in range(60)] + ODD_DOCUMENTS)
     scored = tables.run(text_likelihoods)

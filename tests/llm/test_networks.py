@@ -58,7 +58,9 @@ def test_gradients_of_the_attention_network(language_weights):
         assert_slope(loss, array, gradients[name])
 
 
-def test_chances_add_up_to_one_whatever_follows(language_weights):
+@pytest.mark.parametrize("scale", [1, 1e9])
+def test_chances_add_up_to_one_whatever_follows(language_weights, scale):
+    language_weights["token"] *= scale
     inputs = np.random.default_rng(4).integers(VOCABULARY, size=(VOCABULARY, CONTEXT))
     inputs[:, :10] = inputs[0, :10]
     targets, places = np.indices(inputs.shape)
