@@ -78,7 +78,7 @@ def _sampled_word(texts: pa.Array) -> Columns:
     It draws from equally many words of every text, evenly spread. Otherwise the long texts would
     all get one topic, and fill one task.
     """
-    words = Words.of(texts).thinned(_TOPIC_WORDS)
+    words = Words.thinned(texts, _TOPIC_WORDS)
     hashes = words.hashes()
     terms, docs, counts = words.postings()
     waits = -np.log((hashes + 1.0) / 2.0**64)[terms] / counts

@@ -99,6 +99,16 @@ class Words:
         """Lower-case A-Z and split at ASCII white space. A null text has no words."""
         return cls.numbered(*split_words(texts))
 
+    @classmethod
+    def thinned(cls, texts: pa.Array, count: int) -> "Words":
+        """At most so many words of each text, evenly spread over it."""
+        words, offsets = split_words(texts)
+        lengths = np.diff(offsets)
+        kept = np.minimum(lengths, count)
+        sources = owners(offsets_of(kept))
+        steps = ranges(np.zeros_like(kept), kept) * lengths[sources] // kept[sources]
+        return cls.numbered(words.take(offsets[sources] + steps), offsets_of(kept))
+
     @classmethod
     def numbered(cls, words: pa.Array, offsets: np.ndarray) -> "Words":
         """Texts that are split already, with their words end to end."""
@@ -124,17 +134,7 @@ class Words:
     def take(self, texts: np.ndarray) -> "Words":
         """Some of the texts, by number."""
         lengths = self.lengths[texts]
-        return self._at(ranges(self.offsets[texts], lengths), lengths)
-
-    def thinned(self, count: int) -> "Words":
-        """At most so many words of each text, evenly spread over it."""
-        lengths = np.minimum(self.lengths, count)
-        texts = owners(offsets_of(lengths))
-        steps = ranges(np.zeros_like(lengths), lengths) * self.lengths[texts] // lengths[texts]
-        return self._at(self.offsets[texts] + steps, lengths)
-
-    def _at(self, places: np.ndarray, lengths: np.ndarray) -> "Words":
-        used = pa.array(self.codes[places]).dictionary_encode()
+        used = pa.array(self.codes[ranges(self.offsets[texts], lengths)]).dictionary_encode()
         distinct = self.distinct.take(used.dictionary)
         return Words(distinct, used.indices.to_numpy(), offsets_of(lengths))
 
