@@ -56,13 +56,12 @@ class LanguageIdentifier:
         best, entropy = np.where(known, entropies.argmin(axis=1), -1), entropies.min(axis=1)
         scores = _posteriors(entropies, characters, self.sharpness).max(axis=1) * known
         usual, leeway = np.array([self.limits.get(name, (np.inf, 0.0)) for name in names])[best].T
+        misfit = entropy > usual + leeway * _spread(characters)
         return {
             "lang_pred": names[best],
             "score": scores,
             "cross_entropy": pa.array(entropy, mask=~known),
-            "rejected": ~known | (scores < least_score) | (
-                entropy > usual + leeway * _spread(characters)
-            ),
+            "rejected": ~known | (scores < least_score) | misfit,
         }
 
 

@@ -138,11 +138,8 @@ def _scan(docs: DataFrame, vocabulary: DataFrame) -> DataFrame:
 
 def _phrase_places(hits: DataFrame, phrases: DataFrame) -> DataFrame:
     """Sum up, by document, the places at which all tokens of a phrase follow one another."""
-    parts = phrases.select(
-        "number", "label", F.size("tokens").alias("size"), F.posexplode("tokens").alias(
-            "offset", "token"
-        )
-    )
+    each_token = F.posexplode("tokens").alias("offset", "token")
+    parts = phrases.select("number", "label", F.size("tokens").alias("size"), each_token)
     start = (F.col("position") - F.col("offset")).alias("start")
     aligned = hits.join(F.broadcast(parts), "token").groupBy(
         "row_key", "number", "label", "size", start

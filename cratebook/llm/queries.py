@@ -40,10 +40,9 @@ def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pieces of all documents in sequences of 1,024 ids, each with the CRC-32 of its ids."""
+    checksum = F.crc32("ids").alias("ids_crc32")
     return pack_documents(read_table(spark, data_dir, "documents")).select(
-        "doc_id", "start", "length", F.crc32(
-            "ids"
-        ).alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
+        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset"
     )
 
 

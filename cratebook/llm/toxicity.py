@@ -175,9 +175,8 @@ class _Reading:
         self._weights, self._codes = model.weights, words.codes
         self._word_rows = find(model.vocabulary, words.hashes())
         self._trigrams, self._trigram_offsets = _trigrams(words.distinct)
-        self._scales = np.maximum(
-            np.diff(self._trigram_offsets), 1
-        ).astype(np.float32)[:, None] ** -1
+        letters = np.maximum(np.diff(self._trigram_offsets), 1).astype(np.float32)
+        self._scales = letters[:, None] ** -1
         spelled = sums(
             self._weights["trigrams"].take(self._trigrams, axis=0), self._trigram_offsets
         )
