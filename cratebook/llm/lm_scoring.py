@@ -95,14 +95,14 @@ def fit_language_model(
     unigrams: Unigrams,
     vocabulary: str | None = None,
     *,
-    one_passage_in: int = 12,
+    one_passage_in: int = 1,
     passes: int = 2,
     seed: int = 0,
 ) -> LanguageModel:
     """Train on the documents that `unigrams` has counted.
 
-    Each document is in one of the `passes`. Training takes one passage in `one_passage_in`, evenly
-    through all texts and at every size of corpus; 1 is a full epoch. `vocabulary` is by default
+    Each document is in one of the `passes`, which together make a full epoch over all passages,
+    unless `one_passage_in` is raised to take only every so-manyth. `vocabulary` is by default
     `byte_bpe_50k.tiktoken` in TOKENIZER_DIR. The weights depend on how the input is partitioned.
     """
     if one_passage_in < 1:

@@ -9,6 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from cratebook.llm import subwords
+from cratebook.llm.documents import in_fold
 from cratebook.llm.lm_scoring import Windows, fit_language_model, score_texts
 from cratebook.llm.queries import text_likelihoods
 from cratebook.llm.ragged import Words, offsets_of
@@ -75,3 +76,13 @@ def test_without_training_all_subwords_are_equally_likely(corpus):
     (row,) = score_texts(corpus([(1, "one two")]).docs, model, unigrams).collect()
     assert (row.n_known, row.base_score) == (0, pytest.approx(0))
     assert row.score == pytest.approx(-3 * np.log10(len(model.ranks)), rel=1e-4)
+
+
+def test_texts_are_scored_by_a_model_that_learned_from_every_passage(corpus):
+    tables = corpus([(n, prose(n, 150)) for n in range(30)])
+    training = tables.docs.where(~in_fold(1, 5))
+    unigrams = Unigrams.of(training)
+    model = fit_language_model(training, unigrams, one_passage_in=1)
+    expected = score_texts(tables.docs, model, unigrams).select("doc_id", "score").collect()
+    found = tables.run(text_likelihoods).select("doc_id", "score").collect()
+    assert dict(found) == pytest.approx(dict(expected), rel=1e-4)
