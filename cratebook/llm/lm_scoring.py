@@ -108,10 +108,7 @@ def fit_language_model(
     if one_passage_in < 1:
         raise ValueError(f"one_passage_in must be at least 1, got {one_passage_in}")
     vocabulary = vocabulary or vocabulary_file("byte_bpe_50k.tiktoken")
-    encoder, common = word_encoder(vocabulary), unigrams.common
-    ids, offsets = encoder.encode_each(common.words)
-    counts = np.bincount(ids, np.repeat(common.counts, np.diff(offsets)), encoder.size)
-    frequencies = np.append(counts, common.ends) + 0.5
+    frequencies = np.append(_subword_counts(unigrams, vocabulary), unigrams.common.ends) + 0.5
     by_frequency = np.argsort(-frequencies, kind="stable")
     weights = attention.initial_weights(frequencies[by_frequency], np.random.default_rng(seed))
     model = LanguageModel(vocabulary, np.argsort(by_frequency).astype(np.int32), weights)
@@ -125,6 +122,24 @@ def fit_language_model(
     return model
 
 
+def _subword_counts(unigrams: Unigrams, vocabulary: str) -> np.ndarray:
+    """How often each id occurs in all the counted words. At most one row an id is collected."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for part in text_slices(batches):
+            ids, offsets = word_encoder(vocabulary).encode_each(part["text"])
+            uses = np.bincount(ids, np.repeat(part["count"].to_numpy(), np.diff(offsets)))
+            seen = np.flatnonzero(uses)
+            yield {"id": seen, "uses": uses[seen].astype(np.int64)}
+
+    words = unigrams.counts.select(F.col("token").alias("text"), "count")
+    per_slice = map_partitions(words, count, "id long, uses long")
+    totals = per_slice.groupBy("id").agg(F.sum("uses").alias("uses")).toArrow()
+    return np.bincount(
+        totals["id"].to_numpy(), totals["uses"].to_numpy(), word_encoder(vocabulary).size
+    )
+
+
 def _passages(
     texts: pa.Array, one_in: int, random: np.random.Generator
 ) -> tuple[Words, np.ndarray]:

@@ -86,3 +86,13 @@ def test_texts_are_scored_by_a_model_that_learned_from_every_passage(corpus):
     expected = score_texts(tables.docs, model, unigrams).select("doc_id", "score").collect()
     found = tables.run(text_likelihoods).select("doc_id", "score").collect()
     assert dict(found) == pytest.approx(dict(expected), rel=1e-4)
+
+
+def test_subwords_are_ranked_by_their_uses_in_all_words(corpus):
+    texts = [prose(n, 40) for n in range(20)]
+    docs = corpus(enumerate(texts)).docs
+    model = fit_language_model(docs, Unigrams.of(docs, common_words=3), passes=0)
+    encoder = word_encoder(model.vocabulary)
+    ids, _ = encoder.encode(Words.of(pa.array(texts)))
+    uses = np.append(np.bincount(ids, minlength=encoder.size), len(texts))
+    assert np.array_equal(np.argsort(model.ranks), np.argsort(-uses, kind="stable"))
