@@ -1,9 +1,10 @@
 """Packing documents into training sequences beside their lexical neighbours.
 
-Documents are sorted by a sampled word, so that those with similar wording tend to lie together, and
-cut into shards of bounded size. Each shard has its own BM25 inverted index. The document at the
-start of a window is its seed, and the best unused hits for the seed's words fill the rest. The one
-that overflows is cut there and seeds the next window, so only a task's last window is not full.
+Every document searches the whole corpus for its best BM25 neighbour. Documents that are linked in
+this way are brought together, and their groups are gathered into shards of bounded size. The
+document at the start of a window is its seed, and the shard's best unused hits for the seed's words
+fill the rest, still under the corpus's statistics. The one that overflows is cut there and seeds
+the next window, so only a task's last window is not full.
 """
 
 from collections.abc import Iterator
@@ -12,20 +13,21 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cratebook.llm.batches import Columns, describe_texts, map_partitions, text_slices
+from cratebook.llm.batches import Columns, map_partitions
+from cratebook.llm.bm25 import Postings, Queries, Search, best_neighbours
 from cratebook.llm.documents import whole_text
-from cratebook.llm.ragged import Words, offsets_of, ranges
+from cratebook.llm.ragged import find, offsets_of
 from cratebook.llm.subwords import text_encoder, vocabulary_file
-from cratebook.sources.scratch import materialize
-
-# BM25's customary term saturation and length normalisation.
-_K1, _B = 1.2, 0.75
-_TOPIC_WORDS = 128
+from cratebook.operators.graph import component_roots
+from cratebook.operators.joins import lookup
+from cratebook.sources.scratch import materialize, tidy
 
+_GROUP = ("root", "hub", "part")
 _PIECES = (
     "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long,"
     "ids binary"
@@ -44,7 +46,8 @@ def pack_documents(
     """Cut the documents' ids into pieces that fill sequences of `window` ids.
 
     A document is its ids by the byte-level `vocabulary` (by default `byte_bpe_50k.json` in
-    TOKENIZER_DIR), then `end_id`. A seed searches with its `query_terms` weightiest words.
+    TOKENIZER_DIR), then `end_id`. A seed searches with its `query_terms` weightiest words. Its
+    best hit in the corpus lies in its shard, unless their linked group exceeds `shard_bytes`.
 
     Each piece has `doc_id`, `start` and `length` in the document's `doc_tokens` ids, `sequence_id`,
     its `offset` there, and `ids` as little-endian 32-bit integers. Every id lies in exactly one
@@ -57,66 +60,95 @@ def pack_documents(
     if window < 1:
         raise ValueError(f"a window must hold at least one id, got {window}")
     vocabulary = vocabulary or vocabulary_file("byte_bpe_50k.json")
-    texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
-    described = describe_texts(texts, _sampled_word, "topic long", ["doc_id", "text"])
-    # Ranges of (topic, spread) are of equal size however many documents share one topic.
-    keyed = materialize(described.withColumn("spread", F.xxhash64("doc_id", "text")))
-    ordered = keyed.repartitionByRange("topic", "spread").sortWithinPartitions("topic", "spread")
+    linked = linked_groups(docs, query_terms, shard_bytes)
     pack = partial(_pack_shard, vocabulary=vocabulary, end_id=end_id, query_terms=query_terms)
 
     def pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         cursor = _Cursor(window, sequence=TaskContext.get().partitionId() << 32)
-        for shard in text_slices(batches, shard_bytes):
+        for shard in shards(batches, shard_bytes):
             yield pack(shard, cursor)
 
-    return map_partitions(ordered.select("doc_id", "text"), pack_partition, _PIECES)
+    return map_partitions(by_group(linked), pack_partition, _PIECES)
 
 
-def _sampled_word(texts: pa.Array) -> Columns:
-    """A MinHash weighted by word counts: the more words two texts share, the likelier it agrees.
+@tidy
+def linked_groups(docs: DataFrame, query_terms: int, shard_bytes: int) -> DataFrame:
+    """Each `doc_id` and `text` with its `best_neighbours` columns, and its group's `root` row.
 
-    It draws from equally many words of every text, evenly spread. Otherwise the long texts would
-    all get one topic, and fill one task.
+    Rows with equal `root`, `hub` and `part` belong in one shard. A group that is too large for one
+    is divided into its hubs, each with the documents that point at it and are no hubs themselves.
+    A hub that is still too large is divided into single rows, so no task gets too many.
     """
-    words = Words.thinned(texts, _TOPIC_WORDS)
-    hashes = words.hashes()
-    terms, docs, counts = words.postings()
-    waits = -np.log((hashes + 1.0) / 2.0**64)[terms] / counts
-    shortest = np.full(len(texts), np.inf)
-    np.minimum.at(shortest, docs, waits)
-    winners = waits == shortest[docs]
-    topics = np.zeros(len(texts), np.int64)
-    topics[docs[winners]] = hashes.view(np.int64)[terms[winners]]
-    return {"topic": topics}
+    texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
+    added = {"row": F.monotonically_increasing_id(), "bytes": F.octet_length("text") + 1}
+    texts = materialize(texts.withColumns(added))
+    found = best_neighbours(texts.select("row", "text"), query_terms, shard_bytes)
+    links = found.select("row", "neighbour")
+    roots = component_roots(links.toDF("source", "target")).toDF("row", "root")
+    hubs = links.select(F.col("neighbour").alias("row"), F.col("neighbour").alias("hub")).distinct()
+    members = materialize(
+        texts.select("row", "bytes")
+        .join(links, "row")
+        .join(roots, "row", "left")
+        .join(hubs, "row", "left")
+        .select(
+            "row",
+            "bytes",
+            F.coalesce("root", "row").alias("root"),
+            F.coalesce("hub", "neighbour", "row").alias("hub"),
+        )
+    )
+    sized = members
+    for key in ("root", "hub"):
+        large = (F.sum("bytes") > shard_bytes).alias(f"large_{key}")
+        sized = lookup(sized, members.groupBy(key).agg(large).where(f"large_{key}"), [key])
+    places = sized.select(
+        "row",
+        "root",
+        F.when(F.col("large_root"), F.col("hub")).otherwise(0).alias("hub"),
+        F.when(F.col("large_hub"), F.col("row")).otherwise(0).alias("part"),
+    )
+    return texts.drop("bytes").join(found, "row").join(places, "row")
+
+
+def by_group(linked: DataFrame) -> DataFrame:
+    """The rows of `linked_groups`, with those that belong in one shard next to each other."""
+    return linked.repartitionByRange(*_GROUP).sortWithinPartitions(*_GROUP, "row")
+
+
+def shards(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """The rows of `by_group` in runs that end with the group which takes them to `size` bytes."""
+    held, filled, previous = [], 0, None
+    for batch in batches:
+        groups = zip(*(batch[name].to_pylist() for name in _GROUP), strict=True)
+        lengths, first = pc.binary_length(batch["text"]).to_pylist(), 0
+        for at, (group, length) in enumerate(zip(groups, lengths, strict=True)):
+            if filled >= size and group != previous:
+                yield pa.concat_batches([*held, batch.slice(first, at - first)])
+                held, filled, first = [], 0, at
+            filled, previous = filled + length + 1, group
+        held.append(batch.slice(first))
+    if filled:
+        yield pa.concat_batches(held)
 
 
 class ShardIndex:
-    """A BM25 inverted index of some texts, searched with the texts' own words."""
-
-    def __init__(self, texts: pa.Array):
-        words = Words.of(texts).bare()
-        terms, docs, counts = words.postings()
-        self._size = len(texts)
-        self._list_lengths = np.bincount(terms, minlength=len(words.distinct))
-        self._list_starts = offsets_of(self._list_lengths)
-        rarity = np.log1p((self._size - self._list_lengths + 0.5) / (self._list_lengths + 0.5))
-        damping = _K1 * (1 - _B + _B * words.lengths / max(words.lengths.mean(), 1))
-        self._terms, self._docs = terms, docs
-        self._weights = rarity[terms] * counts * (_K1 + 1) / (counts + damping[docs])
-
-        # Only words that another text has too can find a neighbour.
-        useful = np.flatnonzero(self._list_lengths[terms] > 1)
-        self._own = np.sort(docs[useful] << 32 | useful) & 0xFFFFFFFF
-        self._own_offsets = offsets_of(np.bincount(docs[useful], minlength=self._size))
+    """A BM25 inverted index of some texts, searched with the texts' own words.
+
+    `queries` and `mean_length` bring the corpus's statistics. By default the texts are the corpus.
+    """
+
+    def __init__(
+        self, texts: pa.Array, queries: Queries | None = None, mean_length: float | None = None
+    ):
+        index = Postings(texts)
+        mean_length = index.lengths.mean() if mean_length is None else mean_length
+        queries = queries or index.queries(index.holders, len(texts), mean_length, len(index.terms))
+        self._search = Search(index, queries, find(index.terms, queries.terms), mean_length)
 
     def scores(self, seed: int, query_terms: int) -> np.ndarray:
         """The BM25 score of every text for the weightiest words of text number `seed`."""
-        own = self._own[self._own_offsets[seed] : self._own_offsets[seed + 1]]
-        if len(own) > query_terms:
-            own = own[np.argpartition(self._weights[own], -query_terms)[-query_terms:]]
-        query = self._terms[own]
-        hits = ranges(self._list_starts[query], self._list_lengths[query])
-        return np.bincount(self._docs[hits], self._weights[hits], self._size)
+        return self._search.scores(np.array([seed]), query_terms)[0]
 
 
 @dataclass
@@ -159,7 +191,9 @@ def _pack_shard(
     ids, offsets = text_encoder(vocabulary).encode(shard["text"])
     ids = np.insert(ids, offsets[1:], end_id).astype("<u4", copy=False)
     sizes = np.diff(offsets) + 1
-    order = _retrieval_order(ShardIndex(shard["text"]), sizes.tolist(), cursor, query_terms)
+    queries = Queries.unpacked(shard["terms"], shard["rarities"])
+    index = ShardIndex(shard["text"], queries, shard["mean_length"][0].as_py())
+    order = _retrieval_order(index, sizes.tolist(), cursor, query_terms)
     pieces = [(doc, *piece) for doc in order for piece in cursor.place(int(sizes[doc]))]
     docs, starts, lengths, sequences, places = np.array(pieces, np.int64).T
     firsts = offsets_of(sizes)[docs] + starts

@@ -99,16 +99,6 @@ class Words:
         """Lower-case A-Z and split at ASCII white space. A null text has no words."""
         return cls.numbered(*split_words(texts))
 
-    @classmethod
-    def thinned(cls, texts: pa.Array, count: int) -> "Words":
-        """At most so many words of each text, evenly spread over it."""
-        words, offsets = split_words(texts)
-        lengths = np.diff(offsets)
-        kept = np.minimum(lengths, count)
-        sources = owners(offsets_of(kept))
-        steps = ranges(np.zeros_like(kept), kept) * lengths[sources] // kept[sources]
-        return cls.numbered(words.take(offsets[sources] + steps), offsets_of(kept))
-
     @classmethod
     def numbered(cls, words: pa.Array, offsets: np.ndarray) -> "Words":
         """Texts that are split already, with their words end to end."""

@@ -13,7 +13,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from cratebook.llm.packing import ShardIndex, pack_documents
+from cratebook.llm import bm25
+from cratebook.llm.packing import ShardIndex, linked_groups, pack_documents
 from cratebook.llm.queries import packed_sequences
 from cratebook.llm.subwords import text_encoder, vocabulary_file
 from tests.llm.corpora import ODD_DOCUMENTS, SYLLABLES, prose
@@ -88,3 +89,35 @@ def test_the_index_gives_bm25_scores():
     expected = [sum(weight(word, words) for word in set(texts[-1])) for words in texts[:-1]]
     index = ShardIndex(pa.array(map(" ".join, texts)))
     assert index.scores(len(texts) - 1, 1000)[:-1] == pytest.approx(expected)
+
+
+def test_best_neighbours_meet_however_many_shards_there_are(corpus):
+    # Documents n and n + 40 share one rare word, and every document is 32 ids long.
+    documents = [(n, "the and of to in a " * 5 + str(10 + n % 40)) for n in range(80)]
+    assert {len(ids_of(text)) for _, text in documents} == {31}
+    sequences = defaultdict(list)
+    for piece in pack_documents(corpus(documents).docs, window=64, shard_bytes=500).collect():
+        sequences[piece.sequence_id].append(piece.doc_id)
+    assert sorted(map(sorted, sequences.values())) == [[n, n + 40] for n in range(40)]
+
+
+def test_links_are_those_of_an_exhaustive_search(corpus, monkeypatch):
+    monkeypatch.setattr(bm25, "_QUERIES_PER_TASK", 40)
+    texts = [prose(n, 20 + n).split() for n in range(70)]
+    mean = np.mean(list(map(len, texts)))
+    holders = Counter(word for words in texts for word in set(words))
+
+    def score(seed: int, other: int) -> float:
+        damping = 1.2 * (0.25 + 0.75 * len(texts[other]) / mean)
+        return sum(
+            math.log((len(texts) + 1) / (holders[word] + 0.5)) * count * 2.2 / (count + damping)
+            for word, count in Counter(texts[other]).items()
+            if word in texts[seed]
+        )
+
+    rows = linked_groups(corpus(enumerate(map(" ".join, texts))).docs, 1000, 1000).collect()
+    numbers = {row.row: row.doc_id for row in rows}
+    assert len(rows) == len(texts)
+    for row in rows:
+        best = max(score(row.doc_id, n) for n in range(len(texts)) if n != row.doc_id)
+        assert score(row.doc_id, numbers[row.neighbour]) == pytest.approx(best)
