@@ -65,6 +65,29 @@ class _Table:
         return self.values[find(self.hashes, _hashes(grams))]
 
 
+def discount(once, twice):
+    """What each count gives up, by the number of grams seen once and twice. Also on columns."""
+    return (once + 1) / (once + 2 * twice + 2)
+
+
+def level(
+    grams: np.ndarray, counts: np.ndarray, totals: np.ndarray, discounts: np.ndarray | float
+) -> tuple[_Table, _Table]:
+    """The tables for distinct grams of one length, each with the total count of its context.
+
+    The totals may include grams that aren't given. Their mass goes to the back-off weights.
+    """
+    contexts, firsts, context_of = np.unique(
+        _hashes(grams[:, :-1]), return_index=True, return_inverse=True
+    )
+    hashes, order = np.unique(_hashes(grams), return_index=True)
+    shares = ((counts - discounts) / totals)[order]
+    pruned = totals[firsts] - np.bincount(context_of, counts)
+    given_up = np.bincount(context_of, np.full(len(counts), discounts))
+    weights = (pruned + given_up) / totals[firsts]
+    return _Table(hashes, np.append(shares, 0)), _Table(contexts, np.append(weights, 1))
+
+
 @dataclass(frozen=True)
 class KneserNey:
     """For each length of gram from 1: its discounted share, and its context's back-off weight."""
@@ -81,17 +104,9 @@ class KneserNey:
         levels = []
         for _ in range(ORDER):
             once, twice = np.count_nonzero(counts == 1), np.count_nonzero(counts == 2)
-            discount = (once + 1) / (once + 2 * twice + 2)
-            contexts, context_of, kinds = np.unique(
-                _hashes(grams[:, :-1]), return_inverse=True, return_counts=True
-            )
-            totals = np.bincount(context_of, counts)
-            hashes, order = np.unique(_hashes(grams), return_index=True)
-            shares = ((counts - discount) / totals[context_of])[order]
-            weights = discount * kinds / totals
-            levels.append(
-                (_Table(hashes, np.append(shares, 0)), _Table(contexts, np.append(weights, 1)))
-            )
+            _, context_of = np.unique(_hashes(grams[:, :-1]), return_inverse=True)
+            totals = np.bincount(context_of, counts)[context_of]
+            levels.append(level(grams, counts, totals, discount(once, twice)))
             _, examples, counts = np.unique(
                 _hashes(grams[:, 1:]), return_index=True, return_counts=True
             )

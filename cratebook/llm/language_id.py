@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from cratebook.llm.batches import Columns, describe_texts, map_partitions, text_slices
 from cratebook.llm.documents import whole_text
-from cratebook.llm.kneser_ney import ORDER, KneserNey, Spelling
+from cratebook.llm.kneser_ney import ORDER, KneserNey, Spelling, discount, level
 from cratebook.llm.ragged import code_points, list_array, strings, sums
 from cratebook.operators.joins import lookup
 from cratebook.sources.scratch import materialize
@@ -81,9 +81,10 @@ def fit_languages(
 ) -> LanguageIdentifier:
     """Learn from the whole `text` of every row whose `lang` isn't null. Repeats count again.
 
-    The models are broadcast, so together they keep `model_grams` grams: those with the largest
-    share of their language. Any others are predicted from shorter contexts. The limits on
-    cross-entropy are those that reject `reject_share` of a language's own texts.
+    The models are estimated from all grams. They are broadcast, so together they then keep
+    `model_grams` grams of each length: those with the largest share of their language. The mass of
+    any others goes to the shorter contexts. The limits on cross-entropy are those that reject
+    `reject_share` of a language's own texts.
     """
     labelled = docs.where(F.isnotnull("lang")).select(
         F.col("lang").cast("string"), whole_text().alias("text")
@@ -94,16 +95,10 @@ def fit_languages(
         .groupBy("lang", "gram")
         .agg(F.sum("count").alias("count"), F.sum("left_in").alias("left_in"))
     )
-    totals = counts.groupBy("lang").agg(F.sum("count").alias("total"))
-    ranked = lookup(counts, totals, ["lang"]).orderBy(
-        -F.col("count") / F.col("total"), "lang", "gram"
-    )
-    grams = ranked.limit(model_grams).toArrow()
-
-    calibrated = _calibrate(
-        LanguageIdentifier(_estimate(grams, "left_in")), labelled.where("left_out"), reject_share
-    )
-    return replace(calibrated, models=_estimate(grams, "count"))
+    levels = materialize(_all_lengths(counts))
+    trial = LanguageIdentifier(_estimate(levels, "left_in", model_grams))
+    calibrated = _calibrate(trial, labelled.where("left_out"), reject_share)
+    return replace(calibrated, models=_estimate(levels, "count", model_grams))
 
 
 def identify_languages(
@@ -150,15 +145,45 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
             yield columns
 
 
-def _estimate(counts: pa.Table, column: str) -> dict[str, KneserNey]:
-    seen = counts.filter(pc.field(column) > 0)
-    grams = code_points("".join(strings(seen["gram"].combine_chunks()))).reshape(-1, ORDER)
-    alphabet = len(np.unique(grams[:, -1])) + 1
-    models = {}
-    for language in sorted(seen["lang"].unique().to_pylist()):
-        own = pc.equal(seen["lang"], language).to_numpy()
-        models[language] = KneserNey.estimate(grams[own], seen[column].to_numpy()[own], alphabet)
-    return models
+def _all_lengths(counts: DataFrame) -> DataFrame:
+    """The grams and their tails by `length`. A tail counts once for each letter seen before it."""
+    continuations = [F.count_if(F.col(name) > 0).alias(name) for name in ("count", "left_in")]
+    tail, levels = F.substring("gram", 2, ORDER).alias("gram"), counts
+    for _ in range(ORDER - 1):
+        counts = counts.groupBy("lang", tail).agg(*continuations)
+        levels = levels.unionByName(counts)
+    return levels.withColumn("length", F.length("gram"))
+
+
+def _estimate(levels: DataFrame, column: str, model_grams: int) -> dict[str, KneserNey]:
+    """Work out discounts, context totals and the alphabet from all grams, and only then prune."""
+    count, context = F.col("count"), F.col("gram").substr(F.lit(1), F.col("length") - 1)
+    seen = levels.where(F.col(column) > 0).select(
+        "lang", "length", "gram", context.alias("context"), F.col(column).alias("count")
+    )
+    letters = seen.where(F.col("length") == 1)
+    names, alphabet = letters.agg(F.collect_set("lang"), F.size(F.collect_set("gram")) + 1).first()
+    by_length = seen.groupBy("lang", "length").agg(
+        discount(F.count_if(count == 1), F.count_if(count == 2)).alias("discount"),
+        F.sum(count).alias("overall"),
+    )
+    by_context = seen.groupBy("lang", "context").agg(F.sum(count).alias("total"))
+    described = materialize(
+        lookup(lookup(seen, by_context, ["lang", "context"]), by_length, ["lang", "length"])
+    )
+
+    tables = {name: [] for name in sorted(names)}
+    for length in range(1, ORDER + 1):
+        ranked = described.where(F.col("length") == length).orderBy(
+            -count / F.col("overall"), "lang", "gram"
+        )
+        kept = ranked.limit(model_grams).toArrow()
+        for name, found in tables.items():
+            own = kept.filter(pc.field("lang") == name)
+            grams = code_points("".join(strings(own["gram"].combine_chunks())))
+            numbers = (own[part].to_numpy() for part in ("count", "total", "discount"))
+            found.append(level(grams.reshape(-1, length), *numbers))
+    return {name: KneserNey(found, alphabet) for name, found in tables.items()}
 
 
 def _calibrate(

@@ -80,3 +80,22 @@ def test_a_tie_and_nothing_to_learn_from(corpus, names, expected):
     assert (
         {row[1:3] for row in identify_languages(docs, fit_languages(docs)).collect()} == {expected}
     )
+
+
+@pytest.mark.parametrize("pruned", [False, True])
+def test_models_are_estimated_from_all_grams_before_pruning(corpus, pruned):
+    texts = [prose(n, 40) for n in range(10)]
+    counts = Counter(grams_of(" ".join(texts)))
+    letters = [*{gram[-1] for gram in counts}, "q"]
+    shorter = len({gram[1:] for gram in counts})
+    assert shorter < len(counts)
+    docs = corpus([(n, text, "en") for n, text in enumerate(texts)]).docs
+    model = fit_languages(docs, model_grams=shorter if pruned else len(counts)).models["en"]
+    assert model.alphabet == len(letters)
+    for context in {gram[:-1] for gram in counts}:
+        assert model.chances(as_matrix(context + c for c in letters)).sum() == pytest.approx(1)
+    # After an unseen letter only the shorter grams count, and those all fit.
+    contexts = ["qth", "qqe", "qqq"] + ["   ", " th", "ere"] * (not pruned)
+    grams = [context + letter for context in contexts for letter in letters]
+    expected = [textbook_chance(gram, counts, len(letters)) for gram in grams]
+    assert model.chances(as_matrix(grams)) == pytest.approx(expected)
