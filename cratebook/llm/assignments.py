@@ -5,12 +5,23 @@ It needs no grammar for the text around them, so it also works on snippets quote
 
 import re
 from collections.abc import Iterator
+from dataclasses import dataclass
+from functools import lru_cache
 from typing import NamedTuple
 
 Span = tuple[int, int]
 
-# Folding stops at this many literals, or a chain of appends would take quadratic time.
-_MOST_PIECES = 64
+# Parts of a name in snake case, with how surely they mark a secret. The first that fits counts.
+_NAME_WEIGHTS = (
+    (r"(^|_)(public|pub|example|sample|dummy)(_|$)", 0.1),
+    (r"_(file|path|dir|url|name|type|length|size|count|limit|field|label|prompt|header)$", 0.1),
+    (r"pass(word|wd|phrase)|secret(?!ar)|(api|access|private|signing|license)_?key", 1.0),
+    (r"(^|_)(pwd|pass|token|credentials?|bearer)(_|\d|$)", 0.9),
+    (r"(^|_)(key|auth|authorization|salt|cookie|session|dsn)(_|\d|$)", 0.6),
+)
+_WORD_BREAK = re.compile(r"(?<=[a-z0-9])(?=[A-Z])|[.-]")
+# A constant that occurs again within one value is spelled by so many characters of either end.
+_END_LENGTH = 32
 
 _TARGET = re.compile(
     r"""
@@ -35,32 +46,77 @@ _INTERPOLATION = re.compile(r"[$#]?\{([\w.]++)\}|\$(\w++)", re.ASCII)
 
 
 class Assignment(NamedTuple):
-    """A name, the constant that it gets, and the places of the literals which make that up."""
+    """A name, its constant, the places of that one's literals, and how sensitive the name is."""
 
     name: str
     value: str
     pieces: list[Span]
+    sensitivity: float
+
+
+@dataclass(frozen=True, eq=False, slots=True)
+class _Constant:
+    """Literals and references to earlier constants, with the value, or its ends if it is long."""
+
+    parts: list["Span | _Constant"]
+    ends: str
 
 
-def assignments(text: str) -> Iterator[Assignment]:
-    """The assignments of constants, in order.
+_Part = Span | _Constant
+
+
+def assignments(text: str, least_sensitivity: float = 0.5) -> Iterator[Assignment]:
+    """The assignments of constants to names that are at least so sensitive, in order.
 
     Names that were given a constant earlier are replaced by it, whether they stand alone, in a
     concatenation or inside a string. Assigning anything else, such as a call, clears the name.
+
+    `pieces` has each literal once, however many there are. A value can double with every line, so
+    a long constant that it holds repeatedly is spelled out once, and after that by its two ends.
     """
-    constants: dict[str, list[Span]] = {}
+    constants: dict[str, list[_Part]] = {}
     for target in _TARGET.finditer(text):
         name = next(filter(None, target.group("name", "directive", "element", "attribute")))
-        pieces = _expression(text, target.end(), constants)
+        parts = _expression(text, target.end(), constants)
         if target["append"]:
-            pieces = constants.get(name, []) + pieces
-        constants[name] = pieces if len(pieces) <= _MOST_PIECES else []
-        if pieces:
-            yield Assignment(name, "".join(text[start:end] for start, end in pieces), pieces)
+            parts = constants.get(name, []) + parts
+        constants[name] = [_folded(text, parts)] if len(parts) > 1 else parts
+        if parts and (sensitivity := _sensitivity(name)) >= least_sensitivity:
+            yield Assignment(name, *_expanded(text, parts), sensitivity)
+
+
+@lru_cache(maxsize=4096)
+def _sensitivity(name: str) -> float:
+    snake_case = _WORD_BREAK.sub("_", name).lower()
+    return next((weight for part, weight in _NAME_WEIGHTS if re.search(part, snake_case)), 0.0)
+
+
+def _folded(text: str, parts: list[_Part]) -> _Constant:
+    """The parts as one constant, without copying those of earlier constants."""
+    ends = "".join(p.ends if isinstance(p, _Constant) else text[slice(*p)] for p in parts)
+    if len(ends) > 2 * _END_LENGTH:
+        ends = ends[:_END_LENGTH] + ends[-_END_LENGTH:]
+    return _Constant(parts, ends)
+
+
+def _expanded(text: str, parts: list[_Part]) -> tuple[str, list[Span]]:
+    """The value and the literals of some parts, visiting each constant once."""
+    stretches, pieces, seen, pending = [], [], set(), parts[::-1]
+    while pending:
+        part = pending.pop()
+        if not isinstance(part, _Constant):
+            stretches.append(text[slice(*part)])
+            pieces.append(part)
+        elif part in seen:
+            stretches.append(part.ends)
+        else:
+            seen.add(part)
+            pending += reversed(part.parts)
+    return "".join(stretches), list(dict.fromkeys(pieces))
 
 
-def _expression(text: str, position: int, constants: dict[str, list[Span]]) -> list[Span]:
-    """The literals of the operands that are joined together from a position on."""
+def _expression(text: str, position: int, constants: dict[str, list[_Part]]) -> list[_Part]:
+    """The parts of the operands that are joined together from a position on."""
     pieces, first = [], True
     while operand := _OPERAND.match(text, position):
         joiner = _CONCATENATION.match(text, operand.end())
@@ -76,8 +132,10 @@ def _expression(text: str, position: int, constants: dict[str, list[Span]]) -> l
     return pieces
 
 
-def _interpolated(text: str, start: int, end: int, constants: dict[str, list[Span]]) -> list[Span]:
-    """A literal's own stretches, with the literals of the known names that stand between them."""
+def _interpolated(
+    text: str, start: int, end: int, constants: dict[str, list[_Part]]
+) -> list[_Part]:
+    """A literal's own stretches, with the constants of the known names that stand between them."""
     pieces = []
     for reference in _INTERPOLATION.finditer(text, start, end):
         if (name := reference[1] or reference[2]) in constants:

@@ -7,6 +7,7 @@ Nothing is shuffled.
 
 import re
 from collections.abc import Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -32,14 +33,6 @@ KINDS = (*PATTERNS, LITERAL)
 # Every pattern and every assignment holds one of these, so a text without any needs no lexing.
 _SIGNS = r"[:=<]|#define|ENV|setenv|AKIA|[0-9a-f]{16}"
 
-# Parts of a name in snake case, with how surely they mark a secret. The first that fits counts.
-_NAME_WEIGHTS = (
-    (r"(^|_)(public|pub|example|sample|dummy)(_|$)", 0.1),
-    (r"_(file|path|dir|url|name|type|length|size|count|limit|field|label|prompt|header)$", 0.1),
-    (r"pass(word|wd|phrase)|secret(?!ar)|(api|access|private|signing|license)_?key", 1.0),
-    (r"(^|_)(pwd|pass|token|credentials?|bearer)(_|\d|$)", 0.9),
-    (r"(^|_)(key|auth|authorization|salt|cookie|session|dsn)(_|\d|$)", 0.6),
-)
 # Values that stand in for a secret, or say where to get it.
 _PLACEHOLDER = (
     r"(?i)^(\$\w+|\$?\{.*\}|<.*>|%.*%|[x*.#_-]+|null|none|undefined|required|optional|password)$"
@@ -50,7 +43,7 @@ _PLACEHOLDER = (
 _LEXED = (
     "matches array<struct<start: long, end: long, kind: string>>,"
     "pairs array<struct<name: string, value: string,"
-    "pieces: array<struct<start: long, end: long>>>>"
+    "pieces: array<struct<start: long, end: long>>, sensitivity: double>>"
 )
 
 
@@ -86,15 +79,17 @@ def scan_secrets(
         return F.transform(pair["pieces"], lambda at: secret(at, kind, pair["name"], pair["score"]))
 
     def scored(pair: Column) -> Column:
-        return pair.withField("score", _sensitivity(pair["name"]) * _plausibility(pair["value"]))
+        return pair.withField("score", pair["sensitivity"] * _plausibility(pair["value"]))
 
     sensitive = F.filter(F.transform("pairs", scored), lambda pair: pair["score"] >= threshold)
     found = F.concat(F.transform("matches", matched), F.flatten(F.transform(sensitive, literals)))
     secrets = F.transform(F.sort_array(found), lambda entry: entry.dropFields("order"))
-    return describe_texts(docs, _lex, _LEXED, carry).select(*carry, secrets.alias("secrets"))
+    # No value scores above 1, so a name below the threshold can't reach it.
+    lex = partial(_lex, least_sensitivity=threshold)
+    return describe_texts(docs, lex, _LEXED, carry).select(*carry, secrets.alias("secrets"))
 
 
-def _lex(texts: pa.Array) -> Columns:
+def _lex(texts: pa.Array, least_sensitivity: float) -> Columns:
     matches, pairs = [()] * len(texts), [()] * len(texts)
     for row in np.flatnonzero(pc.match_substring_regex(texts, _SIGNS)):
         text = texts[row].as_py()
@@ -104,16 +99,10 @@ def _lex(texts: pa.Array) -> Columns:
             for match in re.finditer(pattern, text)
             if len(match[match.lastindex]) >= shortest
         ]
-        pairs[row] = list(assignments(text))
+        pairs[row] = list(assignments(text, least_sensitivity))
     return {"matches": matches, "pairs": pairs}
 
 
-def _sensitivity(name: Column) -> Column:
-    snake_case = F.lower(F.regexp_replace(name, r"(?<=[a-z0-9])(?=[A-Z])|[.-]", "_"))
-    weights = [F.when(snake_case.rlike(part), weight) for part, weight in _NAME_WEIGHTS]
-    return F.coalesce(*weights, F.lit(0.0))
-
-
 def _plausibility(value: Column) -> Column:
     """From 0 to 1: higher for long values that mix kinds of characters, lower for prose."""
     kinds = sum(value.rlike(kind).cast("int") for kind in ("[a-z]", ".[A-Z]", r"\d", r"[^\w .-]"))

@@ -85,3 +85,25 @@ def test_patterns_are_counted_and_placed_by_code_point(corpus):
         assert row.spans == base + ",literal:7:23" * (row.doc_id == 50)
         assert row.base_sha256 == hashlib.sha256(base.encode()).hexdigest()
         assert row[1:4] == tuple(map(base.count, ("assign", "access", "hex")))
+
+
+def test_every_literal_of_a_long_chain_gets_a_span(corpus):
+    # The key is made up for the test.
+    parts = [f"Zq{n}!" for n in range(200)]
+    appended = "".join(f'blob += "{part}"\n' for part in parts)
+    joined = "blob = " + " + ".join(f'"{part}"' for part in parts)
+    texts = [f"{built}\nprivate_key = blob" for built in (appended, joined)]
+    for doc_id, secrets in scan_secrets(corpus(enumerate(texts)).docs).collect():
+        assert [texts[doc_id][s.start : s.end] for s in secrets if s.kind == LITERAL] == parts
+
+
+def test_a_constant_that_keeps_doubling_is_expanded_in_linear_time():
+    start = time.process_time()
+    (found,) = assignments('a = a + a + "x"\n' * 30_000 + "token = a")
+    assert len(found.pieces) == 30_000
+    assert time.process_time() - start < 5
+
+
+def test_a_repeated_constant_counts_each_time_in_the_value():
+    (found,) = assignments('a = "k" + "3y"\ntoken = a + a')
+    assert (found.value, len(found.pieces)) == ("k3yk3y", 2)
