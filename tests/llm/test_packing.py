@@ -1,6 +1,7 @@
 """Packing: an exact round trip of the ids, full sequences, and related neighbours."""
 
 import math
+import pickle
 import zlib
 from collections import Counter, defaultdict
 from functools import cache
@@ -121,3 +122,18 @@ def test_links_are_those_of_an_exhaustive_search(corpus, monkeypatch):
     for row in rows:
         best = max(score(row.doc_id, n) for n in range(len(texts)) if n != row.doc_id)
         assert score(row.doc_id, numbers[row.neighbour]) == pytest.approx(best)
+
+
+def test_no_row_of_the_search_grows_with_the_corpus(corpus, monkeypatch):
+    monkeypatch.setattr(bm25, "_QUERIES_PER_TASK", 512)
+    map_partitions, widths = bm25.map_partitions, []
+
+    def watching(rows, compute, schema):
+        if "neighbour" in schema:
+            widths.extend(len(pickle.dumps(row)) for row in rows.collect())
+        return map_partitions(rows, compute, schema)
+
+    monkeypatch.setattr(bm25, "map_partitions", watching)
+    texts = corpus([(n, prose(n, 60)) for n in range(500)]).docs.selectExpr("doc_id AS row", "text")
+    assert bm25.best_neighbours(texts, 32, 4000).dropna().count() == 500
+    assert max(widths) < 20_000
