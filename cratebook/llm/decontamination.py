@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cratebook.llm.documents import plain_words, row_key, whole_text
+from cratebook.operators.columns import computed_once
 from cratebook.operators.joins import broadcast_if_few, lookup
 from cratebook.sources.scratch import materialize, tidy
 
@@ -23,6 +24,10 @@ def _doc() -> Column:
     return F.xxhash64(row_key()).alias("doc")
 
 
+def _stretch(position: Column) -> Column:
+    return F.floor(position / _STRETCH).cast("int")
+
+
 def index_words(docs: DataFrame) -> DataFrame:
     """The postings of a corpus: `term`, `doc` and `position`. Stored, they serve any benchmark."""
     texts = docs.select(_doc(), whole_text().alias("text"))
@@ -56,7 +61,7 @@ def find_matches(
     )
     queries = materialize(_rarest_terms(phrases, postings, probes))
     places = materialize(_intersect(postings, queries, probes, slop))
-    found = _check_places(docs, lookup(places, phrases, ["query"], "inner"), slop)
+    found = _check_places(docs, places, phrases, window, slop)
     return lookup(found, item_windows.distinct(), ["phrase"], "inner").select(
         "row_key", "item_id", "start", "length", (F.col("length") - F.size("phrase")).alias("gaps")
     )
@@ -131,14 +136,11 @@ def _intersect(postings: DataFrame, queries: DataFrame, probes: int, slop: int)
     def probe(rank: int) -> Column:
         return F.coalesce(F.get("probes", rank), F.get("probes", 0))
 
-    def stretch(position: Column) -> Column:
-        return F.floor(position / _STRETCH)
-
     anchors = broadcast_if_few(queries.withColumn("term", probe(0)["term"]))
     origin = (F.col("position") - probe(0)["offset"]).alias("origin")
     places = postings.join(anchors, "term").select("query", "probes", "doc", origin)
 
-    reach = F.sequence(stretch(F.col("position") - slop), stretch(F.col("position") + slop))
+    reach = F.sequence(_stretch(F.col("position") - slop), _stretch(F.col("position") + slop))
     for rank in range(1, probes):
         wanted = broadcast_if_few(queries.select(probe(rank)["term"].alias("term")).distinct())
         lists = postings.join(wanted, "term", "left_semi").select(
@@ -148,22 +150,45 @@ def _intersect(postings: DataFrame, queries: DataFrame, probes: int, slop: int)
         nearby = [
             F.col("doc") == F.col("listed_doc"),
             probe(rank)["term"] == F.col("term"),
-            stretch(expected) == F.col("stretch"),
+            _stretch(expected) == F.col("stretch"),
             F.abs(F.col("position") - expected) <= slop,
         ]
         places = places.join(lists, nearby, "left_semi")
     return places.where(F.col("origin") >= 0).drop("probes").distinct()
 
 
-def _check_places(docs: DataFrame, places: DataFrame, slop: int) -> DataFrame:
-    """The true occurrences around the places: `row_key`, `phrase`, `start` and `length`."""
+def _excerpts(docs: DataFrame, starts: DataFrame, overlap: int) -> DataFrame:
+    """Each `doc` and `stretch` of the starts, with `row_key`, its `words` and `overlap` more."""
+
+    def excerpt(stretch: Column) -> Column:
+        words = F.slice("words", stretch * _STRETCH + 1, _STRETCH + overlap)
+        return F.struct(stretch.alias("stretch"), words.alias("words"))
+
+    wanted = materialize(starts.groupBy("doc").agg(F.collect_set("stretch").alias("stretches")))
     texts = docs.select(_doc(), row_key(), whole_text().alias("text"))
-    suspects = texts.join(places, "doc", "left_semi").withColumn("words", plain_words("text"))
-    starts = F.sequence(F.greatest(F.col("origin") - slop, F.lit(0)), F.col("origin"))
-    tried = suspects.hint("merge").join(places, "doc").withColumn("start", F.explode(starts))
-    passage = F.slice("words", F.col("start") + 1, F.size("phrase") + slop)
+    suspects = texts.join(broadcast_if_few(wanted.select("doc")), "doc", "left_semi")
+    split = computed_once(suspects.join(wanted, "doc"), words=plain_words("text"))
+    return split.select("doc", "row_key", F.inline(F.transform("stretches", excerpt)))
+
+
+def _check_places(
+    docs: DataFrame, places: DataFrame, phrases: DataFrame, window: int, slop: int
+) -> DataFrame:
+    """The true occurrences around the places: `row_key`, `phrase`, `start` and `length`.
+
+    A place meets only its own stretch of the text. Spark holds all that one row of a join yields,
+    so the whole text would be in memory once for each of its places.
+    """
+    start = F.explode(F.sequence(F.greatest(F.col("origin") - slop, F.lit(0)), F.col("origin")))
+    starts = places.select("query", "doc", start.alias("start"))
+    starts = starts.withColumn("stretch", _stretch(F.col("start")))
+    excerpts = materialize(_excerpts(docs, starts, window + slop - 1))
+    placed = excerpts.hint("merge").join(starts, ["doc", "stretch"])
+    inside = F.col("start") % _STRETCH
+    passage = F.slice("words", inside + 1, F.size("phrase") + slop)
     passages = (
-        tried.where(F.get("words", "start") == F.get("phrase", 0))
+        lookup(placed, phrases, ["query"], "inner")
+        .where(F.get("words", inside) == F.get("phrase", 0))
         .select("row_key", "phrase", "start", passage.alias("passage"))
         .distinct()
     )

@@ -70,3 +70,10 @@ def test_an_interrupted_passage_is_near_but_no_hit(corpus):
 def test_an_empty_benchmark_hits_nothing(corpus):
     (row,) = corpus([(1, ITEM)]).run(benchmark_overlap).collect()
     assert (row.n_words, row.n_hit, row.contaminated) == (12, 0, False)
+
+
+def test_a_long_text_with_a_hit_at_every_word_fits_in_memory(corpus):
+    # Made-up junk for the test. A copy of the text for each hit would take over 40 GB.
+    tables = corpus([(1, "la " * 30_000)], benchmark=[(7, "la " * 10)])
+    (row,) = contamination(tables.docs, tables.table("benchmark")).collect()
+    assert (row.n_words, row.n_hit, row["items"]) == (30_000, 30_000, [7])
