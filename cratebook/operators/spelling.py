@@ -26,6 +26,11 @@ _SIDES = ("left", "right")
 _CLOSE = Fraction(3, 4)
 # Prefixes are long enough for similar texts to meet this often, which few others do by chance.
 _MEETINGS = 3
+# A text's trigrams each flip one bit in these 64-bit words. Two texts differ in at least as many
+# trigrams as bits, which rules out nearly all chance meetings before they are shuffled.
+_MASKS = ("mask_0", "mask_1", "mask_2")
+# That test is so cheap that tiles can be large, and few rows are copied to more than one.
+_TILE = 16_384
 
 
 def within_edits(texts: DataFrame, keys: Sequence[str], max_edits: int) -> DataFrame:
@@ -162,11 +167,26 @@ def nearest_by_trigrams(left: DataFrame, right: DataFrame, min_similarity: float
     return close.union(reaching(unserved, least))
 
 
+def _bit_in(word: int) -> Column:
+    """The `trigram`'s bit if it lies in this word of the mask, else 0."""
+    hashed = F.xxhash64("trigram")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(hashed, 64).cast("int"))
+    return F.when(F.pmod(F.shiftright(hashed, 6), len(_MASKS)) == word, bit).otherwise(0)
+
+
+def _masks_allow(threshold: Fraction) -> Column:
+    """Whether a pair's masks differ in few enough bits for it to reach the threshold."""
+    bits = sum(F.bit_count(F.expr(f"left_{mask} ^ right_{mask}")) for mask in _MASKS)
+    share, both = (1 - threshold) / (1 + threshold), F.expr("bigint(left_size + right_size)")
+    return bits <= both * float(share) + 0.5
+
+
 def trigram_candidates(left: DataFrame, right: DataFrame, threshold: Fraction) -> DataFrame:
     """Distinct pairs of left_text and right_text, among which are all that reach the threshold.
 
     With trigrams ordered from rare to common, similar texts must meet early on, and have enough
-    left after that. A trigram that many texts have on both sides is joined in tiles.
+    left after that. Pairs whose masks differ too much are dropped in the task in which they meet.
+    A trigram that many texts have on both sides is joined in tiles.
     """
     sides = [
         texts.select(F.lit(side).alias("side"), "text")
@@ -178,16 +198,20 @@ def trigram_candidates(left: DataFrame, right: DataFrame, threshold: Fraction) -
     )
     holders = materialize(spelled.groupBy("trigram").count())
     rarest_first = Window.partitionBy("id").orderBy("count", "trigram")
+    whole = rarest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    masks = {mask: F.bit_xor(_bit_in(word)).over(whole) for word, mask in enumerate(_MASKS)}
     prefixes = materialize(
         salted_lookup(spelled, holders, ["trigram"], "id", sizes=holders)
-        .withColumn("after", F.col("size") - F.row_number().over(rarest_first))
+        .withColumns({"after": F.col("size") - F.row_number().over(rarest_first), **masks})
         .where(F.col("after") >= share_of(F.col("size"), threshold) - _MEETINGS)
         .drop("count")
     )
     counts = [F.count_if(F.col("side") == side).alias(f"{side}_count") for side in _SIDES]
-    lists = prefixes.groupBy("trigram").agg(*counts).where("left_count > 0 AND right_count > 0")
+    lists = materialize(
+        prefixes.groupBy("trigram").agg(*counts).where("left_count > 0 AND right_count > 0")
+    )
     listed = salted_lookup(prefixes, lists, ["trigram"], "id", "inner")
-    own = ("id", "size", "after")
+    own = ("id", "size", "after", *_MASKS)
     ours, theirs = (
         listed.where(F.col("side") == side).select(
             *lists.columns, *[F.col(name).alias(f"{side}_{name}") for name in own]
@@ -195,11 +219,12 @@ def trigram_candidates(left: DataFrame, right: DataFrame, threshold: Fraction) -
         for side in _SIDES
     )
     met = tiled_join(
-        ours, theirs, ["trigram"], sizes=("left_count", "right_count"), salts=PAIR
+        ours, theirs, ["trigram"], sizes=("left_count", "right_count"), salts=PAIR, tile=_TILE
     ).withColumn("needed", share_of(F.expr("left_size + right_size"), threshold / (1 + threshold)))
     needed = F.col("needed")
     pairs = (
-        met.where(F.least("left_size", "right_size") >= needed)
+        met.where(_masks_allow(threshold))
+        .where(F.least("left_size", "right_size") >= needed)
         .where(F.least("left_after", "right_after") >= needed - _MEETINGS)
         .groupBy(*PAIR, "needed")
         .count()

@@ -77,3 +77,13 @@ def test_small_lists_that_all_hold_two_hits(spark):
     members = spark.createDataFrame(rows, "set_id int, member string, size long")
     assert tuples(sets.similar_sets(members, "set_id", "member", 0.25, 3)) == [(7, 300, 3, 0.75)]
     assert sets.candidate_pairs(members, Fraction(1, 4), 3).count() == 1
+
+
+def test_chance_meetings_in_a_small_alphabet_make_no_candidates(spark):
+    draw = Random(3)
+    offers = ["".join(draw.choices("abcdef", k=30)) for _ in range(3000)]
+    meant = {offer[1:]: offer for offer in offers[:200]}
+    sides = frame_of(spark, meant), frame_of(spark, offers)
+    pairs = spelling.trigram_candidates(*sides, Fraction(3, 5)).toPandas()
+    assert (pairs.left_text.map(meant) == pairs.right_text).sum() == len(meant)
+    assert len(pairs) < 2 * len(meant)
