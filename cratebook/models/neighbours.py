@@ -1,11 +1,11 @@
 """A vector for every work, learned from the company it keeps, and each work's nearest others."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cratebook.operators.joins import lookup, spread
+from cratebook.operators.joins import lookup
 from cratebook.operators.lists import list_links
-from cratebook.operators.ordering import number_rows, top_per_group
+from cratebook.operators.ordering import number_rows, page_of
 from cratebook.operators.validation import linked_rows
 from cratebook.sources.scratch import materialize
 from cratebook.sources.workspace import Workspace
@@ -14,6 +14,8 @@ DIMENSIONS = 32
 # How much of the collections' mean direction is taken out of each. Without this, all vectors would
 # drift together; with all of it, a lone collection would have no direction left.
 _CENTRING = 0.95
+# A longer collection, or a larger crowd around one work, is measured in parts of about this size.
+_PAGE = 1024
 
 
 def similar_releases(
@@ -94,47 +96,83 @@ def nearest_works(
 
     The search starts from works that lie side by side in a collection, and then tries neighbours'
     neighbours (Dong et al., "Efficient K-Nearest Neighbor Graph Construction", 2011). Its work
-    grows with the number of entries, not with their pairs.
+    grows with the number of entries, not with their pairs. A vector goes once to each collection
+    or neighbour at which its pairs arise and is measured there, so no pair carries vectors around.
     """
-    nearest = _best_of(_side_by_side(vectors, members, count), vectors, count)
+    if count < 0:
+        raise ValueError(f"count must not be negative, got {count}")
+    # A work goes by the rank of its link, which is shorter and breaks ties in the same way.
+    ranks = number_rows(vectors.select("link"), [], ["link"], "work")
+    works = materialize(ranks.join(vectors, "link"))
+    nearest = _best_of(_side_by_side(works, members, max(count, 1)), count)
     for _ in range(refinements):
-        known = materialize(nearest.select("link", "similar_link"))
-        both_ways = spread(known.union(known.select("similar_link", "link"))).toDF("link", "via")
-        onward = lookup(both_ways, known.toDF("via", "similar_link"), ["via"], "inner").drop("via")
-        nearest = _best_of(known.unionByName(onward), vectors, count)
-    return nearest.select("link", "place", "similar_link", "similarity")
-
-
-def _side_by_side(vectors: DataFrame, members: DataFrame, reach: int) -> DataFrame:
-    """Pairs that are close when each collection is sorted by the signs of its works' vectors."""
+        nearest = _best_of(nearest.drop("place").union(_one_step_on(works, nearest, count)), count)
+    for rank, name in (("other", "similar_link"), ("work", "link")):
+        nearest = lookup(nearest, works.select("work", "link").toDF(rank, name), [rank])
+    return nearest.select("link", "place", "similar_link", F.col("similarity").cast("double"))
+
+
+def _side_by_side(works: DataFrame, members: DataFrame, reach: int) -> DataFrame:
+    """Measured pairs that are close when each collection is sorted by the signs of its vectors."""
+    signs = works.select("work", F.transform("vector", lambda x: x > 0).alias("signs"))
+    turns = materialize(number_rows(signs, [], ["signs", "work"], "turn").drop("signs"))
+    held = lookup(members, works.select("link", "work").join(turns, "work"), ["link"])
+    places = number_rows(held.drop("link"), ["collection"], ["turn"])
     # All works together form one more collection, so that every work meets enough others.
-    everything = vectors.select(F.lit(0).alias("collection"), "link")
-    signs = vectors.select("link", F.transform("vector", lambda x: x > 0).alias("signs"))
-    sorted_members = number_rows(
-        lookup(members.union(everything), signs, ["link"]), ["collection"], ["signs", "link"]
+    everything = turns.select(F.lit(None), "turn", "work")
+    places = places.select("collection", "place", "work").union(everything)
+
+    # The first works of a page are also in reach of the page before it.
+    own_page, size = F.col("own_page"), max(_PAGE, reach)
+    paged = (
+        lookup(places, works.drop("link"), ["work"])
+        .withColumn("own_page", page_of("place", size))
+        .withColumn("behind", F.greatest(F.col("place") - reach, F.lit(1)))
+        .withColumn("page", F.explode(F.sequence(page_of("behind", size), own_page)))
+        .withColumn("bar", F.lit(None).cast("float"))
     )
-    places = materialize(sorted_members.select("collection", "place", "link"))
-    ahead = F.explode(F.sequence(F.col("place") + 1, F.col("place") + reach))
-    others = places.withColumnRenamed("link", "similar_link")
-    pairs = places.withColumn("place", ahead).join(others, ["collection", "place"])
-    return pairs.select("link", "similar_link")
-
-
-def _best_of(pairs: DataFrame, vectors: DataFrame, count: int) -> DataFrame:
-    """Measure each pair once, and keep the best for either of its works."""
-    measured = (
-        pairs.where(F.col("link") != F.col("similar_link"))
-        .select(F.least(*pairs.columns).alias("a"), F.greatest(*pairs.columns).alias("b"))
-        .distinct()
+    ahead = Window.partitionBy("collection", "page").orderBy("place").rowsBetween(1, reach)
+    met = paged.withColumn("partners", F.collect_list(_partner()).over(ahead))
+    return _measured(met.where(F.col("page") == own_page))
+
+
+def _one_step_on(works: DataFrame, nearest: DataFrame, count: int) -> DataFrame:
+    """Measured pairs of a work's nearest with all that are next to it, in either direction."""
+    ways = nearest.select("work", "other", F.lit(True)).toDF("via", "work", "is_onward")
+    ways = ways.union(nearest.select("other", "work", F.lit(False)))
+    around = ways.groupBy("via", "work").agg(F.bool_or("is_onward").alias("is_onward"))
+    crowds = nearest.groupBy("other").agg(F.ceil(F.count("*") / _PAGE)).toDF("via", "pages")
+    around = lookup(around, materialize(crowds.where("pages > 1")), ["via"]).fillna(1, "pages")
+    pages = F.when(F.col("is_onward"), F.sequence(F.lit(0), F.col("pages") - 1)).otherwise(
+        F.array(F.pmod(F.xxhash64("work"), "pages"))
     )
-    for side in "ab":
-        measured = lookup(measured, vectors.toDF(side, f"vector_{side}"), [side])
-    either_way = [
-        F.struct(F.col(one).alias("link"), F.col(other).alias("similar_link"))
-        for one, other in ("ab", "ba")
-    ]
-    similarity = _dot("vector_a", "vector_b").cast("double").alias("similarity")
-    scored = measured.select("a", "b", similarity).select(
-        F.inline(F.array(*either_way)), "similarity"
+
+    bars = nearest.where(F.col("place") == count).select("work", F.col("similarity").alias("bar"))
+    described = lookup(around, works.drop("link").join(bars, "work", "left"), ["work"])
+    onward = F.collect_list(F.when(F.col("is_onward"), _partner()))
+    paged = described.withColumn("page", F.explode(pages))
+    return _measured(paged.withColumn("partners", onward.over(Window.partitionBy("via", "page"))))
+
+
+def _partner() -> Column:
+    return F.struct("work", "vector", "bar")
+
+
+def _measured(met: DataFrame) -> DataFrame:
+    """Measure each work with its `partners`, and keep a pair for each end whose `bar` it meets."""
+    partners = F.inline("partners").alias("other", "other_vector", "other_bar")
+    pairs = met.select("work", "vector", "bar", partners).where("work != other")
+    either_way = F.stack(F.lit(2), "work", "other", "bar", "other", "work", "other_bar")
+    return (
+        pairs.withColumn("similarity", _dot("vector", "other_vector"))
+        .select(either_way.alias("work", "other", "bar"), "similarity")
+        .where("bar IS NULL OR similarity >= bar")
+        .drop("bar")
     )
-    return top_per_group(scored, ["link"], [F.desc("similarity"), "similar_link"], count)
+
+
+def _best_of(measured: DataFrame, count: int) -> DataFrame:
+    """Each work's best distinct pairs, with their `place`."""
+    best_first = Window.partitionBy("work").orderBy(F.desc("similarity"), "other")
+    placed = measured.withColumn("place", F.dense_rank().over(best_first))
+    return materialize(placed.where(F.col("place") <= count).distinct())

@@ -1,6 +1,9 @@
 """The session, and folders of tables for the tests to run jobs on."""
 
 import os
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor, wait
+from contextlib import suppress
 from pathlib import Path
 
 import pytest
@@ -19,6 +22,7 @@ def spark(tmp_path_factory):
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+            "spark.local.dir": str(tmp_path_factory.mktemp("local")),
             # Every local file that Hadoop writes starts a process, so none are written in vain.
             "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
             "spark.hadoop.mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
@@ -59,6 +63,31 @@ def spread_out(configured):
     )
 
 
+@pytest.fixture
+def shuffled_bytes(spark, tmp_path_factory, configured):
+    """A function that runs an action without automatic broadcasts, and sizes its shuffle files."""
+    configured({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+
+    def sizes() -> dict[Path, int]:
+        found = {}
+        for path in tmp_path_factory.getbasetemp().glob("local[0-9]*/*/*/shuffle_*.data"):
+            with suppress(FileNotFoundError):
+                found[path] = path.stat().st_size
+        return found
+
+    def measure(action: Callable[[], object]) -> int:
+        earlier, seen = sizes(), {}
+        # Spark removes the files whenever it likes, so they are watched as the action runs.
+        with ThreadPoolExecutor(1) as pool:
+            running = pool.submit(action)
+            while wait([running], 0.2).not_done:
+                seen |= sizes()
+            running.result()
+        return sum(size for path, size in (seen | sizes()).items() if path not in earlier)
+
+    return measure
+
+
 @pytest.fixture
 def stop_before_commit(monkeypatch):
     """A function that makes the next write to a table fail after its files have been written."""
