@@ -5,6 +5,7 @@ import os
 from collections import Counter
 from datetime import datetime, timedelta
 from pathlib import Path
+from random import Random
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -18,6 +19,7 @@ from cratebook.sources.schemas import ENTRY_FIELDS, INPUT_SCHEMAS, LIST_CELLS, S
 from cratebook.sources.workspace import Workspace
 
 JULY = datetime(2024, 7, 1)
+BULK = 2_000_000
 
 
 class Delivery:
@@ -68,6 +70,12 @@ def row(row_id: int, sheet_id: int = 1, **cells: str | None) -> dict:
     return {"row_id": row_id, "sheet_id": sheet_id, **dict.fromkeys(SHEET_CELLS, ""), **cells}
 
 
+def bulky_rows() -> list[dict]:
+    """Valid rows on ten sheets, with `BULK` bytes of random styles that don't compress."""
+    draw, cells = Random(1), {"album_name": "Tide", "release_year": "1999", "reasons": "Prize"}
+    return [row(n, n % 10, styles=draw.randbytes(BULK // 400).hex(), **cells) for n in range(200)]
+
+
 def record_fields(**fields) -> dict:
     usual = {"title": "Tide", "year": 1999, "main_release": 900}
     return {**usual, "artists": [{"id": 5, "name": "Ola"}], **fields}
