@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from cratebook.functions import cells, csv_lines, links
 from cratebook.operators import pulls
 from cratebook.operators.columns import computed_once, named
-from cratebook.operators.joins import salted_lookup
+from cratebook.operators.joins import broadcast_if_few, lookup, salted_lookup
 from cratebook.operators.ordering import joined_in_order, number_rows, page_of
 from cratebook.operators.pulls import HEADER_ROW_NO
 from cratebook.sources.schemas import ROW_KEYS, SHEET_CELLS
@@ -32,18 +32,37 @@ def _cell(version: str, name: str) -> Column:
     return F.get(version, SHEET_CELLS.index(name))
 
 
-def _in_order(rows: DataFrame, version: str, id_name: str) -> DataFrame:
-    packed = rows.select(*ROW_KEYS, F.array(*map(cells.stored, SHEET_CELLS)).alias(version))
-    return number_rows(packed, ["sheet_id"], ["row_id"]).withColumnRenamed("row_id", id_name)
+def _places(rows: DataFrame) -> DataFrame:
+    return number_rows(rows.select(*ROW_KEYS), ["sheet_id"], ["row_id"])
+
+
+def _copy_number(order: str) -> Column:
+    """Tells rows apart that share their ids."""
+    return F.row_number().over(Window.partitionBy(*ROW_KEYS).orderBy(order))
+
+
+def _with_cells(placed: DataFrame, **versions: DataFrame) -> DataFrame:
+    """Rows that have their ids and `copy` number, with the cells of each version as an array."""
+    keys = {key: f"_{key}" for key in (*ROW_KEYS, "copy")}
+    for version, rows in versions.items():
+        packed = rows.select(*ROW_KEYS, F.array(*map(cells.stored, SHEET_CELLS)).alias(version))
+        packed = packed.withColumn("copy", _copy_number(version)).withColumnsRenamed(keys)
+        same = [F.col(key) == F.col(keys[key]) for key in ROW_KEYS]
+        # As a key of the join, the copy number would have the cells shuffled a second time.
+        same.append(F.col("copy").between(F.col("_copy"), F.col("_copy")))
+        placed = placed.join(packed, same, "left").drop(*keys.values())
+    return placed
 
 
 def line_up(rows: DataFrame, taken_in: DataFrame, sheet_pulls: DataFrame) -> DataFrame:
-    """Each stored row's `place`, `ours`, what the listener has there (`theirs`), and any `hold`.
+    """Each stored row's `place` and `copy` number, what was `pulled` there, and any `hold`.
 
     A whole sheet is held if its listener has added or removed rows ('length_differs'), or if rows
     were merged here ('rows_moved'). A row is held if the listener has typed something new into it
     ('edited') or beside it ('too_wide'). Cells that have been written back already hold nothing up.
-    `theirs` is null for a row that the listener's sheet doesn't have yet.
+    `is_new` marks a row that the listener's sheet doesn't have yet.
+
+    Rows are put in order by their ids alone. Cells are fetched only for sheets that were pulled.
     """
     newest = materialize(pulls.newest_pulls(sheet_pulls))
     pulled = newest.where(F.col("row_no") != HEADER_ROW_NO).select(
@@ -52,25 +71,32 @@ def line_up(rows: DataFrame, taken_in: DataFrame, sheet_pulls: DataFrame) -> Dat
         F.array(*pulls.stored_cells().values()).alias("pulled"),
         pulls.is_too_wide().alias("is_too_wide"),
     )
-    versions = materialize(
-        _in_order(rows, "ours", "row_id")
-        .join(_in_order(taken_in, "base", "base_id"), _POSITION, "full")
-        .join(pulled, _POSITION, "full")
-    )
+    bases = _places(taken_in).select(*_POSITION, F.struct("row_id").alias("taken_in"))
+    places = _places(rows).join(bases, _POSITION, "full").join(pulled, _POSITION, "full")
+    places = materialize(places)
+    pulled_sheets = broadcast_if_few(newest.select("sheet_id").distinct())
+    compared = {
+        version: lookup(source, pulled_sheets, ["sheet_id"], "left_semi")
+        for version, source in (("ours", rows), ("base", taken_in))
+    }
+    placed = places.where(F.isnotnull("row_id")).withColumn("copy", _copy_number("place"))
+    stored = materialize(_with_cells(placed, **compared))
+    versions = stored.unionByName(places.where(F.isnull("row_id")), allowMissingColumns=True)
 
     theirs, ours = (links.link_of(_cell(version, "catalog_url")) for version in ("pulled", "ours"))
     was_sent = (F.col("pulled") == F.col("ours")) | (theirs == ours)
-    is_extra = F.isnull("base") & F.isnotnull("pulled") & ~was_sent.eqNullSafe(True)
-    is_lost = F.isnotnull("base") & F.isnull("pulled")
-    has_moved = F.isnotnull("base") & ~F.col("base_id").eqNullSafe(F.col("row_id"))
-    sheets = materialize(
+    has_base = F.isnotnull("taken_in")
+    is_extra = ~has_base & F.isnotnull("pulled") & ~was_sent.eqNullSafe(True)
+    is_lost = has_base & F.isnull("pulled")
+    has_moved = has_base & ~F.col("taken_in.row_id").eqNullSafe(F.col("row_id"))
+    held_sheets = materialize(
         versions.groupBy("sheet_id")
         .agg(
-            F.count("*").alias("count"),
             F.bool_or(is_extra | is_lost).alias("length_differs"),
             F.bool_or(has_moved).alias("rows_moved"),
         )
         .join(newest.select("sheet_id", "pulled_at").distinct(), "sheet_id", "left")
+        .where("rows_moved OR (length_differs AND pulled_at IS NOT NULL)")
     )
 
     def is_edited(name: str) -> Column:
@@ -80,16 +106,22 @@ def line_up(rows: DataFrame, taken_in: DataFrame, sheet_pulls: DataFrame) -> Dat
     differs = F.isnotnull("pulled") & ~F.col("pulled").eqNullSafe(F.col("base"))
     hold = (
         F.when(F.col("rows_moved"), "rows_moved")
-        .when(F.col("length_differs") & F.isnotnull("pulled_at"), "length_differs")
+        .when(F.col("length_differs"), "length_differs")
         .when(F.col("is_too_wide"), "too_wide")
         .when(differs & reduce(or_, map(is_edited, SHEET_CELLS)), "edited")
     )
-    stored = versions.where(F.isnotnull("row_id"))
-    return salted_lookup(stored, sheets, ["sheet_id"], "row_id", sizes=sheets).select(
-        *ROW_KEYS, "place", "ours", F.coalesce("pulled", "base").alias("theirs"), hold.alias("hold")
+    is_new = F.isnull("pulled") & ~has_base
+    return salted_lookup(stored, broadcast_if_few(held_sheets), ["sheet_id"], "row_id").select(
+        *ROW_KEYS, "copy", "place", "pulled", is_new.alias("is_new"), hold.alias("hold")
     )
 
 
+def with_versions(writable: DataFrame, rows: DataFrame, taken_in: DataFrame) -> DataFrame:
+    """Lined-up rows without a hold, with `ours` and what the listener has there (`theirs`)."""
+    filled = _with_cells(writable, ours=rows, base=taken_in)
+    return filled.select(*_POSITION, "ours", F.coalesce("pulled", "base").alias("theirs"))
+
+
 def _row_no() -> Column:
     return F.col("place") + HEADER_ROW_NO
 
@@ -97,7 +129,7 @@ def _row_no() -> Column:
 def rows_to_insert(writable: DataFrame) -> DataFrame:
     """For each sheet that lacks its last rows, the `first_row_no` and `last_row_no` of those."""
     return (
-        writable.where(F.isnull("theirs"))
+        writable.where("is_new")
         .groupBy("sheet_id")
         .agg(F.min(_row_no()).alias("first_row_no"), F.max(_row_no()).alias("last_row_no"))
     )

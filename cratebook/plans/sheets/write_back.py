@@ -48,7 +48,8 @@ def write_back_ranges(
     writable, held = _writable_and_held(workspace)
     workspace.save("held_rows", held)
     workspace.save("rows_to_insert", write_back.rows_to_insert(writable))
-    return workspace.save("write_back_ranges", write_back.changed_ranges(writable, rows_per_batch))
+    filled = write_back.with_versions(writable, workspace.sheet_rows(), rows_as_taken_in(workspace))
+    return workspace.save("write_back_ranges", write_back.changed_ranges(filled, rows_per_batch))
 
 
 def write_back_commands(
