@@ -14,6 +14,11 @@ from cratebook.sources.scratch import materialize
 _FADED = 0.1
 
 
+def _shuffled_lookup(rows: DataFrame, table: DataFrame, on: list[str]) -> DataFrame:
+    """A lookup that never broadcasts, as that would send all nodes to the driver in every step."""
+    return lookup(rows, table.hint("merge"), on)
+
+
 def find_communities(edges: DataFrame, resolution: float, tolerance: float) -> DataFrame:
     """Each `node` that has an edge, with its `community`.
 
@@ -29,7 +34,7 @@ def find_communities(edges: DataFrame, resolution: float, tolerance: float) -> D
     while gain >= tolerance:
         edges = materialize(_collapse(edges, placed))
         placed, gain = _move_nodes(edges, total, resolution, tolerance)
-        merged = lookup(members, placed.toDF("community", "merged"), ["community"])
+        merged = _shuffled_lookup(members, placed.toDF("community", "merged"), ["community"])
         members = merged.select("node", F.col("merged").alias("community"))
     return members
 
@@ -67,14 +72,14 @@ def _best_moves(nodes: DataFrame, edges: DataFrame, penalty: float, downward: bo
     """
     theirs = nodes.select(F.col("node").alias("target"), F.col("community").alias("option"))
     options = (
-        lookup(edges, theirs, ["target"])
+        _shuffled_lookup(edges, theirs, ["target"])
         .select(F.col("source").alias("node"), "option", "weight")
         .union(nodes.select("node", "community", F.lit(0.0)))
         .groupBy("node", "option")
         .agg(F.sum("weight").alias("weight"))
     )
-    volumes = nodes.groupBy(F.col("community").alias("option"))
-    options = lookup(options, volumes.agg(F.sum("strength").alias("volume")), ["option"])
+    volumes = nodes.groupBy("community").agg(F.sum("strength")).toDF("option", "volume")
+    options = _shuffled_lookup(options, volumes, ["option"])
 
     option, community, strength = F.col("option"), F.col("community"), F.col("strength")
     stays = option == community
@@ -82,7 +87,7 @@ def _best_moves(nodes: DataFrame, edges: DataFrame, penalty: float, downward: bo
     # Nine decimals, so that the order of summation can't break a tie.
     gain = F.round(F.col("weight") - penalty * strength * others, 9)
     return (
-        lookup(options, nodes, ["node"])
+        _shuffled_lookup(options, nodes, ["node"])
         .where(option <= community if downward else option >= community)
         .groupBy("node", "strength")
         .agg(F.max_by("option", F.struct(gain, stays, "option")).alias("community"))
@@ -91,6 +96,6 @@ def _best_moves(nodes: DataFrame, edges: DataFrame, penalty: float, downward: bo
 
 def _collapse(edges: DataFrame, placed: DataFrame) -> DataFrame:
     for end in ("source", "target"):
-        moved = lookup(edges, placed.toDF(end, "community"), [end])
+        moved = _shuffled_lookup(edges, placed.toDF(end, "community"), [end])
         edges = moved.withColumn(end, F.col("community")).drop("community")
     return edges.groupBy("source", "target").agg(F.sum("weight").alias("weight"))

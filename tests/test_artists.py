@@ -5,6 +5,7 @@ from random import Random
 
 import pytest
 
+from cratebook.operators import communities
 from cratebook.operators.network import Network, best_connected
 from cratebook.plans.discovery.artists import (
     artist_components,
@@ -115,3 +116,12 @@ def test_scenes_of_the_sample_catalogue_are_modular(spark, large_dir):
     scenes = mapping(artist_scenes(spark, large_dir), "artist_id", "scene_id")
     assert scenes.keys() == graph.keys()
     assert brute_force.modularity(graph, scenes) > 0.8
+
+
+def test_moving_nodes_sends_no_table_through_the_driver(spark, capsys):
+    nodes = spark.range(4).selectExpr("id AS node", "1D AS strength", "id AS community")
+    edges = spark.range(4).selectExpr("id AS source", "id ^ 1 AS target", "1D AS weight")
+    moved = communities._best_moves(nodes, edges, 0.25, downward=True)
+    assert {row.node: row.community for row in moved.collect()} == {0: 0, 1: 0, 2: 2, 3: 2}
+    moved.explain()
+    assert "Broadcast" not in capsys.readouterr().out
