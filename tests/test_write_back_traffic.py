@@ -8,3 +8,8 @@ from tests.builders import BULK, JULY, bulky_rows, pull
 def test_ranges_move_each_version_of_a_row_once(delivery, shuffled_bytes):
     delivery.add(sheet_rows=bulky_rows(), sheet_pulls=pull(1, JULY, ["7"])).run(update_sheets)
     assert 0 < shuffled_bytes(lambda: delivery.run(write_back.write_back_ranges)) < 3 * BULK
+
+
+def test_commands_move_only_the_cells_of_pulled_sheets(delivery, shuffled_bytes):
+    delivery.add(sheet_rows=bulky_rows(), sheet_pulls=pull(1, JULY, ["7"]))
+    assert 0 < shuffled_bytes(lambda: write_back._writable_and_held(delivery.workspace)) < BULK / 2
