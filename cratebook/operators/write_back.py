@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from cratebook.functions import cells, csv_lines, links
 from cratebook.operators import pulls
 from cratebook.operators.columns import computed_once, named
-from cratebook.operators.joins import broadcast_if_few, lookup, salted_lookup
+from cratebook.operators.joins import broadcast_if_few, may_be_among, salted_lookup
 from cratebook.operators.ordering import joined_in_order, number_rows, page_of
 from cratebook.operators.pulls import HEADER_ROW_NO
 from cratebook.sources.schemas import ROW_KEYS, SHEET_CELLS
@@ -74,11 +74,8 @@ def line_up(rows: DataFrame, taken_in: DataFrame, sheet_pulls: DataFrame) -> Dat
     bases = _places(taken_in).select(*_POSITION, F.struct("row_id").alias("taken_in"))
     places = _places(rows).join(bases, _POSITION, "full").join(pulled, _POSITION, "full")
     places = materialize(places)
-    pulled_sheets = broadcast_if_few(newest.select("sheet_id").distinct())
-    compared = {
-        version: lookup(source, pulled_sheets, ["sheet_id"], "left_semi")
-        for version, source in (("ours", rows), ("base", taken_in))
-    }
+    was_pulled = may_be_among(newest, "sheet_id")
+    compared = {"ours": rows.where(was_pulled), "base": taken_in.where(was_pulled)}
     placed = places.where(F.isnotnull("row_id")).withColumn("copy", _copy_number("place"))
     stored = materialize(_with_cells(placed, **compared))
     versions = stored.unionByName(places.where(F.isnull("row_id")), allowMissingColumns=True)

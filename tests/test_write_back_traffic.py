@@ -1,5 +1,6 @@
 """How often writing back sends the sheets' cells across the cluster."""
 
+from cratebook.operators import joins
 from cratebook.plans.catalog.update import update_sheets
 from cratebook.plans.sheets import write_back
 from tests.builders import BULK, JULY, bulky_rows, pull
@@ -13,3 +14,27 @@ def test_ranges_move_each_version_of_a_row_once(delivery, shuffled_bytes):
 def test_commands_move_only_the_cells_of_pulled_sheets(delivery, shuffled_bytes):
     delivery.add(sheet_rows=bulky_rows(), sheet_pulls=pull(1, JULY, ["7"]))
     assert 0 < shuffled_bytes(lambda: write_back._writable_and_held(delivery.workspace)) < BULK / 2
+
+
+def test_commands_leave_the_cells_of_unrated_rows_where_they_are(delivery, shuffled_bytes):
+    rows = [row | {"cover_artists": row["styles"]} for row in bulky_rows()]
+    rows[2]["cover_artists"] = "Ola"
+    name = {"album_name": "Tide", "cover_artists": "Ola", "release_year": 1999}
+    rating = {"request_id": 1, "sheet_id": 2, "score": 8.0, "requested_at": JULY, **name}
+    delivery.add(sheet_rows=rows, sheet_pulls=pull(11, JULY, ["7"]), mark_requests=[rating])
+    cells = []
+    moved = shuffled_bytes(
+        lambda: cells.extend(delivery.run(write_back.write_back_commands).collect())
+    )
+    assert sorted(cell.cell_range for cell in cells) == ["Music!A2", "Music!E2"]
+    assert 0 < moved < BULK / 4
+
+
+def test_clogged_key_filters_lose_no_row(spark, monkeypatch):
+    rows, others = spark.range(3000), spark.range(0, 3000, 10).selectExpr("int(id) AS id")
+    for words, most in ((1 << 20, 310), (4, 3000)):
+        monkeypatch.setattr(joins, "_FILTER_WORDS", words)
+        among = rows.where(joins.may_be_among(others, "id"))
+        for passed in (joins.maybe_having_key(rows, others, ["id"]), among):
+            ids = [row.id for row in passed.collect()]
+            assert set(range(0, 3000, 10)) <= set(ids) and len(set(ids)) == len(ids) <= most
