@@ -71,7 +71,6 @@ def pack_documents(
     return map_partitions(by_group(linked), pack_partition, _PIECES)
 
 
-@tidy
 def linked_groups(docs: DataFrame, query_terms: int, shard_bytes: int) -> DataFrame:
     """Each `doc_id` and `text` with its `best_neighbours` columns, and its group's `root` row.
 
@@ -79,6 +78,10 @@ def linked_groups(docs: DataFrame, query_terms: int, shard_bytes: int) -> DataFr
     is divided into its hubs, each with the documents that point at it and are no hubs themselves.
     A hub that is still too large is divided into single rows, so no task gets too many.
     """
+    return tidy(_linked_halves)(docs, query_terms, shard_bytes)
+
+
+def _linked_halves(docs: DataFrame, query_terms: int, shard_bytes: int) -> list[DataFrame]:
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
     added = {"row": F.monotonically_increasing_id(), "bytes": F.octet_length("text") + 1}
     texts = materialize(texts.withColumns(added))
@@ -108,7 +111,11 @@ def linked_groups(docs: DataFrame, query_terms: int, shard_bytes: int) -> DataFr
         F.when(F.col("large_root"), F.col("hub")).otherwise(0).alias("hub"),
         F.when(F.col("large_hub"), F.col("row")).otherwise(0).alias("part"),
     )
-    return texts.drop("bytes").join(found, "row").join(places, "row")
+    linked = texts.drop("bytes").join(found, "row").join(materialize(places), "row")
+    # The texts lie on disk before and after this join, so only half are in its shuffle at a time.
+    # Runs of adjacent rows stay together, as they tend to be alike and so compress better.
+    in_first = F.xxhash64(F.shiftright("row", 10)) < 0
+    return [linked.where(in_first), linked.where(~in_first)]
 
 
 def by_group(linked: DataFrame) -> DataFrame:

@@ -33,3 +33,36 @@ def test_few_blocks_are_scored_in_full_and_no_hit_is_lost(monkeypatch):
     assert hits["row"].tolist() == np.flatnonzero(scores.any(axis=1)).tolist()
     assert hits["neighbour"].tolist() == scores.argmax(axis=1)[hits["row"]].tolist()
     assert scored["seeds"] < len(texts) * len(blocks) / 10
+
+
+def test_queries_have_the_weightiest_terms_in_their_exact_order():
+    draw = np.random.default_rng(0)
+    docs = draw.choice([0, 1, 3, 4], 300, p=[0.6, 0.01, 0.09, 0.3])
+    # Some weights are equal, and others differ by less than single precision can tell.
+    weights = draw.integers(1, 9, 300) + draw.integers(0, 3, 300) * 1e-12
+    expected = [sorted(np.flatnonzero(docs == n), key=lambda i: -weights[i])[:8] for n in range(6)]
+    chosen, counts = bm25._weightiest(docs, weights, 6, 8)
+    assert [part.tolist() for part in np.split(chosen, np.cumsum(counts)[:-1])] == expected
+
+
+def test_terms_are_counted_in_bulk_and_bundles_are_dealt_evenly(corpus, monkeypatch, capsys):
+    monkeypatch.setattr(bm25, "_BAND_ENTRIES", 2000, raising=False)
+    map_partitions, emitted = bm25.map_partitions, []
+
+    def watching(rows, compute, schema):
+        if "neighbour" in schema:
+            rows.explain()
+        emitted.append((result := map_partitions(rows, compute, schema)).count())
+        return result
+
+    monkeypatch.setattr(bm25, "map_partitions", watching)
+    texts = [prose(n, 200) if n % 3 else "" for n in range(90)]
+    rows = corpus(enumerate(texts)).docs.selectExpr("doc_id AS row", "text")
+    found = bm25.best_neighbours(rows, 32, 20_000).orderBy("row").toArrow()
+
+    whole = bm25.Postings(pa.array(texts))
+    queries = whole.queries(whole.holders, len(texts), whole.lengths.mean(), 32)
+    assert found.select(["terms", "rarities"]).to_pydict() == queries.packed()
+    assert max(emitted) < 1000 < len(whole.terms)
+    assert "CartesianProduct" in (plan := capsys.readouterr().out)
+    assert "hashpartitioning" not in plan
