@@ -5,8 +5,10 @@ trigrams. The network (`gru`) reads overlapping windows that cover the whole tex
 as toxic as its worst window. Only documents have labels, so training follows that worst window too.
 """
 
-from collections.abc import Sequence
+import pickle
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cratebook.llm import gru
-from cratebook.llm.batches import Columns, describe_texts
+from cratebook.llm.batches import Columns, describe_texts, map_partitions
 from cratebook.llm.documents import whole_text
 from cratebook.llm.learning import Adam, Gradients, RowGradient, Weights, drawn_labels, sigmoid
 from cratebook.llm.ragged import (
@@ -83,9 +85,19 @@ def fit_toxicity(
         .agg(F.max("label").alias("label"), F.min("draw").alias("draw"))
     )
     so_far = F.sum(F.octet_length("text")).over(Window.partitionBy("label").orderBy("draw", "text"))
-    sample = texts.withColumn("bytes", so_far).where(F.col("bytes") <= bytes_per_label).toArrow()
-    sample = sample.sort_by([("label", "ascending"), ("bytes", "ascending")])
-    return train(sample["text"].combine_chunks(), sample["label"].to_numpy(), steps, seed)
+    sample = texts.withColumn("bytes", so_far).where(F.col("bytes") <= bytes_per_label)
+    # Training needs many times the sample's size in memory, which the driver would never get back.
+    fit = partial(_fit_sample, steps=steps, seed=seed)
+    fitted = map_partitions(sample.repartition(1), fit, "model binary").collect()
+    return pickle.loads(fitted[0].model) if fitted else ToxicityModel(np.zeros(0, np.uint64), {})
+
+
+def _fit_sample(batches: Iterator[pa.RecordBatch], steps: int, seed: int) -> Iterator[Columns]:
+    if parts := list(batches):
+        order = [("label", "ascending"), ("bytes", "ascending")]
+        sample = pa.concat_batches(parts).sort_by(order)
+        model = train(sample["text"], sample["label"].to_numpy(), steps, seed)
+        yield {"model": [pickle.dumps(model)]}
 
 
 def score_toxicity(

@@ -3,8 +3,10 @@
 import zlib
 from random import Random
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
+from cratebook.llm import toxicity
 from cratebook.llm.documents import read_table
 from cratebook.llm.queries import toxicity_scores
 from cratebook.llm.toxicity import fit_toxicity
@@ -61,6 +63,17 @@ def test_training_does_not_depend_on_the_partitioning(corpus):
     assert all((one.weights[name] == other.weights[name]).all() for name in other.weights)
 
 
+def test_training_runs_outside_the_submitting_process(corpus, monkeypatch):
+    texts = [(prose if n % 2 else insulting)(n, 9) for n in range(60)]
+    tables = corpus(enumerate(texts), labels=[(n, 1 - n % 2) for n in range(60)])
+    labels = tables.table("labels").select("doc_id", F.col("toxic").alias("label"))
+    # Tasks run in processes of their own, which still have the function.
+    monkeypatch.delattr(toxicity, "train")
+    scores = fit_toxicity(tables.docs, labels, steps=60).scores(pa.array(texts))
+    assert scores[::2].min() > toxicity.THRESHOLD > scores[1::2].max()
+    assert not fit_toxicity(tables.docs, labels.where("label > 1")).weights
+
+
 def test_held_out_accuracy_on_the_samples(spark, large_dir):
     scores = toxicity_scores(spark, large_dir).where("held_out")
     judged = scores.join(read_table(spark, large_dir, "labels"), "doc_id")
