@@ -11,12 +11,14 @@ Probabilities and gradients are exact for these odds.
 """
 
 import math
-from functools import cache
+from collections.abc import Iterator
+from contextlib import contextmanager
+from functools import cache, cached_property
 
 import numpy as np
 
 from cratebook.llm.learning import Gradients, RowGradient, Weights
-from cratebook.llm.ragged import owners, sums
+from cratebook.llm.ragged import owners, ranges, sums
 
 CONTEXT, WIDTH = 24, 16
 _FIRST_CLASS, _CLASS_GROWTH = 10, 1.18
@@ -27,6 +29,8 @@ _POWER = 2**_SQUARINGS
 _BASE_RANGE = 0.3, 3.0
 # Added to a base before a division or a logarithm, in case it is exactly zero.
 _TINY = 1e-30
+# The attention odds of this many windows stay in a core's cache.
+_WINDOWS_AT_ONCE = 128
 
 
 @cache
@@ -72,11 +76,20 @@ def initial_weights(frequencies: np.ndarray, random: np.random.Generator) -> Wei
     }
 
 
-def _raised(bases: np.ndarray) -> np.ndarray:
-    """Turn the bases 1 + x / 64 into odds, in place."""
-    for _ in range(_SQUARINGS):
-        np.square(bases, out=bases)
-    return bases
+@contextmanager
+def _unbuffered() -> Iterator[None]:
+    """Keep numpy from copying long rows through its buffers when it broadcasts."""
+    with np.errstate():
+        np.setbufsize(256)
+        yield
+
+
+def _raised(bases: np.ndarray, out: np.ndarray | None = None) -> np.ndarray:
+    """The odds for the bases 1 + x / 64."""
+    odds = np.square(bases, out)
+    for _ in range(_SQUARINGS - 1):
+        np.square(odds, odds)
+    return odds
 
 
 class _Choice:
@@ -90,119 +103,181 @@ class _Choice:
         self._cells = chosen * len(chosen) + np.arange(len(chosen))
         self._to_bases = vectors / _POWER
         self._to_bases[:, -1] += 1
-        with np.errstate(all="ignore"):
-            self._normalise(self._bases())
-        # Scaling the bases takes more passes over them, and is hardly ever needed.
-        if not math.isfinite(self.log_chances.sum()):
-            bases = self._bases()
-            self._normalise(bases / np.abs(bases).max(axis=0))
 
     def _bases(self) -> np.ndarray:
         return self._to_bases @ self._states.T
 
-    def _normalise(self, bases: np.ndarray) -> None:
+    def _scaled_bases(self) -> np.ndarray:
+        """Bases whose odds can't overflow. They take more passes, and are hardly ever needed."""
+        bases = self._bases()
+        return bases / np.abs(bases).max(axis=0)
+
+    def _logs(self, bases: np.ndarray) -> np.ndarray:
         own = np.abs(bases.take(self._cells)) + _TINY
-        self._odds = _raised(bases)
-        self._totals = self._odds.sum(axis=0)
-        self.log_chances = _POWER * np.log(own) - np.log(self._totals)
+        return _POWER * np.log(own) - np.log(np.add.reduce(_raised(bases, bases)))
+
+    @np.errstate(all="ignore")
+    def log_chances(self) -> np.ndarray:
+        """The natural logarithm of each chosen alternative's probability."""
+        logs = self._logs(self._bases())
+        return logs if math.isfinite(logs.sum()) else self._logs(self._scaled_bases())
 
-    def gradients(self) -> tuple[np.ndarray, np.ndarray]:
+    def gradients(self, out: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
         """Those of the summed cross-entropy, for the states without their 1 and for the vectors."""
-        d_logits = self._odds / self._totals
+        bases = self._bases()
+        with np.errstate(all="ignore"):
+            totals = np.add.reduce(d_logits := _raised(bases))
+            if not math.isfinite(totals.dot(1 / totals)):
+                totals = np.add.reduce(d_logits := _raised(self._scaled_bases()))
+        d_logits /= totals
         d_logits.reshape(-1)[self._cells] -= 1
-        d_logits /= self._bases() + _TINY
-        return d_logits.T @ self._vectors[:, :-1], d_logits @ self._states
+        bases += _TINY
+        d_logits /= bases
+        return np.matmul(d_logits.T, self._vectors[:, :-1], out), d_logits @ self._states
+
+
+class _Attention:
+    """Each place's odds of attending to itself and to those before it, in a few windows."""
+
+    def __init__(self, embedded: np.ndarray, queries: np.ndarray, gathered: np.ndarray):
+        self._embedded, self._queries, self._gathered = embedded, queries, gathered
+        self._bases = bases = queries @ embedded.mT
+        bases += 1
+        self._odds = odds = _raised(bases.clip(*_BASE_RANGE, out=bases))
+        odds *= _CAUSAL
+        totals = odds.reshape(-1, CONTEXT) @ np.ones(CONTEXT, odds.dtype)
+        self._totals = totals.reshape(-1, CONTEXT, 1)
+        np.matmul(odds, embedded, gathered)
+        gathered *= 1 / self._totals
+
+    def gradients(self, d_gathered: np.ndarray, d_queries: np.ndarray, d_embedded: np.ndarray):
+        """Fill in those for the queries, and for the embeddings in their use as keys and values."""
+        shares = self._odds / self._totals
+        d_logits = d_gathered @ self._embedded.mT
+        d_logits -= np.einsum("wpd,wpd->wp", d_gathered, self._gathered)[..., None]
+        d_logits *= shares
+        d_logits /= self._bases
+        np.matmul(d_logits, self._embedded, d_queries)
+        np.add(shares.mT @ d_gathered, d_logits.mT @ (self._queries * _POWER), d_embedded)
+
+
+def _few_windows(*arrays: np.ndarray) -> Iterator[list[np.ndarray]]:
+    """Views of the same few windows in each of some arrays that have a row for every place."""
+    windows = [array.reshape(-1, CONTEXT, WIDTH) for array in arrays]
+    for first in range(0, len(windows[0]), _WINDOWS_AT_ONCE):
+        yield [array[first : first + _WINDOWS_AT_ONCE] for array in windows]
 
 
 class Pass:
     """One run over windows of `inputs`, predicting the `targets` at the `scored` places.
 
-    `log_chances` has the natural logarithm of each scored target's probability, in reading order.
     A place attends only to itself and to those before it, so padding at the end changes nothing.
+    The network runs when a result is asked for, so the weights mustn't change before that.
     """
 
     def __init__(
         self, weights: Weights, inputs: np.ndarray, targets: np.ndarray, scored: np.ndarray
     ):
         self._weights, self._inputs = weights, inputs
-        self._embedded = weights["embedding"].take(inputs, axis=0)
-        self._embedded += weights["position"]
 
         # The scored places go on sorted by the class of their target, one slice for each class.
-        bounds, common = class_bounds(len(weights["token"]))
+        self._bounds, self._common = class_bounds(len(weights["token"]))
         places = np.flatnonzero(scored)
         wanted = targets.take(places)
         classes = _classes(len(weights["token"])).take(wanted)
-        order = np.argsort(classes, kind="stable")
-        self._scored, wanted, classes = places[order], wanted[order], classes[order].astype(int)
-
-        self._mixed = self._attend().take(self._scored, axis=0)
-        self._hidden = self._mixed @ weights["expand"]
-        self._hidden.clip(0, np.inf, out=self._hidden)
-        states = np.ones((len(order), WIDTH + 1), self._mixed.dtype)
-        states[:, :-1] = self._hidden @ weights["contract"] + self._mixed
-
-        edges = np.searchsorted(classes, np.arange(len(bounds)))
-        self._rare = rare = slice(edges[common], None)
-        self._of_class = _Choice(states, weights["class"], np.minimum(classes, common))
-        self._of_rare_class = _Choice(states[rare], weights["rare_class"], classes[rare] - common)
-        self._of_token = []
-        for number in np.flatnonzero(np.diff(edges)).tolist():
-            own, (low, high) = slice(*edges[number : number + 2]), bounds[number : number + 2]
-            choice = _Choice(states[own], weights["token"][low:high], wanted[own] - low)
-            self._of_token.append((low, high, choice))
-        in_class = np.concatenate([choice.log_chances for _, _, choice in self._of_token])
-        in_class[rare] += self._of_rare_class.log_chances
-        self.log_chances = np.empty(len(order))
-        self.log_chances[order] = self._of_class.log_chances + in_class
-
-    def _attention_bases(self) -> np.ndarray:
-        bases = self._queries @ self._embedded.mT
-        bases += 1
-        return bases.clip(*_BASE_RANGE, out=bases)
-
-    def _attend(self) -> np.ndarray:
-        """Each place's embedding plus the values of those that it attends to."""
-        embedded, flat = self._embedded, self._embedded.reshape(-1, WIDTH)
-        self._queries = (flat @ (self._weights["query_key"] / _POWER)).reshape(embedded.shape)
-        self._odds = odds = _raised(self._attention_bases())
-        odds *= _CAUSAL
-        self._totals = odds.reshape(-1, CONTEXT) @ np.ones(CONTEXT, odds.dtype)
-        self._gathered = (odds @ embedded).reshape(-1, WIDTH)
-        self._gathered *= 1 / self._totals[:, None]
-        return self._gathered @ self._weights["value"] + flat
+        self._order = order = np.argsort(classes, kind="stable")
+        self._scored, self._classes = places.take(order), classes.take(order).astype(int)
+        self._in_class = wanted.take(order) - self._bounds.take(self._classes)
+        self._edges = np.searchsorted(self._classes, np.arange(len(self._bounds)))
+        self._used = np.flatnonzero(np.diff(self._edges))
+        self._rare = slice(self._edges[self._common], None)
+
+    def _states(self, kept: list[_Attention] | None = None) -> np.ndarray:
+        """What the output layer reads at the scored places. The attentions are `kept` if asked."""
+        weights = self._weights
+        embedded = weights["embedding"].take(self._inputs, axis=0)
+        embedded += weights["position"]
+        self._embedded = flat = embedded.reshape(-1, WIDTH)
+        self._gathered = np.empty_like(flat)
+        for windows in _few_windows(flat, flat @ (weights["query_key"] / _POWER), self._gathered):
+            attention = _Attention(*windows)
+            if kept is not None:
+                kept.append(attention)
+
+        mixed = self._gathered @ weights["value"]
+        mixed += flat
+        self._mixed = mixed = mixed.take(self._scored, axis=0)
+        self._hidden = mixed @ weights["expand"]
+        added = self._hidden.clip(0, np.inf, out=self._hidden) @ weights["contract"]
+        added += mixed
+        states = np.empty((len(mixed), WIDTH + 1), mixed.dtype)
+        states[:, :-1], states[:, -1] = added, 1
+        return states
+
+    def _of_classes(self, states: np.ndarray) -> tuple[_Choice, _Choice]:
+        """The choices of a common class or the rare ones, and of one among those."""
+        weights, rare, common = self._weights, self._rare, self._common
+        return (
+            _Choice(states, weights["class"], np.minimum(self._classes, common)),
+            _Choice(states[rare], weights["rare_class"], self._classes[rare] - common),
+        )
+
+    def _of_tokens(self, states: np.ndarray) -> Iterator[tuple[slice, _Choice]]:
+        """Each used class's slice of the states, and their choice among its tokens."""
+        edges, bounds = self._edges.tolist(), self._bounds.tolist()
+        for number in self._used.tolist():
+            own, tokens = slice(*edges[number : number + 2]), slice(*bounds[number : number + 2])
+            yield own, _Choice(states[own], self._weights["token"][tokens], self._in_class[own])
+
+    @cached_property
+    def log_chances(self) -> np.ndarray:
+        """The natural logarithm of each scored target's probability, in reading order."""
+        states = self._states()
+        of_class, of_rare_class = self._of_classes(states)
+        in_class = np.concatenate([choice.log_chances() for _, choice in self._of_tokens(states)])
+        in_class[self._rare] += of_rare_class.log_chances()
+        logs = np.empty(len(states))
+        logs[self._order] = of_class.log_chances() + in_class
+        return logs
+
+    @_unbuffered()
+    def _output_gradients(self, states: np.ndarray, d_states: np.ndarray) -> Gradients:
+        """Those for the output layer's weights. It also fills in `d_states`."""
+        of_class, of_rare_class = self._of_classes(states)
+        d_token = [choice.gradients(d_states[own])[1] for own, choice in self._of_tokens(states)]
+        d_all_states, d_class = of_class.gradients()
+        d_rare_states, d_rare_class = of_rare_class.gradients()
+        d_states += d_all_states
+        d_states[self._rare] += d_rare_states
+        rows = ranges(self._bounds[self._used], np.diff(self._bounds)[self._used])
+        d_token = RowGradient(rows, np.concatenate(d_token))
+        return {"class": d_class, "rare_class": d_rare_class, "token": d_token}
 
     def gradients(self) -> Gradients:
         """The gradients of the scored places' summed cross-entropy."""
-        weights, embedded = self._weights, self._embedded
-        d_states, d_class = self._of_class.gradients()
-        d_own, d_token = zip(*(choice.gradients() for _, _, choice in self._of_token), strict=True)
-        d_rare_states, d_rare_class = self._of_rare_class.gradients()
-        d_states += np.concatenate(d_own)
-        d_states[self._rare] += d_rare_states
-        rows = np.concatenate([np.arange(low, high) for low, high, _ in self._of_token])
-
-        d_hidden = d_states @ weights["contract"].T * (self._hidden > 0)
-        d_mixed = np.zeros_like(self._gathered)
-        d_mixed[self._scored] = d_states + d_hidden @ weights["expand"].T
-
-        shares = self._odds / self._totals.reshape(-1, CONTEXT, 1)
-        d_gathered = (d_mixed @ weights["value"].T).reshape(embedded.shape)
-        usual = np.einsum("wpd,wpd->wp", d_gathered, self._gathered.reshape(embedded.shape))
-        d_logits = shares * (d_gathered @ embedded.mT - usual[..., None])
-        d_logits /= self._attention_bases()
-        d_queries = (d_logits @ embedded).reshape(-1, WIDTH)
-        d_keys = d_logits.mT @ (self._queries * _POWER)
-        d_embedded = (shares.mT @ d_gathered + d_keys).reshape(-1, WIDTH)
-        d_embedded += d_mixed + d_queries @ weights["query_key"].T
-        return {
-            "embedding": RowGradient.summed(self._inputs.ravel(), d_embedded),
-            "position": d_embedded.reshape(embedded.shape).sum(axis=0),
-            "query_key": embedded.reshape(-1, WIDTH).T @ d_queries,
-            "value": self._gathered.T @ d_mixed,
-            "expand": self._mixed.T @ d_hidden,
-            "contract": self._hidden.T @ d_states,
-            "class": d_class,
-            "rare_class": d_rare_class,
-            "token": RowGradient(rows, np.concatenate(d_token)),
-        }
+        weights, states = self._weights, self._states(attentions := [])
+        # The last row stands for all places that aren't scored.
+        padded = np.empty((len(states) + 1, WIDTH), states.dtype)
+        d_states, padded[-1] = padded[:-1], 0
+        found = self._output_gradients(states, d_states)
+
+        found["contract"] = self._hidden.T @ d_states
+        d_hidden = d_states @ weights["contract"].T
+        d_hidden *= self._hidden > 0
+        found["expand"] = self._mixed.T @ d_hidden
+        d_states += d_hidden @ weights["expand"].T
+        sources = np.full(len(self._embedded), len(states))
+        sources[self._scored] = np.arange(len(states))
+        d_mixed = padded.take(sources, axis=0)
+
+        found["value"] = self._gathered.T @ d_mixed
+        d_embedded, d_queries = d_mixed @ weights["value"].T, np.empty_like(d_mixed)
+        parts = _few_windows(d_embedded, d_queries, d_embedded)
+        for attention, windows in zip(attentions, parts, strict=True):
+            attention.gradients(*windows)
+        found["query_key"] = self._embedded.T @ d_queries
+        d_mixed += d_queries @ weights["query_key"].T
+        d_embedded += d_mixed
+        found["position"] = d_embedded.reshape(-1, CONTEXT, WIDTH).sum(axis=0)
+        found["embedding"] = RowGradient.summed(self._inputs.ravel(), d_embedded)
+        return found

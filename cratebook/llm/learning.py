@@ -68,9 +68,13 @@ class RowGradient(NamedTuple):
     @classmethod
     def summed(cls, rows: np.ndarray, values: np.ndarray) -> "RowGradient":
         """Add up the contributions to rows that may be repeated."""
-        distinct, places = np.unique(rows, return_inverse=True)
+        touched = np.zeros(int(rows.max(initial=0)) + 1, bool)
+        touched[rows] = True
+        distinct, places = np.flatnonzero(touched), np.empty(len(touched), np.intp)
+        places[distinct] = np.arange(len(distinct))
         width = values.shape[1]
-        cells = (places[:, None] * width + np.arange(width)).ravel()
+        cells = np.arange(len(distinct) * width).reshape(-1, width)
+        cells = cells.take(places.take(rows), axis=0).ravel()
         totals = np.bincount(cells, values.ravel(), len(distinct) * width)
         return cls(distinct, totals.reshape(-1, width).astype(values.dtype))
 
@@ -94,8 +98,21 @@ class Adam:
         self._steps += 1
         rate *= (1 - 0.99**self._steps) ** 0.5 / (1 - 0.9**self._steps)
         for name, gradient in gradients.items():
-            rows, values = gradient if isinstance(gradient, RowGradient) else (..., gradient)
-            mean = 0.9 * self._means[name][rows] + 0.1 * values
-            square = 0.99 * self._squares[name][rows] + 0.01 * values * values
-            self._means[name][rows], self._squares[name][rows] = mean, square
-            self._weights[name][rows] -= rate * mean / (np.sqrt(square) + 1e-4)
+            arrays = self._weights[name], self._means[name], self._squares[name]
+            if isinstance(gradient, RowGradient):
+                touched = [array.take(gradient.rows, axis=0) for array in arrays]
+                _move(*touched, gradient.values, rate)
+                for array, rows in zip(arrays, touched, strict=True):
+                    array[gradient.rows] = rows
+            else:
+                _move(*arrays, gradient, rate)
+
+
+def _move(
+    weights: np.ndarray, mean: np.ndarray, square: np.ndarray, gradient: np.ndarray, rate: float
+) -> None:
+    mean *= 0.9
+    mean += 0.1 * gradient
+    square *= 0.99
+    square += 0.01 * gradient * gradient
+    weights -= rate * mean / (np.sqrt(square) + 1e-4)

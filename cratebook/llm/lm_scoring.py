@@ -76,7 +76,7 @@ class LanguageModel:
     def windows(self, words: Words, cut: np.ndarray | bool = False) -> Windows:
         """The texts as the network's input."""
         ids, offsets = word_encoder(self.vocabulary).encode(words)
-        return Windows(self.ranks[ids], offsets, self.ranks[-1], cut)
+        return Windows(self.ranks.take(ids), offsets, self.ranks[-1], cut)
 
     def log10_chances(self, words: Words) -> np.ndarray:
         """The base-10 logarithm of each text's probability."""
@@ -151,7 +151,9 @@ def _passages(
     starts = offsets[sources] + ranges(np.zeros_like(counts), counts)[chosen] * _PASSAGE
     left = offsets[sources + 1] - starts
     lengths = np.minimum(left, _PASSAGE)
-    return Words.numbered(words.take(ranges(starts, lengths)), offsets_of(lengths)), left > _PASSAGE
+    if one_in > 1:
+        words = words.take(ranges(starts, lengths))
+    return Words.numbered(words, offsets_of(lengths)), left > _PASSAGE
 
 
 def _train_once(

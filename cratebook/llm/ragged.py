@@ -68,6 +68,20 @@ def list_array(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
 
+def take_lists(
+    values: np.ndarray, offsets: np.ndarray, chosen: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The chosen lists end to end, and their offsets. Each is copied as one stretch of memory."""
+    data, ends = utf8_bytes(binary_array(values, offsets).take(chosen))
+    return data.view(values.dtype), ends // values.itemsize
+
+
+def binary_array(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """The bytes of each list as an Arrow array."""
+    buffers = map(pa.py_buffer, (offsets * np.int64(values.itemsize), values.view(np.uint8)))
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, [None, *buffers])
+
+
 def code_points(text: str) -> np.ndarray:
     """A text's characters as numbers."""
     return np.frombuffer(text.encode("utf-32-le"), "<u4")

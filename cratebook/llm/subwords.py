@@ -15,7 +15,7 @@ import tiktoken
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from cratebook.llm.ragged import Words, offsets_of, ranges, strings, utf8_bytes
+from cratebook.llm.ragged import Words, offsets_of, ranges, strings, take_lists, utf8_bytes
 
 # How byte-level BPE splits a text before merging. No token spans two of these pieces.
 _PIECE = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -60,17 +60,18 @@ class _Speller:
         places[new] = len(self._words) + np.arange(len(new))
         ids, bounds = self._encode_each(distinct.take(new))
         ids, counts = np.append(self._ids, ids), np.append(self._counts, np.diff(bounds))
-        starts, counts = offsets_of(counts)[places], counts[places]
+        ids, bounds = take_lists(ids, offsets_of(counts), places)
+        counts = np.diff(bounds)
 
         if room := _REMEMBERED_WORDS - len(self._words):
             uses = np.bincount(words.codes, minlength=len(distinct))
             kept = new[(uses[new] > 1) & (counts[new] <= _REMEMBERED_IDS)][:room]
             self._words = pa.concat_arrays([self._words, distinct.take(kept)])
-            self._ids = np.append(self._ids, ids[ranges(starts[kept], counts[kept])])
+            self._ids = np.append(self._ids, take_lists(ids, bounds, kept)[0])
             self._counts = np.append(self._counts, counts[kept])
 
-        lengths = counts[words.codes]
-        return ids[ranges(starts[words.codes], lengths)], offsets_of(lengths)[words.offsets]
+        ids, bounds = take_lists(ids, bounds, words.codes)
+        return ids, bounds[words.offsets]
 
 
 def _byte_level_ranks(model: dict) -> dict[bytes, int] | None:
@@ -90,10 +91,12 @@ class _Merger:
     """Merges many words in one call, which is ten times as fast as a call for each."""
 
     def __init__(self, ranks: dict[bytes, int]):
+        self.token_bytes = np.zeros(max(ranks.values()) + 1, np.int64)
+        # This token is never emitted. Without any, tiktoken would find one at every character.
+        special = {"<|unused|>": len(self.token_bytes)}
         self.encoding = tiktoken.Encoding(
-            "ranks", pat_str=_PIECE, mergeable_ranks=ranks, special_tokens={}
+            "ranks", pat_str=_PIECE, mergeable_ranks=ranks, special_tokens=special
         )
-        self.token_bytes = np.zeros(max(ranks.values()) + 1, np.int64)
         self.token_bytes[list(ranks.values())] = list(map(len, ranks))
 
     def encode(self, line: str) -> np.ndarray:

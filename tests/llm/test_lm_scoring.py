@@ -49,6 +49,13 @@ def test_a_full_memory_of_words_changes_no_subwords(monkeypatch):
         assert ids.tolist() == encoder.encode_each(pa.array(text.split()))[0].tolist()
 
 
+def test_the_names_of_special_tokens_are_ordinary_words():
+    encoder = word_encoder(vocabulary_file("byte_bpe_50k.tiktoken"))
+    ids, _ = encoder.encode_each(pa.array(["<|unused|>", "<|endoftext|>"]))
+    assert ids.max() < encoder.size
+    assert encoder._merger.encoding.decode(ids.tolist()) == " <|unused|> <|endoftext|>"
+
+
 def test_word_counts_and_scores_of_odd_rows(corpus):
     tables = corpus([(n, prose(n, 30)) for n in range(60)] + ODD_DOCUMENTS)
     scored = tables.run(text_likelihoods)

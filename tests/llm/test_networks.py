@@ -58,6 +58,65 @@ def test_gradients_of_the_attention_network(language_weights):
         assert_slope(loss, array, gradients[name])
 
 
+def plain_log_chance(weights: dict, inputs: np.ndarray, target: int) -> float:
+    """The attention model written out for the last place of one window."""
+    embedded = weights["embedding"][inputs] + weights["position"][: len(inputs)]
+    odds = np.clip(1 + embedded[-1] @ weights["query_key"] @ embedded.T / 64, 0.3, 3) ** 64
+    mixed = odds @ embedded / odds.sum() @ weights["value"] + embedded[-1]
+    state = np.append(np.maximum(mixed @ weights["expand"], 0) @ weights["contract"] + mixed, 1)
+
+    def log_share(vectors: np.ndarray, chosen: int) -> float:
+        odds = (1 + vectors @ state / 64) ** 64
+        return np.log(odds[chosen] / odds.sum())
+
+    bounds, common = attention.class_bounds(len(weights["token"]))
+    number = np.searchsorted(bounds, target, "right") - 1
+    return (
+        log_share(weights["class"], min(number, common))
+        + (log_share(weights["rare_class"], number - common) if number >= common else 0)
+        + log_share(weights["token"][bounds[number] : bounds[number + 1]], target - bounds[number])
+    )
+
+
+def test_a_training_step_works_out_each_softmax_once(language_weights, monkeypatch):
+    bases, asked = attention._Choice._bases, []
+    monkeypatch.setattr(attention._Choice, "_bases", lambda own: asked.append(own) or bases(own))
+    tokens = np.arange(2 * CONTEXT).reshape(2, CONTEXT) % VOCABULARY
+    attention.Pass(language_weights, tokens, tokens, tokens >= 0).gradients()
+    assert len(asked) == len(set(asked)) > 2
+
+
+def test_a_large_batch_has_the_chances_and_gradients_of_its_single_places():
+    random = np.random.default_rng(7)
+    weights = shaken(attention.initial_weights(1 / np.arange(1, 501), random), random)
+    inputs, targets = random.integers(500, size=(2, 400, CONTEXT))
+    scored = np.zeros(inputs.shape, bool)
+    scored[:, 4] = scored[::7, -1] = scored[::50, :4] = True
+
+    found = attention.Pass(weights, inputs, targets, scored).log_chances
+    places = np.argwhere(scored)
+    expected = [plain_log_chance(weights, inputs[w, : p + 1], targets[w, p]) for w, p in places]
+    assert found == pytest.approx(expected, rel=1e-9)
+
+    def loss() -> float:
+        return -attention.Pass(weights, inputs, targets, scored).log_chances.sum()
+
+    gradients = attention.Pass(weights, inputs, targets, scored).gradients()
+    for name, array in weights.items():
+        assert_slope(loss, array, gradients[name])
+
+
+@pytest.mark.parametrize("bias", [-64, 1e4])
+def test_odds_of_zero_or_beyond_single_precision_leave_all_results_finite(bias):
+    weights = attention.initial_weights(np.arange(VOCABULARY, 0, -1.0), np.random.default_rng(8))
+    weights["token"][3, -1] = weights["class"][0, -1] = bias
+    tokens = np.arange(2 * CONTEXT).reshape(2, CONTEXT) % VOCABULARY
+    run = attention.Pass(weights, tokens, tokens, tokens >= 0)
+    assert np.isfinite(run.log_chances).all()
+    for gradient in run.gradients().values():
+        assert np.isfinite(getattr(gradient, "values", gradient)).all()
+
+
 @pytest.mark.parametrize("scale", [1, 1e9])
 def test_chances_add_up_to_one_whatever_follows(language_weights, scale):
     language_weights["token"] *= scale
