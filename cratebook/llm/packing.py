@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from cratebook.llm.batches import Columns, map_partitions
 from cratebook.llm.bm25 import Postings, Queries, Search, best_neighbours
 from cratebook.llm.documents import whole_text
-from cratebook.llm.ragged import find, offsets_of
+from cratebook.llm.ragged import Words, binary_array, find, offsets_of, take_lists
 from cratebook.llm.subwords import text_encoder, vocabulary_file
 from cratebook.operators.graph import component_roots
 from cratebook.operators.joins import lookup
@@ -146,16 +146,20 @@ class ShardIndex:
     """
 
     def __init__(
-        self, texts: pa.Array, queries: Queries | None = None, mean_length: float | None = None
+        self,
+        texts: pa.Array | Words,
+        queries: Queries | None = None,
+        mean_length: float | None = None,
     ):
         index = Postings(texts)
         mean_length = index.lengths.mean() if mean_length is None else mean_length
-        queries = queries or index.queries(index.holders, len(texts), mean_length, len(index.terms))
+        size = len(index.lengths)
+        queries = queries or index.queries(index.holders, size, mean_length, len(index.terms))
         self._search = Search(index, queries, find(index.terms, queries.terms), mean_length)
 
     def scores(self, seed: int, query_terms: int) -> np.ndarray:
         """The BM25 score of every text for the weightiest words of text number `seed`."""
-        return self._search.scores(np.array([seed]), query_terms)[0]
+        return self._search.scores_for(seed, query_terms)
 
 
 @dataclass
@@ -184,7 +188,7 @@ def _retrieval_order(
     used = np.zeros(len(sizes))
     scores, filled = None, cursor.offset
     for _ in sizes:
-        doc = int(np.argmax(used if scores is None else scores + used))
+        doc = int((used if scores is None else scores + used).argmax())
         used[doc] = -np.inf
         yield doc
         if scores is None or filled == 0 or filled + sizes[doc] > cursor.window:
@@ -195,15 +199,17 @@ def _retrieval_order(
 def _pack_shard(
     shard: pa.RecordBatch, cursor: _Cursor, vocabulary: str, end_id: int, query_terms: int
 ) -> Columns:
-    ids, offsets = text_encoder(vocabulary).encode(shard["text"])
+    encoder = text_encoder(vocabulary)
+    parts = encoder.cut_before_spaces(shard["text"])
+    ids, offsets = encoder.encode_parts(parts)
     ids = np.insert(ids, offsets[1:], end_id).astype("<u4", copy=False)
     sizes = np.diff(offsets) + 1
     queries = Queries.unpacked(shard["terms"], shard["rarities"])
-    index = ShardIndex(shard["text"], queries, shard["mean_length"][0].as_py())
+    index = ShardIndex(parts.split(), queries, shard["mean_length"][0].as_py())
     order = _retrieval_order(index, sizes.tolist(), cursor, query_terms)
     pieces = [(doc, *piece) for doc in order for piece in cursor.place(int(sizes[doc]))]
     docs, starts, lengths, sequences, places = np.array(pieces, np.int64).T
-    firsts = offsets_of(sizes)[docs] + starts
+    ids, _ = take_lists(ids, offsets_of(sizes), docs[starts == 0])
     return {
         "doc_id": shard["doc_id"].take(docs),
         "start": starts,
@@ -211,7 +217,5 @@ def _pack_shard(
         "doc_tokens": sizes[docs],
         "sequence_id": sequences,
         "offset": places,
-        "ids": [
-            ids[first:end].tobytes() for first, end in zip(firsts, firsts + lengths, strict=True)
-        ],
+        "ids": binary_array(ids, offsets_of(lengths)).cast(pa.binary()),
     }

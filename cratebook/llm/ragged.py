@@ -130,6 +130,12 @@ class Words:
         offsets = self.offsets - np.searchsorted(empty, self.offsets)
         return Words(self.distinct, np.delete(self.codes, empty), offsets)
 
+    def split(self) -> "Words":
+        """What `of` finds in texts that have so far been cut at only some of their white space."""
+        inner = Words.of(self.distinct)
+        codes, offsets = take_lists(inner.codes, inner.offsets, self.codes)
+        return Words(inner.distinct, codes, offsets[self.offsets])
+
     def bare(self) -> "Words":
         """The words in lower case throughout, without ASCII punctuation at their ends."""
         around = string.punctuation + string.whitespace
@@ -158,7 +164,11 @@ class Words:
 
     def postings(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Each word's code, a text that has it and how often, sorted by word and text."""
-        texts = max(len(self.lengths), 1)
-        pairs = self.codes.astype(np.int64) * texts + owners(self.offsets)
-        pairs, counts = np.unique(pairs, return_counts=True)
-        return *np.divmod(pairs, texts), counts
+        texts = len(self.lengths)
+        shift = texts.bit_length()
+        # Narrow numbers sort faster.
+        kind = np.int32 if max(len(self.distinct), 1) << shift < 1 << 31 else np.int64
+        numbers = np.repeat(np.arange(texts, dtype=kind), self.lengths)
+        pairs, counts = np.unique(self.codes.astype(kind) << shift | numbers, return_counts=True)
+        pairs = pairs.astype(np.int64)
+        return pairs >> shift, pairs & (1 << shift) - 1, counts

@@ -131,7 +131,11 @@ class TextEncoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of texts that aren't null, end to end, and their offsets."""
-        return self._speller.spell(self._cut_before_spaces(texts))
+        return self.encode_parts(self.cut_before_spaces(texts))
+
+    def encode_parts(self, parts: Words) -> tuple[np.ndarray, np.ndarray]:
+        """The same for texts that `cut_before_spaces` has cut."""
+        return self._speller.spell(parts)
 
     def _encode_each(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         is_plain = pc.match_substring_regex(words, _PLAIN_WORD).to_numpy(zero_copy_only=False)
@@ -152,7 +156,8 @@ class TextEncoder:
         return ids[ranges(offsets_of(counts)[places], counts[places])], offsets_of(counts[places])
 
     @staticmethod
-    def _cut_before_spaces(texts: pa.Array) -> Words:
+    def cut_before_spaces(texts: pa.Array) -> Words:
+        """The texts in parts that no token and no word reaches across."""
         data, offsets = utf8_bytes(texts)
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[: max(len(data) - 1, 0)] = (data[:-1] == ord(" ")) & _OPENS_WORD[data[1:]]

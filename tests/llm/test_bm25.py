@@ -5,6 +5,7 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from cratebook.llm import bm25
 from cratebook.llm.ragged import find
@@ -35,6 +36,33 @@ def test_few_blocks_are_scored_in_full_and_no_hit_is_lost(monkeypatch):
     assert scored["seeds"] < len(texts) * len(blocks) / 10
 
 
+@pytest.mark.parametrize("copies", [3, 60])
+def test_only_texts_with_many_equal_hits_have_whole_blocks_scored(monkeypatch, copies):
+    texts = [prose(n, 40 + n % 50) for n in range(300 - copies)] + [prose(999, 50)] * copies
+    texts = pa.array(np.random.default_rng(0).permutation(texts))
+    rows, whole = np.arange(len(texts)), bm25.Postings(texts)
+    mean = whole.lengths.mean()
+    queries = whole.queries(whole.holders, len(texts), mean, 32)
+    scores = bm25.Search(whole, queries, find(whole.terms, queries.terms), mean).scores(rows, 32)
+    np.fill_diagonal(scores, 0)
+
+    scored, in_full = [], bm25.Search.scores
+
+    def counting(search: bm25.Search, seeds: np.ndarray, query_terms: int) -> np.ndarray:
+        scored.extend(seeds)
+        return in_full(search, seeds, query_terms)
+
+    monkeypatch.setattr(bm25.Search, "scores", counting)
+    monkeypatch.setattr(bm25, "_SEGMENT_BLOCKS", 2)
+    blocks = [pickle.dumps((own, bm25.Postings(texts.take(own)))) for own in np.split(rows, 4)]
+    asking = [pickle.dumps((rows, queries)), None, None, None]
+    tile = pa.RecordBatch.from_pydict({"index": blocks[::-1], "asking": asking})
+    (hits,) = bm25._search(iter([tile]), mean, 32)
+    assert hits["neighbour"].tolist() == scores.argmax(axis=1).tolist()
+    assert hits["score"].tolist() == scores.max(axis=1).tolist()
+    assert bool(scored) == (copies == 60) and len(scored) <= copies * len(blocks)
+
+
 def test_queries_have_the_weightiest_terms_in_their_exact_order():
     draw = np.random.default_rng(0)
     docs = draw.choice([0, 1, 3, 4], 300, p=[0.6, 0.01, 0.09, 0.3])

@@ -17,6 +17,7 @@ from tokenizers import Tokenizer
 from cratebook.llm import bm25
 from cratebook.llm.packing import ShardIndex, linked_groups, pack_documents
 from cratebook.llm.queries import packed_sequences
+from cratebook.llm.ragged import Words
 from cratebook.llm.subwords import text_encoder, vocabulary_file
 from tests.llm.corpora import ODD_DOCUMENTS, SYLLABLES, prose
 
@@ -42,6 +43,19 @@ def test_encoding_word_by_word_gives_the_ids_of_the_whole_text(texts):
     assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == list(map(ids_of, texts))
 
 
+@settings(deadline=None, max_examples=300)
+@given(
+    st.lists(st.lists(st.sampled_from(PIECES), max_size=12).map("".join), min_size=1, max_size=4)
+)
+def test_the_encoders_parts_give_the_words_of_the_whole_text(texts):
+    texts = pa.array([*texts, *map(str.upper, texts)])
+    found = text_encoder(vocabulary_file("byte_bpe_50k.json")).cut_before_spaces(texts).split()
+    whole = Words.of(texts)
+    assert found.distinct.take(found.codes).tolist() == whole.distinct.take(whole.codes).tolist()
+    assert found.offsets.tolist() == whole.offsets.tolist()
+    assert ShardIndex(found).scores(0, 5).tolist() == ShardIndex(texts).scores(0, 5).tolist()
+
+
 @pytest.mark.usefixtures("spread_out")
 def test_every_id_lies_in_one_piece_of_a_full_sequence(corpus):
     documents = [(n, prose(n, n * 7 % 300)) for n in range(200)] + ODD_DOCUMENTS
