@@ -152,7 +152,7 @@ def _passages(
     left = offsets[sources + 1] - starts
     lengths = np.minimum(left, _PASSAGE)
     if one_in > 1:
-        words = words.take(ranges(starts, lengths))
+        words = words[ranges(starts, lengths)]
     return Words.numbered(words, offsets_of(lengths)), left > _PASSAGE
 
 

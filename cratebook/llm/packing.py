@@ -25,6 +25,7 @@ from cratebook.llm.ragged import Words, binary_array, find, offsets_of, take_lis
 from cratebook.llm.subwords import text_encoder, vocabulary_file
 from cratebook.operators.graph import component_roots
 from cratebook.operators.joins import lookup
+from cratebook.session import settings_applied
 from cratebook.sources.scratch import materialize, tidy
 
 _GROUP = ("root", "hub", "part")
@@ -32,6 +33,8 @@ _PIECES = (
     "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long,"
     "ids binary"
 )
+# The steps hold all texts and are soon gone, so writing them fast matters more than their size.
+_FAST_STEPS = {"parquet.compression.codec.zstd.level": "1", "parquet.enable.dictionary": "false"}
 
 
 def pack_documents(
@@ -78,7 +81,8 @@ def linked_groups(docs: DataFrame, query_terms: int, shard_bytes: int) -> DataFr
     is divided into its hubs, each with the documents that point at it and are no hubs themselves.
     A hub that is still too large is divided into single rows, so no task gets too many.
     """
-    return tidy(_linked_halves)(docs, query_terms, shard_bytes)
+    with settings_applied(docs.sparkSession, _FAST_STEPS):
+        return tidy(_linked_halves)(docs, query_terms, shard_bytes)
 
 
 def _linked_halves(docs: DataFrame, query_terms: int, shard_bytes: int) -> list[DataFrame]:
@@ -87,25 +91,14 @@ def _linked_halves(docs: DataFrame, query_terms: int, shard_bytes: int) -> list[
     texts = materialize(texts.withColumns(added))
     found = best_neighbours(texts.select("row", "text"), query_terms, shard_bytes)
     links = found.select("row", "neighbour")
-    roots = component_roots(links.toDF("source", "target")).toDF("row", "root")
     hubs = links.select(F.col("neighbour").alias("row"), F.col("neighbour").alias("hub")).distinct()
     members = materialize(
         texts.select("row", "bytes")
         .join(links, "row")
-        .join(roots, "row", "left")
         .join(hubs, "row", "left")
-        .select(
-            "row",
-            "bytes",
-            F.coalesce("root", "row").alias("root"),
-            F.coalesce("hub", "neighbour", "row").alias("hub"),
-        )
+        .withColumn("hub", F.coalesce("hub", "neighbour", "row"))
     )
-    sized = members
-    for key in ("root", "hub"):
-        large = (F.sum("bytes") > shard_bytes).alias(f"large_{key}")
-        sized = lookup(sized, members.groupBy(key).agg(large).where(f"large_{key}"), [key])
-    places = sized.select(
+    places = lookup(members, _hub_groups(members, shard_bytes), ["hub"]).select(
         "row",
         "root",
         F.when(F.col("large_root"), F.col("hub")).otherwise(0).alias("hub"),
@@ -118,6 +111,22 @@ def _linked_halves(docs: DataFrame, query_terms: int, shard_bytes: int) -> list[
     return [linked.where(in_first), linked.where(~in_first)]
 
 
+def _hub_groups(members: DataFrame, shard_bytes: int) -> DataFrame:
+    """Each `hub` with its group's smallest row as `root`, and whether either outgrows a shard.
+
+    A row that none points at connects nothing, so only the hubs' links are followed.
+    """
+    between = members.where(F.col("row") == F.col("hub")).select("row", "neighbour")
+    groups = component_roots(between.toDF("source", "target")).toDF("hub", "group")
+    totals = F.min("row").alias("row"), F.sum("bytes").alias("bytes")
+    hubs = members.groupBy("hub").agg(*totals).join(groups, "hub", "left")
+    hubs = materialize(hubs.withColumn("group", F.coalesce("group", "hub")))
+    large = F.col("bytes") > shard_bytes
+    roots = hubs.groupBy("group").agg(*totals).select("group", "row", large)
+    sized = hubs.select("hub", "group", large.alias("large_hub"))
+    return lookup(sized, roots.toDF("group", "root", "large_root"), ["group"])
+
+
 def by_group(linked: DataFrame) -> DataFrame:
     """The rows of `linked_groups`, with those that belong in one shard next to each other."""
     return linked.repartitionByRange(*_GROUP).sortWithinPartitions(*_GROUP, "row")

@@ -1,7 +1,9 @@
 """Lists of different lengths as one flat array with offsets, and texts as such lists of words."""
 
 import string
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -10,17 +12,27 @@ import xxhash
 
 # An odd 64-bit multiplier with well-spread bits: 2^64 divided by the golden ratio.
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+# Most words are shorter than this many bytes, and so many words' keys stay in a core's cache.
+_KEY_BYTES, _KEYS_AT_ONCE = 16, 8192
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where lists of these lengths start when laid end to end, and where the last one ends."""
-    return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
+    offsets = np.empty(len(lengths) + 1, np.int64)
+    offsets[0], offsets[1:] = 0, lengths
+    return np.add.accumulate(offsets, out=offsets)
+
+
+def even_slices(count: int, most: int) -> Iterator[slice]:
+    """As few slices of at most `most` as cover `count` elements, all about equally long."""
+    parts = -(-count // most)
+    return (slice(count * part // parts, count * (part + 1) // parts) for part in range(parts))
 
 
 def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The indices of all the ranges, one range after another."""
     offsets = offsets_of(lengths)
-    return np.repeat(starts - offsets[:-1], lengths) + np.arange(offsets[-1])
+    return (starts - offsets[:-1]).repeat(lengths) + np.arange(offsets[-1])
 
 
 def owners(offsets: np.ndarray) -> np.ndarray:
@@ -87,14 +99,112 @@ def code_points(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le"), "<u4")
 
 
-def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The words end to end, and their offsets, as `Words.of` finds them."""
-    lists = pc.ascii_split_whitespace(pc.ascii_lower(texts.fill_null("")))
-    words, offsets = lists.flatten(), lists.offsets.to_numpy().astype(np.int64)
-    empty = pc.binary_length(words).to_numpy() == 0
-    if not empty.any():
-        return words, offsets
-    return words.filter(~empty), offsets - np.searchsorted(np.flatnonzero(empty), offsets)
+def key_slots(keys: np.ndarray, bits: int) -> np.ndarray:
+    """A hash of so many bits for each of some `Spans.keys`."""
+    hashes = keys[:, -1] * _MULTIPLIER
+    for column in keys.T[-2::-1]:
+        hashes ^= column
+        hashes *= _MULTIPLIER
+    hashes >>= np.uint64(64 - bits)
+    return hashes.view(np.int64)
+
+
+def keys_differ(keys: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """For each of some `Spans.keys`, whether the other in its place is a different one."""
+    return (keys != others).view(f"u{keys.shape[1]}")[:, 0] > 0
+
+
+@dataclass(frozen=True)
+class Spans:
+    """Strings that stay in their texts: string `i` is `data[starts[i]:ends[i]]`.
+
+    They are in ascending order and don't overlap.
+    """
+
+    data: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
+
+    @classmethod
+    def of(cls, texts: pa.Array) -> "Spans":
+        """Each of some texts that aren't null, whole."""
+        data, offsets = utf8_bytes(texts)
+        return cls(data, offsets[:-1], offsets[1:])
+
+    def __len__(self) -> int:
+        return len(self.starts)
+
+    def __getitem__(self, chosen: np.ndarray | slice) -> "Spans":
+        return Spans(self.data, self.starts[chosen], self.ends[chosen])
+
+    def copied(self) -> pa.Array:
+        """The strings as an Arrow array."""
+        edges = np.zeros(2 * len(self) + 1, np.int64)
+        edges[1::2], edges[2::2] = self.starts, self.ends
+        with_gaps = binary_array(self.data, edges).view(pa.large_string())
+        return with_gaps.take(np.arange(1, len(with_gaps), 2))
+
+    def keys(self, width: int) -> np.ndarray:
+        """Each string in `width` bytes, as a row of 64-bit numbers. The last byte is its length.
+
+        A string that is shorter than `width` shares its key only with equal strings.
+        """
+        first, end = (self.starts[0], self.ends[-1]) if len(self) else (0, 0)
+        data = np.concatenate([self.data[first:end], np.zeros(width, np.uint8)])
+        from_each_byte = np.ndarray(end - first + 1, f"V{width}", data, strides=1)
+        keys = from_each_byte[self.starts - first].view(np.uint8).reshape(-1, width)
+        lengths = np.minimum(self.ends - self.starts, width)
+        keys &= _masks(width).take(lengths, axis=0)
+        keys[:, -1] = lengths
+        return keys.view(np.uint64)
+
+    def firsts(self) -> np.ndarray:
+        """For each string, the number of the first one that equals it.
+
+        Each is compared with the first one whose key has its hash. Only those that differ from
+        that one, or are too long for a key, are looked up one by one.
+        """
+        numbers = np.arange(len(self), dtype=np.min_scalar_type(len(self)))
+        bits = max(len(self).bit_length() - 1, 1)
+        table = np.full(1 << bits, len(self), numbers.dtype)
+        keys = np.empty((len(self), _KEY_BYTES // 8), np.uint64)
+        firsts, unsettled = np.empty(len(self), np.intp), np.empty(len(self), bool)
+        for few in even_slices(len(self), _KEYS_AT_ONCE):
+            keys[few] = own = self[few].keys(_KEY_BYTES)
+            np.minimum.at(table, slots := key_slots(own, bits), numbers[few])
+            firsts[few] = table.take(slots)
+            too_long = self.ends[few] - self.starts[few] >= _KEY_BYTES
+            unsettled[few] = too_long | keys_differ(own, keys.take(firsts[few], axis=0))
+
+        rest = np.flatnonzero(unsettled)
+        codes = self[rest].copied().dictionary_encode().indices.to_numpy()
+        earliest = np.full(len(rest), len(self))
+        np.minimum.at(earliest, codes, rest)
+        firsts[rest] = earliest.take(codes)
+        return firsts
+
+
+@cache
+def _masks(width: int) -> np.ndarray:
+    """Row `n` keeps the first `n` of `width` bytes."""
+    return np.tri(width + 1, width, -1, np.uint8) * 255
+
+
+def _hashes(words: pa.Array) -> np.ndarray:
+    digests = map(xxhash.xxh3_64_digest, strings(words.cast(pa.large_binary())))
+    return np.frombuffer(b"".join(digests), ">u8").astype(np.uint64)
+
+
+def split_words(texts: pa.Array) -> tuple[Spans, np.ndarray]:
+    """The words of all texts, and their offsets, as `Words.of` finds them."""
+    data, offsets = utf8_bytes(pc.ascii_lower(texts.fill_null("")))
+    in_word = (data != ord(" ")) & ((data < ord("\t")) | (data > ord("\r")))
+    continues = np.zeros(len(data) + 1, bool)
+    np.logical_and(in_word[:-1], in_word[1:], continues[1:-1])
+    continues[offsets] = False
+    starts = np.flatnonzero(in_word & ~continues[:-1])
+    ends = np.flatnonzero(in_word & ~continues[1:]) + 1
+    return Spans(data, starts, ends), np.searchsorted(starts, offsets)
 
 
 @dataclass(frozen=True)
@@ -111,22 +221,25 @@ class Words:
     @classmethod
     def of(cls, texts: pa.Array) -> "Words":
         """Lower-case A-Z and split at ASCII white space. A null text has no words."""
-        return cls.numbered(*split_words(texts))
+        words = cls.numbered(*split_words(texts))
+        return cls(words.distinct.cast(texts.type), words.codes, words.offsets)
 
     @classmethod
-    def numbered(cls, words: pa.Array, offsets: np.ndarray) -> "Words":
-        """Texts that are split already, with their words end to end."""
-        encoded = words.dictionary_encode()
-        return cls(encoded.dictionary, encoded.indices.to_numpy(), offsets)
+    def numbered(cls, words: Spans, offsets: np.ndarray) -> "Words":
+        """Texts that are split already. Words are numbered in the order of their first use."""
+        firsts, codes = words.firsts(), np.arange(len(words), dtype=np.int32)
+        distinct = np.flatnonzero(firsts == codes)
+        codes[distinct] = np.arange(len(distinct), dtype=np.int32)
+        return cls(words[distinct].copied(), codes.take(firsts), offsets)
 
     def respelled(self, spellings: pa.Array) -> "Words":
         """The same texts with a new spelling for each distinct word. Emptied words go."""
         encoded = spellings.dictionary_encode()
         codes = encoded.indices.to_numpy()[self.codes]
-        return Words(encoded.dictionary, codes, self.offsets)._filled()
+        return Words(encoded.dictionary, codes, self.offsets)._without("")
 
-    def _filled(self) -> "Words":
-        empty = np.flatnonzero(self.codes == pc.index(self.distinct, "").as_py())
+    def _without(self, word: str | int) -> "Words":
+        empty = np.flatnonzero(self.codes == pc.index(self.distinct, word).as_py())
         offsets = self.offsets - np.searchsorted(empty, self.offsets)
         return Words(self.distinct, np.delete(self.codes, empty), offsets)
 
@@ -138,8 +251,17 @@ class Words:
 
     def bare(self) -> "Words":
         """The words in lower case throughout, without ASCII punctuation at their ends."""
-        around = string.punctuation + string.whitespace
-        return self.respelled(pc.utf8_lower(pc.ascii_trim(self.distinct, around)))
+        return self.respelled(self._bare_spellings())
+
+    def bare_terms(self) -> "Words":
+        """What `bare` gives, with sorted signed `hashes` in the place of the distinct words."""
+        hashes = _hashes(self._bare_spellings())
+        terms, codes = np.unique(hashes.view(np.int64), return_inverse=True)
+        words = Words(pa.array(terms), codes.astype(np.int32).take(self.codes), self.offsets)
+        return words._without(_hashes(pa.array([""])).view(np.int64).item())
+
+    def _bare_spellings(self) -> pa.Array:
+        return pc.utf8_lower(pc.ascii_trim(self.distinct, string.punctuation + string.whitespace))
 
     def take(self, texts: np.ndarray) -> "Words":
         """Some of the texts, by number."""
@@ -155,8 +277,7 @@ class Words:
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each distinct word."""
-        hashed = map(xxhash.xxh3_64_intdigest, strings(self.distinct.cast(pa.large_binary())))
-        return np.fromiter(hashed, np.uint64, len(self.distinct))
+        return _hashes(self.distinct)
 
     def total(self, per_word: np.ndarray) -> np.ndarray:
         """For each text, the sum over its words of a value given for each distinct word."""

@@ -4,7 +4,7 @@ import base64
 import json
 import os
 from collections.abc import Callable
-from functools import cache
+from functools import cache, partial
 from itertools import chain, pairwise
 from pathlib import Path
 
@@ -15,10 +15,26 @@ import tiktoken
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from cratebook.llm.ragged import Words, offsets_of, ranges, strings, take_lists, utf8_bytes
-
-# How byte-level BPE splits a text before merging. No token spans two of these pieces.
-_PIECE = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+from cratebook.llm.ragged import (
+    Spans,
+    Words,
+    code_points,
+    key_slots,
+    keys_differ,
+    offsets_of,
+    ranges,
+    strings,
+    take_lists,
+    utf8_bytes,
+)
+
+# How byte-level BPE splits a text before merging. No token spans two of these pieces. A run of
+# white space also gives up its last character to what follows; `_Merger` sees to that.
+_PIECE = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+"""
+# Unicode's white space. The last entry stands for all later characters.
+_IS_BLANK = np.zeros(0x3002, bool)
+_IS_BLANK[[*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B)]] = True
+_IS_BLANK[[0x2028, 0x2029, 0x202F, 0x205F, 0x3000]] = True
 
 # A space begins a new piece unless white space or a special token follows. Those start with one of
 # these bytes.
@@ -31,6 +47,8 @@ _PLAIN_WORD = r"^ [^\x00-\x20<\x{80}-\x{BF}\x{500}-\x{10FFFF}][^<\x{500}-\x{10FF
 _WORDS_PER_CALL = 4096
 # A process remembers this many words, of at most so many ids each.
 _REMEMBERED_WORDS, _REMEMBERED_IDS = 120_000, 16
+# They are shorter than so many bytes, and are found by a hash of so many bits.
+_KEY_BYTES, _SLOT_BITS = 32, 20
 
 
 def vocabulary_file(name: str, folder: str | None = None) -> str:
@@ -49,26 +67,30 @@ class _Speller:
 
     def __init__(self, encode_each: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]):
         self._encode_each = encode_each
-        self._words = pa.array([], pa.large_string())
-        self._ids, self._counts = np.zeros(0, np.uint32), np.zeros(0, np.int64)
+        # Free slots point at the first entry, whose key is that of no word.
+        self._places = np.zeros(1 << _SLOT_BITS, np.int32)
+        self._keys = ~np.zeros((1, _KEY_BYTES // 8), np.uint64)
+        self._ids, self._counts = np.zeros(0, np.uint32), np.zeros(1, np.int64)
 
     def spell(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """The ids of the texts, end to end, and their offsets."""
-        distinct = words.distinct.cast(pa.large_string())
-        places = pc.index_in(distinct, self._words).fill_null(-1).to_numpy().copy()
-        new = np.flatnonzero(places < 0)
-        places[new] = len(self._words) + np.arange(len(new))
-        ids, bounds = self._encode_each(distinct.take(new))
+        distinct = Spans.of(words.distinct)
+        slots = key_slots(keys := distinct.keys(_KEY_BYTES), _SLOT_BITS)
+        places = self._places.take(slots)
+        new = np.flatnonzero(keys_differ(keys, self._keys.take(places, axis=0)))
+        fits = (places == 0) & (distinct.ends - distinct.starts < _KEY_BYTES)
+        places[new] = len(self._keys) + np.arange(len(new))
+        ids, bounds = self._encode_each(words.distinct.take(new))
         ids, counts = np.append(self._ids, ids), np.append(self._counts, np.diff(bounds))
         ids, bounds = take_lists(ids, offsets_of(counts), places)
-        counts = np.diff(bounds)
 
-        if room := _REMEMBERED_WORDS - len(self._words):
-            uses = np.bincount(words.codes, minlength=len(distinct))
-            kept = new[(uses[new] > 1) & (counts[new] <= _REMEMBERED_IDS)][:room]
-            self._words = pa.concat_arrays([self._words, distinct.take(kept)])
+        if room := _REMEMBERED_WORDS + 1 - len(self._keys):
+            uses, counts = np.bincount(words.codes, minlength=len(distinct)), np.diff(bounds)
+            kept = np.flatnonzero(fits & (uses > 1) & (counts <= _REMEMBERED_IDS))[:room]
             self._ids = np.append(self._ids, take_lists(ids, bounds, kept)[0])
             self._counts = np.append(self._counts, counts[kept])
+            self._places[slots[kept]] = len(self._keys) + np.arange(len(kept))
+            self._keys = np.concatenate([self._keys, keys[kept]])
 
         ids, bounds = take_lists(ids, bounds, words.codes)
         return ids, bounds[words.offsets]
@@ -99,12 +121,20 @@ class _Merger:
         )
         self.token_bytes[list(ranks.values())] = list(map(len, ranks))
 
-    def encode(self, line: str) -> np.ndarray:
-        return self.encoding.encode_to_numpy(line, disallowed_special=())
-
-    def bounds(self, ids: np.ndarray, word_bytes: np.ndarray) -> np.ndarray:
-        """The offsets, among the ids, of consecutive words with so many bytes."""
-        return np.searchsorted(offsets_of(self.token_bytes[ids]), offsets_of(word_bytes))
+    def encode_each(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of single words that start with a space, end to end, and their offsets."""
+        data, offsets = utf8_bytes(words)
+        line = str(data, "utf-8")
+        # The line is cut wherever a piece ends inside a run of white space. A pattern could only
+        # find those places by looking ahead, which takes a much slower engine for all words.
+        blank = np.append(_IS_BLANK.take(code_points(line), mode="clip"), True)
+        inside = np.flatnonzero(blank[:-2] & blank[1:-1]) + 1
+        ends_piece = np.append(~blank[1:], True)
+        ends_piece[offsets_of(pc.utf8_length(words).to_numpy())] = True
+        cuts = [0, *inside[ends_piece[inside]].tolist(), len(line)]
+        encode = partial(self.encoding.encode_to_numpy, disallowed_special=())
+        ids = np.concatenate([encode(line[start:end]) for start, end in pairwise(cuts)])
+        return ids, np.searchsorted(offsets_of(self.token_bytes.take(ids)), offsets)
 
 
 class TextEncoder:
@@ -139,8 +169,7 @@ class TextEncoder:
 
     def _encode_each(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         is_plain = pc.match_substring_regex(words, _PLAIN_WORD).to_numpy(zero_copy_only=False)
-        line, offsets = utf8_bytes(words.filter(is_plain))
-        ids = self._merger.encode(str(line, "utf-8"))
+        ids, offsets = self._merger.encode_each(words.filter(is_plain))
         rest, others = strings(words.filter(~is_plain)), []
         for first in range(0, len(rest), _WORDS_PER_CALL):
             batch = rest[first : first + _WORDS_PER_CALL]
@@ -148,8 +177,7 @@ class TextEncoder:
                 e.ids for e in self._tokenizer.encode_batch_fast(batch, add_special_tokens=False)
             ]
 
-        counts = np.diff(self._merger.bounds(ids, np.diff(offsets)))
-        counts = np.append(counts, np.fromiter(map(len, others), np.int64))
+        counts = np.append(np.diff(offsets), np.fromiter(map(len, others), np.int64))
         ids = np.append(ids, np.fromiter(chain.from_iterable(others), np.uint32))
         # The plain words come first now.
         places = np.where(is_plain, np.cumsum(is_plain), is_plain.sum() + np.cumsum(~is_plain)) - 1
@@ -160,13 +188,11 @@ class TextEncoder:
         """The texts in parts that no token and no word reaches across."""
         data, offsets = utf8_bytes(texts)
         is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[: max(len(data) - 1, 0)] = (data[:-1] == ord(" ")) & _OPENS_WORD[data[1:]]
+        spaces = np.flatnonzero(data[:-1] == ord(" "))
+        is_cut[spaces] = _OPENS_WORD.take(data[1:].take(spaces))
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
-        parts = pa.LargeStringArray.from_buffers(
-            len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data)
-        )
-        return Words.numbered(parts, np.searchsorted(cuts, offsets))
+        return Words.numbered(Spans(data, cuts[:-1], cuts[1:]), np.searchsorted(cuts, offsets))
 
 
 class WordEncoder:
@@ -180,15 +206,10 @@ class WordEncoder:
 
     def encode_each(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of single words, end to end, and their offsets. The empty word has none."""
-        # Words that hold white space of another kind could merge with the next one's space.
-        if pc.any(pc.match_substring_regex(words, r"[\p{Z}\x{85}]$")).as_py():
-            encode = self._merger.encoding.encode_ordinary
-            parts = (encode(f" {word}") for word in strings(words) if word)
-            ids = np.fromiter(chain.from_iterable(parts), np.uint32)
-        else:
-            ids = self._merger.encode(" ".join(["", *filter(None, strings(words))]))
-        lengths = pc.binary_length(words).to_numpy()
-        return ids, self._merger.bounds(ids, lengths + (lengths > 0))
+        filled = pc.binary_length(words).to_numpy() > 0
+        spaced = pc.binary_replace_slice(words.filter(filled), 0, 0, " ")
+        ids, offsets = self._merger.encode_each(spaced)
+        return ids, offsets[offsets_of(filled)]
 
     def encode(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """The ids of the texts, end to end, and their offsets."""

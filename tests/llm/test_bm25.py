@@ -63,6 +63,35 @@ def test_only_texts_with_many_equal_hits_have_whole_blocks_scored(monkeypatch, c
     assert bool(scored) == (copies == 60) and len(scored) <= copies * len(blocks)
 
 
+def test_queries_of_rare_words_have_bounds_only_for_texts_that_share_one(monkeypatch):
+    draw = np.random.default_rng(0)
+    texts = [" ".join(f"w{n}" for n in draw.integers(3000, size=n % 20)) for n in range(900)]
+    texts = [text + " the" * (n % 10 == 1) for n, text in enumerate(texts)]
+    texts = pa.array([*texts, *texts[2:10], f"{texts[5]} " * 300, "alone"])
+    rows, whole = np.arange(len(texts)), bm25.Postings(texts)
+    mean = whole.lengths.mean()
+    queries = whole.queries(whole.holders, len(texts), mean, 32)
+    scores = bm25.Search(whole, queries, find(whole.terms, queries.terms), mean).scores(rows, 32)
+    np.fill_diagonal(scores, 0)
+
+    asked, for_every_text = [], bm25._Bounds.totals
+
+    def counting(bounds: bm25._Bounds, codes: np.ndarray, offsets: np.ndarray):
+        asked.append(len(offsets) - 1)
+        return for_every_text(bounds, codes, offsets)
+
+    monkeypatch.setattr(bm25._Bounds, "totals", counting)
+    monkeypatch.setattr(bm25, "_SEGMENT_BLOCKS", 5)
+    blocks = [pickle.dumps((own, bm25.Postings(texts.take(own)))) for own in np.split(rows, 10)]
+    asking = [pickle.dumps((rows, queries))] + [None] * (len(blocks) - 1)
+    tile = pa.RecordBatch.from_pydict({"index": blocks[::-1], "asking": asking})
+    (hits,) = bm25._search(iter([tile]), mean, 32)
+    assert hits["row"].tolist() == np.flatnonzero(scores.any(axis=1)).tolist()
+    assert hits["neighbour"].tolist() == scores.argmax(axis=1)[hits["row"]].tolist()
+    assert hits["score"].tolist() == scores.max(axis=1)[hits["row"]].tolist()
+    assert asked == [90, 90]
+
+
 def test_queries_have_the_weightiest_terms_in_their_exact_order():
     draw = np.random.default_rng(0)
     docs = draw.choice([0, 1, 3, 4], 300, p=[0.6, 0.01, 0.09, 0.3])

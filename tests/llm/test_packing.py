@@ -14,7 +14,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from cratebook.llm import bm25
+from cratebook.llm import bm25, packing
 from cratebook.llm.packing import ShardIndex, linked_groups, pack_documents
 from cratebook.llm.queries import packed_sequences
 from cratebook.llm.ragged import Words
@@ -138,6 +138,35 @@ def test_links_are_those_of_an_exhaustive_search(corpus, monkeypatch):
         assert score(row.doc_id, numbers[row.neighbour]) == pytest.approx(best)
 
 
+def test_groups_are_found_from_the_links_of_hubs_alone(corpus, monkeypatch):
+    component_roots, followed = packing.component_roots, []
+
+    def watching(edges):
+        followed.extend(edge.source for edge in edges.dropna().collect())
+        return component_roots(edges)
+
+    monkeypatch.setattr(packing, "component_roots", watching)
+    texts = [prose(min(n, 50), 20 + min(n, 50)) for n in range(70)] + ["", None]
+    rows = linked_groups(corpus(enumerate(texts)).docs, 32, 2000).collect()
+    pointed_at = {row.neighbour for row in rows} - {None}
+    assert sorted(followed) == sorted(pointed_at)
+
+    links = {row.row: row.row if row.neighbour is None else row.neighbour for row in rows}
+    hubs = {row: row if row in pointed_at else other for row, other in links.items()}
+    roots = {row: row for row in links}
+    for row, other in [*links.items()] * len(links):
+        roots[row] = roots[other] = min(roots[row], roots[other])
+
+    def is_large(keys: dict[int, int], own: int) -> bool:
+        return sum(len(row.text.encode()) + 1 for row in rows if keys[row.row] == keys[own]) > 2000
+
+    assert {row.row: (row.root, row.hub, row.part) for row in rows} == {
+        own: (roots[own], hubs[own] * is_large(roots, own), own * is_large(hubs, own))
+        for own in links
+    }
+    assert len(rows) == len(texts) and any(row.part for row in rows)
+
+
 def test_no_row_of_the_search_grows_with_the_corpus(corpus, monkeypatch):
     monkeypatch.setattr(bm25, "_QUERIES_PER_TASK", 512)
     map_partitions, widths = bm25.map_partitions, []
