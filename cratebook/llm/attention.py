@@ -11,14 +11,15 @@ Probabilities and gradients are exact for these odds.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from functools import cache, cached_property
+from itertools import pairwise, starmap
 
 import numpy as np
 
 from cratebook.llm.learning import Gradients, RowGradient, Weights
-from cratebook.llm.ragged import owners, ranges, sums
+from cratebook.llm.ragged import even_slices, offsets_of, owners, ranges, sums, whole_rows
 
 CONTEXT, WIDTH = 24, 16
 _FIRST_CLASS, _CLASS_GROWTH = 10, 1.18
@@ -31,6 +32,7 @@ _BASE_RANGE = 0.3, 3.0
 _TINY = 1e-30
 # The attention odds of this many windows stay in a core's cache.
 _WINDOWS_AT_ONCE = 128
+_ODDS_AT_ONCE = _WINDOWS_AT_ONCE * CONTEXT**2
 
 
 @cache
@@ -92,29 +94,68 @@ def _raised(bases: np.ndarray, out: np.ndarray | None = None) -> np.ndarray:
     return odds
 
 
+def _slices(offsets: np.ndarray) -> list[slice]:
+    return list(starmap(slice, pairwise(offsets.tolist())))
+
+
 class _Choice:
     """A softmax over some alternatives for each state, of which one was `chosen`.
 
-    The last entry of every state is 1, so that of an alternative's vector is its bias.
+    The states come in groups of these `sizes`, and each group has the next `widths` of the vectors
+    as its alternatives. The last entry of every state is 1, so that of a vector is its bias.
+    All groups' matrices, with a column for each state, lie end to end and are worked on together.
     """
 
-    def __init__(self, states: np.ndarray, vectors: np.ndarray, chosen: np.ndarray):
+    def __init__(
+        self,
+        states: np.ndarray,
+        vectors: np.ndarray,
+        chosen: np.ndarray,
+        sizes: Sequence[int],
+        widths: Sequence[int],
+    ):
         self._states, self._vectors = states, vectors
-        self._cells = chosen * len(chosen) + np.arange(len(chosen))
-        self._to_bases = vectors / _POWER
-        self._to_bases[:, -1] += 1
+        edges, starts = offsets_of(sizes), offsets_of(np.multiply(sizes, widths))
+        self._groups = list(zip(*map(_slices, (edges, offsets_of(widths), starts)), strict=True))
+        self._size = starts[-1]
+        self._cells = chosen * np.repeat(sizes, sizes) + ranges(starts[:-1], sizes)
+
+    @classmethod
+    def among_all(cls, states: np.ndarray, vectors: np.ndarray, chosen: np.ndarray) -> "_Choice":
+        """With all states in one group."""
+        return cls(states, vectors, chosen, [len(states)], [len(vectors)])
+
+    def _matrices(self, values: np.ndarray) -> Iterator[tuple[slice, slice, np.ndarray]]:
+        """Each group's slice of the states and of the vectors, and its matrix of the values."""
+        for own, rows, cells in self._groups:
+            yield own, rows, values[cells].reshape(rows.stop - rows.start, own.stop - own.start)
 
     def _bases(self) -> np.ndarray:
-        return self._to_bases @ self._states.T
+        to_bases = self._vectors / _POWER
+        to_bases[:, -1] += 1
+        bases = np.empty(self._size, to_bases.dtype)
+        for own, rows, matrix in self._matrices(bases):
+            np.matmul(to_bases[rows], self._states[own].T, matrix)
+        return bases
 
     def _scaled_bases(self) -> np.ndarray:
         """Bases whose odds can't overflow. They take more passes, and are hardly ever needed."""
-        bases = self._bases()
-        return bases / np.abs(bases).max(axis=0)
+        for _, _, matrix in self._matrices(bases := self._bases()):
+            matrix /= np.abs(matrix).max(axis=0)
+        return bases
+
+    def _totals(self, bases: np.ndarray, odds: np.ndarray) -> np.ndarray:
+        """Fill in the odds, and add up each state's."""
+        for few in even_slices(len(bases), _ODDS_AT_ONCE):
+            _raised(bases[few], odds[few])
+        totals = np.empty(len(self._states), odds.dtype)
+        for own, _, matrix in self._matrices(odds):
+            np.add.reduce(matrix, 0, None, totals[own])
+        return totals
 
     def _logs(self, bases: np.ndarray) -> np.ndarray:
         own = np.abs(bases.take(self._cells)) + _TINY
-        return _POWER * np.log(own) - np.log(np.add.reduce(_raised(bases, bases)))
+        return _POWER * np.log(own) - np.log(self._totals(bases, bases))
 
     @np.errstate(all="ignore")
     def log_chances(self) -> np.ndarray:
@@ -122,18 +163,25 @@ class _Choice:
         logs = self._logs(self._bases())
         return logs if math.isfinite(logs.sum()) else self._logs(self._scaled_bases())
 
-    def gradients(self, out: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-        """Those of the summed cross-entropy, for the states without their 1 and for the vectors."""
+    def gradients(self) -> tuple[np.ndarray, np.ndarray]:
+        """The summed cross-entropy's for the states (columns, without their 1) and the vectors."""
         bases = self._bases()
+        d_logits, d_vectors = np.empty_like(bases), np.empty_like(self._vectors)
+        d_states = np.empty((WIDTH, len(self._states)), bases.dtype)
         with np.errstate(all="ignore"):
-            totals = np.add.reduce(d_logits := _raised(bases))
+            totals = self._totals(bases, d_logits)
             if not math.isfinite(totals.dot(1 / totals)):
-                totals = np.add.reduce(d_logits := _raised(self._scaled_bases()))
-        d_logits /= totals
-        d_logits.reshape(-1)[self._cells] -= 1
+                totals = self._totals(self._scaled_bases(), d_logits)
+        matrices = list(self._matrices(d_logits))
+        for own, _, matrix in matrices:
+            matrix /= totals[own]
+        d_logits[self._cells] -= 1
         bases += _TINY
         d_logits /= bases
-        return np.matmul(d_logits.T, self._vectors[:, :-1], out), d_logits @ self._states
+        for own, rows, matrix in matrices:
+            np.matmul(self._vectors[rows, :-1].T, matrix, d_states[:, own])
+            np.matmul(matrix, self._states[own], d_vectors[rows])
+        return d_states, d_vectors
 
 
 class _Attention:
@@ -181,16 +229,18 @@ class Pass:
         self._weights, self._inputs = weights, inputs
 
         # The scored places go on sorted by the class of their target, one slice for each class.
-        self._bounds, self._common = class_bounds(len(weights["token"]))
+        bounds, self._common = class_bounds(len(weights["token"]))
         places = np.flatnonzero(scored)
-        wanted = targets.take(places)
-        classes = _classes(len(weights["token"])).take(wanted)
-        self._order = order = np.argsort(classes, kind="stable")
-        self._scored, self._classes = places.take(order), classes.take(order).astype(int)
-        self._in_class = wanted.take(order) - self._bounds.take(self._classes)
-        self._edges = np.searchsorted(self._classes, np.arange(len(self._bounds)))
-        self._used = np.flatnonzero(np.diff(self._edges))
-        self._rare = slice(self._edges[self._common], None)
+        classes = _classes(len(weights["token"])).take(targets.take(places))
+        self._order = np.argsort(classes, kind="stable")
+        self._scored = places.take(self._order)
+        self._classes = classes.take(self._order).astype(int)
+        self._in_class = targets.take(self._scored) - bounds.take(self._classes)
+        edges = np.searchsorted(self._classes, np.arange(len(bounds)))
+        used = np.flatnonzero(np.diff(edges))
+        self._sizes, self._widths = np.diff(edges)[used], np.diff(bounds)[used]
+        self._tokens = ranges(bounds[used], self._widths)
+        self._rare = slice(edges[self._common], None)
 
     def _states(self, kept: list[_Attention] | None = None) -> np.ndarray:
         """What the output layer reads at the scored places. The attentions are `kept` if asked."""
@@ -211,46 +261,40 @@ class Pass:
         added = self._hidden.clip(0, np.inf, out=self._hidden) @ weights["contract"]
         added += mixed
         states = np.empty((len(mixed), WIDTH + 1), mixed.dtype)
-        states[:, :-1], states[:, -1] = added, 1
+        whole_rows(states[:, :-1])[:], states[:, -1] = whole_rows(added), 1
         return states
 
-    def _of_classes(self, states: np.ndarray) -> tuple[_Choice, _Choice]:
-        """The choices of a common class or the rare ones, and of one among those."""
+    def _choices(self, states: np.ndarray) -> tuple[_Choice, _Choice, _Choice]:
+        """Those of a common class or the rare ones, of one among those, and of a class's token."""
         weights, rare, common = self._weights, self._rare, self._common
+        tokens = weights["token"].take(self._tokens, axis=0)
         return (
-            _Choice(states, weights["class"], np.minimum(self._classes, common)),
-            _Choice(states[rare], weights["rare_class"], self._classes[rare] - common),
+            _Choice.among_all(states, weights["class"], np.minimum(self._classes, common)),
+            _Choice.among_all(states[rare], weights["rare_class"], self._classes[rare] - common),
+            _Choice(states, tokens, self._in_class, self._sizes, self._widths),
         )
 
-    def _of_tokens(self, states: np.ndarray) -> Iterator[tuple[slice, _Choice]]:
-        """Each used class's slice of the states, and their choice among its tokens."""
-        edges, bounds = self._edges.tolist(), self._bounds.tolist()
-        for number in self._used.tolist():
-            own, tokens = slice(*edges[number : number + 2]), slice(*bounds[number : number + 2])
-            yield own, _Choice(states[own], self._weights["token"][tokens], self._in_class[own])
-
     @cached_property
     def log_chances(self) -> np.ndarray:
         """The natural logarithm of each scored target's probability, in reading order."""
-        states = self._states()
-        of_class, of_rare_class = self._of_classes(states)
-        in_class = np.concatenate([choice.log_chances() for _, choice in self._of_tokens(states)])
+        of_class, of_rare_class, of_token = self._choices(self._states())
+        in_class = of_token.log_chances()
         in_class[self._rare] += of_rare_class.log_chances()
-        logs = np.empty(len(states))
+        logs = np.empty(len(in_class))
         logs[self._order] = of_class.log_chances() + in_class
         return logs
 
     @_unbuffered()
     def _output_gradients(self, states: np.ndarray, d_states: np.ndarray) -> Gradients:
         """Those for the output layer's weights. It also fills in `d_states`."""
-        of_class, of_rare_class = self._of_classes(states)
-        d_token = [choice.gradients(d_states[own])[1] for own, choice in self._of_tokens(states)]
+        of_class, of_rare_class, of_token = self._choices(states)
+        columns, d_token = of_token.gradients()
         d_all_states, d_class = of_class.gradients()
         d_rare_states, d_rare_class = of_rare_class.gradients()
-        d_states += d_all_states
-        d_states[self._rare] += d_rare_states
-        rows = ranges(self._bounds[self._used], np.diff(self._bounds)[self._used])
-        d_token = RowGradient(rows, np.concatenate(d_token))
+        columns += d_all_states
+        columns[:, self._rare] += d_rare_states
+        d_states[:] = columns.T
+        d_token = RowGradient(self._tokens, d_token)
         return {"class": d_class, "rare_class": d_rare_class, "token": d_token}
 
     def gradients(self) -> Gradients:

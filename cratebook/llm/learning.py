@@ -6,6 +6,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cratebook.llm.ragged import whole_rows
+
 Weights = dict[str, np.ndarray]
 
 
@@ -72,11 +74,14 @@ class RowGradient(NamedTuple):
         touched[rows] = True
         distinct, places = np.flatnonzero(touched), np.empty(len(touched), np.intp)
         places[distinct] = np.arange(len(distinct))
-        width = values.shape[1]
-        cells = np.arange(len(distinct) * width).reshape(-1, width)
-        cells = cells.take(places.take(rows), axis=0).ravel()
-        totals = np.bincount(cells, values.ravel(), len(distinct) * width)
-        return cls(distinct, totals.reshape(-1, width).astype(values.dtype))
+        places, width = places.take(rows), values.shape[1]
+        # As complex numbers, two columns are added up at a time.
+        wide = np.pad(values, ((0, 0), (0, 1))) if width % 2 else values
+        pairs = np.ascontiguousarray(wide, np.float64).view(np.complex128)
+        totals = np.zeros((len(distinct), pairs.shape[1]), pairs.dtype)
+        cells = np.arange(totals.size).reshape(totals.shape).take(places, axis=0)
+        np.add.at(totals.reshape(-1), cells.ravel(), pairs.ravel())
+        return cls(distinct, totals.view(np.float64)[:, :width].astype(values.dtype))
 
 
 Gradients = dict[str, np.ndarray | RowGradient]
@@ -103,7 +108,7 @@ class Adam:
                 touched = [array.take(gradient.rows, axis=0) for array in arrays]
                 _move(*touched, gradient.values, rate)
                 for array, rows in zip(arrays, touched, strict=True):
-                    array[gradient.rows] = rows
+                    whole_rows(array)[gradient.rows] = whole_rows(rows)
             else:
                 _move(*arrays, gradient, rate)
 

@@ -12,6 +12,7 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark import TaskContext
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
@@ -30,6 +31,8 @@ from cratebook.sources.scratch import tidy
 
 _OVERLAP = 4
 _STRIDE = CONTEXT - _OVERLAP
+# Row `n` marks the places of a window before place `n`.
+_BEFORE = np.tri(CONTEXT + 1, CONTEXT, -1, bool)
 _WINDOWS_PER_PASS, _MOST_PER_STEP = 2048, 512
 # Training draws passages of this many words.
 _PASSAGE = 64
@@ -44,24 +47,25 @@ class Windows:
         self, tokens: np.ndarray, offsets: np.ndarray, end: int, cut: np.ndarray | bool = False
     ):
         # Each sequence's end also serves as the first input of the next.
-        self._line = np.insert(tokens, offsets, end)
+        line = np.pad(np.insert(tokens, offsets, end), (0, CONTEXT), "edge")
+        self._from_each_place = sliding_window_view(line, CONTEXT + 1)
         lengths = np.diff(offsets) + 1
         counts = np.maximum(-(-(lengths - cut - _OVERLAP) // _STRIDE), 1)
         bounds = offsets_of(lengths)
         self.sequences = owners(offsets_of(counts))
         shifts = ranges(np.zeros_like(counts), counts) * _STRIDE
         self._starts = bounds[self.sequences] + shifts
-        self._firsts = self._starts + _OVERLAP * (shifts > 0)
-        self._ends = (bounds[1:] - cut)[self.sequences]
+        self._firsts = _OVERLAP * (shifts > 0)
+        self._ends = (bounds[1:] - cut)[self.sequences] - self._starts
 
     def __len__(self) -> int:
         return len(self._starts)
 
     def batch(self, chosen: np.ndarray | slice) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The inputs, the targets and the scored places of the chosen windows."""
-        places = self._starts[chosen, None] + np.arange(CONTEXT + 1)
-        tokens, places = self._line.take(places, mode="clip"), places[:, :-1]
-        scored = (places >= self._firsts[chosen, None]) & (places < self._ends[chosen, None])
+        tokens = self._from_each_place[self._starts[chosen]]
+        scored = _BEFORE.take(self._ends[chosen], axis=0, mode="clip")
+        scored &= ~_BEFORE.take(self._firsts[chosen], axis=0)
         return tokens[:, :-1], tokens[:, 1:], scored
 
 

@@ -99,6 +99,11 @@ def code_points(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le"), "<u4")
 
 
+def whole_rows(values: np.ndarray) -> np.ndarray:
+    """A view with each row as one element, which numpy moves faster than the row's numbers."""
+    return values.view(f"V{values.shape[1] * values.itemsize}")[:, 0]
+
+
 def key_slots(keys: np.ndarray, bits: int) -> np.ndarray:
     """A hash of so many bits for each of some `Spans.keys`."""
     hashes = keys[:, -1] * _MULTIPLIER

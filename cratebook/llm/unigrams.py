@@ -16,12 +16,14 @@ from pyspark.sql import functions as F
 
 from cratebook.llm.batches import BATCH_BYTES, Columns, map_partitions, text_slices
 from cratebook.llm.documents import whole_text
-from cratebook.llm.ragged import Words, list_array
+from cratebook.llm.ragged import Spans, Words, list_array
 from cratebook.sources.scratch import materialize
 
 # No word is empty, so the empty string can stand for the end of a text.
 END = ""
-PARTIAL_SCORES = "n_tokens long, n_known long, log_counts double, rare_words array<string>"
+PARTIAL_SCORES = "n_tokens long, n_known long, log_counts double, rare_words string"
+# A task adds up its slices' counts whenever they take this many bytes.
+_HELD_BYTES = 16 << 20
 
 
 @dataclass(frozen=True)
@@ -33,16 +35,17 @@ class CommonWords:
     ends: int
 
     def partial_scores(self, texts: Words) -> Columns:
-        """The `PARTIAL_SCORES`, which take all other words as unknown and list them."""
+        """The `PARTIAL_SCORES`, which take all other words as unknown and join them by spaces."""
         places = pc.index_in(texts.distinct, self.words).fill_null(-1).to_numpy()
         log_counts = np.log10(np.append(self.counts, 0)[places] + 0.5)
         rare = np.flatnonzero((places < 0)[texts.codes])
         rare_offsets = np.searchsorted(rare, texts.offsets)
+        listed = list_array(texts.distinct.take(texts.codes[rare]), rare_offsets)
         return {
             "n_tokens": texts.lengths + 1,
             "n_known": texts.lengths - np.diff(rare_offsets) + (self.ends > 0),
             "log_counts": texts.total(log_counts) + np.log10(self.ends + 0.5),
-            "rare_words": list_array(texts.distinct.take(texts.codes[rare]), rare_offsets),
+            "rare_words": pc.binary_join(listed, pa.scalar(" ", texts.distinct.type)),
         }
 
 
@@ -59,8 +62,10 @@ class Unigrams:
     def of(cls, docs: DataFrame, common_words: int = 100_000) -> "Unigrams":
         """Count all tokens of all texts. At most `common_words` short words are collected."""
         texts = docs.select(whole_text().alias("text"))
-        per_slice = map_partitions(texts, _count_slices, "token string, count long")
-        counts = materialize(per_slice.groupBy("token").agg(F.sum("count").alias("count")))
+        per_task = map_partitions(texts, _count_slices, "token string, count long")
+        # Tasks have added up their own counts, so Spark needn't try that again before the shuffle.
+        by_token = per_task.repartition("token").groupBy("token")
+        counts = materialize(by_token.agg(F.sum("count").alias("count")))
         ends = F.sum(F.when(F.col("token") == END, F.col("count")))
         tokens, distinct, ends = (
             n or 0 for n in counts.agg(F.sum("count"), F.count("*"), ends).first()
@@ -81,7 +86,8 @@ class Unigrams:
         log10((count + 0.5) / (tokens + 0.5 * (distinct + 1))).
         """
         numbered = materialize(rows.withColumn("row", F.monotonically_increasing_id()))
-        rare = numbered.select("row", F.explode("rare_words").alias("token"))
+        words = F.explode(F.split("rare_words", " ")).alias("token")
+        rare = numbered.where(F.col("rare_words") != "").select("row", words)
         # Rare words were taken as unknown. Those that are known make up the difference.
         known = rare.join(self.counts.hint("shuffle_hash"), "token").groupBy("row").agg(
             F.count("*").alias("rare_known"), F.sum(F.log10(2 * F.col("count") + 1)).alias("gain")
@@ -102,10 +108,21 @@ class Unigrams:
 
 
 def _count_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    held, ends = [], 0
     for part in text_slices(batches, BATCH_BYTES):
-        words = Words.of(part["text"])
-        yield {
-            "token": words.distinct,
-            "count": np.bincount(words.codes, minlength=len(words.distinct)),
-        }
-        yield {"token": [END], "count": [len(part)]}
+        words, ends = Words.of(part["text"]), ends + len(part)
+        counts = np.bincount(words.codes, minlength=len(words.distinct))
+        held.append(pa.record_batch({"token": words.distinct, "count": counts}))
+        if sum(batch.nbytes for batch in held) >= _HELD_BYTES:
+            yield _added_up(pa.concat_batches(held))
+            held = []
+    if held:
+        yield _added_up(pa.concat_batches(held))
+    if ends:
+        yield {"token": [END], "count": [ends]}
+
+
+def _added_up(counted: pa.RecordBatch) -> Columns:
+    words = Words.numbered(Spans.of(counted["token"]), np.array([0, len(counted)]))
+    totals = np.bincount(words.codes, counted["count"].to_numpy())
+    return {"token": words.distinct, "count": totals.astype(np.int64)}

@@ -1,5 +1,6 @@
 """Language-model scores: each token once, exact word counts, and learning that carries over."""
 
+from collections import Counter
 from random import Random
 
 import numpy as np
@@ -14,7 +15,7 @@ from cratebook.llm.lm_scoring import Windows, fit_language_model, score_texts
 from cratebook.llm.queries import text_likelihoods
 from cratebook.llm.ragged import Words, offsets_of
 from cratebook.llm.subwords import vocabulary_file, word_encoder
-from cratebook.llm.unigrams import Unigrams
+from cratebook.llm.unigrams import END, Unigrams, _count_slices
 from tests.llm.corpora import ODD_DOCUMENTS, assert_matches_sql, prose
 
 COUNTING = "one two three four five six seven eight nine ten".split()
@@ -56,6 +57,19 @@ def test_the_names_of_special_tokens_are_ordinary_words():
     assert encoder._merger.encoding.decode(ids.tolist()) == " <|unused|> <|endoftext|>"
 
 
+@pytest.mark.parametrize("held_bytes", [1000, 1 << 20])
+def test_a_task_reports_a_word_once_while_its_counts_fit(monkeypatch, held_bytes):
+    monkeypatch.setattr("cratebook.llm.unigrams._HELD_BYTES", held_bytes, raising=False)
+    texts = [prose(n % 3, 40).lower() for n in range(9)] + [""]
+    totals, reports = Counter(), 0
+    for columns in _count_slices(pa.record_batch({"text": [text]}) for text in texts):
+        for row in pa.table(columns).to_pylist():
+            totals[row["token"]] += row["count"]
+            reports += 1
+    assert totals == Counter(word for text in texts for word in [*text.split(), END])
+    assert (reports == len(totals)) == (held_bytes > 1000)
+
+
 def test_word_counts_and_scores_of_odd_rows(corpus):
     tables = corpus([(n, prose(n, 30)) for n in range(60)] + ODD_DOCUMENTS)
     scored = tables.run(text_likelihoods)

@@ -86,6 +86,24 @@ def test_a_training_step_works_out_each_softmax_once(language_weights, monkeypat
     assert len(asked) == len(set(asked)) > 2
 
 
+def test_the_odds_of_all_token_classes_are_raised_together(monkeypatch):
+    raised, calls = attention._raised, []
+    monkeypatch.setattr(attention, "_raised", lambda *arrays: calls.append(1) or raised(*arrays))
+    weights = attention.initial_weights(1 / np.arange(1, 2401), np.random.default_rng(9))
+    tokens = np.arange(0, 2400, 10).reshape(-1, CONTEXT)
+    attention.Pass(weights, tokens, tokens, tokens >= 0).gradients()
+    assert len(calls) == 4 and len(attention.class_bounds(2400)[0]) > 50
+
+
+@pytest.mark.parametrize("width", [1, 4, 7])
+def test_contributions_to_repeated_rows_are_added_up(width):
+    random = np.random.default_rng(10)
+    rows, values = random.choice([2, 5, 9], 50), random.normal(size=(50, 8))[:, :width]
+    distinct, totals = RowGradient.summed(rows, values)
+    assert distinct.tolist() == [2, 5, 9]
+    assert totals.tolist() == [sum(values[rows == row]).tolist() for row in distinct]
+
+
 def test_a_large_batch_has_the_chances_and_gradients_of_its_single_places():
     random = np.random.default_rng(7)
     weights = shaken(attention.initial_weights(1 / np.arange(1, 501), random), random)
